@@ -69,7 +69,7 @@ def session_rows(
 
 
 def attribute_sessions(rows: DataFrame) -> DataFrame:
-    """One channel and one device per session and day, judged from all its `session_rows`."""
+    """One channel and one device per session and day, from all its `session_rows`."""
     return summarize(rows, SESSION_KEY, SESSION_ATTRIBUTION)
 
 

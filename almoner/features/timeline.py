@@ -5,7 +5,7 @@ a column, so that several dates share one scan, and every summary is keyed by da
 that summaries join without another shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -34,6 +34,14 @@ def at_dates(events: DataFrame, dates: Dates) -> DataFrame:
     return events.where("donor_id IS NOT NULL").selectExpr(f"{as_of} AS as_of", "*")
 
 
+def with_split(rows: DataFrame, splits: Mapping[str, date]) -> DataFrame:
+    """Put the name of each row's `as_of` date first, as `split`."""
+    if len(set(splits.values())) < len(splits):
+        raise ValueError("every split needs a date of its own")
+    cases = " ".join(f"WHEN {literal(day)} THEN {literal(name)}" for name, day in splits.items())
+    return rows.selectExpr(f"CASE as_of {cases} END AS split", "*")
+
+
 def months_before(dates: Dates, months: int) -> str:
     """`as_of` less some calendar months, worked out once per date and not once per row."""
     cases = (f"WHEN {literal(day)} THEN add_months({literal(day)}, {-months})" for day in sorted(set(dates)))

@@ -1,13 +1,16 @@
 """All label families side by side."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from almoner.features.events import DonorEvents
 from almoner.features.timeline import KEY, GiftTimeline
+from almoner.functions.sql import named
 from almoner.labels import engagement, giving
-from almoner.labels.imputation import filled_labels
+from almoner.labels.imputation import filled
 from almoner.labels.monthly import MEMBERSHIP, membership_labels
-from almoner.operators.frames import attach, summarize
+from almoner.operators.frames import attach, derive, summarize
 
 GIFT_LABELS = {
     **giving.PROPENSITY,
@@ -32,13 +35,23 @@ LABELS = (
 )
 
 
+def finished_labels(names: Iterable[str]) -> list[str]:
+    """Select expressions that complete the named labels over joined summaries: no nulls, numbers as doubles."""
+    return named({name: filled(name, giving.GRAND_REVENUE.get(name)) for name in names})
+
+
 def gift_labels(timeline: GiftTimeline, *names: str) -> DataFrame:
     """The named `GIFT_LABELS`, not yet filled, reading only the gifts recent enough to matter."""
     return summarize(timeline.since(giving.DAYS_BACK), KEY, {name: GIFT_LABELS[name] for name in names})
 
 
-def build_labels(spine: DataFrame, timeline: GiftTimeline, events: DonorEvents) -> DataFrame:
-    """Every label for each date and donor of the spine, with defaults where nothing happened."""
+def with_gift_labels(donors: DataFrame, timeline: GiftTimeline, *names: str) -> DataFrame:
+    """Add the named `GIFT_LABELS` to rows of dates and donors."""
+    return derive(attach(donors, KEY, gift_labels(timeline, *names)), {name: filled(name) for name in names})
+
+
+def with_labels(donors: DataFrame, timeline: GiftTimeline, events: DonorEvents) -> DataFrame:
+    """Add every label to rows of dates and donors, with defaults where nothing happened."""
     dates = timeline.dates
     if events.emails is None or events.persons is None:
         email = engagement.email_labels_from_months(events.email_months, dates)
@@ -49,7 +62,7 @@ def build_labels(spine: DataFrame, timeline: GiftTimeline, events: DonorEvents)
     else:
         site = engagement.site_labels(events.session_rows, dates)
     summaries = attach(
-        spine.select(*KEY),
+        donors,
         KEY,
         giving.loyalty_labels(timeline),
         site,
@@ -57,4 +70,4 @@ def build_labels(spine: DataFrame, timeline: GiftTimeline, events: DonorEvents)
         membership_labels(events.subscription_charges, dates),
         gift_labels(timeline, *GIFT_LABELS),
     )
-    return filled_labels(summaries, LABELS, giving.GRAND_REVENUE)
+    return summaries.selectExpr(*donors.columns, *finished_labels(LABELS))

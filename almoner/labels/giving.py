@@ -1,6 +1,6 @@
 """Targets about future gifts, as aggregates over `GiftTimeline.ahead`.
 
-An aggregate over no gifts may be null; `filled_labels` gives it the label's default.
+An aggregate over no gifts may be null; `filled` gives it the label's default.
 """
 
 from pyspark.sql import DataFrame

@@ -1,11 +1,6 @@
 """What a label is when nothing happened."""
 
-from collections.abc import Iterable, Mapping
-
-from pyspark.sql import DataFrame
-
-from almoner.features.timeline import KEY
-from almoner.functions.sql import literal, named
+from almoner.functions.sql import literal
 
 LABEL_PREFIX = "label_"
 
@@ -22,8 +17,6 @@ DEFAULTS = {
 }
 
 
-def filled_labels(rows: DataFrame, names: Iterable[str], derived: Mapping[str, str] | None = None) -> DataFrame:
-    """The key and the named labels, numbers as doubles, with no null left."""
-    derived = derived or {}
-    labels = {name: f"coalesce({derived.get(name, name)}, {literal(DEFAULTS.get(name, 0.0))})" for name in names}
-    return rows.selectExpr(*KEY, *named(labels))
+def filled(name: str, value: str | None = None) -> str:
+    """A label's column, or another expression for it, with the default in place of null."""
+    return f"coalesce({value or name}, {literal(DEFAULTS.get(name, 0.0))})"

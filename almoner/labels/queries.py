@@ -10,7 +10,7 @@ from almoner.extracts.site import session_rows
 from almoner.extracts.subscriptions import subscription_charges
 from almoner.features.timeline import KEY, GiftTimeline
 from almoner.labels import engagement, giving
-from almoner.labels.imputation import filled_labels
+from almoner.labels.assembly import finished_labels
 from almoner.labels.monthly import MEMBERSHIP, membership_labels
 from almoner.operators.frames import attach, summarize
 from almoner.sources.warehouse import Source, Warehouse
@@ -87,4 +87,4 @@ def _gift_family(spark: SparkSession, source: Source, as_of: date, family: Mappi
 
 
 def _labels(summaries: DataFrame, names: Iterable[str]) -> DataFrame:
-    return filled_labels(summaries, names, giving.GRAND_REVENUE).drop("as_of")
+    return summaries.selectExpr("donor_id", *finished_labels(names))

@@ -17,3 +17,8 @@ def map_concurrently[T, R](spark: SparkSession, work: Callable[[T], R], items: I
         # One wrapper per item: each thread needs its own copy of Spark's local properties.
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
+
+
+def run_concurrently(spark: SparkSession, *tasks: Callable[[], object]) -> list:
+    """Call each task in a thread of its own and return their results in order."""
+    return map_concurrently(spark, lambda task: task(), tasks)

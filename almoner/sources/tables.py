@@ -7,7 +7,7 @@ table as it was. Nothing is ever deleted, and a table has one writer at a time.
 """
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,9 +68,10 @@ class Table(Versions):
         state = self.current()
         return self._load(state["folders"], state["columns"])
 
-    def notes(self) -> dict[str, str] | None:
-        """The notes of the last write, such as its run date; None if there was none."""
-        return self.current()["notes"] if self.exists() else None
+    def build_once(self, build: Callable[[], DataFrame], partition_by: Sequence[str] = (), **notes: str) -> None:
+        """Replace the table, unless it already holds a finished write with the same notes."""
+        if not self.exists() or self.current()["notes"] != notes:
+            self.replace(build(), partition_by, **notes)
 
     def _write(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
         rows.write.partitionBy(*partition_by).parquet(path)
