@@ -11,7 +11,7 @@ from almoner.evaluation.report import Evaluation
 from almoner.evaluation.thresholds import OBJECTIVES, Campaign, Objective
 from almoner.operators.frames import union_all
 from almoner.operators.isotonic import apply_isotonic, fit_isotonic
-from almoner.sources.folders import output_folder
+from almoner.sources.folders import child, output_folder
 from almoner.sources.tables import publish_all
 from almoner.sources.warehouse import Source, Warehouse
 
@@ -104,9 +104,19 @@ def calibrate_stored_scores(spark: SparkSession, source: Source) -> DataFrame:
 
 def model_review_report(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store and return one summary row per cohort and classifier, beside its metrics and lift table."""
-    evaluation = Evaluation(_scores(spark, source, task=CLASSIFICATION), CLASSIFICATION)
+    return _report(spark, source, output, CLASSIFICATION)
+
+
+def regression_review_report(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Store and return one summary row per cohort and revenue model, beside its metrics."""
+    return _report(spark, source, output, REGRESSION)
+
+
+def _report(spark: SparkSession, source: Source, output: str | None, task: str) -> DataFrame:
+    evaluation = Evaluation(_scores(spark, source, task=task), task)
     summary = evaluation.summary().drop("train_baseline_rate", "oot_baseline_rate")
-    return publish_all(spark, {"summary": summary, **evaluation.tables()}, output_folder(spark, output))["summary"]
+    folder = child(output_folder(spark, output), f"{task}_report")
+    return publish_all(spark, {"summary": summary, **evaluation.tables()}, folder)["summary"]
 
 
 def _scores(spark: SparkSession, source: Source, **equal_to: str) -> DataFrame:

@@ -2,8 +2,8 @@ WITH single_emails AS (
     SELECT
         donor_id,
         date_trunc('month', sent_locally)::DATE AS dated,
-        dated >= DATE '2023-08-26' AS in_3m,
-        dated >= DATE '2022-11-26' AS in_12m,
+        dated >= DATE '2023-11-26' - INTERVAL 3 MONTHS AS in_3m,
+        dated >= DATE '2023-11-26' - INTERVAL 12 MONTHS AS in_12m,
         (count(last_opened_at) > 0)::INT AS opened,
         (count(last_clicked_at) > 0)::INT AS clicked
     FROM ${email_versions}

@@ -12,7 +12,7 @@ SELECT
     coalesce(retired > DATE '2023-11-26', true)::INT AS is_monthly_donor_current,
     (sum(charge) FILTER (charged < DATE '2023-11-26'))::DOUBLE AS monthly_lifetime_amount,
     median(charge::DOUBLE) FILTER (charged < DATE '2023-11-26') AS monthly_median_gift_amount,
-    (sum(charge) FILTER (charged >= DATE '2022-11-26' AND charged < DATE '2023-11-26'))::DOUBLE AS monthly_amount_12m,
+    (sum(charge) FILTER (charged >= DATE '2023-11-26' - INTERVAL 12 MONTHS AND charged < DATE '2023-11-26'))::DOUBLE AS monthly_amount_12m,
     monthly_lifetime_amount / (ever + 1e-6) AS pct_amount_monthly_lifetime,
     monthly_amount_12m / (lately + 1e-6) AS pct_amount_monthly_12m,
     date_diff('month', joined, least(retired, DATE '2023-11-26'))::INT AS months_on_program,

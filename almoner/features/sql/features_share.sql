@@ -6,8 +6,8 @@ WITH months AS (
 SELECT
     donor_id,
     sum(share_event_count)::BIGINT AS share_events_lifetime,
-    (sum(share_event_count) FILTER (dated >= DATE '2022-11-26'))::BIGINT AS share_events_12m,
-    nullif(count(*) FILTER (dated >= DATE '2022-11-26'), 0) AS share_active_months_12m,
+    (sum(share_event_count) FILTER (dated >= DATE '2023-11-26' - INTERVAL 12 MONTHS))::BIGINT AS share_events_12m,
+    nullif(count(*) FILTER (dated >= DATE '2023-11-26' - INTERVAL 12 MONTHS), 0) AS share_active_months_12m,
     avg(gap) AS share_gap_mean_days,
     stddev_samp(gap) / (avg(gap) + 1e-6) AS share_gap_cv_days,
     share_active_months_12m / (greatest(date_diff('month', min(dated), max(dated)), 1) + 1e-6)

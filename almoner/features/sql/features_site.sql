@@ -15,7 +15,7 @@ recent AS (
         count(*) FILTER (device_type = 'Desktop') / (count(*) + 1e-6) AS device_share_desktop_3m,
         count(*) FILTER (device_type = 'Tablet') / (count(*) + 1e-6) AS device_share_tablet_3m
     FROM days
-    WHERE activity_date >= DATE '2023-08-26'
+    WHERE activity_date >= DATE '2023-11-26' - INTERVAL 3 MONTHS
     GROUP BY donor_id
 )
 SELECT donor_id, recent.* EXCLUDE (donor_id, visits), (DATE '2023-11-26' - last_cart)::INT AS days_since_last_cart_visit

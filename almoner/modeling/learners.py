@@ -9,18 +9,12 @@ from typing import ClassVar
 
 from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression, LogisticRegressionModel
-from pyspark.ml.regression import (
-    GBTRegressionModel,
-    GBTRegressor,
-    GeneralizedLinearRegression,
-    GeneralizedLinearRegressionModel,
-    LinearRegression,
-    LinearRegressionModel,
-)
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, LinearRegression, LinearRegressionModel
 
 from almoner.defaults import SEED
 from almoner.evaluation.comparison import CLASSIFICATION, REGRESSION
 from almoner.modeling.training_data import TrainingSet
+from almoner.modeling.tweedie import TweedieModel, fit_tweedie
 
 
 class Learner:
@@ -78,29 +72,22 @@ class Ridge(Learner):
 class Tweedie(Learner):
     """A log-link model for amounts that are often zero and heavy-tailed; negative ones count as zero."""
 
-    kind, task, model_class = "tweedie", REGRESSION, GeneralizedLinearRegressionModel
+    kind, task, model_class = "tweedie", REGRESSION, TweedieModel
 
     power: float = 1.5
     alpha: float = 1.0
-    max_iterations: int = 200
-    tolerance: float = 1e-6
+    max_passes: int = 100
+    tolerance: float = 1e-9
+
+    def __post_init__(self):
+        if not (1 < self.power < 2 and self.alpha > 0):
+            raise ValueError("a Tweedie model needs a power strictly between 1 and 2 and a positive alpha")
 
     def can_learn_from(self, data: TrainingSet) -> bool:
         return super().can_learn_from(data) and data.positives > 0
 
     def fit(self, data: TrainingSet) -> Model:
-        model = GeneralizedLinearRegression(
-            labelCol="actual",
-            family="tweedie",
-            variancePower=self.power,
-            linkPower=0.0,
-            regParam=self.alpha,
-            maxIter=self.max_iterations,
-            tol=self.tolerance,
-        ).fit(data.rows.selectExpr("features", "greatest(actual, 0D) AS actual"))
-        if model.summary.numIterations >= self.max_iterations:
-            raise ArithmeticError(f"{self} did not converge; a larger alpha steadies it")
-        return model
+        return fit_tweedie(data.rows, self.power, self.alpha, self.max_passes, self.tolerance)
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.evaluation.comparison import CLASSIFICATION
-from almoner.functions.sql import literal
+from almoner.functions.sql import literal, quoted
 from almoner.modeling.learners import LEARNERS, Learner
 from almoner.modeling.preparation import Preparation
 from almoner.modeling.training_data import TrainingData, TrainingSet, actual
@@ -56,13 +56,14 @@ class FittedModel:
     def score(self, donors: DataFrame, *keep: str) -> DataFrame:
         """The `keep` expressions and `predicted` for each row: a single scan without a shuffle."""
         require_columns(donors.columns, self.features, "the table to score")
-        terms = []
+        kept = donors.selectExpr(*keep).columns if keep else []
+        donors, terms = donors.selectExpr(*keep, *(quoted(name) for name in self.features if name not in kept)), []
         for index, member in enumerate(self.members):
             donors = member.score_prepared(member.preparation.with_vector(donors), f"_member_{index}")
             terms.append(f"{literal(member.weight)} * _member_{index}")
         weights = " + ".join(literal(member.weight) for member in self.members)
         predicted = f"({' + '.join(terms)}) / ({weights})" if terms else "CAST(NULL AS DOUBLE)"
-        return donors.selectExpr(*keep, f"{predicted} AS predicted")
+        return donors.selectExpr(*map(quoted, kept), f"{predicted} AS predicted")
 
     def predictions(self, donors: DataFrame, label: str) -> DataFrame:
         return self.score(donors, "split", "donor_id", actual(label))

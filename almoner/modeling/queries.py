@@ -173,6 +173,14 @@ def tree_attributions(
     return explanation.attributions(model, explanation.sample_donors(frame.where(TRAIN), sample_size))
 
 
+def boosted_input_importance(
+    spark: SparkSession, source: Source, learner: BoostedClassifier = BoostedClassifier(), top: int = 20
+) -> DataFrame:
+    """The inputs on which the boosted classifier of giving within a year leans most."""
+    _, model = _fit(spark, source, learner, GIVES)
+    return explanation.input_importance(spark, model, top)
+
+
 def _giving_features(spark: SparkSession, source: Source, as_of: date) -> tuple[GiftTimeline, DataFrame]:
     timeline = GiftTimeline(Warehouse.at(spark, source)["gifts"], [as_of])
     return timeline, timeline.profile({**LIFETIME, **WINDOWED, **CHANNEL_MIX})

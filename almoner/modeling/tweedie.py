@@ -1,0 +1,89 @@
+"""Tweedie regression with a log link, by Newton's method with step control.
+
+MLlib's solver for this family takes full steps with an approximate curvature. On giving data,
+where one donor can lie fifty deviations out, it needs hundreds of passes or never settles. The
+objective is convex, so true Newton steps that are halved until they help converge in about ten.
+"""
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import Model
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import DenseVector
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from almoner.functions.sql import literal
+from almoner.operators.frames import summarize
+
+# Far beyond any amount of money, and small enough that its exponential can still be squared.
+MAX_LOG_AMOUNT = 300
+
+
+class TweedieModel(Model, DefaultParamsReadable, DefaultParamsWritable):
+    """Adds the expected amount as `prediction` to rows with a `features` vector."""
+
+    weights = Param(Params._dummy(), "weights", "the intercept, then the coefficients", TypeConverters.toListFloat)
+
+    @property
+    def intercept(self) -> float:
+        return self.getOrDefault(self.weights)[0]
+
+    @property
+    def coefficients(self) -> DenseVector:
+        return DenseVector(self.getOrDefault(self.weights)[1:])
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        terms = ", ".join(f"{literal(float(weight))} * _values[{index}]" for index, weight in enumerate(self.coefficients))
+        log_amount = f"aggregate(array({terms}), {literal(self.intercept)}, (sum, term) -> sum + term)"
+        values = dataset.withColumn("_values", vector_to_array(F.col("features")))
+        return values.selectExpr("*", f"exp(least({log_amount}, {MAX_LOG_AMOUNT})) AS prediction").drop("_values")
+
+
+def fit_tweedie(rows: DataFrame, power: float, alpha: float, max_passes: int, tolerance: float) -> TweedieModel:
+    """Minimise half the mean deviance of `actual` plus `alpha / 2` times the squared coefficients."""
+    rows = rows.select(F.expr("greatest(actual, 0D) AS amount"), vector_to_array(F.col("features")).alias("inputs"))
+    size, mean, width = rows.selectExpr("count(1)", "avg(amount)", "max(size(inputs))").first()
+    penalty = np.array([0.0] + [alpha] * width)
+    accepted, step, least_loss = np.array([math.log(mean)] + [0.0] * width), 0.0, math.inf
+    for _ in range(max_passes):
+        weights = accepted - step
+        loss, gradient, curvature = (total / size for total in _derivatives(rows, weights, power))
+        loss += penalty @ weights**2 / 2
+        if not loss <= least_loss:
+            step = step / 2
+            continue
+        gradient += penalty * weights
+        accepted, step, least_loss = weights, np.linalg.solve(curvature + np.diag(penalty), gradient), loss
+        if gradient @ step <= tolerance * loss:
+            model = TweedieModel()
+            model.set(model.weights, (accepted - step).tolist())
+            return model
+    raise ArithmeticError(f"the Tweedie fit did not converge in {max_passes} passes")
+
+
+def _derivatives(rows: DataFrame, weights: np.ndarray, power: float) -> tuple[float, np.ndarray, np.ndarray]:
+    """The summed loss, gradient and curvature: each task adds up its rows, and Spark adds up the tasks."""
+    width = len(weights)
+
+    def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(1 + width + width * width)
+        for batch in batches:
+            inputs = batch["inputs"].flatten().to_numpy().reshape(batch.num_rows, width - 1)
+            design = np.column_stack([np.ones(batch.num_rows), inputs])
+            log_amount = np.clip(design @ weights, -MAX_LOG_AMOUNT, MAX_LOG_AMOUNT)
+            observed = batch["amount"].to_numpy() * np.exp((1 - power) * log_amount)
+            expected = np.exp((2 - power) * log_amount)
+            totals[0] += observed.sum() / (power - 1) + expected.sum() / (2 - power)
+            totals[1 : 1 + width] += (expected - observed) @ design
+            totals[1 + width :] += (design.T * ((power - 1) * observed + (2 - power) * expected) @ design).ravel()
+        yield pa.record_batch({"cell": np.arange(len(totals)), "part": totals})
+
+    cells = summarize(rows.mapInArrow(of_partition, "cell bigint, part double"), ["cell"], {"total": "sum(part)"})
+    sums = cells.toArrow().sort_by("cell")["total"].to_numpy()
+    return sums[0], sums[1 : 1 + width], sums[1 + width :].reshape(width, width)

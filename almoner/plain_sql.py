@@ -1,12 +1,15 @@
 """Plain SQL statements of what the queries compute, for checking them on DuckDB.
 
 They live in the `sql` folder of each package, expect the warehouse tables as views and use the
-default dates. `${name}` stands for the rows of another statement.
+default dates. `${name}` stands for the rows of another statement, and `${name@2024-11-25}` for
+its rows at another as-of date.
 """
 
 import re
 from pathlib import Path
 
+from almoner.defaults import AS_OF
+
 
 def plain_sql(name: str) -> str:
     """The statement of that name, ready to run."""
@@ -15,4 +18,10 @@ def plain_sql(name: str) -> str:
 
 
 def expand(statement: str) -> str:
-    return re.sub(r"\$\{(\w+)\}", lambda part: f"(\n{plain_sql(part[1])})", statement)
+    """Put the statements that a statement names in their place."""
+
+    def subquery(mention: re.Match) -> str:
+        name, as_of = mention.groups(default=str(AS_OF))
+        return f"(\n{plain_sql(name).replace(str(AS_OF), as_of)})"
+
+    return re.sub(r"\$\{(\w+)(?:@([0-9-]+))?\}", subquery, statement)

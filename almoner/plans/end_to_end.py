@@ -22,6 +22,27 @@ from almoner.sources.warehouse import Source, Warehouse
 TODAY = "today"
 
 
+def feature_store_from_extracts(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    run_date: date = RUN_DATE,
+    config: StoreConfig = StoreConfig(),
+) -> DataFrame:
+    """Export the extracts as CSV and build the feature store from those files, skipping what is finished."""
+    warehouse, output = Warehouse.at(spark, source), output_folder(spark, output)
+    # Features at an early training date need site days from before the extract's usual start.
+    extracts = export_extracts(warehouse, child(output, "extracts"), run_date, first_site_day=None)
+
+    def build() -> DataFrame:
+        handed_over = {name: table.read() for name, table in extracts.items()}
+        return feature_store(DonorEvents.from_extracts(handed_over, warehouse["zip_areas"]), config)
+
+    store = store_table(spark, output)
+    store.build_once(build, ["split"], settings=repr(config), inputs=_versions(*extracts.values()))
+    return store.read()
+
+
 def warehouse_to_scores_run(
     spark: SparkSession,
     source: Source,
@@ -37,20 +58,18 @@ def warehouse_to_scores_run(
     own stage and the later ones. Returns `cohort`, `model`, `donor_id`, `as_of` and `predicted`;
     `model` and `predicted` are null in a cohort too small to model.
     """
-    warehouse, output = Warehouse.at(spark, source), output_folder(spark, output)
-    # Features at an early training date need site days from before the extract's usual start.
-    extracts = export_extracts(warehouse, child(output, "extracts"), run_date, first_site_day=None)
+    output = output_folder(spark, output)
+    with_today = replace(store_config, splits={**store_config.splits, TODAY: run_date})
+    store = feature_store_from_extracts(spark, source, output, run_date, with_today)
 
-    def features_from_extracts() -> DataFrame:
-        events = DonorEvents.from_extracts({name: table.read() for name, table in extracts.items()}, warehouse["zip_areas"])
-        return feature_store(events, replace(store_config, splits={**store_config.splits, TODAY: run_date}))
-
-    store = store_table(spark, output)
     summary = Table(spark, child(output, config.label, "summary"))
+    summary.build_once(
+        lambda: train_best_models(store, output, config),
+        settings=repr(config),
+        inputs=_versions(store_table(spark, output)),
+    )
     scores = Table(spark, child(output, config.label, "scores"))
-    store.build_once(features_from_extracts, ["split"], settings=repr(store_config), inputs=_versions(*extracts.values()))
-    summary.build_once(lambda: train_best_models(store.read(), output, config), settings=repr(config), inputs=_versions(store))
-    scores.build_once(lambda: _score_today(store.read(), summary.read(), output, config), inputs=_versions(summary))
+    scores.build_once(lambda: _score_today(store, summary.read(), output, config), inputs=_versions(summary))
     return scores.read()
 
 

@@ -4,12 +4,15 @@ import math
 import re
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from almoner.sources.schemas import WAREHOUSE
+from almoner.sources.tables import Versions
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -22,6 +25,9 @@ ARROW_TYPES = {
 }
 SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
 
+# Keeps Spark from merging the small partitions of a test, so that groups really span several.
+MANY_SLICES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 # What a gift holds in the columns that are never null, unless a test says otherwise.
 PLAIN_GIFT = {name: 0 for name, kind in WAREHOUSE["gifts"].items() if kind == "int" and name != "donation_n"} | {
     "green_payment_amount": 0.0,
@@ -100,6 +106,20 @@ def settings(spark, changes: dict[str, object]):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@contextmanager
+def stopping_before_commit(folder_name: str, after: int = 0):
+    """Stop the job inside the block when it has written, but not yet committed, a table of that name."""
+    commit, allowed = Versions.commit, iter(range(after))
+
+    def commit_or_stop(table, name, **content):
+        if table.folder.endswith(f"/{folder_name}") and next(allowed, None) is None:
+            raise InterruptedError("stopped by the test")
+        commit(table, name, **content)
+
+    with mock.patch.object(Versions, "commit", commit_or_stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def _same(a, b, tolerance: float) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance)
