@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from almoner.extracts.payments import PROJECT_OF_PAYMENT
 from almoner.extracts.projects import IN_EXCLUDED_STATE
 from almoner.extracts.subscriptions import MOVED_MONEY
-from almoner.functions.dates import local_time, utc_midnight
+from almoner.functions.dates import local_midnight, utc_midnight
 from almoner.functions.geo import point_text
 from almoner.functions.parsing import matches
 from almoner.functions.sql import flag, named
@@ -73,9 +73,7 @@ def donor_aggregates(
     payments: DataFrame, persons: DataFrame, projects: DataFrame, recurring_payments: DataFrame, run_date: date
 ) -> DataFrame:
     """One summary row per private donor with a cash payment in the last three local years."""
-    start = utc_midnight(run_date, LOOKBACK_YEARS)
-    # Local time lags UTC, so the first bound changes nothing; unlike the second it reaches the scan.
-    recent = payments.where(f"received_at >= {start} AND {local_time('received_at')} >= {start}")
+    recent = payments.where(f"received_at >= {local_midnight(run_date, LOOKBACK_YEARS)}")
     monthly = summarize(recurring_payments.where(MOVED_MONEY), ["donor_id"], {"monthly_amount": "sum(amount)"})
     return (
         _cash_giving(recent, projects.where("government_sponsored"))

@@ -18,8 +18,8 @@ from almoner.features.preferences import (
 )
 from almoner.features.timeline import KEY, GiftTimeline
 from almoner.functions.sql import named
-from almoner.operators.frames import attach
-from almoner.operators.hot_keys import Measures
+from almoner.operators.frames import attach, attach_wide
+from almoner.operators.hot_keys import Measures, plain_and_bulky
 
 GIFT_MEASURES: Measures = {
     **STATUS,
@@ -69,23 +69,22 @@ def select_features(summaries: DataFrame, *names: str) -> DataFrame:
 def build_features(spine: DataFrame, timeline: GiftTimeline, events: DonorEvents, horizon_days: int) -> DataFrame:
     """Every feature for each date and donor of the spine; null where a source has never seen them.
 
-    Each source is summarized to one row per donor before any join, so the joins have no skew
-    and reuse the partitioning of the summaries.
+    Each source is summarized to one row per donor before any join, so the joins have no skew.
     """
-    dates = timeline.dates
-    donors = spine.select(*KEY)
+    dates, donors = timeline.dates, spine.select(*KEY)
     if events.persons is None:
         donors = donors.selectExpr("*", "CAST(NULL AS STRING) AS member_zip")
     else:
         donors = attach(donors, KEY, member_postal_codes(events.persons, dates))
-    summaries = attach(
-        donors,
+    plain, bulky = plain_and_bulky(GIFT_MEASURES)
+    summaries = attach_wide(
+        with_area(attach(donors, KEY, timeline.profile(bulky)), events.zip_areas).drop("donor_zip5"),
         KEY,
         sharing_profile(events.share_months, dates),
         membership_profile(events.subscription_charges, dates),
         email_profile(events.email_months, dates),
         site_profile(events.site_days, dates),
         with_availability(diversity_profile(timeline), events.project_dates, dates, horizon_days),
-        timeline.profile(GIFT_MEASURES),
+        timeline.profile(plain),
     )
-    return select_features(with_area(summaries, events.zip_areas), *FEATURES)
+    return select_features(summaries, *FEATURES)

@@ -33,8 +33,8 @@ def member_postal_codes(persons: DataFrame, dates: Dates) -> DataFrame:
 
 
 def with_area(donors: DataFrame, zip_areas: DataFrame) -> DataFrame:
-    """Add `donor_zip5` and the `AREA_FEATURES` to donor rows that have `gift_zip` and `member_zip`."""
+    """Swap the `gift_zip` and `member_zip` of donor rows for `donor_zip5` and the `AREA_FEATURES`."""
     # One row per code of up to five digits: about 100,000 rows at most, at any scale.
     areas = zip_areas.selectExpr(f"{postal_number('zip5')} AS area", *named(AREA_FEATURES)).where("area IS NOT NULL")
     coded = donors.selectExpr("*", f"{postal_number('coalesce(gift_zip, member_zip)')} AS donor_zip5")
-    return coded.join(F.broadcast(areas), F.expr("donor_zip5 = area"), "left").drop("area")
+    return coded.join(F.broadcast(areas), F.expr("donor_zip5 = area"), "left").drop("area", "gift_zip", "member_zip")

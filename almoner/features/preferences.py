@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from almoner.features.timeline import KEY, Dates, GiftTimeline
 from almoner.functions.aggregates import FINE_SMOOTHING, share
 from almoner.functions.sql import literals, ratio
-from almoner.operators.diversity import diversity
+from almoner.operators.diversity import large_group_diversity, small_group_diversity
 from almoner.operators.frames import derive, splittable
 
 RECIPIENTS = {"school": "school_id", "teacher": "teacher_id"}
@@ -48,8 +48,9 @@ AVAILABILITY_FEATURES = tuple(f"{name}_still_available_during_range" for name in
 
 def diversity_profile(timeline: GiftTimeline, dimensions: Mapping[str, str] = DIMENSIONS) -> DataFrame:
     """The `diversity` of earlier gifts, one row per date and donor who has any."""
-    return timeline.hot_donors.run(
-        timeline.past, KEY, lambda gifts: diversity(gifts, KEY, dimensions, "payment_amount")
+    return timeline.by_donor_size(
+        lambda gifts: small_group_diversity(timeline.past(gifts), KEY, dimensions, "payment_amount"),
+        lambda gifts: large_group_diversity(timeline.past(gifts), KEY, dimensions, "payment_amount"),
     )
 
 

@@ -1,11 +1,10 @@
 """Events seen from one or more as-of dates.
 
 Features use only events strictly before the date; labels use those on or after it. The date is
-a column, so that several dates share one scan, and every summary is keyed by date and donor, so
-that summaries join without another shuffle.
+a column, so that several dates share one scan, and every summary is keyed by date and donor.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -15,15 +14,28 @@ from pyspark.sql import DataFrame
 from almoner.functions.geo import haversine_miles
 from almoner.functions.parsing import readable_point
 from almoner.functions.sql import literal, literals, named
-from almoner.operators.frames import summarize
-from almoner.operators.hot_keys import HotKeys, Measures, find_hot_keys, order_statistics
-
-KEY = ("as_of", "donor_id")
+from almoner.operators.frames import attach, summarize
+from almoner.operators.hot_keys import (
+    HotKeys,
+    Measures,
+    Step,
+    find_hot_keys,
+    order_statistics,
+    plain_and_bulky,
+    summarize_large_groups,
+    summarize_small_groups,
+)
+
+# The donor comes first because Spark sorts fastest when the leading key tells most rows apart.
+KEY = ("donor_id", "as_of")
 LOOKBACK_MONTHS = (3, 12, 36)
 
 # Gifts of one day are ordered by their place in the delivery.
 GIFT_ORDER = "payment_date, gift_id"
 
+# From this many plain measures on, their state outweighs the gifts and they earn a pass of their own.
+WIDE_SUMMARY = 25
+
 Dates = Sequence[date]
 
 
@@ -35,17 +47,21 @@ def at_dates(events: DataFrame, dates: Dates) -> DataFrame:
 
 
 def with_split(rows: DataFrame, splits: Mapping[str, date]) -> DataFrame:
-    """Put the name of each row's `as_of` date first, as `split`."""
+    """Begin each row with the name of its date, as `split`, and the `as_of` date itself."""
     if len(set(splits.values())) < len(splits):
         raise ValueError("every split needs a date of its own")
-    cases = " ".join(f"WHEN {literal(day)} THEN {literal(name)}" for name, day in splits.items())
-    return rows.selectExpr(f"CASE as_of {cases} END AS split", "*")
+    names = {day: literal(name) for name, day in splits.items()}
+    return rows.selectExpr(f"{per_date(list(names), names.get)} AS split", "as_of", "* EXCEPT (as_of)")
+
+
+def per_date(dates: Dates, constant: Callable[[date], str]) -> str:
+    """An expression that depends only on `as_of`, worked out once per date and not once per row."""
+    return f"CASE as_of {' '.join(f'WHEN {literal(day)} THEN {constant(day)}' for day in sorted(set(dates)))} END"
 
 
 def months_before(dates: Dates, months: int) -> str:
-    """`as_of` less some calendar months, worked out once per date and not once per row."""
-    cases = (f"WHEN {literal(day)} THEN add_months({literal(day)}, {-months})" for day in sorted(set(dates)))
-    return f"CASE as_of {' '.join(cases)} END"
+    """`as_of` less some calendar months."""
+    return per_date(dates, lambda day: f"add_months({literal(day)}, {-months})")
 
 
 def looking_back(events: DataFrame, day: str, dates: Dates) -> DataFrame:
@@ -82,31 +98,53 @@ def with_distance(gifts: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class GiftTimeline:
-    """The gift table at some as-of dates. Hot donors are looked for once, and only if needed."""
+    """The gift table at some as-of dates. Hot donors are looked for once, and only if needed.
+
+    `past`, `ahead` and `since` are views: steps that repeat gifts per date and keep those that matter.
+    """
 
     gifts: DataFrame
     dates: Dates
 
-    @cached_property
-    def past(self) -> DataFrame:
-        gifts = with_distance(self.gifts.selectExpr("*", "month(payment_date) AS gift_month"))
+    def past(self, gifts: DataFrame) -> DataFrame:
         return looking_back(gifts, "payment_date", self.dates)
 
-    @cached_property
-    def ahead(self) -> DataFrame:
-        return looking_ahead(with_distance(self.gifts), "payment_date", self.dates)
+    def ahead(self, gifts: DataFrame) -> DataFrame:
+        return looking_ahead(gifts, "payment_date", self.dates)
 
-    @cached_property
-    def hot_donors(self) -> HotKeys:
-        return find_hot_keys(self.gifts, "donor_id")
-
-    def since(self, days_back: int = 0) -> DataFrame:
+    def since(self, gifts: DataFrame, days_back: int = 0) -> DataFrame:
         """The rows of `ahead` from some days before each date on, with a bound that reaches the scan."""
-        first_day = f"date_sub({literal(min(self.dates))}, {days_back})"
-        return self.ahead.where(f"payment_date >= {first_day} AND days_ahead >= {-days_back}")
+        recent = gifts.where(f"payment_date >= date_sub({literal(min(self.dates))}, {days_back})")
+        return self.ahead(recent).where(f"days_ahead >= {-days_back}")
 
     def profile(self, measures: Measures) -> DataFrame:
-        """One row per date and donor with earlier gifts. All measures share one scan and one shuffle."""
+        """One row per date and donor with earlier gifts."""
+        return self.summarize(self.past, measures)
+
+    def summarize(self, view: Step, measures: Measures) -> DataFrame:
+        """One row per date and donor in the view, with plain aggregates and exact order statistics."""
+        plain, bulky = plain_and_bulky(measures)
+        if len(plain) >= WIDE_SUMMARY:
+            sums = summarize(view(self._hot_donors.gather(self._described, GIFT_ORDER)), KEY, plain)
+            return attach(sums, KEY, self.summarize(view, bulky)).selectExpr(*KEY, *measures) if bulky else sums
         if order_statistics(measures):
-            return self.hot_donors.summarize(self.past, KEY, measures)
-        return summarize(self.past, KEY, measures)
+            return self.by_donor_size(
+                lambda gifts: summarize_small_groups(view(gifts), KEY, measures),
+                lambda gifts: summarize_large_groups(view(gifts), KEY, measures),
+            )
+        return summarize(view(self._described), KEY, measures)
+
+    def by_donor_size(self, small_job: Step, hot_job: Step) -> DataFrame:
+        """Unite a job over the gifts of ordinary donors with one over those of hot donors.
+
+        Gifts are shuffled before a view repeats them, so more dates cost no more shuffling.
+        """
+        return self._hot_donors.run(self._described, small_job, hot_job)
+
+    @cached_property
+    def _described(self) -> DataFrame:
+        return with_distance(self.gifts.selectExpr("*", "month(payment_date) AS gift_month"))
+
+    @cached_property
+    def _hot_donors(self) -> HotKeys:
+        return find_hot_keys(self.gifts, "donor_id")

@@ -10,6 +10,14 @@ SMOOTHING = 1e-6
 FINE_SMOOTHING = 1e-9
 
 
+class Bulky(str):
+    """Marks an aggregate whose state is a row or a set, and not a few numbers.
+
+    A single one takes the fast hash aggregation away from a whole grouping, so wide summaries
+    compute these apart from the rest.
+    """
+
+
 def masked(aggregate: str, where: str | None) -> str:
     return f"({aggregate} FILTER (WHERE {where}))" if where else aggregate
 
@@ -39,19 +47,19 @@ def variation(value: str) -> str:
     return ratio(f"stddev_samp({value})", f"avg({value})", FINE_SMOOTHING)
 
 
-def earliest(value: str, order: str, where: str | None = None) -> str:
+def earliest(value: str, order: str, where: str | None = None) -> Bulky:
     """The value, null or not, of the first row in `order`. The value itself settles any tie."""
-    return masked(f"min(struct({order}, {value} AS value))", where) + ".value"
+    return Bulky(masked(f"min(struct({order}, {value} AS value))", where) + ".value")
 
 
-def first_known(value: str, order: str) -> str:
+def first_known(value: str, order: str) -> Bulky:
     """The first non-null value in `order`."""
     return earliest(value, order, f"{value} IS NOT NULL")
 
 
-def last_known(value: str, order: str) -> str:
+def last_known(value: str, order: str) -> Bulky:
     """The last non-null value in `order`."""
-    return masked(f"max(struct({order}, {value} AS value))", f"{value} IS NOT NULL") + ".value"
+    return Bulky(masked(f"max(struct({order}, {value} AS value))", f"{value} IS NOT NULL") + ".value")
 
 
 def entropy_term(count: str, of: str) -> str:
@@ -64,7 +72,7 @@ def gap_mean(day: str, where: str | None = None) -> str:
     return ratio(_span(day, where), f"{tally(where)} - 1")
 
 
-def gap_variation(day: str, smoothing: float, where: str | None = None) -> str:
+def gap_variation(day: str, smoothing: float, where: str | None = None) -> Bulky:
     """Coefficient of variation of the days between consecutive rows; null below two gaps.
 
     Rows of one day add gaps of zero, so the distinct days and the row count tell everything.
@@ -79,7 +87,7 @@ def gap_variation(day: str, smoothing: float, where: str | None = None) -> str:
         seen -> seen.squares)"""
     gaps = f"double({tally(where)} - 1)"
     variance = ratio(f"{gaps} * {squares} - pow({_span(day, where)}, 2)", f"{gaps} * ({gaps} - 1)")
-    return ratio(f"sqrt({variance})", gap_mean(day, where), smoothing)
+    return Bulky(ratio(f"sqrt({variance})", gap_mean(day, where), smoothing))
 
 
 def _span(day: str, where: str | None) -> str:

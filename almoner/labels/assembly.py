@@ -10,7 +10,7 @@ from almoner.functions.sql import named
 from almoner.labels import engagement, giving
 from almoner.labels.imputation import filled
 from almoner.labels.monthly import MEMBERSHIP, membership_labels
-from almoner.operators.frames import attach, derive, summarize
+from almoner.operators.frames import attach, attach_wide, derive
 
 GIFT_LABELS = {
     **giving.PROPENSITY,
@@ -42,7 +42,8 @@ def finished_labels(names: Iterable[str]) -> list[str]:
 
 def gift_labels(timeline: GiftTimeline, *names: str) -> DataFrame:
     """The named `GIFT_LABELS`, not yet filled, reading only the gifts recent enough to matter."""
-    return summarize(timeline.since(giving.DAYS_BACK), KEY, {name: GIFT_LABELS[name] for name in names})
+    measures = {name: GIFT_LABELS[name] for name in names}
+    return timeline.summarize(lambda gifts: timeline.since(gifts, giving.DAYS_BACK), measures)
 
 
 def with_gift_labels(donors: DataFrame, timeline: GiftTimeline, *names: str) -> DataFrame:
@@ -61,7 +62,7 @@ def with_labels(donors: DataFrame, timeline: GiftTimeline, events: DonorEvents)
         site = engagement.site_labels_from_days(events.site_days, dates)
     else:
         site = engagement.site_labels(events.session_rows, dates)
-    summaries = attach(
+    summaries = attach_wide(
         donors,
         KEY,
         giving.loyalty_labels(timeline),

@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame
 
-from almoner.features.timeline import KEY, Dates, looking_ahead, next_days
+from almoner.features.timeline import KEY, Dates, looking_ahead, next_days, per_date
 from almoner.functions.aggregates import any_row, earliest, masked, total
-from almoner.functions.dates import local_date, local_time, month_start
-from almoner.functions.sql import flag, named, ratio
-from almoner.operators.frames import summarize
+from almoner.functions.dates import local_date, local_midnight, month_start
+from almoner.functions.sql import ratio
+from almoner.operators.frames import summarize, union_all
 
 _QUARTER, _MONTH = next_days(90), next_days(30)
 
-# Aggregates over one row per email, or per month with the month's counts.
+# Aggregates over one row per email and unsubscription, or per month with the month's counts.
 EMAIL_RESPONSE = {
     "label_email_open_rate_next_90d": ratio(total("opened", _QUARTER), total("sent", _QUARTER)),
     "label_email_click_rate_next_90d": ratio(total("clicked", _QUARTER), total("sent", _QUARTER)),
@@ -29,30 +29,28 @@ SITE_USE = {
 
 def email_labels(emails: DataFrame, persons: DataFrame, dates: Dates) -> DataFrame:
     """The `EMAIL_RESPONSE` of every known recipient. A reaction counts whenever it came."""
-    versions = emails.selectExpr(
-        "user_id AS donor_id",
-        "email_id",
-        "sent_at",
-        "is_campaign_email",
-        f"{local_time('sent_at')} AS sent_locally",
-        f"{local_date('unsubscribed_at')} AS unsubscribed",
-        f"{flag('last_opened_at IS NOT NULL')} AS opened",
-        f"{flag('last_clicked_at IS NOT NULL')} AS clicked",
+    versions = emails.withColumnRenamed("user_id", "donor_id")
+    single_emails = summarize(
+        versions.where(f"sent_at >= {local_midnight(min(dates))}"),
+        ["donor_id", "email_id", "sent_at"],
+        {
+            "day": local_date("sent_at"),
+            "sent": "1",
+            "opened": any_row("last_opened_at IS NOT NULL"),
+            "clicked": any_row("last_clicked_at IS NOT NULL"),
+            "is_campaign": "max(is_campaign_email)",
+        },
     )
-    # Earlier emails matter only for unsubscribing, so they fold into one row per donor before the shuffle.
-    identity = {name: f"IF(days_ahead >= 0, {name}, NULL)" for name in ("email_id", "sent_at", "days_ahead")}
-    dated = looking_ahead(versions, "CAST(sent_locally AS DATE)", dates).selectExpr(
-        *KEY,
-        *named(identity),
-        "opened",
-        "clicked",
-        "is_campaign_email AND sent_locally > CAST(as_of AS TIMESTAMP_NTZ) AS is_later_campaign",
-        "datediff(unsubscribed, as_of) BETWEEN 0 AND 89 AS unsubscribes",
+    telling_emails = (
+        looking_ahead(single_emails, "day", dates)
+        .selectExpr("*", f"is_campaign AND sent_at > {per_date(dates, local_midnight)} AS is_later_campaign")
+        .where(f"{_QUARTER} OR is_later_campaign")
     )
-    reactions = {name: f"max({name})" for name in ("opened", "clicked", "is_later_campaign", "unsubscribes")}
-    single_emails = summarize(dated, [*KEY, *identity], {"sent": "1", **reactions})
+    # Those who never unsubscribed stay in with a null day, which gives every recipient a row.
+    farewells = versions.selectExpr("donor_id", f"{local_date('unsubscribed_at')} AS day").distinct()
+    recipients = looking_ahead(farewells, "day", dates).selectExpr(*KEY, f"{_QUARTER} AS unsubscribes")
     known = persons.selectExpr("person_id AS donor_id")
-    return summarize(single_emails, KEY, EMAIL_RESPONSE).join(known, "donor_id", "left_semi")
+    return summarize(union_all([telling_emails, recipients]), KEY, EMAIL_RESPONSE).join(known, "donor_id", "left_semi")
 
 
 def email_labels_from_months(email_months: DataFrame, dates: Dates) -> DataFrame:

@@ -140,13 +140,13 @@ def loyalty_labels(timeline: GiftTimeline) -> DataFrame:
 
     def compare_with_past(gifts: DataFrame) -> DataFrame:
         per_value = summarize(
-            by_dimension(gifts, [*KEY, "days_ahead", AMOUNT], _DIMENSIONS),
+            by_dimension(timeline.ahead(gifts).where("days_ahead < 365"), [*KEY, "days_ahead", AMOUNT], _DIMENSIONS),
             [*KEY, "dimension", "id", "text"],
             {"dollars": _REVENUE, "gives": "max(days_ahead) >= 0", "gave_before": "min(days_ahead) < 0"},
         )
         return summarize(per_value, KEY, LOYALTY)
 
-    return timeline.hot_donors.run(timeline.ahead.where("days_ahead < 365"), KEY, compare_with_past)
+    return timeline.by_donor_size(compare_with_past, compare_with_past)
 
 
 def giving_within(timeline: GiftTimeline, horizon_days: int) -> DataFrame:
@@ -157,4 +157,4 @@ def giving_within(timeline: GiftTimeline, horizon_days: int) -> DataFrame:
         "label_gift_amount_in_h": total(AMOUNT),
         "label_median_gift_amount_in_h": median(AMOUNT),
     }
-    return timeline.hot_donors.summarize(timeline.since().where(next_days(horizon_days)), KEY, measures)
+    return timeline.summarize(lambda gifts: timeline.since(gifts).where(next_days(horizon_days)), measures)

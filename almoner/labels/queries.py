@@ -12,7 +12,7 @@ from almoner.features.timeline import KEY, GiftTimeline
 from almoner.labels import engagement, giving
 from almoner.labels.assembly import finished_labels
 from almoner.labels.monthly import MEMBERSHIP, membership_labels
-from almoner.operators.frames import attach, summarize
+from almoner.operators.frames import attach
 from almoner.sources.warehouse import Source, Warehouse
 
 
@@ -23,7 +23,8 @@ def labels_propensity(spark: SparkSession, source: Source, as_of: date = AS_OF)
 
 def labels_revenue(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Next year's revenue by kind, its growth, and crossing the mid-level and top thresholds."""
-    project = summarize(_timeline(spark, source, as_of).ahead, KEY, giving.PROJECT_REVENUE)
+    timeline = _timeline(spark, source, as_of)
+    project = timeline.summarize(timeline.ahead, giving.PROJECT_REVENUE)
     return _labels(attach(project, KEY, _membership(spark, source, as_of)), giving.REVENUE_LABELS)
 
 
@@ -52,7 +53,7 @@ def labels_site(spark: SparkSession, source: Source, as_of: date = AS_OF) -> Dat
 def labels_preference(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """What a donor funds next: category, grade, local schools, known teachers and new schools."""
     timeline = _timeline(spark, source, as_of)
-    both = attach(summarize(timeline.ahead, KEY, giving.NEXT_PROJECT), KEY, giving.loyalty_labels(timeline))
+    both = attach(timeline.summarize(timeline.ahead, giving.NEXT_PROJECT), KEY, giving.loyalty_labels(timeline))
     return _labels(both, [*giving.NEXT_PROJECT, *giving.LOYALTY])
 
 
@@ -83,7 +84,8 @@ def _membership(spark: SparkSession, source: Source, as_of: date) -> DataFrame:
 
 
 def _gift_family(spark: SparkSession, source: Source, as_of: date, family: Mapping[str, str]) -> DataFrame:
-    return _labels(summarize(_timeline(spark, source, as_of).ahead, KEY, family), family)
+    timeline = _timeline(spark, source, as_of)
+    return _labels(timeline.summarize(timeline.ahead, family), family)
 
 
 def _labels(summaries: DataFrame, names: Iterable[str]) -> DataFrame:

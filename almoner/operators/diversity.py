@@ -1,12 +1,24 @@
-"""How a group's rows spread over the values of several dimensions at once."""
+"""How a group's rows spread over the values of several dimensions at once.
+
+Both ways of computing it give, per key and named dimension:
+
+    <name>_values      the number of distinct values
+    <name>_entropy     the entropy of the rows over them
+    <name>_top_amount  the largest total of one value
+    <name>_top_id      the id with the largest total in cents, the smallest of equals
+
+Null is no value; without any, the count is 0 and the others are null.
+"""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from almoner.functions.aggregates import entropy_term, masked, total
-from almoner.functions.sql import cents
-from almoner.operators.frames import derive, summarize
+from almoner.functions.aggregates import FINE_SMOOTHING, entropy_term, masked, total
+from almoner.functions.sql import cents, literal
+from almoner.operators.frames import summarize
+
+_STANDING = f"struct(0 - {cents('amount')} AS shortfall, id)"
 
 
 def by_dimension(rows: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -21,42 +33,61 @@ def by_dimension(rows: DataFrame, keep: Sequence[str], columns: Sequence[str]) -
     return rows.selectExpr(*keep, f"stack({len(columns)}, {', '.join(entries)}) AS (dimension, id, text)")
 
 
-def diversity(rows: DataFrame, keys: Sequence[str], dimensions: Mapping[str, str], amount: str) -> DataFrame:
-    """Per key and named dimension: `<name>_values`, `_entropy`, `_top_amount` and `_top_id`.
+def small_group_diversity(
+    rows: DataFrame, keys: Sequence[str], dimensions: Mapping[str, str], amount: str
+) -> DataFrame:
+    """Diversity from plain sums, for groups of up to about a million rows.
+
+    Every share `p` in such a group is far above the smoothing `e`, so that `p * ln(p + e)` equals
+    `p * ln(p) + e - e * e / (2 * p)` to ten digits. That form can be summed before the size is known.
+    """
+    smoothing, aggregates = literal(FINE_SMOOTHING), {}
+    for index, name in enumerate(dimensions):
+        here = f"known AND dimension = {index}"
+        size, values = total("frequency", here), f"count_if({here})"
+        unsmoothed = f"({size} * ln({size}) - {total('frequency * ln(frequency)', here)}) / {size}"
+        correction = f"{smoothing} * ({values} - {smoothing} * {size} * {total('0.5D / frequency', here)})"
+        aggregates |= {
+            f"{name}_values": values,
+            f"{name}_entropy": f"{unsmoothed} - {correction}",
+            f"{name}_top_amount": masked("max(amount)", here),
+            f"{name}_top_id": masked(f"min({_STANDING})", here) + ".id",
+        }
+    return summarize(_per_value(rows, keys, dimensions, amount), keys, aggregates)
 
-    These are the number of distinct values, the entropy of the rows over them, the largest total
-    of one value, and the id with the largest total in cents (the smallest of equals). Null is no
-    value; without any, the count is 0 and the others are null.
+
+def large_group_diversity(
+    rows: DataFrame, keys: Sequence[str], dimensions: Mapping[str, str], amount: str
+) -> DataFrame:
+    """Diversity for groups of any size.
 
     Entropy depends only on how many values occur once, twice and so on. A group of N rows has
     fewer than sqrt(2N) different frequencies, so that list stays short even for a hot key.
     """
-    per_value = summarize(
-        by_dimension(rows, [*keys, amount], list(dimensions.values())),
-        [*keys, "dimension", "id", "text"],
-        {"frequency": "count(1)", "amount": total(amount)},
-    )
     per_frequency = summarize(
-        per_value.selectExpr("*", "id IS NOT NULL OR text IS NOT NULL AS known"),
+        _per_value(rows, keys, dimensions, amount),
         [*keys, "dimension", "known", "frequency"],
-        {
-            "value_count": "count(1)",
-            "top_amount": "max(amount)",
-            "top": f"min(struct(0 - {cents('amount')} AS shortfall, id))",
-        },
+        {"value_count": "count(1)", "top_amount": "max(amount)", "top": f"min({_STANDING})"},
     )
-    aggregates, entropies = {}, {}
+    aggregates = {}
     for index, name in enumerate(dimensions):
         here = f"known AND dimension = {index}"
+        size = total("frequency * value_count", here)
+        frequencies = masked("collect_list(struct(frequency, value_count))", here)
         aggregates |= {
             f"{name}_values": f"coalesce({total('value_count', here)}, 0)",
-            f"{name}_rows": total("frequency * value_count", here),
-            f"{name}_frequencies": masked("collect_list(struct(frequency, value_count))", here),
+            f"{name}_entropy": f"""aggregate(
+                IF({size} > 0, sort_array({frequencies}), NULL), 0D,
+                (entropy, entry) -> entropy + entry.value_count * {entropy_term("entry.frequency", size)})""",
             f"{name}_top_amount": masked("max(top_amount)", here),
             f"{name}_top_id": masked("min(top)", here) + ".id",
         }
-        entropies[f"{name}_entropy"] = f"""aggregate(
-            IF({name}_rows > 0, sort_array({name}_frequencies), NULL), 0D,
-            (entropy, entry) -> entropy + entry.value_count * {entropy_term("entry.frequency", f"{name}_rows")})"""
-    helpers = [f"{name}_{helper}" for name in dimensions for helper in ("rows", "frequencies")]
-    return derive(summarize(per_frequency, keys, aggregates), entropies).drop(*helpers)
+    return summarize(per_frequency, keys, aggregates)
+
+
+def _per_value(rows: DataFrame, keys: Sequence[str], dimensions: Mapping[str, str], amount: str) -> DataFrame:
+    return summarize(
+        by_dimension(rows, [*keys, amount], list(dimensions.values())),
+        [*keys, "dimension", "id", "text"],
+        {"frequency": "count(1)", "amount": total(amount), "known": "id IS NOT NULL OR text IS NOT NULL"},
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from almoner.functions.sql import literal, named
+from almoner.functions.sql import literal, named, quoted
 from almoner.sources.folders import checkpoint
 
 BROADCAST_ROW_LIMIT = 1_000_000
@@ -41,6 +41,21 @@ def attach(base: DataFrame, keys: Sequence[str], *others: DataFrame) -> DataFram
     return reduce(lambda left, right: left.join(right, list(keys), "left"), others, base)
 
 
+def attach_wide(base: DataFrame, keys: Sequence[str], *others: DataFrame) -> DataFrame:
+    """`attach` for hundreds of columns.
+
+    A join copies its rows field by field, but a struct in one piece. Each frame therefore
+    travels through the joins as a struct, and all are unpacked once at the end.
+    """
+
+    def packed(index: int, frame: DataFrame) -> DataFrame:
+        fields = ", ".join(quoted(name) for name in frame.columns if name not in keys)
+        return frame.selectExpr(*keys, f"struct({fields}) AS _part_{index}")
+
+    first, *rest = (packed(index, frame) for index, frame in enumerate([base, *others]))
+    return attach(first, keys, *rest).selectExpr(*keys, *(f"_part_{index}.*" for index in range(1 + len(rest))))
+
+
 def splittable(lookup: DataFrame) -> DataFrame:
     """Prepare a lookup that was just grouped by the join key for a join with skewed rows.
 

@@ -10,7 +10,9 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from almoner.functions.aggregates import Bulky
 from almoner.functions.sql import literals, named
 from almoner.operators.frames import attach, melt, summarize
 from almoner.operators.ordering import distribution, interpolate, quantile_position, value_at
@@ -40,40 +42,48 @@ def median(value: str, where: str | None = None) -> OrderStatistic:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Which rows belong to hot keys, as a SQL condition; None if there is no hot key."""
+    """A key column, and the SQL condition that its hot values meet; None if there are none."""
 
+    key: str
     condition: str | None
 
-    def run(self, rows: DataFrame, keys: Sequence[str], job: Step, hot_job: Step | None = None) -> DataFrame:
-        """Run a job whose groupings all include `keys` over small and hot keys, and unite both."""
-        if self.condition is None:
-            return job(rows.repartition(*keys))
-        small = job(rows.where(f"NOT {self.condition}").repartition(*keys))
-        return small.unionByName((hot_job or job)(rows.where(self.condition)))
+    def gather(self, rows: DataFrame, salt: str) -> DataFrame:
+        """Bring each small key's rows into one task, and deal those of hot keys over all tasks by `salt`.
+
+        A grouping by the key then sends on one row per small key. That pays when the state of
+        its aggregates is much wider than the rows.
+        """
+        spread = [F.expr(f"IF({self.condition}, xxhash64({salt}), 0)")] if self.condition else []
+        return rows.repartition(self.key, *spread)
 
-    def summarize(self, rows: DataFrame, keys: Sequence[str], measures: Measures) -> DataFrame:
-        """One row per key with plain aggregates and exact order statistics."""
-        return self.run(
-            rows,
-            keys,
-            lambda part: summarize_small_groups(part, keys, measures),
-            lambda part: summarize_large_groups(part, keys, measures),
-        )
+    def run(self, rows: DataFrame, small_job: Step, hot_job: Step) -> DataFrame:
+        """Unite the results of one job over the small keys, each in one task, and one over the hot keys."""
+        if self.condition is None:
+            return small_job(rows.repartition(self.key))
+        small = rows.where(f"NOT {self.condition} OR {self.key} IS NULL").repartition(self.key)
+        return small_job(small).unionByName(hot_job(rows.where(self.condition)))
 
 
 def find_hot_keys(rows: DataFrame, key: str, listed_limit: int = LISTED_KEYS_LIMIT) -> HotKeys:
     """Count the rows of every non-null key. If too many are hot to list, all are treated as hot."""
     hot_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    hot = rows.groupBy(key).count().where(f"count > {hot_rows} AND {key} IS NOT NULL").take(listed_limit + 1)
-    if len(hot) > listed_limit:
-        return HotKeys("true")
-    return HotKeys(f"({key} IN ({literals(sorted(row[key] for row in hot))}))" if hot else None)
+    hot = rows.groupBy(key).count().where(f"count > {hot_rows} AND {key} IS NOT NULL")
+    listed = [row[key] for row in hot.orderBy(key).take(listed_limit + 1)]
+    if len(listed) > listed_limit:
+        return HotKeys(key, f"({key} IS NOT NULL)")
+    return HotKeys(key, f"({key} IN ({literals(listed)}))" if listed else None)
 
 
 def order_statistics(measures: Measures) -> dict[str, OrderStatistic]:
     return {name: measure for name, measure in measures.items() if isinstance(measure, OrderStatistic)}
 
 
+def plain_and_bulky(measures: Measures) -> tuple[Measures, Measures]:
+    """The measures whose state is a few numbers, and the others."""
+    bulky = {name: measure for name, measure in measures.items() if isinstance(measure, Bulky | OrderStatistic)}
+    return {name: measure for name, measure in measures.items() if name not in bulky}, bulky
+
+
 def summarize_small_groups(rows: DataFrame, keys: Sequence[str], measures: Measures) -> DataFrame:
     """Sort each group's values in memory. Only for groups that `find_hot_keys` found to be small."""
     lists, picks = {}, {}

@@ -1,23 +1,17 @@
 """Donor snapshots at many dates, for testing a model across time."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
 from almoner.defaults import ELIGIBILITY_MONTHS
-from almoner.features.timeline import KEY, Dates, looking_ahead, months_before, next_days
+from almoner.features.timeline import KEY, GiftTimeline, months_before, next_days
 from almoner.functions.aggregates import any_row, masked, tally, total
 from almoner.functions.sql import literal
-from almoner.operators.hot_keys import (
-    HotKeys,
-    Step,
-    find_hot_keys,
-    median,
-    summarize_large_groups,
-    summarize_small_groups,
-)
+from almoner.operators.frames import attach, summarize
+from almoner.operators.hot_keys import median
 from almoner.sources.folders import child, output_folder
 from almoner.sources.tables import PeriodTable
 from almoner.sources.warehouse import Source, Warehouse
@@ -26,34 +20,32 @@ MONTH_STARTS = tuple(date(year, month, 1) for year in (2023, 2024) for month in
 LABEL_DAYS = 90
 
 
-def snapshots(gifts: DataFrame, dates: Dates, hot_donors: HotKeys) -> DataFrame:
+def snapshots(timeline: GiftTimeline) -> DataFrame:
     """Per date and recent giver, a few features and whether they gave in the next 90 days.
 
-    Gifts are shuffled by donor first and repeated per date afterwards, so more dates cost more
-    computing but no more shuffling.
+    A gift counts at every later date but reaches a median for a year only, so the medians, which
+    cost far more per row than the sums, get a pass of their own.
     """
-    past = "days_ahead < 0"
+    dates, past = timeline.dates, "days_ahead < 0"
     last_year = f"{past} AND payment_date >= {months_before(dates, 12)}"
     measures = {
         "lifetime_gift_count": tally(past),
         "lifetime_amount": total("payment_amount", past),
         "days_since_last_gift": f"-{masked('max(days_ahead)', past)}",
-        "gift_count_12m": tally("in_12m"),
-        "gift_amount_12m": total("payment_amount", "in_12m"),
-        "median_gift_amount_12m": median("payment_amount", "in_12m"),
-        f"label_will_give_next_{LABEL_DAYS}d": f"double({any_row(next_days(LABEL_DAYS))})",
+        "gift_count_12m": tally(last_year),
+        "gift_amount_12m": total("payment_amount", last_year),
     }
+    typical = {"median_gift_amount_12m": median("payment_amount")}
+    label = {f"label_will_give_next_{LABEL_DAYS}d": f"double({any_row(next_days(LABEL_DAYS))})"}
 
-    def at_every_date(summarize_groups: Callable) -> Step:
-        def job(rows: DataFrame) -> DataFrame:
-            dated = looking_ahead(rows, "payment_date", dates).where(f"days_ahead < {LABEL_DAYS}")
-            return summarize_groups(dated.selectExpr("*", f"{last_year} AS in_12m"), KEY, measures)
+    def sums(gifts: DataFrame) -> DataFrame:
+        relevant = gifts.where(f"payment_date < date_add({literal(max(dates))}, {LABEL_DAYS})")
+        donors = summarize(timeline.ahead(relevant).where(f"days_ahead < {LABEL_DAYS}"), KEY, measures | label)
+        return donors.where(f"date_sub(as_of, days_since_last_gift) >= {months_before(dates, ELIGIBILITY_MONTHS)}")
 
-        return job
-
-    relevant = gifts.where(f"payment_date < date_add({literal(max(dates))}, {LABEL_DAYS})")
-    rows = hot_donors.run(relevant, ["donor_id"], at_every_date(summarize_small_groups), at_every_date(summarize_large_groups))
-    return rows.where(f"date_sub(as_of, days_since_last_gift) >= {months_before(dates, ELIGIBILITY_MONTHS)}")
+    medians = timeline.summarize(lambda gifts: timeline.since(gifts, days_back=366).where(last_year), typical)
+    rows = attach(timeline.by_donor_size(sums, sums), KEY, medians)
+    return rows.selectExpr("as_of", "donor_id", *measures, *typical, *label)
 
 
 def snapshot_backfill(
@@ -71,9 +63,6 @@ def snapshot_backfill(
     table = PeriodTable(spark, child(output_folder(spark, output), "snapshots"), "as_of")
     stored = table.periods()
     missing = sorted({day for day in dates if rebuild or str(day) not in stored})
-    if missing:
-        gifts = Warehouse.at(spark, source)["gifts"]
-        hot_donors = find_hot_keys(gifts, "donor_id")
-        for batch in batched(missing, dates_per_pass):
-            table.replace_periods(snapshots(gifts, batch, hot_donors), batch)
+    for batch in batched(missing, dates_per_pass):
+        table.replace_periods(snapshots(GiftTimeline(Warehouse.at(spark, source)["gifts"], batch)), batch)
     return table.read_periods(dates)

@@ -1,5 +1,6 @@
 import math
-from datetime import date, datetime
+from datetime import UTC, date, datetime
+from zoneinfo import ZoneInfo
 
 import pytest
 from hypothesis import given, settings
@@ -54,6 +55,14 @@ def test_local_dates_follow_daylight_saving(spark):
     assert [day.day for day in applied(spark, dates.local_date, times)] == [14, 15, 14, 15]
 
 
+@settings(max_examples=10, deadline=None, database=None)
+@given(st.lists(st.datetimes(datetime(1900, 1, 1), datetime(2100, 1, 1)), max_size=30))
+def test_local_dates_agree_with_the_time_zone_database(spark, times):
+    times = [*times, datetime(1960, 1, 15, 4, 59, 59, 999999), datetime(1960, 1, 15, 5)]
+    expected = [moment.replace(tzinfo=UTC).astimezone(ZoneInfo(dates.LOCAL_ZONE)).date() for moment in times]
+    assert applied(spark, dates.local_date, times) == expected
+
+
 def test_distances_on_the_globe(spark):
     def miles(a, b):
         return geo.haversine_miles(parsing.readable_point(literal(a)), parsing.readable_point(literal(b)))

@@ -3,13 +3,21 @@ import pandas as pd
 import pytest
 
 from almoner.operators.correlation import pairwise_correlations
-from almoner.operators.diversity import diversity
-from almoner.operators.frames import settled_lookup, small_frame, summarize
-from almoner.operators.hot_keys import HOT_ROWS_SETTING, HotKeys, OrderStatistic, find_hot_keys, median
+from almoner.operators.diversity import large_group_diversity, small_group_diversity
+from almoner.operators.frames import attach, attach_wide, settled_lookup, small_frame, summarize
+from almoner.operators.hot_keys import (
+    HOT_ROWS_SETTING,
+    HotKeys,
+    OrderStatistic,
+    find_hot_keys,
+    median,
+    summarize_large_groups,
+    summarize_small_groups,
+)
 from almoner.operators.isotonic import apply_isotonic, fit_isotonic
 from almoner.operators.ordering import distribution, positions, quantile_position, running_totals, value_at
 from tests import brute_force
-from tests.support import MANY_SLICES, by_key, settings
+from tests.support import MANY_SLICES, assert_same_rows, by_key, settings
 
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": 17}
 
@@ -58,10 +66,14 @@ def test_quantiles_of_several_subsets_from_one_sort(rows, table):
             assert row[name] == (None if np.isnan(expected) else expected)
 
 
-@pytest.mark.parametrize("hot", [HotKeys(None), HotKeys("(g IN (0, 8))"), HotKeys("true")], ids=["none", "some", "all"])
+@pytest.mark.parametrize("hot", [None, "(g IN (0, 8))", "(g IS NOT NULL)"], ids=["none", "some", "all"])
 def test_order_statistics_do_not_depend_on_which_keys_are_hot(rows, table, hot):
     measures = {"middle": median("value"), "n": "count(1)", "second": OrderStatistic("w", "1", "int")}
-    result = hot.summarize(rows, ["g"], measures)
+    result = HotKeys("g", hot).run(
+        rows,
+        lambda small: summarize_small_groups(small, ["g"], measures),
+        lambda large: summarize_large_groups(large, ["g"], measures),
+    )
     assert result.dtypes == [("g", "bigint"), ("middle", "double"), ("n", "bigint"), ("second", "int")]
     expected = {
         g: (g, None if g == 8 else part.value.median(), len(part), None if g == 9 else sorted(part.w)[1])
@@ -71,13 +83,35 @@ def test_order_statistics_do_not_depend_on_which_keys_are_hot(rows, table, hot):
 
 
 def test_hot_keys_are_found_by_counting(spark, rows):
-    assert find_hot_keys(rows, "g") == HotKeys(None)
+    assert find_hot_keys(rows, "g") == HotKeys("g", None)
     with settings(spark, {HOT_ROWS_SETTING: 60}):
-        assert find_hot_keys(rows, "g") == HotKeys("(g IN (0, 1))")
-        assert find_hot_keys(rows, "g", listed_limit=1) == HotKeys("true")
+        assert find_hot_keys(rows, "g") == HotKeys("g", "(g IN (0, 1))")
+        assert find_hot_keys(rows, "g", listed_limit=1) == HotKeys("g", "(g IS NOT NULL)")
+
+
+def test_gathering_keeps_small_keys_together_and_spreads_hot_ones(rows):
+    placed = HotKeys("g", "(g IN (0))").gather(rows, "id").selectExpr("g", "spark_partition_id() AS task").toPandas()
+    assert placed.groupby("g").task.nunique().to_dict() == {0: 8, 1: 1, 2: 1, 3: 1, 8: 1, 9: 1}
+
+
+def test_frames_attached_as_structs_come_out_as_plain_columns(spark):
+    base = spark.range(4).selectExpr("id", "id * 2 AS `a.b`")
+    others = [spark.range(2).selectExpr("id", "'x' AS text"), spark.range(1, 9).selectExpr("id", "1D AS c", "2 AS d")]
+    wide, plain = attach_wide(base, ["id"], *others), attach(base, ["id"], *others)
+    assert wide.dtypes == plain.dtypes
+    assert_same_rows(wide.collect(), plain.collect())
+
+
+def test_entropy_from_plain_sums_holds_for_large_small_groups(spark):
+    rows = spark.range(200_000).selectExpr("0 AS donor", "IF(id < 50000, 0, id) AS school", "1D AS amount")
+    shares = np.array([0.25] + [1 / 200_000] * 150_000)
+    for diversity in (small_group_diversity, large_group_diversity):
+        entropy = diversity(rows, ["donor"], {"school": "school"}, "amount").first().school_entropy
+        assert entropy == pytest.approx(-(shares * np.log(shares + 1e-9)).sum(), abs=1e-10)
 
 
-def test_diversity_counts_values_and_finds_the_top_one(spark):
+@pytest.mark.parametrize("diversity", [small_group_diversity, large_group_diversity])
+def test_diversity_counts_values_and_finds_the_top_one(spark, diversity):
     gifts = [(1, 7, "a", 0.1), (1, 7, "a", 0.2), (1, 5, "", 0.3), (1, None, None, 9.0), (2, None, None, 1.0)]
     rows = small_frame(spark, gifts, "donor int, school bigint, topic string, amount double")
     result = by_key(diversity(rows, ["donor"], {"school": "school", "topic": "topic"}, "amount"), "donor")
