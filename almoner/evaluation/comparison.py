@@ -15,18 +15,30 @@ CLASSIFICATION, REGRESSION = "classification", "regression"
 # Models are blended only if their out-of-time quality differs by no more than this.
 BLEND_SPREAD = 0.02
 
+# The metrics by which models of a task can be compared: 1 where higher is better, -1 where lower is.
+DIRECTIONS = {
+    CLASSIFICATION: {"auc": 1, "pr_auc": 1, "brier_score": -1, "log_loss": -1},
+    REGRESSION: {"rmse": -1, "mae": -1, "r2": 1},
+}
+
 
 @dataclass(frozen=True)
 class ChoiceRule:
     """How much worse a model may do out of time than in training before it counts as overfitted.
 
+    Classifiers compete by `curve`, the area under the ROC curve or, for rare events, "pr_auc".
     `manual` names a model per cohort that wins whatever its figures, if it is a candidate.
     """
 
     max_auc_gap: float = 0.05
     max_error_growth: float = 0.20
+    curve: str = "auc"
     manual: Mapping[str, str] = field(default_factory=dict)
 
+    def __post_init__(self):
+        if self.curve not in ("auc", "pr_auc"):
+            raise ValueError(f"unknown curve {self.curve!r}; choose auc or pr_auc")
+
 
 def task_metrics(scores: DataFrame, task: str, groups: Sequence[str] = MODEL_SPLIT) -> DataFrame:
     """The metrics of a task, with its `task` and its deciding one, AUC or RMSE, again as `metric`."""
@@ -40,7 +52,8 @@ def choose_best(metrics: DataFrame, rule: ChoiceRule = ChoiceRule()) -> DataFram
 
     If all of them overfit, the best of all wins and `used_fallback` says so.
     """
-    both_splits = {f"{split}_metric": f"max(IF(split = '{split}', metric, NULL))" for split in ("train", "oot")}
+    metric = f"IF(task = '{CLASSIFICATION}', {rule.curve}, metric)" if rule.curve in metrics.columns else "metric"
+    both_splits = {f"{split}_metric": f"max(IF(split = '{split}', {metric}, NULL))" for split in ("train", "oot")}
     candidates = summarize(metrics, ["task", *MODEL], both_splits).where("train_metric + oot_metric IS NOT NULL")
     manual = " OR ".join(f"(cohort = {literal(c)} AND model = {literal(m)})" for c, m in rule.manual.items()) or "false"
     generalises = f"""IF(
@@ -99,4 +112,5 @@ def blend_classifiers(scores: DataFrame, max_spread: float = BLEND_SPREAD) -> Da
             "scored_by_all": "count(1) = max(models)",
         },
     )
-    return blends.where("scored_by_all").drop("scored_by_all").selectExpr("*", f"{flag('predicted > 0.5')} AS predicted_class")
+    complete = blends.where("scored_by_all").drop("scored_by_all")
+    return complete.selectExpr("*", f"{flag('predicted > 0.5')} AS predicted_class")

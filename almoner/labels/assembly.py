@@ -1,6 +1,6 @@
 """All label families side by side."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -9,7 +9,7 @@ from almoner.features.timeline import KEY, GiftTimeline
 from almoner.functions.sql import named
 from almoner.labels import engagement, giving
 from almoner.labels.imputation import filled
-from almoner.labels.monthly import MEMBERSHIP, membership_labels
+from almoner.labels.monthly import MEMBERSHIP, MONTHLY_REVENUE, membership_labels
 from almoner.operators.frames import attach, attach_wide, derive
 
 GIFT_LABELS = {
@@ -40,19 +40,18 @@ def finished_labels(names: Iterable[str]) -> list[str]:
     return named({name: filled(name, giving.GRAND_REVENUE.get(name)) for name in names})
 
 
-def gift_labels(timeline: GiftTimeline, *names: str) -> DataFrame:
-    """The named `GIFT_LABELS`, not yet filled, reading only the gifts recent enough to matter."""
-    measures = {name: GIFT_LABELS[name] for name in names}
-    return timeline.summarize(lambda gifts: timeline.since(gifts, giving.DAYS_BACK), measures)
-
-
 def with_gift_labels(donors: DataFrame, timeline: GiftTimeline, *names: str) -> DataFrame:
     """Add the named `GIFT_LABELS` to rows of dates and donors."""
-    return derive(attach(donors, KEY, gift_labels(timeline, *names)), {name: filled(name) for name in names})
+    labels = _from_recent_gifts(timeline, {name: GIFT_LABELS[name] for name in names})
+    return derive(attach(donors, KEY, labels), {name: filled(name) for name in names})
+
 
+def with_labels(donors: DataFrame, timeline: GiftTimeline, events: DonorEvents, corrected: bool = False) -> DataFrame:
+    """Add every label to rows of dates and donors, with defaults where nothing happened.
 
-def with_labels(donors: DataFrame, timeline: GiftTimeline, events: DonorEvents) -> DataFrame:
-    """Add every label to rows of dates and donors, with defaults where nothing happened."""
+    The revenue labels describe project donors, so a member without any gift has none. With
+    `corrected` such a member's monthly charges count, and the `CORRECTIONS` apply.
+    """
     dates = timeline.dates
     if events.emails is None or events.persons is None:
         email = engagement.email_labels_from_months(events.email_months, dates)
@@ -69,6 +68,13 @@ def with_labels(donors: DataFrame, timeline: GiftTimeline, events: DonorEvents)
         site,
         email,
         membership_labels(events.subscription_charges, dates),
-        gift_labels(timeline, *GIFT_LABELS),
+        _from_recent_gifts(timeline, GIFT_LABELS | giving.CORRECTIONS if corrected else GIFT_LABELS),
     )
+    if not corrected:
+        ever_gives = "gave_before OR label_time_to_next_gift_days IS NOT NULL"
+        summaries = derive(summaries, {MONTHLY_REVENUE: f"IF({ever_gives}, {MONTHLY_REVENUE}, NULL)"})
     return summaries.selectExpr(*donors.columns, *finished_labels(LABELS))
+
+
+def _from_recent_gifts(timeline: GiftTimeline, labels: Mapping[str, str]) -> DataFrame:
+    return timeline.summarize(lambda gifts: timeline.since(gifts, giving.DAYS_BACK), labels)

@@ -9,6 +9,7 @@ from almoner.features.timeline import GIFT_ORDER, KEY, GiftTimeline, last_days,
 from almoner.functions.aggregates import any_row, earliest, masked, tally, total
 from almoner.functions.dates import is_back_to_school, is_giving_tuesday, is_year_end
 from almoner.functions.sql import cents, flag, ratio
+from almoner.labels.imputation import NO_RETURN_DAYS
 from almoner.operators.diversity import by_dimension
 from almoner.operators.frames import summarize
 from almoner.operators.hot_keys import median
@@ -39,6 +40,9 @@ def _unless_zero(dollars: str) -> str:
     return f"IF(abs({dollars}) < 1e-7, NULL, {dollars})"
 
 
+_WAIT = masked("min(days_ahead)", _FROM_NOW_ON)
+_LAST_YEARS_REVENUE = _unless_zero(total(AMOUNT, last_days(DAYS_BACK)))
+
 # Whether, how often and how soon a donor gives again.
 PROPENSITY = {
     **{f"label_will_give_next_{days}d": any_row(next_days(days)) for days in (30, 90, 365)},
@@ -46,7 +50,7 @@ PROPENSITY = {
     "label_num_gifts_next_365d": tally(YEAR),
     "label_num_green_gifts_next_365d": tally(f"{YEAR} AND is_green_payment"),
     "label_will_give_2plus_times_next_365d": flag(f"{tally(YEAR)} >= 2"),
-    "label_time_to_next_gift_days": masked("min(days_ahead)", _FROM_NOW_ON),
+    "label_time_to_next_gift_days": _WAIT,
     "label_will_make_big_event_gift_next_365d": flag(f"{_EVENT_GIFTS} >= 1"),
 }
 
@@ -54,7 +58,13 @@ PROJECT_REVENUE = {
     "label_green_revenue_next_365d": total("green_payment_amount", YEAR),
     "label_project_revenue_next_365d": _REVENUE,
     "label_max_single_gift_next_365d": masked(f"max({AMOUNT})", YEAR),
-    "label_revenue_growth_ratio_next_year": ratio(_REVENUE, _unless_zero(total(AMOUNT, last_days(DAYS_BACK)))),
+    "label_revenue_growth_ratio_next_year": ratio(_REVENUE, _LAST_YEARS_REVENUE),
+}
+
+# Stricter readings: nobody waits longer than those who never return, and a lapsed donor's growth is 0, not 1.
+CORRECTIONS = {
+    "label_time_to_next_gift_days": f"least({_WAIT}, {NO_RETURN_DAYS})",
+    "label_revenue_growth_ratio_next_year": ratio(f"coalesce({_REVENUE}, 0)", _LAST_YEARS_REVENUE),
 }
 
 _GRAND_REVENUE = "(coalesce(label_project_revenue_next_365d, 0) + coalesce(label_monthly_revenue_next_365d, 0))"
@@ -136,7 +146,7 @@ LOYALTY = {
 
 
 def loyalty_labels(timeline: GiftTimeline) -> DataFrame:
-    """The `LOYALTY` labels. Past and future meet by grouping, so no donor's sets are ever collected."""
+    """The `LOYALTY` labels and `gave_before`. Past and future meet by grouping, so no sets are collected."""
 
     def compare_with_past(gifts: DataFrame) -> DataFrame:
         per_value = summarize(
@@ -144,7 +154,7 @@ def loyalty_labels(timeline: GiftTimeline) -> DataFrame:
             [*KEY, "dimension", "id", "text"],
             {"dollars": _REVENUE, "gives": "max(days_ahead) >= 0", "gave_before": "min(days_ahead) < 0"},
         )
-        return summarize(per_value, KEY, LOYALTY)
+        return summarize(per_value, KEY, LOYALTY | {"gave_before": "max(gave_before)"})
 
     return timeline.by_donor_size(compare_with_past, compare_with_past)
 

@@ -4,12 +4,15 @@ from almoner.functions.sql import literal
 
 LABEL_PREFIX = "label_"
 
+# The wait recorded for a donor who never gives again.
+NO_RETURN_DAYS = 366
+
 # Labels that are not 0 for a donor who did nothing.
 DEFAULTS = {
     "label_will_not_give_next_30d": 1.0,
     "label_will_not_give_next_90d": 1.0,
     "label_will_not_give_next_365d": 1.0,
-    "label_time_to_next_gift_days": 366.0,
+    "label_time_to_next_gift_days": float(NO_RETURN_DAYS),
     "label_revenue_growth_ratio_next_year": 1.0,
     "label_next_gift_category": "NONE",
     "label_next_gift_grade_band": "NONE",

@@ -9,6 +9,7 @@ from almoner.functions.sql import flag
 from almoner.operators.frames import summarize
 
 HALF_YEAR_DAYS = 180
+MONTHLY_REVENUE = "label_monthly_revenue_next_365d"
 
 _ACTIVE = "(joined <= as_of AND (retired IS NULL OR retired > as_of))"
 _CHANGE_IN_MEDIAN = "round({} - {}, 6)".format(
@@ -32,5 +33,5 @@ MEMBERSHIP = {
 
 def membership_labels(charges: DataFrame, dates: Dates) -> DataFrame:
     """The `MEMBERSHIP` labels and next year's monthly revenue, per date and donor with any charge."""
-    revenue = {"label_monthly_revenue_next_365d": total("charge", next_days(365))}
+    revenue = {MONTHLY_REVENUE: total("charge", next_days(365))}
     return summarize(memberships(charges, dates), KEY, MEMBERSHIP | revenue)

@@ -125,7 +125,8 @@ class BoostedClassifier(BoostedTrees):
     def fit(self, data: TrainingSet) -> Model:
         class_size = f"IF(actual = 1, {data.positives}, {data.size - data.positives})"
         weight = f"{data.size} / (2D * {class_size})" if self.balanced else "1D"
-        return GBTClassifier(weightCol="weight", **self._settings()).fit(data.rows.selectExpr("*", f"{weight} AS weight"))
+        weighted = data.rows.selectExpr("*", f"{weight} AS weight")
+        return GBTClassifier(weightCol="weight", **self._settings()).fit(weighted)
 
 
 @dataclass(frozen=True)

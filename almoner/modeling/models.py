@@ -5,12 +5,12 @@ from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml import Model
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.evaluation.comparison import CLASSIFICATION
 from almoner.functions.sql import literal, quoted
+from almoner.modeling.calibration import ISOTONIC, Calibration
 from almoner.modeling.learners import LEARNERS, Learner
 from almoner.modeling.preparation import Preparation
 from almoner.modeling.training_data import TrainingData, TrainingSet, actual
@@ -27,7 +27,7 @@ class Member:
     learner: Learner
     preparation: Preparation
     model: Model
-    calibration: IsotonicRegressionModel | None = None
+    calibration: Calibration | None = None
     weight: float = 1.0
 
     def score_prepared(self, prepared: DataFrame, output: str = "predicted") -> DataFrame:
@@ -36,14 +36,8 @@ class Member:
         score = vector_to_array(F.col("probability"))[1] if is_classifier else F.col("prediction")
         scored = self.model.transform(prepared).withColumn("_score", score)
         if self.calibration is not None:
-            scored = self.calibration.transform(scored).withColumn("_score", F.col("_calibrated"))
-        helpers = ("features", "rawPrediction", "probability", "prediction", "_calibrated")
-        return scored.drop(*helpers).withColumnRenamed("_score", output)
-
-    def calibrated_on(self, scores: DataFrame) -> "Member":
-        """Add a rising map from `predicted` to `actual`, learned on rows that the scoring model never saw."""
-        isotonic = IsotonicRegression(featuresCol="_score", labelCol="actual", predictionCol="_calibrated")
-        return replace(self, calibration=isotonic.fit(scores.selectExpr("predicted AS _score", "actual")))
+            scored = self.calibration.apply(scored, "_score")
+        return scored.drop("features", "rawPrediction", "probability", "prediction").withColumnRenamed("_score", output)
 
 
 @dataclass(frozen=True)
@@ -57,7 +51,8 @@ class FittedModel:
         """The `keep` expressions and `predicted` for each row: a single scan without a shuffle."""
         require_columns(donors.columns, self.features, "the table to score")
         kept = donors.selectExpr(*keep).columns if keep else []
-        donors, terms = donors.selectExpr(*keep, *(quoted(name) for name in self.features if name not in kept)), []
+        donors = donors.selectExpr(*keep, *(quoted(name) for name in self.features if name not in kept))
+        terms = []
         for index, member in enumerate(self.members):
             donors = member.score_prepared(member.preparation.with_vector(donors), f"_member_{index}")
             terms.append(f"{literal(member.weight)} * _member_{index}")
@@ -68,24 +63,26 @@ class FittedModel:
     def predictions(self, donors: DataFrame, label: str) -> DataFrame:
         return self.score(donors, "split", "donor_id", actual(label))
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the model with its feature list. It replaces an earlier one only once it is complete."""
+    def save(self, spark: SparkSession, folder: str, **notes: object) -> None:
+        """Store the model with its feature list and any notes. It replaces an earlier one only once complete."""
         versions = Versions(spark, folder)
-        version = versions.next_name()
-        parts = {f"model_{index}": member.model for index, member in enumerate(self.members)}
-        parts |= {f"calibration_{i}": m.calibration for i, m in enumerate(self.members) if m.calibration is not None}
-        map_concurrently(spark, lambda name: parts[name].write().session(spark).save(child(folder, version, name)), parts)
+        version, parts = versions.next_name(), {}
+        for index, member in enumerate(self.members):
+            parts[child(folder, version, f"model_{index}")] = member.model
+            if member.calibration:
+                parts[child(folder, version, f"calibration_{index}")] = member.calibration.model
+        map_concurrently(spark, lambda path: parts[path].write().session(spark).save(path), parts)
         members = [
             {
                 "learner": member.learner.kind,
                 "settings": asdict(member.learner),
-                "calibrated": member.calibration is not None,
+                "calibration": member.calibration and member.calibration.method,
                 "weight": member.weight,
                 "preparation": member.preparation.to_json(),
             }
             for member in self.members
         ]
-        versions.commit(version, features=list(self.features), members=members)
+        versions.commit(version, features=list(self.features), members=members, notes=notes)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FittedModel":
@@ -98,7 +95,7 @@ class FittedModel:
                 learner,
                 Preparation.from_json(entry["preparation"]),
                 learner.model_class.load(child(path, f"model_{index}")),
-                IsotonicRegressionModel.load(child(path, f"calibration_{index}")) if entry["calibrated"] else None,
+                entry["calibration"] and Calibration.load(child(path, f"calibration_{index}"), entry["calibration"]),
                 entry["weight"],
             )
 
@@ -114,7 +111,7 @@ def train(learner: Learner, data: TrainingData) -> FittedModel:
     return FittedModel(data.features, [fit_member(learner, data.whole)] if learner.can_learn_from(data.whole) else [])
 
 
-def train_calibrated(learner: Learner, data: TrainingData) -> FittedModel:
+def train_calibrated(learner: Learner, data: TrainingData, method: str = ISOTONIC) -> FittedModel:
     """Per fold, fit on the other folds and calibrate on this one; predict the mean.
 
     Every fold needs both classes, so with fewer rows of a class than folds nothing is learned.
@@ -125,7 +122,7 @@ def train_calibrated(learner: Learner, data: TrainingData) -> FittedModel:
 
     def calibrated_member(fold: TrainingSet) -> Member:
         member = fit_member(learner, fold)
-        return member.calibrated_on(member.score_prepared(fold.held_out))
+        return replace(member, calibration=Calibration.fit(member.score_prepared(fold.held_out), method))
 
     return FittedModel(data.features, map_concurrently(whole.rows.sparkSession, calibrated_member, data.folds))
 

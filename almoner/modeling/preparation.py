@@ -74,7 +74,8 @@ class Preparation:
 
     def with_vector(self, donors: DataFrame) -> DataFrame:
         """Add the inputs as the vector `features` that MLlib expects."""
-        return self.with_values(donors).withColumn("features", array_to_vector(F.col("input_values"))).drop("input_values")
+        vector = array_to_vector(F.col("input_values"))
+        return self.with_values(donors).withColumn("features", vector).drop("input_values")
 
     def long_values(self, donors: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One row per donor row and input, with the input's name as `feature` and its `value`."""
@@ -115,7 +116,8 @@ def category_shares(
     if columns:
         cells = ", ".join(f"{literal(name)}, {_category(name)}" for name in columns)
         values = rows.selectExpr(*subsets, f"stack({len(columns)}, {cells}) AS (feature, category)")
-        counts = summarize(values, ["feature", "category"], {s: f"count_if({s})" for s in subsets}).take(MAX_CATEGORIES + 1)
+        sizes = {subset: f"count_if({subset})" for subset in subsets}
+        counts = summarize(values, ["feature", "category"], sizes).take(MAX_CATEGORIES + 1)
     if len(counts) > MAX_CATEGORIES:
         raise ValueError(f"{', '.join(columns)} hold over {MAX_CATEGORIES} categories; exclude the ones that are ids")
 
@@ -131,7 +133,7 @@ def _fit_scalings(rows: DataFrame, columns: Sequence[str], subsets: Sequence[str
     """Per subset, the scaling of every column that has a value there."""
     if not columns:
         return {subset: {} for subset in subsets}
-    values = melt(rows, subsets, {name: _number(name) for name in columns}, "feature")
+    values = melt(rows, subsets, dict(enumerate(map(_number, columns))), "feature")
 
     def per_feature(source: DataFrame, aggregates: Mapping[str, str]) -> dict:
         return {row.feature: row for row in summarize(source, ["feature"], aggregates).collect()}
@@ -151,9 +153,9 @@ def _fit_scalings(rows: DataFrame, columns: Sequence[str], subsets: Sequence[str
     )
     return {
         subset: {
-            name: _scaling(medians[name][subset], *moments[name][subset])
-            for name in columns
-            if name in medians and medians[name][subset] is not None
+            name: _scaling(medians[index][subset], *moments[index][subset])
+            for index, name in enumerate(columns)
+            if index in medians and medians[index][subset] is not None
         }
         for subset in subsets
     }

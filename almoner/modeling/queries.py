@@ -12,6 +12,7 @@ from almoner.features.giving import CHANNEL_MIX, LIFETIME, WINDOWED
 from almoner.features.timeline import GiftTimeline
 from almoner.labels.assembly import with_gift_labels
 from almoner.modeling import explanation, selection
+from almoner.modeling.calibration import ISOTONIC
 from almoner.modeling.cohorts import COHORTS, Cohorts, count_cohorts, pick_cohorts
 from almoner.modeling.columns import feature_columns
 from almoner.modeling.core_frame import CORE_FEATURES, GIVES, REVENUE, core_frame
@@ -93,12 +94,12 @@ def train_boosted_classifier(
 
 
 def train_calibrated_classifier(
-    spark: SparkSession, source: Source, learner: Learner = Logistic(), folds: int = 3
+    spark: SparkSession, source: Source, learner: Learner = Logistic(), folds: int = 3, method: str = ISOTONIC
 ) -> DataFrame:
-    """Both splits scored by a classifier with cross-validated isotonic calibration."""
+    """Both splits scored by a classifier with cross-validated calibration."""
     frame = checkpoint(model_frame(spark, source))
     data = prepare_training(frame.where(TRAIN), CORE_FEATURES, GIVES, folds)
-    return train_calibrated(learner, data).predictions(frame, GIVES)
+    return train_calibrated(learner, data, method).predictions(frame, GIVES)
 
 
 def train_ridge(spark: SparkSession, source: Source, learner: Ridge = Ridge()) -> DataFrame:

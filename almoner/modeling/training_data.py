@@ -1,9 +1,10 @@
 """Training rows, divided into folds and prepared once for all the models that learn from them."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from almoner.defaults import SEED
 from almoner.functions.sql import quoted
@@ -13,6 +14,9 @@ from almoner.operators.frames import summarize
 from almoner.operators.ordering import positions
 from almoner.sources.folders import checkpoint
 
+# A fit passes over its rows hundreds of times, so a task should hold this many input values to be worth starting.
+VALUES_PER_TASK = 4_000_000
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -55,7 +59,8 @@ def prepare_training(
     rows = train.selectExpr("donor_id", actual(label), *map(quoted, features))
     if folds:
         # Only the ids are sorted; the wide rows meet their fold in an ordinary join.
-        rows = checkpoint(rows.join(with_folds(rows.select("donor_id", "actual"), folds, seed).drop("actual"), "donor_id"))
+        dealt = with_folds(rows.select("donor_id", "actual"), folds, seed).drop("actual")
+        rows = checkpoint(rows.join(dealt, "donor_id"))
     subsets = ["true", *(f"fold <> {fold}" for fold in range(folds))]
     label_figures = {
         f"subset_{index}": f"struct(count_if({s}), count_if({s} AND actual > 0), stddev_pop(IF({s}, actual, NULL)))"
@@ -66,7 +71,9 @@ def prepare_training(
     )
 
     def training_set(index: int) -> TrainingSet:
-        vectors = preparations[index].with_vector(rows)
+        size, *_ = figures[index]
+        tasks = _tasks_per_fit(spark, size * len(preparations[index].inputs), fits=folds if index else 1)
+        vectors = preparations[index].with_vector(rows.coalesce(tasks))
         prepared = checkpoint(vectors.selectExpr("actual", "features", f"{subsets[index]} AS learned_from"))
         return TrainingSet(
             prepared.where("learned_from"), prepared.where("NOT learned_from"), preparations[index], *figures[index]
@@ -74,3 +81,8 @@ def prepare_training(
 
     whole, *fold_sets = map_concurrently(spark, training_set, range(len(subsets)))
     return TrainingData(list(features), whole, fold_sets)
+
+
+def _tasks_per_fit(spark: SparkSession, values: int, fits: int) -> int:
+    """As few tasks as the data allows, while the fits that run side by side still fill the cluster."""
+    return math.ceil(max(values / VALUES_PER_TASK, spark.sparkContext.defaultParallelism / fits))

@@ -25,8 +25,8 @@ def derive(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     return rows.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
 
 
-def melt(rows: DataFrame, keep: Sequence[str], values: Mapping[str, str], name: str) -> DataFrame:
-    """One row per input row and entry of `values`: its `name` and its `value` as a double."""
+def melt(rows: DataFrame, keep: Sequence[str], values: Mapping[str | int, str], name: str) -> DataFrame:
+    """One row per input row and entry of `values`: its key as `name` and its `value` as a double."""
     pairs = ", ".join(f"{literal(label)}, CAST({value} AS DOUBLE)" for label, value in values.items())
     return rows.selectExpr(*keep, f"stack({len(values)}, {pairs}) AS ({name}, value)")
 

@@ -12,12 +12,12 @@ from almoner.features.assembly import build_features, gift_measures
 from almoner.features.events import SOURCE_TABLES, DonorEvents, as_gifts
 from almoner.features.identity import eligible_at
 from almoner.features.timeline import KEY, GiftTimeline, with_split
-from almoner.functions.sql import cents
+from almoner.functions.sql import cents, quoted
 from almoner.labels.assembly import with_gift_labels, with_labels
 from almoner.modeling.columns import EMAIL_VOLUME_FEATURES, column_roles, feature_columns
 from almoner.modeling.core_frame import GIVES, REVENUE
 from almoner.modeling.selection import SelectionConfig, select_in_stages
-from almoner.modeling.tasks import profile_labels
+from almoner.modeling.tasks import profile_labels, require_label
 from almoner.operators.frames import derive, require_columns, small_frame
 from almoner.sources.csv_files import REQUIRED_GIFT_COLUMNS
 from almoner.sources.folders import child, output_folder
@@ -29,11 +29,15 @@ GIVES_ON_GIVING_TUESDAY = "label_will_give_during_giving_tuesday"
 
 @dataclass(frozen=True)
 class StoreConfig:
-    """The as-of date of each split, the months that make a donor eligible, and the campaign horizon."""
+    """The as-of date of each split, the months that make a donor eligible, and the campaign horizon.
+
+    See `with_labels` for `corrected_labels`.
+    """
 
     splits: Mapping[str, date] = field(default_factory=SPLITS.copy)
     eligibility_months: int | None = ELIGIBILITY_MONTHS
     horizon_days: int = HORIZON_DAYS
+    corrected_labels: bool = False
 
     def timeline(self, events: DonorEvents) -> GiftTimeline:
         return GiftTimeline(events.gifts, list(self.splits.values()))
@@ -47,7 +51,7 @@ def feature_store(events: DonorEvents, config: StoreConfig = StoreConfig()) -> D
     """One row per split and eligible donor: `split`, `as_of`, `donor_id`, all features, all labels."""
     timeline = config.timeline(events)
     features = build_features(config.spine(events), timeline, events, config.horizon_days)
-    return with_split(with_labels(features, timeline, events), config.splits)
+    return with_split(with_labels(features, timeline, events, config.corrected_labels), config.splits)
 
 
 def store_table(spark: SparkSession, output: str) -> Table:
@@ -88,14 +92,22 @@ def staged_feature_selection(
     excluded: Sequence[str] = EMAIL_VOLUME_FEATURES,
     config: SelectionConfig = SelectionConfig(),
 ) -> DataFrame:
-    """Narrow the store's features by correlation, importance and variance; one row per column tells its fate."""
+    """Narrow the store's features by correlation, importance and variance; one row per column tells its fate.
+
+    If the output folder has no store, only the train rows of the columns that take part are built.
+    """
     output = output_folder(spark, output)
-    train = stored_or_built(spark, source, output).where("split = 'train'")
-    selection = select_in_stages(train, feature_columns(train, excluded), label, config)
+    store = store_table(spark, output)
+    is_stored = store.exists()
+    rows = store.read() if is_stored else feature_store(checked_events(spark, source), StoreConfig({"train": AS_OF}))
+    require_label(rows, label)
+    features = feature_columns(rows, excluded)
+    train = rows.where("split = 'train'").selectExpr(*map(quoted, [label, *features]))
+    selection = select_in_stages(train if is_stored else checkpoint(train), features, label, config)
     publish_all(spark, selection.tables(spark), child(output, label, "selection"))
     fates = (
         (name, role, selection.dropped_at.get(name), name in selection.kept)
-        for name, role in column_roles(train, excluded).items()
+        for name, role in column_roles(rows, excluded).items()
     )
     return small_frame(spark, fates, "column_name string, role string, dropped_at string, is_kept boolean")
 

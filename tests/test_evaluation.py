@@ -11,10 +11,13 @@ from almoner.sources.warehouse import Warehouse
 from tests import brute_force
 from tests.support import assert_same_rows, by_key
 
+SCORES = "cohort string, model string, split string, donor_id int, actual double, predicted double"
+METRICS = "task string, cohort string, model string, split string, metric double"
+
 
 def scored(spark, *pairs):
     rows = [("all", "m", "oot", donor, float(actual), score) for donor, (actual, score) in enumerate(pairs)]
-    return small_frame(spark, rows, "cohort string, model string, split string, donor_id int, actual double, predicted double")
+    return small_frame(spark, rows, SCORES)
 
 
 def classifier_scores(spark, folder):
@@ -55,7 +58,7 @@ def test_cut_offs_follow_the_configured_economics(spark):
 def test_overfitted_models_are_passed_over_unless_all_are_or_one_is_chosen_by_hand(spark):
     figures = {("a", "keen"): (0.99, 0.8), ("a", "sober"): (0.8, 0.75), ("b", "keen"): (0.99, 0.7), ("b", "keener"): (1.0, 0.8)}
     rows = [("classification", *key, split, auc) for key, pair in figures.items() for split, auc in zip(("train", "oot"), pair, strict=True)]
-    metrics = small_frame(spark, rows, "task string, cohort string, model string, split string, metric double")
+    metrics = small_frame(spark, rows, METRICS)
 
     def winners(rule):
         return choose_best(metrics, rule).select("cohort", "best_model", "used_fallback").collect()
@@ -64,6 +67,14 @@ def test_overfitted_models_are_passed_over_unless_all_are_or_one_is_chosen_by_ha
     assert_same_rows(winners(ChoiceRule(manual={"a": "keen", "b": "absent"})), [("a", "keen", False), ("b", "keener", True)])
 
 
+def test_classifiers_can_compete_by_average_precision(spark):
+    areas = {"broad": (0.8, 0.2), "sharp": (0.7, 0.4)}
+    rows = [("classification", "a", name, split, *pair) for name, pair in areas.items() for split in ("train", "oot")]
+    metrics = small_frame(spark, rows, f"{METRICS}, pr_auc double")
+    winners = [choose_best(metrics, ChoiceRule(curve=curve)).first().best_model for curve in ("auc", "pr_auc")]
+    assert winners == ["broad", "sharp"]
+
+
 @pytest.mark.parametrize("tables", ["awkward", "tiny"])
 def test_stored_scores_are_calibrated_on_the_train_split(spark, request, tables):
     folder = request.getfixturevalue(tables)

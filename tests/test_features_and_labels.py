@@ -1,4 +1,5 @@
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -6,12 +7,14 @@ import pytest
 from almoner.defaults import AS_OF
 from almoner.features import queries as features
 from almoner.features.assembly import FEATURES, GIFT_MEASURES
+from almoner.features.events import DonorEvents
 from almoner.features.preferences import diversity_profile
 from almoner.features.timeline import GiftTimeline
 from almoner.labels import queries as labels
-from almoner.labels.assembly import LABELS
+from almoner.labels.assembly import LABELS, with_labels
 from almoner.plain_sql import plain_sql
 from almoner.plans.cohort_datasets import cohort_datasets_build
+from almoner.plans.feature_store import StoreConfig
 from almoner.plans.snapshots import MONTH_STARTS, snapshot_backfill
 from almoner.sources.tables import PeriodTable, Table
 from almoner.sources.warehouse import Warehouse
@@ -70,6 +73,28 @@ def test_the_latest_gift_skips_nulls_and_the_next_gift_does_not(spark, tmp_path)
     assert labels.labels_propensity(spark, folder).first().label_time_to_next_gift_days == 400
 
 
+@pytest.mark.parametrize(
+    ("corrected", "expected"),
+    [
+        (False, [(1, 500.0, 1.0, 0.0), (2, 366.0, 1.0, 0.0), (3, 900.0, 1.0, 30.0), (4, 366.0, 1.0, 30.0)]),
+        (True, [(1, 366.0, 0.0, 0.0), (2, 366.0, 1.0, 30.0), (3, 366.0, 1.0, 30.0), (4, 366.0, 1.0, 30.0)]),
+    ],
+)
+def test_lapsed_donors_and_members_without_gifts(spark, tmp_path, corrected, expected):
+    """Donor 1 lapses for over a year. The others are members: 2 never gives, 3 much later and 4 did long ago."""
+    charge = {"subscription_id": 1, "event_type": 1, "created_at": datetime(2024, 1, 1), "amount": Decimal(30)}
+    folder = write_warehouse(
+        tmp_path,
+        gifts=gift_rows((1, day(-5), 10.0), (1, day(500), 10.0), (3, day(900), 10.0), (4, day(-900), 10.0)),
+        persons=[{"person_id": member, "first_joined_at": datetime(2020, 1, 1)} for member in (2, 3, 4)],
+        recurring_payments=[charge | {"recurring_payment_id": member, "donor_id": member} for member in (2, 3, 4)],
+    )
+    events, config = DonorEvents.from_warehouse(Warehouse(spark, folder)), StoreConfig({"train": AS_OF})
+    rows = with_labels(config.spine(events), config.timeline(events), events, corrected)
+    names = ("label_time_to_next_gift_days", "label_revenue_growth_ratio_next_year", "label_grand_revenue_next_365d")
+    assert_same_rows(rows.select("donor_id", *names).collect(), expected)
+
+
 def test_the_eligibility_window_is_a_parameter(spark, tmp_path):
     folder = write_warehouse(tmp_path, gifts=gift_rows((1, day(-20), 1.0), (2, day(-200), 1.0), (3, day(0), 1.0)))
     spines = {months: set(by_key(features.donor_spine(spark, folder, AS_OF, months), "donor_id")) for months in (1, 12, None)}

@@ -93,14 +93,24 @@ def test_the_best_classifier_is_saved_with_everything_that_describes_it(spark, o
     assert (summary["logreg"].n_train, summary["logreg"].n_features) == (300, 2)
 
     sizes = {"metrics": 2, "lift_table": 20, "calibration_bins": 10, "threshold_choices": 9, "odds_table": 4}
+    sizes |= {"score_distribution": 2, "attributions": 0}
     assert {name: stored(spark, folder / name).count() for name in sizes} == sizes
     for cohort, failure in {"everyone": ("broken", "RuntimeError: out of order"), "nobody": (None, "too few donors")}.items():
         assert stored(spark, output / "label_gives" / cohort / "search" / "failures").collect() == [(cohort, *failure)]
 
 
-def test_a_blend_competes_and_can_be_chosen_by_hand(spark, output):
-    choice = ChoiceRule(manual={"everyone": "ensemble"})
-    config = replace(RUN, models=["logreg", "boosted"], blend=True, blend_spread=0.5, choice=choice, save_candidates=True)
+@pytest.mark.parametrize(("equally", "calibration"), [(False, "isotonic"), (True, "sigmoid")])
+def test_a_blend_competes_and_can_be_chosen_by_hand(spark, output, equally, calibration):
+    config = replace(
+        RUN,
+        models=["logreg", "boosted"],
+        blend=True,
+        blend_spread=0.5,
+        blend_equally=equally,
+        calibration=calibration,
+        choice=ChoiceRule(manual={"everyone": "ensemble"}),
+        save_candidates=True,
+    )
     summary = by_key(best_classifier_run(spark, NO_WAREHOUSE, str(output), config), "model")
     assert [name for name, row in summary.items() if row.is_best] == ["ensemble"]
 
@@ -109,7 +119,8 @@ def test_a_blend_competes_and_can_be_chosen_by_hand(spark, output):
         return model.score(stored(spark, output / "feature_store").orderBy("split", "donor_id")).toPandas().predicted
 
     members = [scores(f"search/candidates/{name}") for name in config.models]
-    expected = np.average(members, axis=0, weights=[summary[name].oot_auc for name in config.models])
+    weights = None if equally else [summary[name].oot_auc for name in config.models]
+    expected = np.average(members, axis=0, weights=weights)
     assert scores("best_model/model").to_numpy() == pytest.approx(expected)
 
 
@@ -135,6 +146,7 @@ def test_a_run_fails_if_every_candidate_does(spark, output):
         ({"label": "label_absent"}, "unknown label"),
         ({"cohorts": ["whales"]}, "unknown cohorts"),
         ({"models": ["magic"]}, "unknown models"),
+        ({"calibration": "by eye"}, "unknown calibration"),
         ({"label": "label_dollars", "models": ["logreg"]}, "none of the configured models"),
     ],
 )

@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 
 from almoner.modeling import queries
+from almoner.modeling.calibration import Calibration
 from almoner.modeling.core_frame import GIVES, REVENUE
 from almoner.modeling.learners import BoostedClassifier, BoostedRegressor, Logistic, Ridge, Tweedie
 from almoner.modeling.models import FittedModel, blend, train, train_calibrated
@@ -162,6 +163,27 @@ def test_calibration_averages_the_isotonic_maps_of_the_folds(donors, prepared):
     assert result.to_numpy() == pytest.approx(expected, abs=1e-3)
 
 
+def test_tied_scores_weigh_in_a_calibration_by_their_rows(donors):
+    scores = donors.selectExpr("round(1 / (1 + exp(-x)), 1) AS predicted", "label_gives AS actual")
+    table = scores.toPandas()
+    slope = brute_force.logistic(table[["predicted"]], table.actual, c=1e12)
+    expected = {
+        "isotonic": np.interp(table.predicted, *brute_force.isotonic(table.predicted, table.actual)),
+        "sigmoid": brute_force.sigmoid(brute_force.with_intercept(table[["predicted"]]) @ slope),
+    }
+    for method, chances in expected.items():
+        mapped = Calibration.fit(scores, method).apply(scores, "predicted").toPandas().predicted
+        assert mapped.to_numpy() == pytest.approx(chances, abs=1e-5)
+
+
+@pytest.mark.parametrize("method", ["isotonic", "sigmoid"])
+@pytest.mark.parametrize("score", ["0.3D", "label_gives"])
+def test_useless_and_perfect_scores_calibrate_to_the_event_rate(donors, method, score):
+    scores = donors.selectExpr(f"{score} AS predicted", "label_gives AS actual")
+    mapped = Calibration.fit(scores, method).apply(scores, "predicted").toPandas()
+    assert mapped.predicted.mean() == pytest.approx(mapped.actual.mean(), abs=1e-4)
+
+
 @pytest.mark.parametrize(("learner", "label"), QUICK_LEARNERS, ids=lambda value: getattr(value, "kind", ""))
 def test_saving_and_loading_changes_no_score(spark, donors, prepared, tmp_path, learner, label):
     model = (train_calibrated if isinstance(learner, Logistic) else train)(learner, prepared[label])
@@ -194,6 +216,14 @@ def test_cross_validation_scores_held_out_rows_and_refits_the_best(prepared):
     assert model.members[0].model.coefficients.toArray() == pytest.approx(refit)
 
 
+def test_trials_can_be_scored_by_another_metric(prepared):
+    grid = {"default": {"c": (1e-6, 1.0)}}
+    _, (timid, bold) = tune(Candidate(Logistic(tolerance=1e-4), grid, scoring="log_loss"), prepared["label_gives"])
+    assert bold.is_best and bold.score < timid.score
+    with pytest.raises(ValueError, match="unknown scoring"):
+        Candidate(Logistic(), scoring="mae")
+
+
 def test_a_random_search_draws_different_combinations_from_the_rules_grid():
     candidate = CANDIDATES["boosted"]
     for rule, grid in candidate.grids.items():
