@@ -18,6 +18,7 @@ from almoner.functions.geo import point_text
 from almoner.functions.parsing import matches
 from almoner.functions.sql import flag, named
 from almoner.operators.frames import summarize
+from almoner.operators.salting import Salting
 
 LOOKBACK_YEARS = 3
 
@@ -96,17 +97,13 @@ def _private_donors(persons: DataFrame) -> DataFrame:
 
 def _cash_giving(payments: DataFrame, excluded_projects: DataFrame) -> DataFrame:
     """Per donor, the exact cash total and the number of gifts; one gift may take two payments."""
-    cash = (
-        payments.where("is_green AND donor_id IS NOT NULL")
-        .selectExpr(
-            "payment_id",
-            "donor_id",
-            "amount",
-            "coalesce(donation_id, gift_purchase_id) AS gift",
-            f"{PROJECT_OF_PAYMENT} AS project_id",
-        )
-        .join(excluded_projects, "project_id", "left_anti")
-        .drop("project_id")
-        .distinct()
+    cash = payments.where("is_green AND donor_id IS NOT NULL").selectExpr(
+        "payment_id",
+        "donor_id",
+        "amount",
+        "coalesce(donation_id, gift_purchase_id) AS gift",
+        f"{PROJECT_OF_PAYMENT} AS project_id",
     )
+    salting = Salting.of(cash, ["project_id"], "payment_id")
+    cash = salting.join(cash, excluded_projects, "project_id", "left_anti").drop("project_id").distinct()
     return summarize(cash, ["donor_id"], {"gift_count": "count(DISTINCT gift)", "amount": "coalesce(sum(amount), 0)"})

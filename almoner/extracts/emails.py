@@ -6,10 +6,10 @@ The warehouse loads an email again whenever it is opened or clicked, so emails a
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from almoner.functions.dates import local_date, month_text, utc_midnight
 from almoner.operators.frames import summarize
+from almoner.operators.salting import Salting
 
 HISTORY_YEARS = 3
 EMAIL_MONTH_KEY = ("donor_id", "email_type", "email_sent_month")
@@ -27,10 +27,14 @@ def in_history(run_date: date) -> str:
     return f"(sent_at >= {utc_midnight(run_date, HISTORY_YEARS)})"
 
 
-def email_versions(emails: DataFrame, persons: DataFrame) -> DataFrame:
-    """Each loaded version of a sent email. Unknown and missing recipients share the null donor."""
-    known = persons.selectExpr("person_id AS donor_id")
-    return _reactions(emails).join(known, F.expr("user_id = donor_id"), "left").drop("user_id")
+def email_versions(emails: DataFrame, persons: DataFrame, sample: DataFrame | None = None) -> DataFrame:
+    """Each loaded version of a sent email. Unknown and missing recipients share the null donor.
+
+    A stream of emails needs a `sample` of its rows, from which to learn the hot recipients.
+    """
+    known = persons.selectExpr("person_id AS user_id", "person_id AS donor_id")
+    salting = Salting.of(emails if sample is None else sample, ["user_id"], "email_id")
+    return salting.join(_reactions(emails), known, "user_id", "left").drop("user_id")
 
 
 def email_months(emails: DataFrame, persons: DataFrame, run_date: date) -> DataFrame:

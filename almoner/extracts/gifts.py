@@ -6,17 +6,15 @@ from pyspark.sql import DataFrame
 
 from almoner.extracts.donors import describe_donors, eligible_donors
 from almoner.extracts.matches import donation_multipliers
-from almoner.extracts.payments import (
-    PAYMENT_ATTRIBUTES,
-    RECIPIENT_ATTRIBUTES,
-    RECIPIENT_KEYS,
-    with_recipients,
-)
+from almoner.extracts.payments import PAYMENT_ATTRIBUTES, RECIPIENT_KEYS, with_recipients
 from almoner.functions.sql import named
 from almoner.operators.frames import derive, summarize
-from almoner.sources.folders import checkpoint
+from almoner.operators.salting import Salting
 from almoner.sources.schemas import EXTRACTS
 
+_AMOUNT = "double(coalesce(sum(amount), 0))"
+_AMOUNTS = {"payment_amount": _AMOUNT, "green_payment_amount": f"IF(is_green_payment, {_AMOUNT}, 0D)"}
+
 
 def gift_records(
     payments: DataFrame,
@@ -31,24 +29,16 @@ def gift_records(
     A payment with two different match multipliers counts fully in both rows, never twice in one.
     """
     eligible = eligible_donors(payments, persons, projects, run_date)
-    # Stored donors join through a plain shuffle, the only kind in which Spark can split a hot donor.
-    donors = checkpoint(
-        describe_donors(persons, zip_areas, keep=["available_balance"]).join(eligible, "donor_id", "left_semi")
-    )
-    paid = (
-        payments.selectExpr("payment_id", "donor_id", "donation_id", "amount", *named(PAYMENT_ATTRIBUTES | RECIPIENT_KEYS))
-        .distinct()
-        .join(donors.select("donor_id"), "donor_id")
-        .join(projects.where("government_sponsored"), "project_id", "left_anti")
+    donors = derive(
+        describe_donors(persons, zip_areas, keep=["available_balance"]).join(eligible, "donor_id", "left_semi"),
+        {"account_credit_balance": "double(coalesce(available_balance, 0))"},
     )
-    described = with_recipients(paid, projects, persons).join(donation_multipliers(match_events), "donation_id", "left")
-    gifts = summarize(
-        described,
-        ["donor_id", *PAYMENT_ATTRIBUTES, *RECIPIENT_ATTRIBUTES, "match_xyi_multiplier"],
-        {"payment_amount": "double(coalesce(sum(amount), 0))"},
+    paid = payments.selectExpr(
+        "payment_id", "donor_id", "donation_id", "amount", *named(PAYMENT_ATTRIBUTES | RECIPIENT_KEYS)
     )
-    amounts = {
-        "green_payment_amount": "IF(is_green_payment, payment_amount, 0D)",
-        "account_credit_balance": "double(coalesce(available_balance, 0))",
-    }
-    return derive(gifts.join(donors, "donor_id"), amounts).selectExpr(*EXTRACTS["gift_records"])
+    salting = Salting.of(paid, ["donor_id", "donation_id", *RECIPIENT_KEYS], "payment_id")
+    paid = salting.join(paid.distinct(), donors, "donor_id", "inner")
+    paid = salting.join(paid, donation_multipliers(match_events), "donation_id", "left")
+    paid = with_recipients(paid, projects, persons, salting).where("government_sponsored IS NOT TRUE")
+    columns = EXTRACTS["gift_records"]
+    return summarize(paid, [name for name in columns if name not in _AMOUNTS], _AMOUNTS).selectExpr(*columns)

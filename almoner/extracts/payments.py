@@ -1,13 +1,13 @@
 """What kind of payment each one is, and which project, school and teacher it went to."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from almoner.functions.dates import local_date
 from almoner.functions.geo import point_text
 from almoner.functions.parsing import matches
 from almoner.functions.sql import flag, literals, named
 from almoner.operators.frames import derive
+from almoner.operators.salting import Salting
 
 # A gift card has no project yet, only the one it is meant for.
 PROJECT_OF_PAYMENT = "coalesce(project_id, intended_project_id)"
@@ -70,15 +70,22 @@ RECIPIENT_KEYS = {
     "card_teacher_id": f"coalesce(list_teacher_id, {_TEACHER_OF_BATCH})",
 }
 
+_TEACHER_COUNTERS = ("teacher_lifetime_projects_fully_funded", "teacher_lifetime_donations")
+
+
+def _of_teacher(column: str) -> str:
+    """The teacher is the project's; only if it names none, the one whom a gift card names."""
+    return f"IF(teacher_id IS NULL, card_teacher.{column}, project_teacher.{column})"
+
+
 RECIPIENT_ATTRIBUTES = {
-    "teacher_id": "person_id",
+    "teacher_id": _of_teacher("person_id"),
     "school_id": "school_id",
     "school_zip": "left(school_zip, 5)",
     "school_lat_long": "school_lat_long",
     "project_category": "project_category",
-    "project_grade": f"CASE WHEN grade IS NULL THEN '' WHEN grade IN ({literals(GRADES)}) THEN grade ELSE 'unknown' END",
-    "teacher_lifetime_projects_fully_funded": "teacher_lifetime_projects_fully_funded",
-    "teacher_lifetime_donations": "teacher_lifetime_donations",
+    "project_grade": f"IF(grade NOT IN ({literals(GRADES)}), 'unknown', coalesce(grade, ''))",
+    **{name: _of_teacher(name) for name in _TEACHER_COUNTERS},
     "project_got_fully_funded": flag("funded_at IS NOT NULL OR is_essentials_list"),
     "project_total_cost": "double(total_cost)",
     "is_classroom_essentials_list": flag("essentials_list_id IS NOT NULL"),
@@ -92,18 +99,22 @@ def describe_payments(payments: DataFrame) -> DataFrame:
 
 def resolve_recipients(payments: DataFrame, projects: DataFrame, persons: DataFrame) -> DataFrame:
     """One row per payment with its project, school and teacher."""
-    return with_recipients(payments.selectExpr("payment_id", *named(RECIPIENT_KEYS)).distinct(), projects, persons)
+    keyed = payments.selectExpr("payment_id", *named(RECIPIENT_KEYS))
+    salting = Salting.of(keyed, list(RECIPIENT_KEYS), "payment_id")
+    described = with_recipients(keyed.distinct(), projects, persons, salting)
+    return described.selectExpr("payment_id", *RECIPIENT_ATTRIBUTES)
+
 
+def with_recipients(rows: DataFrame, projects: DataFrame, persons: DataFrame, salting: Salting) -> DataFrame:
+    """Add the `RECIPIENT_ATTRIBUTES` to which the `RECIPIENT_KEYS` lead, and `government_sponsored`."""
 
-def with_recipients(rows: DataFrame, projects: DataFrame, persons: DataFrame) -> DataFrame:
-    """Swap the `RECIPIENT_KEYS` of each row for the `RECIPIENT_ATTRIBUTES` that they lead to.
+    def teachers(key: str, role: str) -> DataFrame:
+        return persons.selectExpr(f"person_id AS {key}", f"struct(person_id, {', '.join(_TEACHER_COUNTERS)}) AS {role}")
 
-    The teacher is the project's; failing that, the one whom a gift card names.
-    """
-    projects = derive(projects, {"school_lat_long": point_text("school_latitude", "school_longitude")})
-    teachers = persons.selectExpr("person_id", "teacher_lifetime_projects_fully_funded", "teacher_lifetime_donations")
-    return (
-        rows.join(projects, "project_id", "left")
-        .join(teachers, F.expr("coalesce(teacher_id, card_teacher_id) = person_id"), "left")
-        .selectExpr(*(name for name in rows.columns if name not in RECIPIENT_KEYS), *named(RECIPIENT_ATTRIBUTES))
+    located = derive(projects, {"school_lat_long": point_text("school_latitude", "school_longitude")})
+    by_owner = Salting.of(projects, ["teacher_id"], "project_id")
+    owned = by_owner.join(located, teachers("teacher_id", "project_teacher"), "teacher_id", "left")
+    with_card = salting.join(rows, teachers("card_teacher_id", "card_teacher"), "card_teacher_id", "left")
+    return salting.join(with_card, owned, "project_id", "left").selectExpr(
+        *rows.columns, *named(RECIPIENT_ATTRIBUTES), "government_sponsored"
     )

@@ -3,9 +3,9 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from almoner.functions.dates import local_date, utc_midnight
+from almoner.operators.salting import Salting
 
 FIRST_POSTED = date(2021, 7, 1)
 
@@ -20,8 +20,9 @@ def project_dates(projects: DataFrame, persons: DataFrame, first_posted: date =
         AND approved_at >= {utc_midnight(first_posted)}
         AND is_essentials_list IS NOT TRUE
         AND ({IN_EXCLUDED_STATE}) IS NOT TRUE""")
-    teachers = persons.where("is_teacher").select("person_id")
-    return ordinary.join(teachers, F.expr("teacher_id = person_id"), "left").selectExpr(
+    teachers = persons.where("is_teacher").selectExpr("person_id AS teacher_id", "person_id")
+    salting = Salting.of(ordinary, ["teacher_id"], "project_id")
+    return salting.join(ordinary, teachers, "teacher_id", "left").selectExpr(
         "school_id",
         "person_id AS teacher_id",
         "project_id",

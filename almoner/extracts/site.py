@@ -8,6 +8,7 @@ from almoner.extracts.payments import SHARE_TOOLS_SOURCE
 from almoner.functions.parsing import readable_number, readable_time
 from almoner.functions.sql import flag, literal, literals, named
 from almoner.operators.frames import summarize
+from almoner.operators.salting import Salting
 
 FIRST_TRACKED_DAY = date(2024, 7, 1)
 DAY_KEY = ("donor_id", "activity_date")
@@ -41,9 +42,16 @@ SESSION_ATTRIBUTION = {
 
 
 def session_rows(
-    web_sessions: DataFrame, web_users: DataFrame, persons: DataFrame, first_day: date | None = None
+    web_sessions: DataFrame,
+    web_users: DataFrame,
+    persons: DataFrame,
+    first_day: date | None = None,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
-    """Typed tracker rows of known people. Long addresses shrink to flags before any shuffle."""
+    """Typed tracker rows of known people. Long addresses shrink to flags before any shuffle.
+
+    A stream of sessions needs a `sample` of its rows, from which to learn the hot browsers.
+    """
     if first_day:
         # Readable times sort as text, so this bound is exact and reaches the scan.
         web_sessions = web_sessions.where(f"start_time >= '{first_day.isoformat()}'")
@@ -62,10 +70,15 @@ def session_rows(
         .where("started_at IS NOT NULL")
         .selectExpr(*copied, *named(measures))
     )
-    browsers = web_users.join(persons, "person_id", "left_semi").selectExpr(
+    salting = Salting.of(web_sessions if sample is None else sample, ["web_user_id"], "session_id")
+    return salting.join(rows, _known_browsers(web_users, persons), "web_user_id", "inner")
+
+
+def _known_browsers(web_users: DataFrame, persons: DataFrame) -> DataFrame:
+    salting = Salting.of(web_users, ["person_id"], "web_user_id")
+    return salting.join(web_users, persons, "person_id", "left_semi").selectExpr(
         "web_user_id", "person_id AS donor_id", f"CAST({readable_time('joined_at')} AS DATE) AS first_seen"
     )
-    return rows.join(browsers, "web_user_id")
 
 
 def attribute_sessions(rows: DataFrame) -> DataFrame:

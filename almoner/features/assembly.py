@@ -84,7 +84,7 @@ def build_features(spine: DataFrame, timeline: GiftTimeline, events: DonorEvents
         membership_profile(events.subscription_charges, dates),
         email_profile(events.email_months, dates),
         site_profile(events.site_days, dates),
-        with_availability(diversity_profile(timeline), events.project_dates, dates, horizon_days),
+        with_availability(diversity_profile(timeline), timeline, events.project_dates, horizon_days),
         timeline.profile(plain),
     )
     return select_features(summaries, *FEATURES)

@@ -4,11 +4,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from almoner.features.timeline import KEY, Dates, GiftTimeline
+from almoner.features.timeline import KEY, GiftTimeline
 from almoner.functions.aggregates import FINE_SMOOTHING, share
-from almoner.functions.sql import literals, ratio
+from almoner.functions.sql import literals, named, ratio
 from almoner.operators.diversity import large_group_diversity, small_group_diversity
-from almoner.operators.frames import derive, splittable
+from almoner.operators.frames import derive
+from almoner.operators.salting import Salting
 
 RECIPIENTS = {"school": "school_id", "teacher": "teacher_id"}
 DIMENSIONS = {
@@ -54,15 +55,21 @@ def diversity_profile(timeline: GiftTimeline, dimensions: Mapping[str, str] = DI
     )
 
 
-def with_availability(profile: DataFrame, project_dates: DataFrame, dates: Dates, horizon_days: int) -> DataFrame:
+def with_availability(
+    profile: DataFrame, timeline: GiftTimeline, project_dates: DataFrame, horizon_days: int
+) -> DataFrame:
     """Add to a `diversity_profile` whether the top school and teacher have a project open in the horizon.
 
     This looks past the as-of date on purpose: it describes the campaign and not the donor.
     """
-    open_projects = project_dates.selectExpr(f"explode(array({literals(sorted(set(dates)))})) AS as_of", "*").where(f"""
+    dated = project_dates.selectExpr(f"explode(array({literals(sorted(set(timeline.dates)))})) AS as_of", "*")
+    open_projects = dated.where(f"""
         project_last_posted_date <= date_add(as_of, {horizon_days})
         AND least(project_funded_date, project_expiration_date) >= as_of""")
-    for (name, column), feature in zip(RECIPIENTS.items(), AVAILABILITY_FEATURES, strict=True):
-        asking = open_projects.selectExpr("as_of", f"{column} AS {name}_top_id", f"1 AS {feature}").distinct()
-        profile = profile.join(splittable(asking), ["as_of", f"{name}_top_id"], "left")
+    favourites = {f"{name}_top_id": column for name, column in RECIPIENTS.items()}
+    # Whoever is the favourite of many donors is frequent among the gifts, which are cheaper to look through.
+    salting = Salting.of(timeline.gifts.selectExpr(*named(favourites)), list(favourites), "donor_id")
+    for (key, column), feature in zip(favourites.items(), AVAILABILITY_FEATURES, strict=True):
+        asking = open_projects.selectExpr("as_of", f"{column} AS {key}", f"1 AS {feature}").distinct()
+        profile = salting.join(profile, asking, key, "left", also_on=["as_of"])
     return derive(profile, {feature: f"coalesce({feature}, 0)" for feature in AVAILABILITY_FEATURES})

@@ -126,9 +126,10 @@ def features_availability(
     spark: SparkSession, source: Source, as_of: date = AS_OF, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:
     """Whether the school and the teacher a donor has funded most have a project open in the horizon."""
-    favourites = diversity_profile(_timeline(spark, source, as_of), RECIPIENTS)
+    timeline = _timeline(spark, source, as_of)
+    favourites = diversity_profile(timeline, RECIPIENTS)
     projects = project_dates(*Warehouse.at(spark, source).read("projects", "persons"))
-    return _features(with_availability(favourites, projects, [as_of], horizon_days), *AVAILABILITY_FEATURES)
+    return _features(with_availability(favourites, timeline, projects, horizon_days), *AVAILABILITY_FEATURES)
 
 
 def approx_gift_medians(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:

@@ -56,15 +56,6 @@ def attach_wide(base: DataFrame, keys: Sequence[str], *others: DataFrame) -> Dat
     return attach(first, keys, *rest).selectExpr(*keys, *(f"_part_{index}.*" for index in range(1 + len(rest))))
 
 
-def splittable(lookup: DataFrame) -> DataFrame:
-    """Prepare a lookup that was just grouped by the join key for a join with skewed rows.
-
-    Spark splits a hot key only if both sides of a join come straight from a shuffle, so the
-    lookup has to give up its partitioning.
-    """
-    return lookup.hint("rebalance")
-
-
 def settled_lookup(rows: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Compute a narrow join side once, and broadcast it only if counting shows that it is small."""
     rows = checkpoint(rows)

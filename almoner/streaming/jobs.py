@@ -6,6 +6,7 @@ again, which leaves the table as it was.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,6 +37,12 @@ class Feed:
         # By default Spark ignores a file that is dated a week before the newest one.
         return reader.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d").parquet(self.folder)
 
+    def sample(self, spark: SparkSession, table: str) -> DataFrame:
+        """One batch's worth of the files that have arrived so far."""
+        reader = spark.read.schema(ddl(WAREHOUSE[table]))
+        files = sorted(reader.parquet(self.folder).inputFiles())
+        return reader.parquet(*map(unquote, files[-self.files_per_batch :]))
+
 
 def follow_share_months(spark: SparkSession, feed: Feed, output: str | None = None) -> DataFrame:
     """Keep monthly share counts current from share events that arrive late and sometimes twice."""
@@ -45,14 +52,15 @@ def follow_share_months(spark: SparkSession, feed: Feed, output: str | None = No
 
 def follow_email_months(spark: SparkSession, source: Source, feed: Feed, output: str | None = None) -> DataFrame:
     """Keep the monthly email rollup current as opens and clicks arrive in later versions of an email."""
-    totals = rollups.running_email_months(feed.read(spark, "emails"), Warehouse.at(spark, source)["persons"])
+    persons = Warehouse.at(spark, source)["persons"]
+    totals = rollups.running_email_months(feed.read(spark, "emails"), persons, feed.sample(spark, "emails"))
     return keep_current(totals, EMAIL_MONTH_KEY, feed, output, "live_email_months")
 
 
 def follow_site_days(spark: SparkSession, source: Source, feed: Feed, output: str | None = None) -> DataFrame:
     """Keep each known person's daily site activity current from raw session rows."""
     lookups = Warehouse.at(spark, source).read("web_users", "persons")
-    totals = rollups.running_site_days(feed.read(spark, "web_sessions"), *lookups)
+    totals = rollups.running_site_days(feed.read(spark, "web_sessions"), *lookups, feed.sample(spark, "web_sessions"))
     return keep_current(totals, DAY_KEY, feed, output, "live_site_days")
 
 

@@ -2,7 +2,8 @@
 
 Rows arrive weeks late and copies arrive far apart, and none may be lost or counted twice, so
 there is no watermark. Distinct counts keep one small state entry per id, spread over all
-partitions, and never a set per donor that a hot donor could blow up.
+partitions, and never a set per donor that a hot donor could blow up. A `sample` is a batch of
+the stream's rows that shows which join keys are hot; it has no bearing on the result.
 """
 
 from pyspark.sql import DataFrame
@@ -24,18 +25,19 @@ def running_share_months(share_events: DataFrame) -> DataFrame:
     )
 
 
-def running_email_months(emails: DataFrame, persons: DataFrame) -> DataFrame:
+def running_email_months(emails: DataFrame, persons: DataFrame, sample: DataFrame) -> DataFrame:
     """Sent, opened and clicked emails. Each is a fact that any version can add once and none can take back."""
-    facts = email_versions(emails, persons).selectExpr(
-        *EMAIL_MONTH_KEY, "email_id", "explode(array('sent', IF(opened, 'open', NULL), IF(clicked, 'click', NULL))) AS fact"
-    )
+    told = "array('sent', IF(opened, 'open', NULL), IF(clicked, 'click', NULL))"
+    facts = email_versions(emails, persons, sample).selectExpr(*EMAIL_MONTH_KEY, "email_id", f"explode({told}) AS fact")
     counts = {f"email_{fact}_count": f"count_if(fact = '{fact}')" for fact in ("sent", "open", "click")}
     return summarize(facts.where("fact IS NOT NULL").dropDuplicates(), EMAIL_MONTH_KEY, counts)
 
 
-def running_site_days(web_sessions: DataFrame, web_users: DataFrame, persons: DataFrame) -> DataFrame:
+def running_site_days(
+    web_sessions: DataFrame, web_users: DataFrame, persons: DataFrame, sample: DataFrame
+) -> DataFrame:
     """Distinct sessions, minutes, project and cart visits and campaign arrivals per known person and day."""
-    rows = session_rows(web_sessions, web_users, persons)
+    rows = session_rows(web_sessions, web_users, persons, sample=sample)
     return summarize(
         _with_first_sightings(rows, rows.select(*SESSION_KEY)),
         DAY_KEY,

@@ -16,6 +16,7 @@ from almoner.operators.hot_keys import (
 )
 from almoner.operators.isotonic import apply_isotonic, fit_isotonic
 from almoner.operators.ordering import distribution, positions, quantile_position, running_totals, value_at
+from almoner.operators.salting import Salting
 from tests import brute_force
 from tests.support import MANY_SLICES, assert_same_rows, by_key, settings
 
@@ -94,6 +95,24 @@ def test_gathering_keeps_small_keys_together_and_spreads_hot_ones(rows):
     assert placed.groupby("g").task.nunique().to_dict() == {0: 8, 1: 1, 2: 1, 3: 1, 8: 1, 9: 1}
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_changes_no_join(spark, rows, how):
+    facts = rows.selectExpr("nullif(g, 1) AS g", "id")
+    lookup = small_frame(spark, [(0, "a"), (0, "b"), (2, "c"), (7, "d"), (None, "e")], "g bigint, name string")
+    for salting in (Salting.of(facts, ["g"], "id"), Salting({"g": [0]}, "id"), Salting.of(facts.limit(0), ["g"], "id")):
+        assert_same_rows(salting.join(facts, lookup, "g", how).collect(), facts.join(lookup, "g", how).collect())
+
+
+@pytest.mark.parametrize(("key", "row"), [("7", "id"), ("NULL", "id"), ("7", "0")], ids=["value", "null", "copies"])
+def test_a_salted_join_spreads_a_third_of_the_rows(spark, key, row):
+    facts = spark.range(0, 30_000, 1, 40).selectExpr(f"IF(id % 3 = 0, {key}, id) AS k", f"{row} AS row")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 16}):
+        joined = Salting.of(facts, ["k"], "row").join(facts, spark.range(100).toDF("k"), "k", "left")
+        tasks = joined.selectExpr("spark_partition_id() AS task").toPandas().task
+    assert len(tasks) == 30_000
+    assert tasks.value_counts(normalize=True).max() < 0.15
+
+
 def test_frames_attached_as_structs_come_out_as_plain_columns(spark):
     base = spark.range(4).selectExpr("id", "id * 2 AS `a.b`")
     others = [spark.range(2).selectExpr("id", "'x' AS text"), spark.range(1, 9).selectExpr("id", "1D AS c", "2 AS d")]
