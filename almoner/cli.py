@@ -46,6 +46,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         feature_store.feature_store_build,
         end_to_end.feature_store_from_extracts,
         deliveries.feature_store_from_delivery,
+        deliveries.feature_store_export,
         deliveries.import_feature_store,
         deliveries.import_gifts,
         feature_store.warehouse_to_features,

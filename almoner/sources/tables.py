@@ -46,6 +46,12 @@ class Versions:
     def commit(self, name: str, **content) -> None:
         self.files.write_json(child(self.folder, name, COMMIT_FILE), content)
 
+    def superseded(self) -> list[str]:
+        """The paths of older versions that the current one no longer needs, for a retention job to remove."""
+        state = self.current()
+        needed = {folder.split("/")[0] for folder in state.get("folders", [])}
+        return [child(self.folder, name) for name in self._names() if name < state["version"] and name not in needed]
+
     def _names(self) -> list[str]:
         return [name for name in self.files.names(self.folder) if re.fullmatch(r"v\d{8}", name)]
 

@@ -18,7 +18,7 @@ from almoner.modeling.tuning import Candidate
 from almoner.plain_sql import plain_sql
 from almoner.plans.best_model_run import RunConfig, best_classifier_run, best_regressor_run
 from almoner.plans.comparison_run import ComparisonConfig, cohort_model_comparison_run
-from almoner.plans.deliveries import feature_store_from_delivery, import_feature_store
+from almoner.plans.deliveries import feature_store_export, feature_store_from_delivery, import_feature_store
 from almoner.plans.end_to_end import feature_store_from_extracts, warehouse_to_scores_run
 from almoner.plans.feature_store import staged_feature_selection
 from almoner.plans.scoring import score_feature_store
@@ -27,7 +27,7 @@ from almoner.sources.schemas import EXTRACTS
 from almoner.sources.tables import Table
 from almoner.sources.warehouse import Warehouse
 from tests import brute_force
-from tests.support import assert_same_rows, by_key, duck, stopping_before_commit
+from tests.support import assert_matches_sql, assert_same_rows, by_key, duck, stopping_before_commit
 
 NO_WAREHOUSE = "/the/stored/table/is/used"
 COHORTS = {"everyone": {}, "keen": {"x": (">", -0.5)}, "nobody": {"x": (">", 99)}}
@@ -226,6 +226,11 @@ def test_the_store_from_csv_extracts_agrees_with_the_warehouse(spark, awkward, t
     assert_same_rows(delivered.select(compared).collect(), store.select(compared).collect())
 
 
+def test_the_store_survives_its_csv_export(spark, awkward, tmp_path):
+    assert_matches_sql(feature_store_export(spark, awkward, str(tmp_path)), plain_sql("feature_store_build"), awkward)
+    assert {path.name for path in (tmp_path / "feature_store_csv").iterdir()} == {"train", "oot"}
+
+
 def test_the_whole_chain_resumes_at_the_unfinished_stage(spark, small, tmp_path):
     selection = SelectionConfig(by_correlation=False, importance_trees=2, top_n=5)
     config = replace(RUN, label=GIVES, models=["logreg"], selection=selection)

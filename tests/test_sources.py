@@ -67,6 +67,7 @@ def test_a_rerun_replaces_a_table_and_a_stopped_one_does_not(spark, tmp_path):
     assert table.read().count() == 5
     table.replace(table.read().where("id < 2"))
     assert_same_rows(table.read().collect(), [(0,), (1,)])
+    assert table.superseded() == [str(tmp_path / "numbers" / name) for name in ("v00000001", "v00000002")]
 
 
 def test_periods_are_replaced_one_by_one(spark, tmp_path):
@@ -76,6 +77,7 @@ def test_periods_are_replaced_one_by_one(spark, tmp_path):
     table.replace_periods(small_frame(spark, [("02", 20)], schema), ["02", "03"])
     assert_same_rows(table.read().collect(), [("01", 1), ("02", 20)])
     assert table.periods()["01"] == untouched
+    assert table.superseded() == []
     assert table.read_periods(["03", "04"]).collect() == []
 
 
