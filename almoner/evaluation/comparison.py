@@ -63,7 +63,7 @@ def choose_best(metrics: DataFrame, rule: ChoiceRule = ChoiceRule()) -> DataFram
     precedence = {
         "by_rule": f"NOT ({manual})",
         "used_fallback": f"NOT ({manual} OR coalesce({generalises}, false))",
-        "loss": f"IF(task = '{CLASSIFICATION}', 0 - oot_metric, oot_metric)",
+        "loss": f"IF(task = '{CLASSIFICATION}', 0 - oot_metric, round(oot_metric, 9))",
     }
     winner = f"min(struct({', '.join(named(precedence))}, model, train_metric, oot_metric))"
     return summarize(candidates, ["task", "cohort"], {"best": winner}).selectExpr(

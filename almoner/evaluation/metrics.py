@@ -24,7 +24,8 @@ def classifier_metrics(scores: DataFrame, groups: Sequence[str] = MODEL_SPLIT) -
 
     Equal scores are counted together before the shuffle, so heavy ties make the job cheaper.
     """
-    ties = summarize(scores, [*groups, "predicted"], {"hits": "count_if(actual = 1)", "misses": "count_if(actual <> 1)"})
+    outcomes = {"hits": "count_if(actual = 1)", "misses": "count_if(actual <> 1)"}
+    ties = summarize(scores, [*groups, "predicted"], outcomes)
     curve = running_totals(ties, groups, ["0 - predicted"], ["hits", "misses"])
     misses_beaten = "(misses_total - misses_upto + misses / 2)"
     return summarize(

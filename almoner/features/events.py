@@ -70,5 +70,7 @@ class DonorEvents:
 def as_gifts(gift_records: DataFrame) -> DataFrame:
     """Dated gift records as a gift table; the columns that they lack are typed nulls."""
     present = set(gift_records.columns)
-    columns = (name if name in present else f"CAST(NULL AS {kind}) AS {name}" for name, kind in WAREHOUSE["gifts"].items())
+    columns = (
+        name if name in present else f"CAST(NULL AS {kind}) AS {name}" for name, kind in WAREHOUSE["gifts"].items()
+    )
     return gift_records.where("payment_date IS NOT NULL").selectExpr(*columns)

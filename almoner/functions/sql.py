@@ -50,7 +50,7 @@ def ratio(numerator: str, denominator: str, smoothing: float = 0.0) -> str:
 
 def cents(amount: str) -> str:
     """A dollar sum without its floating-point dust, fit for comparing. `round` would build a decimal per row."""
-    return f"(signum({amount}) * floor(abs({amount}) * 100 + 0.5D) / 100)"
+    return f"(rint({amount} * 100) / 100)"
 
 
 def divide_up(numerator: str, denominator: str) -> str:

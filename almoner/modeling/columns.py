@@ -39,4 +39,5 @@ def feature_columns(donors: DataFrame, excluded: Sequence[str] = ()) -> list[str
 def split_by_type(donors: DataFrame, features: Sequence[str]) -> tuple[list[str], list[str]]:
     """The numeric and the categorical ones among the features, each in the given order."""
     types = dict(donors.dtypes)
-    return [name for name in features if types[name] != "string"], [name for name in features if types[name] == "string"]
+    categorical = [name for name in features if types[name] == "string"]
+    return [name for name in features if name not in categorical], categorical

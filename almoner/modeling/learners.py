@@ -1,20 +1,24 @@
-"""The kinds of model, as MLlib estimators with settings in a modeller's terms.
+"""The kinds of model, with settings in a modeller's terms.
 
 Every level of every boosted tree is one pass over the training rows, so the defaults keep trees
 few. MLlib's first tree is not shrunk by the learning rate, which makes up for much of that.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.ml import Model
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, LinearRegression, LinearRegressionModel
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from almoner.defaults import SEED
 from almoner.evaluation.comparison import CLASSIFICATION, REGRESSION
+from almoner.modeling import glm
 from almoner.modeling.training_data import TrainingSet
-from almoner.modeling.tweedie import TweedieModel, fit_tweedie
 
 
 class Learner:
@@ -32,52 +36,50 @@ class Learner:
     def fit(self, data: TrainingSet) -> Model:
         raise NotImplementedError
 
+    def predicted(self) -> Column:
+        """The probability or amount in rows that the fitted model has transformed."""
+        return F.col("prediction")
 
-@dataclass(frozen=True)
-class Logistic(Learner):
-    """Minimises the summed log loss plus the squared coefficients over `2 * c`."""
 
-    kind, task, model_class = "logistic", CLASSIFICATION, LogisticRegressionModel
+class Glm(Learner):
+    """A generalised linear model. Several of them can be fitted in the same passes."""
 
-    c: float = 1.0
-    max_iterations: int = 1000
-    tolerance: float = 1e-8
+    model_class = glm.GlmModel
+
+    def problem(self, data: TrainingSet) -> glm.Problem:
+        raise NotImplementedError
 
     def fit(self, data: TrainingSet) -> Model:
-        return LogisticRegression(
-            labelCol="actual",
-            regParam=1 / (self.c * data.size),
-            standardization=False,
-            maxIter=self.max_iterations,
-            tol=self.tolerance,
-        ).fit(data.rows)
+        return self.fit_together([self], data)[0]
+
+    @staticmethod
+    def fit_together(learners: Sequence["Glm"], data: TrainingSet) -> list[Model]:
+        return glm.solve(data.rows, len(data.preparation.inputs), [learner.problem(data) for learner in learners])
 
 
 @dataclass(frozen=True)
-class Ridge(Learner):
-    """Minimises the summed squared error plus `alpha` times the squared coefficients, in one pass."""
+class Logistic(Glm):
+    """Minimises the summed log loss plus the squared coefficients over `2 * c`."""
 
-    kind, task, model_class = "ridge", REGRESSION, LinearRegressionModel
+    kind, task = "logistic", CLASSIFICATION
 
-    alpha: float = 1.0
+    c: float = 1.0
 
-    def fit(self, data: TrainingSet) -> Model:
-        # MLlib averages the error and divides its penalty by the label's deviation.
-        penalty = self.alpha * data.label_deviation / data.size
-        estimator = LinearRegression(labelCol="actual", regParam=penalty, standardization=False, solver="normal")
-        return estimator.fit(data.rows)
+    def problem(self, data: TrainingSet) -> glm.Problem:
+        return glm.logistic_problem(1 / (self.c * data.size), data.positives / data.size)
 
 
 @dataclass(frozen=True)
-class Tweedie(Learner):
-    """A log-link model for amounts that are often zero and heavy-tailed; negative ones count as zero."""
+class Tweedie(Glm):
+    """A log-link model for amounts that are often zero and heavy-tailed; negative ones count as zero.
 
-    kind, task, model_class = "tweedie", REGRESSION, TweedieModel
+    Minimises half the mean deviance plus `alpha / 2` times the squared coefficients.
+    """
+
+    kind, task = "tweedie", REGRESSION
 
     power: float = 1.5
     alpha: float = 1.0
-    max_passes: int = 100
-    tolerance: float = 1e-9
 
     def __post_init__(self):
         if not (1 < self.power < 2 and self.alpha > 0):
@@ -86,8 +88,24 @@ class Tweedie(Learner):
     def can_learn_from(self, data: TrainingSet) -> bool:
         return super().can_learn_from(data) and data.positives > 0
 
+    def problem(self, data: TrainingSet) -> glm.Problem:
+        return glm.tweedie_problem(self.alpha, self.power, data.positive_total / data.size)
+
+
+@dataclass(frozen=True)
+class Ridge(Learner):
+    """Minimises the summed squared error plus `alpha` times the squared coefficients, in one pass."""
+
+    kind, task, model_class = "ridge", REGRESSION, LinearRegressionModel
+
+    alpha: float = 1.0
+
     def fit(self, data: TrainingSet) -> Model:
-        return fit_tweedie(data.rows, self.power, self.alpha, self.max_passes, self.tolerance)
+        # MLlib averages the error and divides its penalty by the label's deviation.
+        penalty = self.alpha * data.label_deviation / data.size
+        estimator = LinearRegression(labelCol="actual", regParam=penalty, standardization=False, solver="normal")
+        # With a constant input MLlib solves the normal equations by iteration, and would stop far too early.
+        return estimator.setMaxIter(10_000).setTol(0.0).fit(data.rows)
 
 
 @dataclass(frozen=True)
@@ -128,6 +146,9 @@ class BoostedClassifier(BoostedTrees):
         weighted = data.rows.selectExpr("*", f"{weight} AS weight")
         return GBTClassifier(weightCol="weight", **self._settings()).fit(weighted)
 
+    def predicted(self) -> Column:
+        return vector_to_array(F.col("probability"))[1]
+
 
 @dataclass(frozen=True)
 class BoostedRegressor(BoostedTrees):

@@ -4,11 +4,8 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml import Model
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from almoner.evaluation.comparison import CLASSIFICATION
 from almoner.functions.sql import literal, quoted
 from almoner.modeling.calibration import ISOTONIC, Calibration
 from almoner.modeling.learners import LEARNERS, Learner
@@ -22,7 +19,7 @@ from almoner.sources.tables import Versions
 
 @dataclass(frozen=True)
 class Member:
-    """One MLlib model, with the preparation before it and perhaps a calibration after it."""
+    """One model, with the preparation before it and perhaps a calibration after it."""
 
     learner: Learner
     preparation: Preparation
@@ -32,9 +29,7 @@ class Member:
 
     def score_prepared(self, prepared: DataFrame, output: str = "predicted") -> DataFrame:
         """Swap the `features` vector for the prediction."""
-        is_classifier = self.learner.task == CLASSIFICATION
-        score = vector_to_array(F.col("probability"))[1] if is_classifier else F.col("prediction")
-        scored = self.model.transform(prepared).withColumn("_score", score)
+        scored = self.model.transform(prepared).withColumn("_score", self.learner.predicted())
         if self.calibration is not None:
             scored = self.calibration.apply(scored, "_score")
         return scored.drop("features", "rawPrediction", "probability", "prediction").withColumnRenamed("_score", output)

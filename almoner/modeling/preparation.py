@@ -54,7 +54,7 @@ class Preparation:
         numbers = [
             ModelInput(
                 f"num__{name}",
-                f"(coalesce({_number(name)}, {literal(s.median)}) - {literal(s.mean)}) / {literal(s.scale)}",
+                f"(coalesce({_number(name)}, {literal(s.median)}) - {literal(s.mean)}) * {literal(1 / s.scale)}",
                 0.0,
                 s.scale,
             )

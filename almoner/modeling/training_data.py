@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from almoner.defaults import SEED
 from almoner.functions.sql import quoted
@@ -14,8 +14,9 @@ from almoner.operators.frames import summarize
 from almoner.operators.ordering import positions
 from almoner.sources.folders import checkpoint
 
-# A fit passes over its rows hundreds of times, so a task should hold this many input values to be worth starting.
-VALUES_PER_TASK = 4_000_000
+# A fit passes over its rows hundreds of times, so each task should be worth starting and fit in memory.
+MIN_VALUES_PER_TASK = 200_000
+MAX_VALUES_PER_TASK = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -27,6 +28,7 @@ class TrainingSet:
     preparation: Preparation
     size: int
     positives: int
+    positive_total: float | None
     label_deviation: float | None
 
 
@@ -51,6 +53,16 @@ def with_folds(rows: DataFrame, folds: int, seed: int = SEED) -> DataFrame:
     return numbered.selectExpr(*map(quoted, rows.columns), f"int(pmod(position, {folds})) AS fold")
 
 
+def lay_out(donors: DataFrame, values: int, fits: int = 1) -> DataFrame:
+    """Deal donors with that many input values into as few tasks as let `fits` at once fill the cluster.
+
+    MLlib's trees sample rows by position, so a fixed order also makes a seeded fit repeatable.
+    """
+    cores = donors.sparkSession.sparkContext.defaultParallelism
+    tasks = math.ceil(max(1, values / MAX_VALUES_PER_TASK, min(cores / fits, values / MIN_VALUES_PER_TASK)))
+    return donors.repartition(tasks, "donor_id").sortWithinPartitions("donor_id")
+
+
 def prepare_training(
     train: DataFrame, features: Sequence[str], label: str, folds: int = 0, seed: int = SEED
 ) -> TrainingData:
@@ -62,18 +74,14 @@ def prepare_training(
         dealt = with_folds(rows.select("donor_id", "actual"), folds, seed).drop("actual")
         rows = checkpoint(rows.join(dealt, "donor_id"))
     subsets = ["true", *(f"fold <> {fold}" for fold in range(folds))]
-    label_figures = {
-        f"subset_{index}": f"struct(count_if({s}), count_if({s} AND actual > 0), stddev_pop(IF({s}, actual, NULL)))"
-        for index, s in enumerate(subsets)
-    }
+    label_figures = {f"subset_{index}": _label_figures(subset) for index, subset in enumerate(subsets)}
     preparations, figures = run_concurrently(
         spark, lambda: fit_preparations(rows, features, subsets), summarize(rows, [], label_figures).first
     )
 
     def training_set(index: int) -> TrainingSet:
-        size, *_ = figures[index]
-        tasks = _tasks_per_fit(spark, size * len(preparations[index].inputs), fits=folds if index else 1)
-        vectors = preparations[index].with_vector(rows.coalesce(tasks))
+        laid_out = lay_out(rows, figures[index].size * len(preparations[index].inputs), fits=folds if index else 1)
+        vectors = preparations[index].with_vector(laid_out)
         prepared = checkpoint(vectors.selectExpr("actual", "features", f"{subsets[index]} AS learned_from"))
         return TrainingSet(
             prepared.where("learned_from"), prepared.where("NOT learned_from"), preparations[index], *figures[index]
@@ -83,6 +91,10 @@ def prepare_training(
     return TrainingData(list(features), whole, fold_sets)
 
 
-def _tasks_per_fit(spark: SparkSession, values: int, fits: int) -> int:
-    """As few tasks as the data allows, while the fits that run side by side still fill the cluster."""
-    return math.ceil(max(values / VALUES_PER_TASK, spark.sparkContext.defaultParallelism / fits))
+def _label_figures(subset: str) -> str:
+    """The last four fields of a `TrainingSet`, as one aggregate."""
+    return f"""struct(
+        count_if({subset}) AS size,
+        count_if({subset} AND actual > 0) AS positives,
+        sum(IF({subset} AND actual > 0, actual, 0)) AS positive_total,
+        stddev_pop(IF({subset}, actual, NULL)) AS label_deviation)"""

@@ -1,6 +1,6 @@
 """Isotonic regression for many groups in one job, however large a group is."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -19,15 +19,20 @@ def fit_isotonic(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
     A block covers the scores from `low` to `high`; its value is `events / n`. Pooling adjacent
     violators gives the same result in any order, so every task pools one range of scores, and
     only the surviving blocks of a group meet. With outcomes of 0 and 1 their values are distinct
-    fractions, of which N rows allow no more than about N ** (2/3) and usually give N ** (1/3).
+    fractions, of which a task's N rows allow about N ** (2/3) at most, and usually give a few dozen.
     """
     ties = summarize(scores, [*groups, "predicted"], {"n": "count(1)", "events": "sum(actual)"})
     blocks = ties.selectExpr(*groups, "predicted AS low", "predicted AS high", "n", "events")
     pool = _pooler(list(groups))
+
+    def pool_range(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        if survivors := list(map(pool, batches)):
+            yield pool(pd.concat(survivors))
+
     return (
         blocks.repartitionByRange(*groups, "low")
         .sortWithinPartitions(*groups, "low")
-        .mapInPandas(lambda batches: map(pool, batches), blocks.schema)
+        .mapInPandas(pool_range, blocks.schema)
         .groupBy(*groups)
         .applyInPandas(lambda survivors: pool(survivors.sort_values("low")), blocks.schema)
     )

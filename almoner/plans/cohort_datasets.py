@@ -8,7 +8,14 @@ from almoner.defaults import CAMPAIGN_AS_OF, CAMPAIGN_DAYS
 from almoner.features.assembly import build_features
 from almoner.features.timeline import KEY, with_split
 from almoner.labels.giving import giving_within
-from almoner.modeling.cohorts import COHORTS, Cohorts, assign_cohorts, count_cohorts, membership, pick_cohorts
+from almoner.modeling.cohorts import (
+    CAMPAIGN_COHORTS,
+    Cohorts,
+    assign_cohorts,
+    check_cohorts,
+    count_cohorts,
+    pick_cohorts,
+)
 from almoner.modeling.tasks import label_columns
 from almoner.operators.frames import attach
 from almoner.plans.feature_store import StoreConfig, checked_events
@@ -21,7 +28,7 @@ CAMPAIGN_STORE = StoreConfig(
     eligibility_months=12,
     horizon_days=CAMPAIGN_DAYS,
 )
-CAMPAIGN_COHORTS = ("all_donors", "teachers_active", "high_ltv_mid_tenure", "monthly_only_subscribers")
+DATASET_COHORTS = ("all_donors", "teachers_active", "high_ltv_mid_tenure", "monthly_only_subscribers")
 OVERVIEW_FEATURES = ("is_teacher", "is_monthly_only_donor", "lifetime_gift_count", "lifetime_amount", "tenure_years")
 
 
@@ -30,8 +37,8 @@ def cohort_datasets_build(
     source: Source,
     output: str | None = None,
     config: StoreConfig = CAMPAIGN_STORE,
-    cohorts: Sequence[str] | None = CAMPAIGN_COHORTS,
-    definitions: Cohorts = COHORTS,
+    cohorts: Sequence[str] | None = DATASET_COHORTS,
+    definitions: Cohorts = CAMPAIGN_COHORTS,
 ) -> DataFrame:
     """Store all features and the horizon labels by cohort and split, and each cohort's size.
 
@@ -42,10 +49,10 @@ def cohort_datasets_build(
     events = checked_events(spark, source)
     timeline = config.timeline(events)
     features = build_features(config.spine(events), timeline, events, config.horizon_days)
-    for cohort in chosen.values():
-        membership(features, cohort)
+    check_cohorts(features, chosen)
 
     donors = checkpoint(with_split(attach(features, KEY, giving_within(timeline, config.horizon_days)), config.splits))
-    datasets = Table(spark, child(output, "cohort_datasets")).replace(assign_cohorts(donors, chosen), ["cohort", "split"])
+    members = assign_cohorts(donors, chosen)
+    datasets = Table(spark, child(output, "cohort_datasets")).replace(members, ["cohort", "split"])
     publish(count_cohorts(donors, chosen), output, "cohort_sizes")
     return datasets.select("cohort", "split", "donor_id", *OVERVIEW_FEATURES, *label_columns(datasets))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from almoner.defaults import RUN_DATE
 from almoner.extracts.catalog import SOURCE_TABLES, extract_builders
 from almoner.extracts.site import FIRST_TRACKED_DAY
+from almoner.functions.sql import literal, named
 from almoner.operators.concurrency import map_concurrently
 from almoner.operators.frames import union_all
 from almoner.sources.folders import child, output_folder
@@ -40,6 +41,7 @@ def extracts_export_run(
 
     def counts(name: str) -> DataFrame:
         donors = "count(DISTINCT donor_id)" if "donor_id" in EXTRACTS[name] else "CAST(NULL AS BIGINT)"
-        return tables[name].read().selectExpr(f"'{name}' AS extract_name", "count(1) AS row_count", f"{donors} AS donor_count")
+        figures = {"extract_name": literal(name), "row_count": "count(1)", "donor_count": donors}
+        return tables[name].read().selectExpr(*named(figures))
 
     return union_all(map(counts, tables))

@@ -102,7 +102,7 @@ def staged_feature_selection(
     rows = store.read() if is_stored else feature_store(checked_events(spark, source), StoreConfig({"train": AS_OF}))
     require_label(rows, label)
     features = feature_columns(rows, excluded)
-    train = rows.where("split = 'train'").selectExpr(*map(quoted, [label, *features]))
+    train = rows.where("split = 'train'").selectExpr(*map(quoted, ["donor_id", label, *features]))
     selection = select_in_stages(train if is_stored else checkpoint(train), features, label, config)
     publish_all(spark, selection.tables(spark), child(output, label, "selection"))
     fates = (
@@ -121,7 +121,12 @@ def warehouse_to_features(
     require_columns(records.columns, REQUIRED_GIFT_COLUMNS, "the gift extract")
     timeline = GiftTimeline(as_gifts(records), [as_of])
     measures = gift_measures(
-        "lifetime_gift_count", "lifetime_amount", "tenure_days", "days_since_last_gift", "gift_count_12m", "gift_amount_12m"
+        "lifetime_gift_count",
+        "lifetime_amount",
+        "tenure_days",
+        "days_since_last_gift",
+        "gift_count_12m",
+        "gift_amount_12m",
     )
     donors = with_gift_labels(timeline.profile(measures), timeline, GIVES, REVENUE).drop("as_of")
     dollars = {name: cents(name) for name in ("lifetime_amount", "gift_amount_12m", REVENUE)}

@@ -21,6 +21,8 @@ RECOMMENDED_SETTINGS = {
     # Feature tables are hundreds of columns wide; keep building and compiling their plans cheap.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles a longer method; Spark then falls back to code in smaller pieces.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

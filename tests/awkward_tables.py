@@ -30,9 +30,11 @@ TIMES = [
 ]
 WRITTEN_TIMES = [f"{day}{clock}" for day in DAYS for clock in (" 00:00:00", "T23:59:59.999999", " 12:00:00.5")]
 UNREADABLE_TIMES = [None, "", "undefined", "2024-07-02", "2025-02-30 10:00:00", "2024-08-01 24:00:00"]
-UNREADABLE_TIMES += ["2024-08-01 10:00:00\n", " 2024-08-01 10:00:00", "2024-08-01 10:00:00Z", "2024-08-01 10:00:00.1234567"]
+UNREADABLE_TIMES += [" 2024-08-01 10:00:00", *(f"2024-08-01 10:00:00{end}" for end in ("\n", "Z", ".1234567"))]
 MINUTES = ["1", "2.5", "-3.25", "007", None, "", "1e3", "1,5", " 4", "5.", ".5", "NaN", "+1", "٣", "6\n"]
-POINTS = ["40.7,-74.0", "40.8,-74.1", "40.95,-74.2", "-40.7,106.0", "34,-118", None, "40.7", "40.7, -74.0", "1,2,3", "1,2\n"]
+POINTS = ["40.7,-74.0", "40.8,-74.1", "40.95,-74.2", "-40.7,106.0", "34,-118"]
+POINTS += [None, "40.7", "40.7, -74.0", "1,2,3", "1,2\n"]
+LANDING_PAGES = ["/PROJECT/1/classroom/", "/donors/searchXhtml", "/donors/search.html", "/donors/GIVINGcart.html", None]
 ZIPS = ["01138", "1138", "10001", "10001-1234", "99999", "", None, "K1A 0B1", "１２３４５", " 1138", "00000"]
 CATEGORIES = ["Art", "art", "Art ", 'Café "Lab", 2', "it's ${x}\\", "", "missing", None]
 DOLLARS = [0.0, 0.1, 0.2, 10.0, 10.0, 25.5, 250.0, 499.99, 500.0, 1000.0, 10000.0]
@@ -48,7 +50,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         plain["timestamp_ntz"] = TIMES + [None] * 100
         key, *columns = WAREHOUSE[table]
         pools = {name: plain.get(WAREHOUSE[table][name], [None]) for name in columns} | choices
-        return [{key: number + 1} | {name: dice.choice(pool) for name, pool in pools.items()} for number in range(count)]
+        return [{key: n + 1} | {name: dice.choice(pool) for name, pool in pools.items()} for n in range(count)]
 
     def with_copies(originals: list[dict]) -> list[dict]:
         return originals + dice.choices(originals, k=len(originals) // 8)
@@ -134,7 +136,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
                 intended_project_id=[*range(1, 10), *[None] * 10],
                 list_teacher_id=[5, 900, None, None, None],
                 batch_name=[
-                    f"DCGIFTCERTIFICATE_TEACH_{ending}" for ending in ("7", "0" * 30 + "8", "9" * 25, "", "7\n", "7_8", "-7")
+                    f"DCGIFTCERTIFICATE_TEACH_{ending}"
+                    for ending in ("7", "0" * 30 + "8", "9" * 25, "", "7\n", "7_8", "-7")
                 ]
                 + ["DCGIFTCERTIFICATExTEACH_7", None],
                 check_type=["IRA", "ira", "CHARIOT_DAF", None],
@@ -144,7 +147,11 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             )
         ),
         "match_events": rows(
-            "match_events", 200, donation_id=[*range(1, 120), 999, None], matching_id=[*range(1, 50), None], matching_type=[3, 3, 1, None]
+            "match_events",
+            200,
+            donation_id=[*range(1, 120), 999, None],
+            matching_id=[*range(1, 50), None],
+            matching_type=[3, 3, 1, None],
         ),
         "recurring_payments": rows(
             "recurring_payments",
@@ -166,7 +173,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             )
         ),
         "share_events": with_copies(rows("share_events", 300, user_id=DONORS + [None], event_at=TIMES)),
-        "web_users": rows("web_users", 40, person_id=[*range(1, 15), 900, None], joined_at=WRITTEN_TIMES[:9] + UNREADABLE_TIMES),
+        "web_users": rows(
+            "web_users", 40, person_id=[*range(1, 15), 900, None], joined_at=WRITTEN_TIMES[:9] + UNREADABLE_TIMES
+        ),
         "web_sessions": with_copies(
             rows(
                 "web_sessions",
@@ -179,7 +188,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
                 utm_medium=["Email", "AD", "ad ", "", None],
                 utm_source=["DC", "news", " ", "", "", None, None],
                 utm_campaign=["spring", " ", "", "", None, None],
-                landing_page=["/PROJECT/1/classroom/", "/donors/searchXhtml", "/donors/search.html", "/donors/GIVINGcart.html", None],
+                landing_page=LANDING_PAGES,
                 device_type=["Mobile", "mobile", "Desktop", "Tablet", "", None],
                 region=["Ohio", "Île", "ohio", "", None],
                 city=["Akron", " ", "", "", None, None],
@@ -198,17 +207,18 @@ def _scores(dice: random.Random) -> list[dict]:
         "constant": lambda actual, noise: 0.25,
         "perfect": lambda actual, noise: actual,
     }
+    both = ["train", "oot"]
     layout = [
-        ("classification", "large", 90, [0.0, 0.0, 1.0], ["logreg", "boosted", "constant", "perfect"], ["train", "oot"]),
-        ("classification", "alike", 41, [0.0, 1.0], ["logreg", "twin"], ["train", "oot"]),
-        ("classification", "few", 7, [0.0, 1.0], ["logreg", "twin"], ["train", "oot"]),
+        ("classification", "large", 90, [0.0, 0.0, 1.0], ["logreg", "boosted", "constant", "perfect"], both),
+        ("classification", "alike", 41, [0.0, 1.0], ["logreg", "twin"], both),
+        ("classification", "few", 7, [0.0, 1.0], ["logreg", "twin"], both),
         ("classification", "few", 7, [0.0, 1.0], ["boosted"], ["train"]),
-        ("classification", "single", 1, [1.0], ["logreg"], ["train", "oot"]),
-        ("classification", "silent", 25, [0.0], ["logreg", "boosted"], ["train", "oot"]),
+        ("classification", "single", 1, [1.0], ["logreg"], both),
+        ("classification", "silent", 25, [0.0], ["logreg", "boosted"], both),
         ("classification", "untrained", 21, [0.0, 1.0], ["boosted"], ["oot"]),
-        ("regression", "large", 50, [0.0, 0.0, 25.0, 900.5], ["logreg", "constant", "perfect"], ["train", "oot"]),
-        ("regression", "flat", 5, [0.1], ["constant", "perfect"], ["train", "oot"]),
-        ("regression", "single", 1, [0.0], ["perfect"], ["train", "oot"]),
+        ("regression", "large", 50, [0.0, 0.0, 25.0, 900.5], ["logreg", "constant", "perfect"], both),
+        ("regression", "flat", 5, [0.1], ["constant", "perfect"], both),
+        ("regression", "single", 1, [0.0], ["perfect"], both),
     ]
     scores = []
     for task, cohort, size, outcomes, models, splits in layout:

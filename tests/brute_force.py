@@ -15,7 +15,8 @@ def core_inputs(folder: str) -> tuple[pd.DataFrame, pd.DataFrame]:
     key = ["split", "donor_id"]
     with duck(folder) as connection:
         frame = connection.sql(plain_sql("model_frame")).df().set_index(key).sort_index()
-        inputs = connection.sql(plain_sql("preprocess_features")).df().pivot(index=key, columns="feature", values="value")
+        values = connection.sql(plain_sql("preprocess_features")).df()
+    inputs = values.pivot(index=key, columns="feature", values="value")
     return frame, inputs.loc[frame.index]
 
 

@@ -81,7 +81,8 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-8) -> None:
     assert len(actual) == len(expected)
     for got, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key), strict=True):
         names = getattr(got, "__fields__", range(len(got)))
-        differences = {name: (a, b) for name, a, b in zip(names, got, wanted, strict=True) if not _same(a, b, tolerance)}
+        cells = zip(names, got, wanted, strict=True)
+        differences = {name: (a, b) for name, a, b in cells if not _same(a, b, tolerance)}
         assert not differences, f"in the row starting {tuple(got)[:4]}: {differences}"
 
 

@@ -22,7 +22,8 @@ def shared_session(spark, monkeypatch):
 
 
 def test_a_query_runs_with_its_settings_and_is_stored(spark, tmp_path):
-    source = write_warehouse(tmp_path / "tables", gifts=gift_rows((1, date(2020, 1, 5), 7.0), (1, date(2020, 1, 9), 9.0)))
+    gifts = gift_rows((1, date(2020, 1, 5), 7.0), (1, date(2020, 1, 9), 9.0))
+    source = write_warehouse(tmp_path / "tables", gifts=gifts)
     (tmp_path / "job.json").write_text(json.dumps({"as_of": "2020-01-01", "horizon_days": 100}))
     options = ["--source", source, "--output", str(tmp_path), "--config", str(tmp_path / "job.json")]
     cli.main(["horizon_labels", *options, "--set", "horizon_days=5"])

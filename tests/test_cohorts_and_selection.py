@@ -5,20 +5,25 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from almoner.modeling.cohorts import assign_cohorts, count_cohorts, membership, pick_cohorts
-from almoner.modeling.columns import EMAIL_VOLUME_FEATURES, column_roles
+from almoner.modeling.cohorts import CAMPAIGN_COHORTS, COHORTS, assign_cohorts, count_cohorts, membership, pick_cohorts
+from almoner.modeling.columns import EMAIL_VOLUME_FEATURES, column_roles, feature_columns
 from almoner.modeling.queries import select_features_by_importance
 from almoner.modeling.selection import SelectionConfig, importance_filter, select_in_stages
 from almoner.modeling.tasks import profile_label, profile_labels
 from almoner.operators.frames import small_frame
-from tests.support import by_key
+from tests.support import assert_same_rows, by_key
 
 QUICK = SelectionConfig(importance_trees=4, min_features=1)
 
 
 @pytest.fixture(scope="module")
 def donors(spark):
-    rows = [("train", 1, 0.1 + 0.2, "Art"), ("train", 2, 0.304, "it's"), ("train", 3, 5.0, None), ("oot", 4, None, "Art")]
+    rows = [
+        ("train", 1, 0.1 + 0.2, "Art"),
+        ("train", 2, 0.304, "it's"),
+        ("train", 3, 5.0, None),
+        ("oot", 4, None, "Art"),
+    ]
     return small_frame(spark, rows, "split string, donor_id int, amount double, topic string")
 
 
@@ -28,7 +33,8 @@ def planted(spark):
     dice = np.random.default_rng(1)
     signal, faint, topic = dice.normal(size=600), dice.normal(size=600), dice.choice(["a", "b"], 600)
     table = pd.DataFrame({"signal": signal, "echo": 1 - 2 * signal, "faint": faint / 100, "flat": 3.0, "topic": topic})
-    return spark.createDataFrame(table.assign(label_gives=(signal + faint + 2 * (topic == "a") > 1).astype(float)))
+    gives = (signal + faint + 2 * (topic == "a") > 1).astype(float)
+    return spark.createDataFrame(table.assign(donor_id=range(600), label_gives=gives))
 
 
 def test_every_kind_of_filter(donors):
@@ -58,6 +64,13 @@ def test_a_faulty_filter_is_refused(donors, cohort, complaint):
         membership(donors, cohort)
 
 
+def test_campaigns_compare_dollars_in_cents(spark):
+    donor = spark.sql("SELECT 499.996D AS lifetime_amount, 2D AS tenure_years, 3000.004D AS gift_amount_green_12m")
+    for name in ("high_ltv_mid_tenure", "bt_800_3000_12m_donors"):
+        verdicts = (membership(donor, definitions[name]) for definitions in (COHORTS, CAMPAIGN_COHORTS))
+        assert donor.selectExpr(*verdicts).first() == (False, True)
+
+
 def test_an_unknown_cohort_is_refused():
     with pytest.raises(ValueError, match="unknown cohorts: whales"):
         pick_cohorts(["all_donors", "whales"])
@@ -93,7 +106,7 @@ def test_the_grid_rule_follows_the_share_of_nonzero_labels(spark):
 
 
 def test_each_stage_drops_what_it_is_for(planted):
-    selection = select_in_stages(planted, planted.columns[:-1], "label_gives", QUICK)
+    selection = select_in_stages(planted, feature_columns(planted), "label_gives", QUICK)
     assert selection.kept == ["signal", "topic"]
     assert selection.dropped_at == {"echo": "correlation", "flat": "importance", "faint": "variance"}
     assert selection.counts == {"start": 5, "correlation": 4, "importance": 3, "variance": 2}
@@ -101,7 +114,7 @@ def test_each_stage_drops_what_it_is_for(planted):
 
 def test_stages_can_be_switched_off(planted):
     config = SelectionConfig(by_correlation=False, by_importance=False)
-    selection = select_in_stages(planted, planted.columns[:-1], "label_gives", config)
+    selection = select_in_stages(planted, feature_columns(planted), "label_gives", config)
     assert selection.dropped_at == {"faint": "variance", "flat": "variance"}
 
 
@@ -111,6 +124,16 @@ def test_without_any_split_features_rank_by_name(planted):
     assert ranks == [("echo", 0, 1, True), ("faint", 0, 2, True), ("signal", 0, 3, False)]
 
 
+def test_importances_do_not_depend_on_how_the_rows_arrive(spark):
+    inputs = [f"hash(id, {index}) / 2e9 AS x{index}" for index in range(3)]
+    donors = spark.range(30_000).selectExpr("id AS donor_id", *inputs, "double(x0 + x1 * x2 > 0) AS label_gives")
+    first, second = (
+        importance_filter(rows, ["x0", "x1", "x2"], "label_gives", QUICK).collect()
+        for rows in (donors, donors.repartition(3))
+    )
+    assert_same_rows(first, second)
+
+
 def test_importance_keeps_the_features_that_carry_most_of_it(spark, small):
     table = select_features_by_importance(spark, small, QUICK).toPandas().sort_values("importance_rank")
     assert table.importance_rank.tolist() == list(range(1, 61))

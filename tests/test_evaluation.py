@@ -47,7 +47,8 @@ def test_cut_offs_follow_the_configured_economics(spark):
 
     def best_threshold(cost):
         campaign = Campaign(contact_cost=cost, conversion_value=10, lowest=0.0, highest=1.0, steps=5)
-        return choose_thresholds(sweep_thresholds(scores, campaign=campaign), objectives={"gain": Objective("profit")}).first()
+        sweep = sweep_thresholds(scores, campaign=campaign)
+        return choose_thresholds(sweep, objectives={"gain": Objective("profit")}).first()
 
     assert (best_threshold(1).threshold, best_threshold(1).profit) == (0, 16)
     assert (best_threshold(4).threshold, best_threshold(4).profit) == (0.75, 6)
@@ -56,15 +57,20 @@ def test_cut_offs_follow_the_configured_economics(spark):
 
 
 def test_overfitted_models_are_passed_over_unless_all_are_or_one_is_chosen_by_hand(spark):
-    figures = {("a", "keen"): (0.99, 0.8), ("a", "sober"): (0.8, 0.75), ("b", "keen"): (0.99, 0.7), ("b", "keener"): (1.0, 0.8)}
-    rows = [("classification", *key, split, auc) for key, pair in figures.items() for split, auc in zip(("train", "oot"), pair, strict=True)]
+    figures = [("a", "keen", 0.99, 0.8), ("a", "sober", 0.8, 0.75), ("b", "keen", 0.99, 0.7), ("b", "keener", 1.0, 0.8)]
+    rows = [
+        ("classification", cohort, model, split, auc)
+        for cohort, model, train, oot in figures
+        for split, auc in (("train", train), ("oot", oot))
+    ]
     metrics = small_frame(spark, rows, METRICS)
 
     def winners(rule):
         return choose_best(metrics, rule).select("cohort", "best_model", "used_fallback").collect()
 
     assert_same_rows(winners(ChoiceRule()), [("a", "sober", False), ("b", "keener", True)])
-    assert_same_rows(winners(ChoiceRule(manual={"a": "keen", "b": "absent"})), [("a", "keen", False), ("b", "keener", True)])
+    by_hand = ChoiceRule(manual={"a": "keen", "b": "absent"})
+    assert_same_rows(winners(by_hand), [("a", "keen", False), ("b", "keener", True)])
 
 
 def test_classifiers_can_compete_by_average_precision(spark):

@@ -37,17 +37,23 @@ def test_a_tier_needs_both_its_count_and_its_amount(spark, tmp_path):
 
 def test_joined_facts_do_not_inflate_each_other(spark, tmp_path):
     match = {"donation_id": 1, "matching_id": 9, "matching_type": 3, "impact_multiple": 2.0}
-    charge = {"donor_id": 1, "subscription_id": 1, "event_type": 1, "created_at": datetime(2020, 1, 1), "amount": Decimal(10)}
+    charge = {"donor_id": 1, "subscription_id": 1, "event_type": 1}
+    charge |= {"created_at": datetime(2020, 1, 1), "amount": Decimal(10)}
     folder = write_warehouse(
         tmp_path,
         persons=people(1, available_balance=Decimal(7)),
         payments=[payment(1, 1, "600"), payment(1, 1, "600"), payment(2, 1, "600", donation_id=1)],
-        match_events=[match | {"match_event_id": 1}, match | {"match_event_id": 2}, match | {"match_event_id": 3, "matching_type": 1}],
+        match_events=[
+            match | {"match_event_id": 1},
+            match | {"match_event_id": 2},
+            match | {"match_event_id": 3, "matching_type": 1},
+        ],
         recurring_payments=[charge | {"recurring_payment_id": number} for number in range(3)],
     )
     assert queries.extract_donor_aggregates(spark, folder).collect() == [(1, "No", "No", 1200.0, 1, 30.0)]
     assert queries.matched_giving_totals(spark, folder).collect() == [(9, 3, 2, 1, 1200.0, 1200.0, 7.0)]
-    gifts = queries.extract_gift_records(spark, folder).select("match_xyi_multiplier", "payment_amount", "account_credit_balance")
+    columns = ["match_xyi_multiplier", "payment_amount", "account_credit_balance"]
+    gifts = queries.extract_gift_records(spark, folder).select(columns)
     assert_same_rows(gifts.collect(), [(2.0, 1200.0, 7.0), (None, 1200.0, 7.0)])
 
 
@@ -77,7 +83,8 @@ def test_a_merge_can_be_stopped_and_repeated(spark, awkward, tmp_path):
     table = email_rollup_table(spark, str(tmp_path / "email_rollup"))
     with stopping_before_commit("email_rollup", after=1):
         queries.merge_email_months(spark, awkward, str(tmp_path))
-    assert_matches_sql(queries.merge_email_months(spark, awkward, str(tmp_path)), plain_sql("merge_email_months"), awkward)
+    changes = queries.merge_email_months(spark, awkward, str(tmp_path))
+    assert_matches_sql(changes, plain_sql("merge_email_months"), awkward)
     files = table.periods()
     assert {row.change for row in queries.merge_email_months(spark, awkward, str(tmp_path)).collect()} == {"unchanged"}
     assert table.periods() == files
@@ -92,7 +99,13 @@ def test_a_merge_rewrites_only_the_months_that_changed(spark, tmp_path):
     emails = [email(1, datetime(2022, 12, 9)), email(2, datetime(2024, 5, 9)), email(3, datetime(2025, 11, 9))]
     emails += [email(3, datetime(2025, 11, 9), late, last_opened_at=late), email(4, late)]
     folder = write_warehouse(tmp_path / "tables", emails=emails, persons=people(1))
-    changes = queries.merge_email_months(spark, folder, str(tmp_path)).select("email_sent_month", "change", "email_sent_count")
-    expected = [("2022-12", "deleted", None), ("2024-05", "unchanged", 1), ("2025-11", "updated", 1), ("2025-12", "inserted", 1)]
+    columns = ["email_sent_month", "change", "email_sent_count"]
+    changes = queries.merge_email_months(spark, folder, str(tmp_path)).select(columns)
+    expected = [
+        ("2022-12", "deleted", None),
+        ("2024-05", "unchanged", 1),
+        ("2025-11", "updated", 1),
+        ("2025-12", "inserted", 1),
+    ]
     assert_same_rows(changes.collect(), expected)
     assert email_rollup_table(spark, str(tmp_path / "email_rollup")).periods()["2024-05"].startswith("v00000001")

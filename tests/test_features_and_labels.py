@@ -42,7 +42,9 @@ def test_gifts_from_the_as_of_date_on_never_reach_a_feature(spark, awkward):
 
 def test_windows_include_their_first_day_and_end_before_the_date(spark, tmp_path):
     as_of = date(2024, 5, 31)
-    gifts = gift_rows((1, date(2024, 2, 28), 1.0), (1, date(2024, 2, 29), 10.0), (1, date(2024, 5, 30), 20.0), (1, as_of, 400.0))
+    gifts = gift_rows(
+        (1, date(2024, 2, 28), 1.0), (1, date(2024, 2, 29), 10.0), (1, date(2024, 5, 30), 20.0), (1, as_of, 400.0)
+    )
     folder = write_warehouse(tmp_path, gifts=gifts)
     row = features.features_windowed(spark, folder, as_of).first()
     assert (row.gift_count_3m, row.gift_amount_3m, row.median_gift_amount_3m, row.gift_amount_12m) == (2, 30, 15, 31)
@@ -97,7 +99,9 @@ def test_lapsed_donors_and_members_without_gifts(spark, tmp_path, corrected, exp
 
 def test_the_eligibility_window_is_a_parameter(spark, tmp_path):
     folder = write_warehouse(tmp_path, gifts=gift_rows((1, day(-20), 1.0), (2, day(-200), 1.0), (3, day(0), 1.0)))
-    spines = {months: set(by_key(features.donor_spine(spark, folder, AS_OF, months), "donor_id")) for months in (1, 12, None)}
+    spines = {
+        months: set(by_key(features.donor_spine(spark, folder, AS_OF, months), "donor_id")) for months in (1, 12, None)
+    }
     assert spines == {1: {1}, 12: {1, 2}, None: {1, 2, 3}}
 
 

@@ -21,7 +21,8 @@ def applied(spark, function, values):
 @settings(max_examples=15, deadline=None, database=None)
 @given(st.lists(st.text() | st.floats(allow_nan=False) | st.integers(-(2**63), 2**63 - 1) | st.booleans(), max_size=30))
 def test_literals_come_back_unchanged(spark, values):
-    values = [*values, "it's", "\\n", "${spark.app.name}", "100\\%", date(2024, 2, 29), datetime(2024, 3, 10, 2, 30), None]
+    values = [*values, "it's", "\\n", "${spark.app.name}", "100\\%", None]
+    values += [date(2024, 2, 29), datetime(2024, 3, 10, 2, 30)]
     assert evaluate(spark, *map(literal, values)) == values
 
 
@@ -32,26 +33,31 @@ def test_names_may_hold_any_character(spark):
 
 def test_division_by_zero_is_null_and_ceilings_are_exact(spark):
     large = 10**17
-    assert evaluate(spark, ratio("1", "0"), divide_up(f"{3 * large + 1}", "3"), divide_up("0", "5")) == [None, large + 1, 0]
+    assert evaluate(spark, ratio("1", "0")) == [None]
+    assert evaluate(spark, divide_up(f"{3 * large + 1}", "3"), divide_up("0", "5")) == [large + 1, 0]
 
 
 def test_only_plain_ascii_numbers_are_readable(spark):
     unreadable = ["", "1e3", "1,5", " 4", "5.", ".5", "+1", "NaN", "٣", "6\n"]
-    assert applied(spark, parsing.readable_number, ["007", "-2.50", *unreadable]) == [7, -2.5] + [None] * len(unreadable)
+    numbers = applied(spark, parsing.readable_number, ["007", "-2.50", *unreadable])
+    assert numbers == [7, -2.5] + [None] * len(unreadable)
 
 
 def test_only_complete_valid_times_are_readable(spark):
-    unreadable = ["2024-07-02", "2023-02-29 10:00:00", "2024-01-01 24:00:00", "2024-01-01 10:00:00Z", "0000-01-01 00:00:00"]
+    unreadable = ["2024-07-02", "2023-02-29 10:00:00", "2024-01-01 24:00:00"]
+    unreadable += ["2024-01-01 10:00:00Z", "0000-01-01 00:00:00"]
     times = applied(spark, parsing.readable_time, ["2024-03-10T02:30:00.25", *unreadable])
     assert times == [datetime(2024, 3, 10, 2, 30, 0, 250000)] + [None] * len(unreadable)
 
 
 def test_postal_codes_ignore_leading_zeros(spark):
-    assert applied(spark, parsing.postal_number, ["01138", "1138", "123456", "１２３", ""]) == [1138, 1138, None, None, None]
+    codes = ["01138", "1138", "123456", "１２３", ""]
+    assert applied(spark, parsing.postal_number, codes) == [1138, 1138, None, None, None]
 
 
 def test_local_dates_follow_daylight_saving(spark):
-    times = [datetime(2024, 1, 15, 4, 59), datetime(2024, 1, 15, 5), datetime(2024, 7, 15, 3, 59), datetime(2024, 7, 15, 4)]
+    times = [datetime(2024, 1, 15, 4, 59), datetime(2024, 1, 15, 5)]
+    times += [datetime(2024, 7, 15, 3, 59), datetime(2024, 7, 15, 4)]
     assert [day.day for day in applied(spark, dates.local_date, times)] == [14, 15, 14, 15]
 
 
@@ -68,7 +74,11 @@ def test_distances_on_the_globe(spark):
         return geo.haversine_miles(parsing.readable_point(literal(a)), parsing.readable_point(literal(b)))
 
     same, pole, opposite, unreadable = evaluate(
-        spark, miles("40.7,-74", "40.7,-74"), miles("0,10", "90,0"), miles("40.7,-74", "-40.7,106"), miles("40.7", "0,0")
+        spark,
+        miles("40.7,-74", "40.7,-74"),
+        miles("0,10", "90,0"),
+        miles("40.7,-74", "-40.7,106"),
+        miles("40.7", "0,0"),
     )
     assert (same, unreadable) == (0, None)
     assert (pole, opposite) == pytest.approx((math.pi / 2 * 3958.8, math.pi * 3958.8))

@@ -59,7 +59,8 @@ def test_positions_treat_null_as_a_group(rows, table):
 def test_quantiles_of_several_subsets_from_one_sort(rows, table):
     counted = distribution(rows, ["g"], {"n": "count(1)", "heavy": "count_if(w > 3)"})
     wanted = {(count, q): f"{count}_{int(q * 100)}" for count in ("n", "heavy") for q in (0.0, 0.25, 0.5, 1.0)}
-    result = by_key(summarize(counted, ["g"], {name: value_at(quantile_position(q), n) for (n, q), name in wanted.items()}), "g")
+    quantiles = {name: value_at(quantile_position(q), count) for (count, q), name in wanted.items()}
+    result = by_key(summarize(counted, ["g"], quantiles), "g")
     assert set(result) == {0, 1, 2, 3, 9}
     for (count, q), name in wanted.items():
         for group, row in result.items():
@@ -155,7 +156,7 @@ def test_correlations_skip_nulls_pair_by_pair(spark):
     )
     rows = spark.createDataFrame(table).replace(float("nan"), None).repartition(3)
     with settings(spark, SMALL_BATCHES):
-        result = {pair: row.r for pair, row in by_key(pairwise_correlations(rows, list(table)), "earlier", "later").items()}
+        result = {(earlier, later): r for earlier, later, r in pairwise_correlations(rows, list(table)).collect()}
     pairs = [(i, j) for j in range(6) for i in range(j) if (i, j) != (3, 4)]
     expected = {pair: np.corrcoef(table.iloc[:, list(pair)].dropna().T)[0, 1] for pair in pairs}
     assert result == pytest.approx(expected, abs=1e-7)
@@ -164,9 +165,12 @@ def test_correlations_skip_nulls_pair_by_pair(spark):
 def test_isotonic_maps_equal_the_max_min_formula(spark):
     dice = np.random.default_rng(8)
     predicted = np.concatenate([dice.random(300), dice.integers(0, 5, 60) / 4, [0.5] * 10, dice.random(20)])
-    table = pd.DataFrame({"g": np.repeat(["smooth", "tied", "flat", "backwards"], [300, 60, 10, 20]), "predicted": predicted})
-    table["actual"] = (dice.random(len(table)) < np.where(table.g == "backwards", 1 - predicted, predicted)).astype(float)
-    probes = pd.concat([table, *(pd.DataFrame({"g": g, "predicted": np.linspace(-0.1, 1.1, 241)}) for g in [*set(table.g), "new"])])
+    groups = np.repeat(["smooth", "tied", "flat", "backwards"], [300, 60, 10, 20])
+    table = pd.DataFrame({"g": groups, "predicted": predicted})
+    chance = np.where(table.g == "backwards", 1 - predicted, predicted)
+    table["actual"] = (dice.random(len(table)) < chance).astype(float)
+    grid = np.linspace(-0.1, 1.1, 241)
+    probes = pd.concat([table, *(pd.DataFrame({"g": g, "predicted": grid}) for g in [*set(table.g), "new"])])
     with settings(spark, SMALL_BATCHES):
         blocks = fit_isotonic(spark.createDataFrame(table), ["g"])
         result = apply_isotonic(spark.createDataFrame(probes[["g", "predicted"]]), blocks, ["g"]).toPandas()

@@ -36,7 +36,7 @@ FEW_TREES = BoostedClassifier(trees=2, depth=2, min_leaf_rows=10)
 
 @dataclass(frozen=True)
 class Broken(Logistic):
-    def fit(self, data):
+    def problem(self, data):
         raise RuntimeError("out of order")
 
 
@@ -47,11 +47,11 @@ RUN = RunConfig(
     folds=2,
     selection=SelectionConfig(by_importance=False),
     candidates={
-        "logreg": Candidate(Logistic(tolerance=1e-4), {"default": {"c": (0.1, 1.0)}}),
+        "logreg": Candidate(Logistic(), {"default": {"c": (0.1, 1.0)}}),
         "boosted": Candidate(FEW_TREES),
         "broken": Candidate(Broken()),
         "ridge": Candidate(Ridge()),
-        "tweedie": Candidate(Tweedie(tolerance=1e-4)),
+        "tweedie": Candidate(Tweedie()),
         "boosted_regressor": Candidate(BoostedRegressor(trees=2, depth=2)),
     },
 )
@@ -68,7 +68,8 @@ def output(spark, tmp_path):
         x = dice.normal(size=300)
         gives = 1.0 * (x + dice.normal(size=300) > 0.3)
         table = {"donor_id": np.arange(300), "x": x, "twice_x": 2 * x, "emails_sent_3m": gives, "joined": "2020-01-01"}
-        table |= {"topic": dice.choice(["a", "b", None], 300), "label_gives": gives, "label_dollars": gives * (50 + 10 * x)}
+        table |= {"topic": dice.choice(["a", "b", None], 300)}
+        table |= {"label_gives": gives, "label_dollars": gives * (50 + 10 * x)}
         pd.DataFrame(table).to_csv(tmp_path / f"{split}.csv", index=False)
     import_feature_store(spark, {split: str(tmp_path / f"{split}.csv") for split in ("train", "oot")}, str(tmp_path))
     return tmp_path
@@ -95,7 +96,8 @@ def test_the_best_classifier_is_saved_with_everything_that_describes_it(spark, o
     sizes = {"metrics": 2, "lift_table": 20, "calibration_bins": 10, "threshold_choices": 9, "odds_table": 4}
     sizes |= {"score_distribution": 2, "attributions": 0}
     assert {name: stored(spark, folder / name).count() for name in sizes} == sizes
-    for cohort, failure in {"everyone": ("broken", "RuntimeError: out of order"), "nobody": (None, "too few donors")}.items():
+    failures = {"everyone": ("broken", "RuntimeError: out of order"), "nobody": (None, "too few donors")}
+    for cohort, failure in failures.items():
         assert stored(spark, output / "label_gives" / cohort / "search" / "failures").collect() == [(cohort, *failure)]
 
 
@@ -156,15 +158,17 @@ def test_a_faulty_configuration_is_refused(spark, output, change, complaint):
 
 
 def test_a_comparison_exports_every_model_and_reports_the_rest(spark, output):
-    learners = {"logreg": Logistic(tolerance=1e-4), "boosted": FEW_TREES, "broken": Broken(), "ridge": Ridge()}
+    learners = {"logreg": Logistic(), "boosted": FEW_TREES, "broken": Broken(), "ridge": Ridge()}
     config = ComparisonConfig("label_gives", None, COHORTS, learners, excluded=["emails_*"], explained_donors=25)
     summary = by_key(cohort_model_comparison_run(spark, NO_WAREHOUSE, str(output), config), "cohort", "model")
     assert set(summary) == {(cohort, model) for cohort in ("everyone", "keen") for model in ("logreg", "boosted")}
 
     (run,) = output.glob("run_*")
     assert json.loads((run / "config.json").read_text())["task"] == "classification"
-    assert set(by_key(stored(spark, run / "failures"), "cohort", "model")) == {("everyone", "broken"), ("keen", "broken"), ("nobody", None)}
-    for (cohort, model), later in stored(spark, run / "predictions").where("split = 'oot'").toPandas().groupby(["cohort", "model"]):
+    failed = set(by_key(stored(spark, run / "failures"), "cohort", "model"))
+    assert failed == {("everyone", "broken"), ("keen", "broken"), ("nobody", None)}
+    out_of_time = stored(spark, run / "predictions").where("split = 'oot'").toPandas()
+    for (cohort, model), later in out_of_time.groupby(["cohort", "model"]):
         row = summary[cohort, model]
         assert (row.n_oot, row.oot_auc) == pytest.approx((len(later), brute_force.auc(later.actual, later.predicted)))
         standings = sorted((-other.oot_auc, other.model) for other in summary.values() if other.cohort == cohort)
@@ -174,12 +178,14 @@ def test_a_comparison_exports_every_model_and_reports_the_rest(spark, output):
     assert len(FittedModel.load(spark, str(run / "keen" / "boosted" / "model")).members) == 3
 
     revenue = replace(config, label="label_dollars", cohorts=["keen"], explained_donors=0)
-    assert cohort_model_comparison_run(spark, NO_WAREHOUSE, str(output), revenue).select("model", "is_best").collect() == [("ridge", True)]
+    second = cohort_model_comparison_run(spark, NO_WAREHOUSE, str(output), revenue)
+    assert second.select("model", "is_best").collect() == [("ridge", True)]
     assert len(list(output.glob("run_*"))) == 2
 
 
 def test_staged_selection_tells_the_fate_of_every_column(spark, output):
-    fates = staged_feature_selection(spark, NO_WAREHOUSE, str(output), "label_gives", config=SelectionConfig(importance_trees=2))
+    config = SelectionConfig(importance_trees=2)
+    fates = staged_feature_selection(spark, NO_WAREHOUSE, str(output), "label_gives", config=config)
     assert {row.column_name: row[1:] for row in fates.collect()} == {
         "split": ("key", None, False),
         "donor_id": ("key", None, False),
@@ -193,7 +199,8 @@ def test_staged_selection_tells_the_fate_of_every_column(spark, output):
     }
     folder = output / "label_gives" / "selection"
     assert_same_rows(stored(spark, folder / "selected_features").collect(), [(1, "x"), (2, "topic")])
-    assert dict(stored(spark, folder / "selection_stages").collect()) == {"start": 3, "correlation": 2, "importance": 2, "variance": 2}
+    counts = dict(stored(spark, folder / "selection_stages").collect())
+    assert counts == {"start": 3, "correlation": 2, "importance": 2, "variance": 2}
     assert stored(spark, folder / "feature_importance").count() == 2
 
 
@@ -207,7 +214,8 @@ def test_the_store_from_csv_extracts_agrees_with_the_warehouse(spark, awkward, t
         plain_sql("features_site"),
         plain_sql("labels_monthly"),
         f"""SELECT donor_id, sum(email_open_count) / sum(email_sent_count) AS label_email_open_rate_next_90d
-            FROM ({plain_sql("extract_email_months")}) WHERE (email_sent_month || '-01')::DATE {in_window} GROUP BY ALL""",
+            FROM ({plain_sql("extract_email_months")})
+            WHERE (email_sent_month || '-01')::DATE {in_window} GROUP BY ALL""",
         f"""SELECT donor_id, count(*) AS label_num_sessions_next_90d
             FROM ({plain_sql("site_days_all_time")}) WHERE activity_date {in_window} GROUP BY ALL""",
     ]
@@ -219,7 +227,8 @@ def test_the_store_from_csv_extracts_agrees_with_the_warehouse(spark, awkward, t
         assert result == pytest.approx(expected.loc[shared].to_numpy(), abs=1e-6, nan_ok=True)
 
     write_csv(Warehouse(spark, awkward)["zip_areas"].withColumnRenamed("zip5", "ZIP5"), str(tmp_path / "areas"))
-    files = {name: str(tmp_path / "extracts" / name / "v00000001") for name in EXTRACTS} | {"zip_areas": str(tmp_path / "areas")}
+    files = {name: str(tmp_path / "extracts" / name / "v00000001") for name in EXTRACTS}
+    files["zip_areas"] = str(tmp_path / "areas")
     delivered = feature_store_from_delivery(spark, files, str(tmp_path / "delivered"))
     compared = ["split", "donor_id", "lifetime_amount", "zip_median_age", "monthly_amount_12m", "emails_sent_3m"]
     compared += ["share_events_12m", "days_since_last_cart_visit", "school_still_available_during_range", GIVES]

@@ -52,7 +52,8 @@ def test_missing_tables_and_columns_are_named(spark, tmp_path):
 
 
 def test_a_table_can_be_bound_to_a_view(spark):
-    spark.sql("SELECT '2024' AS joined_at, 7 AS person_id, 1 AS web_user_id, 0 AS extra").createOrReplaceTempView("browsers")
+    browsers = spark.sql("SELECT '2024' AS joined_at, 7 AS person_id, 1 AS web_user_id, 0 AS extra")
+    browsers.createOrReplaceTempView("browsers")
     web_users = Warehouse(spark, bindings={"web_users": "browsers"})["web_users"]
     assert dict(web_users.dtypes) == WAREHOUSE["web_users"]
     assert web_users.collect() == [(1, 7, "2024")]
@@ -90,7 +91,8 @@ def test_the_newest_row_of_a_key_wins_before_and_after_compaction(spark, tmp_pat
 
 
 def test_our_own_csv_comes_back_exactly(spark, tmp_path):
-    rows = [(text, n, [True, False, None][n % 3], date(2024, 2, 29), n / 7 * 1e9) for n, text in enumerate(HOSTILE_TEXT)]
+    flags = [True, False, None]
+    rows = [(text, n, flags[n % 3], date(2024, 2, 29), n / 7 * 1e9) for n, text in enumerate(HOSTILE_TEXT)]
     frame = small_frame(spark, rows, "text string, n bigint, flag boolean, day date, amount double")
     assert_same_rows(CsvTable(spark, str(tmp_path)).replace(frame).collect(), rows, tolerance=0)
 
@@ -108,7 +110,8 @@ def test_each_delivered_file_is_read_by_its_own_header(spark, tmp_path):
     lines = [f"{spelling},2024-01-02,{donor},5,x" for donor, spelling in enumerate(spellings)]
     header = "\ufeffis_green_payment,payment_date,donor_id,payment_amount,unknown"
     (tmp_path / "a.csv").write_bytes("\r\n".join([header, *lines]).encode())
-    other = "donor_id,payment_amount,payment_date,project_fully_funded,teacher_id,project_total_cost\n50,1.5,oops,1,12.0,NaN\n"
+    other = "donor_id,payment_amount,payment_date,project_fully_funded,teacher_id,project_total_cost\n"
+    other += "50,1.5,oops,1,12.0,NaN\n"
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(other.encode()))
     gifts = by_key(load_gifts(spark, str(tmp_path)), "donor_id")
     assert [gifts[donor].is_green_payment for donor in range(11)] == [True] * 4 + [False] * 4 + [None] * 3

@@ -101,10 +101,30 @@ def test_linear_models_reach_their_exact_minimisers(spark, request, tables):
     design = brute_force.with_intercept(inputs)
     chances = brute_force.sigmoid(design @ brute_force.logistic(inputs.loc["train"], frame.loc["train", GIVES]))
     dollars = design @ brute_force.ridge(inputs.loc["train"], frame.loc["train", REVENUE])
-    assert predictions(queries.train_logistic, spark, folder, frame).to_numpy() == pytest.approx(chances, abs=1e-4)
+    assert predictions(queries.train_logistic, spark, folder, frame).to_numpy() == pytest.approx(chances, abs=1e-8)
     assert predictions(queries.train_ridge, spark, folder, frame).to_numpy() == pytest.approx(dollars, abs=1e-6)
 
 
+def test_constant_and_repeated_inputs_do_not_disturb_linear_models(donors):
+    table = donors.selectExpr("*", "7D AS flat", "'same' AS word", "3 * x AS thrice", "x + gappy / 100 AS nearly")
+    features = [*FEATURES, "flat", "word", "thrice", "nearly"]
+    cases = [(Ridge(), "label_dollars", brute_force.ridge), (Logistic(), "label_gives", brute_force.logistic)]
+    for learner, label, exact in cases:
+        data = prepare_training(table, features, label)
+        model = train(learner, data).members[0].model
+        expected = exact(*as_arrays(data.whole.rows))
+        assert [model.intercept, *model.coefficients] == pytest.approx(expected, abs=1e-5)
+
+
+def test_a_giant_donor_does_not_stop_the_logistic_fit_short(spark):
+    dollars = "IF(id = 0, 1e7, pmod(hash(id), 1000)) AS dollars"
+    gives = "double(dollars + pmod(hash(id, 1), 2000) > 1500) AS label_gives"
+    table = spark.range(50_000).selectExpr("id AS donor_id", dollars, gives)
+    data = prepare_training(table, ["dollars"], "label_gives")
+    model = train(Logistic(), data).members[0].model
+    assert [model.intercept, *model.coefficients] == pytest.approx(brute_force.logistic(*as_arrays(data.whole.rows)))
+
+
 @pytest.mark.parametrize(("tables", "learner"), [("awkward", Tweedie()), ("small", Tweedie(power=1.2, alpha=0.01))])
 def test_tweedie_ends_where_its_gradient_vanishes(spark, request, tables, learner):
     folder = request.getfixturevalue(tables)
@@ -115,7 +135,8 @@ def test_tweedie_ends_where_its_gradient_vanishes(spark, request, tables, learne
     coefficients = residuals @ train_inputs / len(labels) / learner.alpha
     assert residuals.mean() == pytest.approx(0, abs=1e-6)
     assert np.ptp(np.log(means) - train_inputs @ coefficients) < 1e-3
-    deviance, baseline = (brute_force.tweedie_deviance(labels, guess, learner.power) for guess in (means, labels.mean()))
+    deviance = brute_force.tweedie_deviance(labels, means, learner.power)
+    baseline = brute_force.tweedie_deviance(labels, labels.mean(), learner.power)
     assert deviance < baseline
 
 
@@ -157,7 +178,8 @@ def test_calibration_averages_the_isotonic_maps_of_the_folds(donors, prepared):
     for fold in data.folds:
         weights = brute_force.logistic(*as_arrays(fold.rows))
         (held_out, outcomes), (inputs, _) = as_arrays(fold.held_out), as_arrays(fold.preparation.with_vector(everyone))
-        held_out_scores, scores = (brute_force.sigmoid(brute_force.with_intercept(x) @ weights) for x in (held_out, inputs))
+        held_out_scores = brute_force.sigmoid(brute_force.with_intercept(held_out) @ weights)
+        scores = brute_force.sigmoid(brute_force.with_intercept(inputs) @ weights)
         expected += np.interp(scores, *brute_force.isotonic(held_out_scores, outcomes)) / 3
     result = train_calibrated(Logistic(), data).score(everyone).toPandas().predicted
     assert result.to_numpy() == pytest.approx(expected, abs=1e-3)
@@ -190,14 +212,16 @@ def test_saving_and_loading_changes_no_score(spark, donors, prepared, tmp_path,
     model.save(spark, str(tmp_path))
     loaded = FittedModel.load(spark, str(tmp_path))
     rearranged = donors.selectExpr("1 AS prediction", "2 AS features", *reversed(donors.columns))
-    assert_same_rows(loaded.score(rearranged, "donor_id").collect(), model.score(donors, "donor_id").collect(), tolerance=0)
+    before, after = model.score(donors, "donor_id"), loaded.score(rearranged, "donor_id")
+    assert_same_rows(after.collect(), before.collect(), tolerance=0)
     with pytest.raises(ValueError, match="lacks the columns: gappy"):
         loaded.score(donors.drop("gappy"))
 
 
 def test_a_blend_is_the_weighted_mean_of_its_models(donors, prepared):
     models = [train(Logistic(c=0.01), prepared["label_gives"]), train_calibrated(Logistic(), prepared["label_gives"])]
-    first, second, both = (m.score(donors.orderBy("donor_id")).toPandas().predicted for m in [*models, blend(models, [1, 3])])
+    ordered = donors.orderBy("donor_id")
+    first, second, both = (model.score(ordered).toPandas().predicted for model in [*models, blend(models, [1, 3])])
     assert both.to_numpy() == pytest.approx((first + 3 * second) / 4)
 
 
@@ -207,7 +231,8 @@ def test_cross_validation_scores_held_out_rows_and_refits_the_best(prepared):
 
     def held_out_error(alpha, fold):
         inputs, labels = as_arrays(fold.held_out)
-        return np.mean((brute_force.with_intercept(inputs) @ brute_force.ridge(*as_arrays(fold.rows), alpha) - labels) ** 2)
+        weights = brute_force.ridge(*as_arrays(fold.rows), alpha)
+        return np.mean((brute_force.with_intercept(inputs) @ weights - labels) ** 2)
 
     expected = [np.mean([held_out_error(alpha, fold) for fold in data.folds]) for alpha in alphas]
     assert [trial.score for trial in trials] == pytest.approx(expected)
@@ -218,7 +243,7 @@ def test_cross_validation_scores_held_out_rows_and_refits_the_best(prepared):
 
 def test_trials_can_be_scored_by_another_metric(prepared):
     grid = {"default": {"c": (1e-6, 1.0)}}
-    _, (timid, bold) = tune(Candidate(Logistic(tolerance=1e-4), grid, scoring="log_loss"), prepared["label_gives"])
+    _, (timid, bold) = tune(Candidate(Logistic(), grid, scoring="log_loss"), prepared["label_gives"])
     assert bold.is_best and bold.score < timid.score
     with pytest.raises(ValueError, match="unknown scoring"):
         Candidate(Logistic(), scoring="mae")
@@ -234,7 +259,8 @@ def test_a_random_search_draws_different_combinations_from_the_rules_grid():
 
 
 def test_a_grid_smaller_than_the_trials_is_tried_whole_and_the_best_is_saved(spark, small, tmp_path):
-    candidate = Candidate(BoostedClassifier(trees=2, depth=1), {"small_sample": {"min_leaf_rows": (5000, 20)}}, trials=4)
+    grids = {"small_sample": {"min_leaf_rows": (5000, 20)}}
+    candidate = Candidate(BoostedClassifier(trees=2, depth=1), grids, trials=4)
     useless, useful = queries.tune_boosted_random_search(spark, small, str(tmp_path), candidate, folds=2).collect()
     assert tuple(useless) == (1, "small_sample", '{"min_leaf_rows": 5000}', 0.5, False)
     assert useful.is_best and useful.mean_cv_auc > 0.6
