@@ -1,8 +1,10 @@
 """Run any job from the command line."""
 
 import argparse
+import difflib
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -70,24 +72,39 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.job not in JOBS:
+        suggestions = difflib.get_close_matches(options.job, JOBS) or ["--help"]
+        parser.error(f"there is no job {options.job}; try {' or '.join(suggestions)}")
     job = JOBS[options.job]
-    stores_itself = "output" in inspect.signature(job).parameters
+    try:
+        job_arguments = _job_arguments(job, options)
+    except (OSError, TypeError, ValueError) as error:
+        parser.error(str(error))
+
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("almoner").setLevel(logging.INFO)
+    result = job(build_session(f"almoner {options.job}", options.master), **job_arguments)
+    if options.output and "output" not in job_arguments:
+        result = publish(result, options.output, options.job)
+    if options.show:
+        result.show(options.show, truncate=40)
 
+
+def _job_arguments(job: Callable, options: argparse.Namespace) -> dict[str, object]:
+    """All arguments but the session, checked before Spark is started."""
+    signature = inspect.signature(job)
     settings = read_configuration(options.config) if options.config else {}
     for assignment in options.set:
         _assign(settings, assignment)
     if options.source:
         settings["source"] = options.source
-    if options.output and stores_itself:
+    if options.output and "output" in signature.parameters:
         settings["output"] = options.output
     job_arguments = typed_arguments(job, settings)
-
-    result = job(build_session(f"almoner {options.job}", options.master), **job_arguments)
-    if options.output and not stores_itself:
-        result = publish(result, options.output, options.job)
-    if options.show:
-        result.show(options.show, truncate=40)
+    signature.bind(None, **job_arguments)
+    return job_arguments
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -95,7 +112,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         "almoner", description=__doc__, epilog=f"jobs:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter
     )
-    parser.add_argument("job", choices=JOBS, metavar="JOB")
+    parser.add_argument("job", metavar="JOB")
     parser.add_argument("--source", help="folder with one <table>.parquet per warehouse table")
     parser.add_argument("--output", help="folder for the results")
     parser.add_argument("--config", help="JSON or YAML file with the job's other arguments")

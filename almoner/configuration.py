@@ -25,7 +25,7 @@ def read_configuration(path: str) -> dict:
 
 def typed_arguments(target: Callable, settings: Mapping[str, object], current: object = None) -> dict[str, object]:
     """Plain settings as arguments for a function or class. What a nested setting omits keeps its default."""
-    parameters = inspect.signature(target).parameters
+    parameters = {name: entry for name, entry in inspect.signature(target).parameters.items() if name != "spark"}
     if unknown := [name for name in settings if name not in parameters]:
         raise ValueError(f"{target.__name__} has no setting {', '.join(unknown)}; it takes {', '.join(parameters)}")
     return {

@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from almoner.evaluation.metrics import MODEL, MODEL_SPLIT, classifier_metrics, regressor_metrics
-from almoner.functions.aggregates import earliest
+from almoner.functions.aggregates import first_value
 from almoner.functions.sql import flag, literal, named, ratio
 from almoner.operators.frames import settled_lookup, summarize
 
@@ -74,7 +74,7 @@ def choose_best(metrics: DataFrame, rule: ChoiceRule = ChoiceRule()) -> DataFram
 def auc_by_model(scores: DataFrame, models: Sequence[str]) -> DataFrame:
     """One row per cohort with a column of AUC for each listed model, and its best model of any name."""
     columns = {model: f"max(IF(model = {literal(model)}, auc, NULL))" for model in models}
-    best = earliest("model", "0 - auc", "auc IS NOT NULL")
+    best = first_value("model", "0 - auc", "auc IS NOT NULL")
     return summarize(classifier_metrics(scores, MODEL), ["cohort"], {**columns, "best_model": best})
 
 

@@ -1,8 +1,11 @@
 """Sponsor match offers and the giving behind them."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from almoner.operators.frames import summarize, union_all
+from almoner.operators.salting import Salting
 
 # The kind of offer that multiplies a gift.
 MULTIPLYING_MATCH = 3
@@ -26,11 +29,14 @@ def offer_totals(match_events: DataFrame, payments: DataFrame, persons: DataFram
         ["donation_id", "donor_id"],
         {"payments": "count(1)", "amount": "sum(amount)", "green_amount": "sum(IF(is_green, amount, 0))"},
     )
+    salting = Salting.of(payments, ["donation_id", "donor_id"], "donor_id")
     donors = summarize(
-        matched.join(donations, "donation_id"),
+        salting.join(donations, matched, "donation_id", "inner"),
         ["matching_id", "donor_id"],
         {name: f"sum({name})" for name in ("payments", "amount", "green_amount")},
-    ).join(persons.selectExpr("person_id AS donor_id", "available_balance"), "donor_id", "left")
+    )
+    balances = persons.selectExpr("person_id AS donor_id", "available_balance")
+    donors = replace(salting, row_id="matching_id").join(donors, balances, "donor_id", "left")
     return summarize(
         union_all([donors, match_events.selectExpr("matching_id", "1 AS events")]),
         ["matching_id"],

@@ -1,11 +1,10 @@
-"""The state of each donor at their most recent gift.
+"""The state of each donor at their most recent gift."""
 
-Every column takes its own last known value, so a gap in the latest gift is filled from an earlier one.
-"""
+from collections.abc import Callable
 
 from almoner.extracts.payments import SHARE_TOOLS_SOURCE
 from almoner.features.timeline import GIFT_ORDER
-from almoner.functions.aggregates import Bulky, last_known
+from almoner.functions.aggregates import Bulky, last_known, last_value
 from almoner.functions.sql import flag, literals
 
 # Referral tags that name a channel of their own; all others are pooled as "Oth".
@@ -23,30 +22,38 @@ CHANNEL_MEDIUMS = (
 CHANNEL_SOURCES = (SHARE_TOOLS_SOURCE, "google")
 
 
-def _latest(column: str) -> Bulky:
-    return last_known(column, GIFT_ORDER)
-
-
-LATEST_GIFT = {
-    "latest_gift_amount_green": Bulky(f"IF({_latest('is_green_payment')}, {_latest('payment_amount')}, 0D)"),
-    "latest_gift_amount_nongreen": Bulky(f"IF({_latest('is_green_payment')}, 0D, {_latest('payment_amount')})"),
-    "latest_match_xyi_multiplier": _latest("match_xyi_multiplier"),
-    "latest_project_total_cost": _latest("project_total_cost"),
-    "latest_project_got_fully_funded": _latest("project_got_fully_funded"),
-    "latest_teacher_lifetime_projects_fully_funded": _latest("teacher_lifetime_projects_fully_funded"),
-    "latest_donation_is_projects_first": _latest("gift_is_projects_first"),
-    "latest_donation_is_projects_last": _latest("gift_is_projects_last"),
-    "latest_payment_type_is_green": Bulky(flag(_latest("is_green_payment"))),
-    "latest_optional_donation_percent": _latest("optional_donation_rate"),
-    "latest_is_giftcard_purchase": _latest("gift_card_purchase"),
-    "latest_project_grade": _latest("project_grade"),
-    "latest_project_category": _latest("project_category"),
-    "latest_referral_channel": Bulky(f"""CASE
-        WHEN {_latest("referral_medium")} IN ({literals(CHANNEL_MEDIUMS)}) THEN {_latest("referral_medium")}
-        WHEN {_latest("referral_source")} IN ({literals(CHANNEL_SOURCES)}) THEN {_latest("referral_source")}
-        ELSE 'Oth' END"""),
-    "latest_distance_mi": _latest("distance_mi"),
-}
+def _describe(latest: Callable[[str], str]) -> dict[str, Bulky]:
+    """The features, given an aggregate for the latest value of a column."""
+    is_green, amount = latest("is_green_payment"), latest("payment_amount")
+    medium, source = latest("referral_medium"), latest("referral_source")
+    features = {
+        "latest_gift_amount_green": f"IF({is_green}, {amount}, 0D)",
+        "latest_gift_amount_nongreen": f"IF({is_green}, 0D, {amount})",
+        "latest_match_xyi_multiplier": latest("match_xyi_multiplier"),
+        "latest_project_total_cost": latest("project_total_cost"),
+        "latest_project_got_fully_funded": latest("project_got_fully_funded"),
+        "latest_teacher_lifetime_projects_fully_funded": latest("teacher_lifetime_projects_fully_funded"),
+        "latest_donation_is_projects_first": latest("gift_is_projects_first"),
+        "latest_donation_is_projects_last": latest("gift_is_projects_last"),
+        "latest_payment_type_is_green": flag(is_green),
+        "latest_optional_donation_percent": latest("optional_donation_rate"),
+        "latest_is_giftcard_purchase": latest("gift_card_purchase"),
+        "latest_project_grade": latest("project_grade"),
+        "latest_project_category": latest("project_category"),
+        "latest_referral_channel": f"""CASE
+            WHEN {medium} IN ({literals(CHANNEL_MEDIUMS)}) THEN {medium}
+            WHEN {source} IN ({literals(CHANNEL_SOURCES)}) THEN {source}
+            ELSE 'Oth' END""",
+        "latest_distance_mi": latest("distance_mi"),
+    }
+    return {name: Bulky(aggregate) for name, aggregate in features.items()}
+
+
+# Every column takes its own last known value, so a gap in the latest gift is filled from an earlier one.
+LATEST_GIFT = _describe(lambda column: last_known(column, GIFT_ORDER))
+
+# The same features from the latest gift alone, gaps and all.
+LATEST_ROW = _describe(lambda column: last_value(column, GIFT_ORDER))
 
 # Over a donor row that has `last_donation_date` and the `months_with_shares` of `sharing_profile`.
 SHARED_WITH_LATEST_GIFT = {

@@ -15,7 +15,7 @@ from almoner.features.assembly import gift_measures, select_features
 from almoner.features.engagement import SHARING, email_profile, sharing_profile, site_profile
 from almoner.features.giving import CHANNEL_MIX, LIFETIME, OUTCOMES, SEASONALITY, WINDOWED
 from almoner.features.identity import DONOR_TYPE, STATUS, eligible_at
-from almoner.features.latest_gift import LATEST_GIFT, SHARED_WITH_LATEST_GIFT
+from almoner.features.latest_gift import LATEST_GIFT, LATEST_ROW, SHARED_WITH_LATEST_GIFT
 from almoner.features.monthly import MONTHLY_FEATURES, membership_profile
 from almoner.features.neighbourhood import AREA_FEATURES, FIRST_POSTAL_CODE, member_postal_codes, with_area
 from almoner.features.preferences import (
@@ -91,9 +91,15 @@ def features_outcomes(spark: SparkSession, source: Source, as_of: date = AS_OF)
     return _timeline(spark, source, as_of).profile(OUTCOMES).drop("as_of")
 
 
-def features_latest_gift(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
-    """The state of each donor at their most recent gift."""
-    givers = _timeline(spark, source, as_of).profile(gift_measures("last_donation_date", *LATEST_GIFT))
+def features_latest_gift(
+    spark: SparkSession, source: Source, as_of: date = AS_OF, whole_row: bool = False
+) -> DataFrame:
+    """The state of each donor at their most recent gift.
+
+    A gap in that gift is filled from an earlier one, unless `whole_row` is set.
+    """
+    measures = {**gift_measures("last_donation_date"), **(LATEST_ROW if whole_row else LATEST_GIFT)}
+    givers = _timeline(spark, source, as_of).profile(measures)
     sharing = sharing_profile(share_months(Warehouse.at(spark, source)["share_events"]), [as_of])
     return _features(attach(givers, KEY, sharing), *LATEST_GIFT, *SHARED_WITH_LATEST_GIFT)
 

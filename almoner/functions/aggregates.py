@@ -47,19 +47,24 @@ def variation(value: str) -> str:
     return ratio(f"stddev_samp({value})", f"avg({value})", FINE_SMOOTHING)
 
 
-def earliest(value: str, order: str, where: str | None = None) -> Bulky:
+def first_value(value: str, order: str, where: str | None = None) -> Bulky:
     """The value, null or not, of the first row in `order`. The value itself settles any tie."""
     return Bulky(masked(f"min(struct({order}, {value} AS value))", where) + ".value")
 
 
+def last_value(value: str, order: str, where: str | None = None) -> Bulky:
+    """The same of the last row."""
+    return Bulky(masked(f"max(struct({order}, {value} AS value))", where) + ".value")
+
+
 def first_known(value: str, order: str) -> Bulky:
     """The first non-null value in `order`."""
-    return earliest(value, order, f"{value} IS NOT NULL")
+    return first_value(value, order, f"{value} IS NOT NULL")
 
 
 def last_known(value: str, order: str) -> Bulky:
     """The last non-null value in `order`."""
-    return Bulky(masked(f"max(struct({order}, {value} AS value))", f"{value} IS NOT NULL") + ".value")
+    return last_value(value, order, f"{value} IS NOT NULL")
 
 
 def entropy_term(count: str, of: str) -> str:

@@ -34,6 +34,8 @@ LABELS = (
     *giving.MECHANISM,
 )
 
+PROJECT_DONORS_ONLY = (*giving.LAPSING, MONTHLY_REVENUE)
+
 
 def finished_labels(names: Iterable[str]) -> list[str]:
     """Select expressions that complete the named labels over joined summaries: no nulls, numbers as doubles."""
@@ -49,8 +51,8 @@ def with_gift_labels(donors: DataFrame, timeline: GiftTimeline, *names: str) ->
 def with_labels(donors: DataFrame, timeline: GiftTimeline, events: DonorEvents, corrected: bool = False) -> DataFrame:
     """Add every label to rows of dates and donors, with defaults where nothing happened.
 
-    The revenue labels describe project donors, so a member without any gift has none. With
-    `corrected` such a member's monthly charges count, and the `CORRECTIONS` apply.
+    Revenue and lapsing are labels of project donors, so they are 0 for a member without any gift.
+    With `corrected` such a member is labelled like everyone else, and the `CORRECTIONS` apply.
     """
     dates = timeline.dates
     if events.emails is None or events.persons is None:
@@ -72,7 +74,7 @@ def with_labels(donors: DataFrame, timeline: GiftTimeline, events: DonorEvents,
     )
     if not corrected:
         ever_gives = "gave_before OR label_time_to_next_gift_days IS NOT NULL"
-        summaries = derive(summaries, {MONTHLY_REVENUE: f"IF({ever_gives}, {MONTHLY_REVENUE}, NULL)"})
+        summaries = derive(summaries, {name: f"IF({ever_gives}, {name}, 0)" for name in PROJECT_DONORS_ONLY})
     return summaries.selectExpr(*donors.columns, *finished_labels(LABELS))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from almoner.features.timeline import KEY, Dates, looking_ahead, next_days, per_date
-from almoner.functions.aggregates import any_row, earliest, masked, total
+from almoner.functions.aggregates import any_row, first_value, masked, total
 from almoner.functions.dates import local_date, local_midnight, month_start
 from almoner.functions.sql import ratio
 from almoner.operators.frames import summarize, union_all
@@ -14,8 +14,8 @@ _QUARTER, _MONTH = next_days(90), next_days(30)
 EMAIL_RESPONSE = {
     "label_email_open_rate_next_90d": ratio(total("opened", _QUARTER), total("sent", _QUARTER)),
     "label_email_click_rate_next_90d": ratio(total("clicked", _QUARTER), total("sent", _QUARTER)),
-    "label_will_open_next_campaign_email": earliest("opened", "sent_at, email_id", "is_later_campaign"),
-    "label_will_click_next_campaign_email": earliest("clicked", "sent_at, email_id", "is_later_campaign"),
+    "label_will_open_next_campaign_email": first_value("opened", "sent_at, email_id", "is_later_campaign"),
+    "label_will_click_next_campaign_email": first_value("clicked", "sent_at, email_id", "is_later_campaign"),
     "label_will_unsubscribe_next_90d": any_row("unsubscribes"),
 }
 

@@ -6,7 +6,7 @@ An aggregate over no gifts may be null; `filled` gives it the label's default.
 from pyspark.sql import DataFrame
 
 from almoner.features.timeline import GIFT_ORDER, KEY, GiftTimeline, last_days, next_days
-from almoner.functions.aggregates import any_row, earliest, masked, tally, total
+from almoner.functions.aggregates import any_row, first_value, masked, tally, total
 from almoner.functions.dates import is_back_to_school, is_giving_tuesday, is_year_end
 from almoner.functions.sql import cents, flag, ratio
 from almoner.labels.imputation import NO_RETURN_DAYS
@@ -32,7 +32,7 @@ _EVENT_GIFTS = tally(f"{YEAR} AND payment_on_big_event = 1")
 
 
 def _of_next_gift(column: str) -> str:
-    return earliest(column, GIFT_ORDER, _FROM_NOW_ON)
+    return first_value(column, GIFT_ORDER, _FROM_NOW_ON)
 
 
 def _unless_zero(dollars: str) -> str:
@@ -43,10 +43,12 @@ def _unless_zero(dollars: str) -> str:
 _WAIT = masked("min(days_ahead)", _FROM_NOW_ON)
 _LAST_YEARS_REVENUE = _unless_zero(total(AMOUNT, last_days(DAYS_BACK)))
 
+LAPSING = {f"label_will_not_give_next_{days}d": f"1 - {any_row(next_days(days))}" for days in (30, 90, 365)}
+
 # Whether, how often and how soon a donor gives again.
 PROPENSITY = {
     **{f"label_will_give_next_{days}d": any_row(next_days(days)) for days in (30, 90, 365)},
-    **{f"label_will_not_give_next_{days}d": f"1 - {any_row(next_days(days))}" for days in (30, 90, 365)},
+    **LAPSING,
     "label_num_gifts_next_365d": tally(YEAR),
     "label_num_green_gifts_next_365d": tally(f"{YEAR} AND is_green_payment"),
     "label_will_give_2plus_times_next_365d": flag(f"{tally(YEAR)} >= 2"),
@@ -159,12 +161,15 @@ def loyalty_labels(timeline: GiftTimeline) -> DataFrame:
     return timeline.by_donor_size(compare_with_past, compare_with_past)
 
 
+# Giving in a freely chosen horizon; see `giving_within`.
+HORIZON = {
+    "label_gave_any_in_h": "1",
+    "label_gift_count_in_h": "count(1)",
+    "label_gift_amount_in_h": total(AMOUNT),
+    "label_median_gift_amount_in_h": median(AMOUNT),
+}
+
+
 def giving_within(timeline: GiftTimeline, horizon_days: int) -> DataFrame:
-    """Count, sum and median of gifts in a freely chosen horizon, for the donors who gave in it."""
-    measures = {
-        "label_gave_any_in_h": "1",
-        "label_gift_count_in_h": "count(1)",
-        "label_gift_amount_in_h": total(AMOUNT),
-        "label_median_gift_amount_in_h": median(AMOUNT),
-    }
-    return timeline.summarize(lambda gifts: timeline.since(gifts).where(next_days(horizon_days)), measures)
+    """The `HORIZON` labels, for the donors who gave in that many days."""
+    return timeline.summarize(lambda gifts: timeline.since(gifts).where(next_days(horizon_days)), HORIZON)

@@ -13,7 +13,7 @@ SELECT
     (count(*) FILTER (in_year AND distance_mi <= 25) > 0)::DOUBLE AS label_will_give_local_next_365d,
     coalesce(
         max(category_dollars) FILTER (project_category IS NOT NULL)
-            / nullif(sum(payment_amount::DECIMAL(18, 6)) FILTER (in_year), 0),
+            / nullif(sum(payment_amount::DECIMAL(30, 12)) FILTER (in_year), 0),
         0
     ) AS label_pct_future_dollars_to_top_category_next_365d,
     bool_or(in_year AND teacher_id IS NOT NULL AND known_teacher)::DOUBLE

@@ -13,7 +13,7 @@ SELECT
     coalesce(max(payment_amount) FILTER (in_year), 0) AS label_max_single_gift_next_365d,
     coalesce(
         sum(payment_amount) FILTER (in_year)
-            / nullif(sum(payment_amount::DECIMAL(18, 6)) FILTER (ahead BETWEEN -365 AND -1), 0),
+            / nullif(sum(payment_amount::DECIMAL(30, 12)) FILTER (ahead BETWEEN -365 AND -1), 0),
         1
     ) AS label_revenue_growth_ratio_next_year,
     (round(label_grand_revenue_next_365d, 2) >= 1000)::DOUBLE AS label_will_cross_midlevel_threshold_next_12m,

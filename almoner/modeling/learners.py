@@ -110,11 +110,14 @@ class Ridge(Learner):
 
 @dataclass(frozen=True)
 class BoostedTrees(Learner):
+    """Each split may choose from `feature_share` of the inputs, and each tree sees `row_share` of the rows."""
+
     trees: int = 40
     depth: int = 4
     learning_rate: float = 0.1
     min_leaf_rows: int = 20
     feature_share: float = 1.0
+    row_share: float = 1.0
     seed: int = SEED
 
     def _settings(self) -> dict:
@@ -125,6 +128,7 @@ class BoostedTrees(Learner):
             "stepSize": self.learning_rate,
             "minInstancesPerNode": self.min_leaf_rows,
             "featureSubsetStrategy": "all" if self.feature_share >= 1 else str(self.feature_share),
+            "subsamplingRate": self.row_share,
             "seed": self.seed,
         }
 

@@ -6,9 +6,10 @@ rows are shuffled once and every later grouping runs in place. Hot keys must nev
 task: their rows are combined where they lie, and their medians come from a sliced sort.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,6 +75,16 @@ def find_hot_keys(rows: DataFrame, key: str, listed_limit: int = LISTED_KEYS_LIM
     return HotKeys(key, f"({key} IN ({literals(listed)}))" if listed else None)
 
 
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies of a row that lie near each other, without a shuffle."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def order_statistics(measures: Measures) -> dict[str, OrderStatistic]:
     return {name: measure for name, measure in measures.items() if isinstance(measure, OrderStatistic)}
 

@@ -19,14 +19,14 @@ from almoner.sources.warehouse import Source, Warehouse
 def export_extracts(
     warehouse: Warehouse, folder: str, run_date: date, first_site_day: date | None = FIRST_TRACKED_DAY
 ) -> dict[str, CsvTable]:
-    """Write each extract that the folder does not yet hold for this run date."""
+    """Write each extract that the folder does not yet hold for this source and run date."""
     spark = warehouse.spark
     warehouse.check(*SOURCE_TABLES)
     builders = extract_builders(warehouse, run_date, first_site_day)
     tables = {name: CsvTable(spark, child(folder, name)) for name in EXTRACTS}
 
     def export(name: str) -> None:
-        notes = {"run_date": str(run_date), "first_site_day": str(first_site_day)}
+        notes = {"source": str(warehouse.folder), "run_date": str(run_date), "first_site_day": str(first_site_day)}
         tables[name].build_once(lambda: builders[name]().selectExpr(*EXTRACTS[name]), **notes)
 
     map_concurrently(spark, export, tables)

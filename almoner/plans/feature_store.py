@@ -14,13 +14,14 @@ from almoner.features.identity import eligible_at
 from almoner.features.timeline import KEY, GiftTimeline, with_split
 from almoner.functions.sql import cents, quoted
 from almoner.labels.assembly import with_gift_labels, with_labels
+from almoner.labels.giving import HORIZON, giving_within
 from almoner.modeling.columns import EMAIL_VOLUME_FEATURES, column_roles, feature_columns
 from almoner.modeling.core_frame import GIVES, REVENUE
 from almoner.modeling.selection import SelectionConfig, select_in_stages
 from almoner.modeling.tasks import profile_labels, require_label
-from almoner.operators.frames import derive, require_columns, small_frame
+from almoner.operators.frames import attach, derive, require_columns, small_frame
 from almoner.sources.csv_files import REQUIRED_GIFT_COLUMNS
-from almoner.sources.folders import child, output_folder
+from almoner.sources.folders import checkpoint, child, output_folder
 from almoner.sources.tables import Table, publish, publish_all
 from almoner.sources.warehouse import Source, Warehouse
 
@@ -31,12 +32,13 @@ GIVES_ON_GIVING_TUESDAY = "label_will_give_during_giving_tuesday"
 class StoreConfig:
     """The as-of date of each split, the months that make a donor eligible, and the campaign horizon.
 
-    See `with_labels` for `corrected_labels`.
+    `horizon_labels` adds the labels of `giving_within` that horizon. See `with_labels` for `corrected_labels`.
     """
 
     splits: Mapping[str, date] = field(default_factory=SPLITS.copy)
     eligibility_months: int | None = ELIGIBILITY_MONTHS
     horizon_days: int = HORIZON_DAYS
+    horizon_labels: bool = False
     corrected_labels: bool = False
 
     def timeline(self, events: DonorEvents) -> GiftTimeline:
@@ -51,7 +53,10 @@ def feature_store(events: DonorEvents, config: StoreConfig = StoreConfig()) -> D
     """One row per split and eligible donor: `split`, `as_of`, `donor_id`, all features, all labels."""
     timeline = config.timeline(events)
     features = build_features(config.spine(events), timeline, events, config.horizon_days)
-    return with_split(with_labels(features, timeline, events, config.corrected_labels), config.splits)
+    rows = with_labels(features, timeline, events, config.corrected_labels)
+    if config.horizon_labels:
+        rows = attach(rows, KEY, giving_within(timeline, config.horizon_days)).fillna(0, list(HORIZON))
+    return with_split(rows, config.splits)
 
 
 def store_table(spark: SparkSession, output: str) -> Table:

@@ -3,9 +3,9 @@ SELECT
     coalesce(label_will_give_next_30d, 0) AS label_will_give_next_30d,
     coalesce(label_will_give_next_90d, 0) AS label_will_give_next_90d,
     coalesce(label_will_give_next_365d, 0) AS label_will_give_next_365d,
-    coalesce(label_will_not_give_next_30d, 1) AS label_will_not_give_next_30d,
-    coalesce(label_will_not_give_next_90d, 1) AS label_will_not_give_next_90d,
-    coalesce(label_will_not_give_next_365d, 1) AS label_will_not_give_next_365d,
+    coalesce(label_will_not_give_next_30d, 0) AS label_will_not_give_next_30d,
+    coalesce(label_will_not_give_next_90d, 0) AS label_will_not_give_next_90d,
+    coalesce(label_will_not_give_next_365d, 0) AS label_will_not_give_next_365d,
     coalesce(label_num_gifts_next_365d, 0) AS label_num_gifts_next_365d,
     coalesce(label_num_green_gifts_next_365d, 0) AS label_num_green_gifts_next_365d,
     coalesce(label_will_give_2plus_times_next_365d, 0) AS label_will_give_2plus_times_next_365d,

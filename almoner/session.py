@@ -2,13 +2,13 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Pooled accounts and popular projects make join keys hot; let Spark split them.
+    # Only the hottest join keys are salted; let Spark split the others.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -30,7 +30,9 @@ def build_session(
     app_name: str = "almoner", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session. `settings` win over `spark-submit` options, which win over our own."""
+    chosen = {"spark.app.name": app_name, **({"spark.master": master} if master else {}), **(settings or {})}
+    # The options of spark-submit live in the JVM, and a SparkConf sees them only once Python is connected to it.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(list(chosen.items())))
     submitted = SparkConf()
     recommended = {key: value for key, value in RECOMMENDED_SETTINGS.items() if not submitted.contains(key)}
-    builder = SparkSession.builder.appName(app_name).config(map={**recommended, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    return SparkSession.builder.config(map=recommended | chosen).getOrCreate()

@@ -6,6 +6,7 @@ once its `_commit.json` lists the folders that now make up the table. A stopped
 table as it was. Nothing is ever deleted, and a table has one writer at a time.
 """
 
+import logging
 import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
@@ -18,6 +19,8 @@ from almoner.sources.csv_files import read_csv, write_csv
 from almoner.sources.folders import Files, child, output_folder
 from almoner.sources.schemas import ddl
 
+log = logging.getLogger(__name__)
+
 COMMIT_FILE = "_commit.json"
 
 
@@ -45,6 +48,7 @@ class Versions:
 
     def commit(self, name: str, **content) -> None:
         self.files.write_json(child(self.folder, name, COMMIT_FILE), content)
+        log.info("wrote %s", child(self.folder, name))
 
     def superseded(self) -> list[str]:
         """The paths of older versions that the current one no longer needs, for a retention job to remove."""
@@ -76,7 +80,9 @@ class Table(Versions):
 
     def build_once(self, build: Callable[[], DataFrame], partition_by: Sequence[str] = (), **notes: str) -> None:
         """Replace the table, unless it already holds a finished write with the same notes."""
-        if not self.exists() or self.current()["notes"] != notes:
+        if self.exists() and self.current()["notes"] == notes:
+            log.info("%s is up to date", self.folder)
+        else:
             self.replace(build(), partition_by, **notes)
 
     def _write(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

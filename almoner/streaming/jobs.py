@@ -46,7 +46,7 @@ class Feed:
 
 def follow_share_months(spark: SparkSession, feed: Feed, output: str | None = None) -> DataFrame:
     """Keep monthly share counts current from share events that arrive late and sometimes twice."""
-    totals = rollups.running_share_months(feed.read(spark, "share_events"))
+    totals = rollups.running_share_months(feed.read(spark, "share_events"), feed.sample(spark, "share_events"))
     return keep_current(totals, SHARE_MONTH_KEY, feed, output, "live_share_months")
 
 

@@ -3,7 +3,7 @@
 Rows arrive weeks late and copies arrive far apart, and none may be lost or counted twice, so
 there is no watermark. Distinct counts keep one small state entry per id, spread over all
 partitions, and never a set per donor that a hot donor could blow up. A `sample` is a batch of
-the stream's rows that shows which join keys are hot; it has no bearing on the result.
+the stream's rows that shows which keys are hot; it has no bearing on the result.
 """
 
 from pyspark.sql import DataFrame
@@ -13,13 +13,14 @@ from almoner.extracts.shares import SHARE_MONTH_KEY, share_rows
 from almoner.extracts.site import DAY_KEY, SESSION_KEY, session_rows
 from almoner.features.assembly import gift_measures
 from almoner.operators.frames import summarize, union_all
+from almoner.operators.hot_keys import find_hot_keys, thin_copies
 
 
-def running_share_months(share_events: DataFrame) -> DataFrame:
+def running_share_months(share_events: DataFrame, sample: DataFrame) -> DataFrame:
     """Share rows, and distinct share events, per person and local month."""
     rows = share_rows(share_events)
     return summarize(
-        _with_first_sightings(rows, rows),
+        union_all([rows, _first_sightings(rows, sample, "event_id")]),
         SHARE_MONTH_KEY,
         {"share_event_count": "count(1) - count(first_sighting)", "distinct_event_count": "count(first_sighting)"},
     )
@@ -30,7 +31,7 @@ def running_email_months(emails: DataFrame, persons: DataFrame, sample: DataFram
     told = "array('sent', IF(opened, 'open', NULL), IF(clicked, 'click', NULL))"
     facts = email_versions(emails, persons, sample).selectExpr(*EMAIL_MONTH_KEY, "email_id", f"explode({told}) AS fact")
     counts = {f"email_{fact}_count": f"count_if(fact = '{fact}')" for fact in ("sent", "open", "click")}
-    return summarize(facts.where("fact IS NOT NULL").dropDuplicates(), EMAIL_MONTH_KEY, counts)
+    return summarize(_first_sightings(facts.where("fact IS NOT NULL"), sample, "email_id"), EMAIL_MONTH_KEY, counts)
 
 
 def running_site_days(
@@ -39,7 +40,7 @@ def running_site_days(
     """Distinct sessions, minutes, project and cart visits and campaign arrivals per known person and day."""
     rows = session_rows(web_sessions, web_users, persons, sample=sample)
     return summarize(
-        _with_first_sightings(rows, rows.select(*SESSION_KEY)),
+        union_all([rows, _first_sightings(rows.select(*SESSION_KEY), sample, "session_id")]),
         DAY_KEY,
         {
             "sessions_day": "count(first_sighting)",
@@ -63,6 +64,11 @@ def running_lifetime_giving(gifts: DataFrame) -> DataFrame:
     return summarize(gifts, ["donor_id"], measures)
 
 
-def _with_first_sightings(rows: DataFrame, identities: DataFrame) -> DataFrame:
-    """All rows, and one more row with `first_sighting` set for each identity that is new to the stream."""
-    return union_all([rows, identities.dropDuplicates().selectExpr("*", "true AS first_sighting")])
+def _first_sightings(identities: DataFrame, sample: DataFrame, key: str) -> DataFrame:
+    """Each row the first time that the stream brings it, marked as a `first_sighting`.
+
+    A stream sends all copies of a row to one task, so where `key` has hot values they are thinned out first.
+    """
+    if find_hot_keys(sample, key).condition:
+        identities = thin_copies(identities)
+    return identities.dropDuplicates().selectExpr("*", "true AS first_sighting")

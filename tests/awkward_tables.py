@@ -20,6 +20,7 @@ DAYS_FROM_AS_OF = [-1096, -1095, -731, -730, -366, -365, -181, -180, -93, -92, -
 DAYS_FROM_AS_OF += [89, 90, 179, 180, 218, 269, 270, 307, 308, 364, 365, 583, 729, 730]
 DAYS = [AS_OF + timedelta(days=days) for days in DAYS_FROM_AS_OF]
 DAYS += [date(2021, 7, 1), date(2022, 11, 30), date(2022, 12, 1), date(2022, 12, 24), date(2023, 1, 1)]
+DAYS += [date(2024, 12, 2), date(2024, 12, 5)]
 DAYS += [date(2023, 11, 5), date(2024, 3, 10), date(2024, 6, 30), date(2025, 12, 1), date(2025, 12, 31)]
 
 # Midnight in UTC, and either side of local midnight in summer and winter.

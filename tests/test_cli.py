@@ -43,6 +43,21 @@ def test_the_help_describes_every_job(capsys):
     assert all(f"\n  {name} " in text for name in cli.JOBS)
 
 
+@pytest.mark.parametrize(
+    ("arguments", "complaint"),
+    [
+        (["feature_windowed"], "try features_windowed"),
+        (["features_windowed"], "missing a required argument: 'source'"),
+        (["features_windowed", "--source", "x", "--set", "as_of=soon"], "soon"),
+        (["features_windowed", "--config", "absent.json"], "absent.json"),
+    ],
+)
+def test_a_mistake_is_named_without_a_traceback(capsys, arguments, complaint):
+    with pytest.raises(SystemExit):
+        cli.main(arguments)
+    assert complaint in capsys.readouterr().err
+
+
 def test_nested_settings_are_typed_and_keep_the_defaults_they_omit():
     settings = {
         "models": "mine",

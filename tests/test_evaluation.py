@@ -5,6 +5,7 @@ from almoner.evaluation import queries
 from almoner.evaluation.comparison import ChoiceRule, choose_best
 from almoner.evaluation.distributions import rate_by_decile
 from almoner.evaluation.metrics import MODEL, MODEL_SPLIT, classifier_metrics
+from almoner.evaluation.report import Evaluation, LiftConfig
 from almoner.evaluation.thresholds import Campaign, Objective, choose_thresholds, sweep_thresholds
 from almoner.operators.frames import small_frame
 from almoner.sources.warehouse import Warehouse
@@ -42,6 +43,12 @@ def test_a_heavily_tied_lowest_score_joins_the_first_real_bucket(spark):
     assert sorted((row.bucket, row.n) for row in rate_by_decile(scores).collect()) == [(1, 9), (2, 1), (3, 1)]
 
 
+def test_a_summary_follows_the_configured_buckets(spark):
+    scores = scored(spark, *((donor < 2, 1 - donor / 10) for donor in range(8)))
+    summary = Evaluation(scores, "classification", LiftConfig(quantiles=4, percents=[25])).summary().first()
+    assert (summary.oot_lift_at_25pct, summary.top_quantile_captured, summary.lift_drop_pct) == (4, 1, 75)
+
+
 def test_cut_offs_follow_the_configured_economics(spark):
     scores = scored(spark, (1, 0.8), (0, 0.6), (0, 0.4), (1, 0.2))
 

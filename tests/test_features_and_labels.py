@@ -12,9 +12,10 @@ from almoner.features.preferences import diversity_profile
 from almoner.features.timeline import GiftTimeline
 from almoner.labels import queries as labels
 from almoner.labels.assembly import LABELS, with_labels
+from almoner.labels.giving import HORIZON
 from almoner.plain_sql import plain_sql
 from almoner.plans.cohort_datasets import cohort_datasets_build
-from almoner.plans.feature_store import StoreConfig
+from almoner.plans.feature_store import StoreConfig, feature_store_build
 from almoner.plans.snapshots import MONTH_STARTS, snapshot_backfill
 from almoner.sources.tables import PeriodTable, Table
 from almoner.sources.warehouse import Warehouse
@@ -71,6 +72,8 @@ def test_the_latest_gift_skips_nulls_and_the_next_gift_does_not(spark, tmp_path)
     folder = write_warehouse(tmp_path, gifts=gifts)
     latest = features.features_latest_gift(spark, folder).first()
     assert (latest.latest_project_category, latest.latest_gift_amount_green) == ("Art", 3)
+    whole = features.features_latest_gift(spark, folder, whole_row=True).first()
+    assert (whole.latest_project_category, whole.latest_gift_amount_nongreen) == (None, 3)
     assert labels.labels_preference(spark, folder).first().label_next_gift_category == "NONE"
     assert labels.labels_propensity(spark, folder).first().label_time_to_next_gift_days == 400
 
@@ -78,8 +81,8 @@ def test_the_latest_gift_skips_nulls_and_the_next_gift_does_not(spark, tmp_path)
 @pytest.mark.parametrize(
     ("corrected", "expected"),
     [
-        (False, [(1, 500.0, 1.0, 0.0), (2, 366.0, 1.0, 0.0), (3, 900.0, 1.0, 30.0), (4, 366.0, 1.0, 30.0)]),
-        (True, [(1, 366.0, 0.0, 0.0), (2, 366.0, 1.0, 30.0), (3, 366.0, 1.0, 30.0), (4, 366.0, 1.0, 30.0)]),
+        (False, [(1, 1, 500, 1, 0), (2, 0, 366, 1, 0), (3, 1, 900, 1, 30), (4, 1, 366, 1, 30)]),
+        (True, [(1, 1, 366, 0, 0), (2, 1, 366, 1, 30), (3, 1, 366, 1, 30), (4, 1, 366, 1, 30)]),
     ],
 )
 def test_lapsed_donors_and_members_without_gifts(spark, tmp_path, corrected, expected):
@@ -92,9 +95,21 @@ def test_lapsed_donors_and_members_without_gifts(spark, tmp_path, corrected, exp
         recurring_payments=[charge | {"recurring_payment_id": member, "donor_id": member} for member in (2, 3, 4)],
     )
     events, config = DonorEvents.from_warehouse(Warehouse(spark, folder)), StoreConfig({"train": AS_OF})
-    rows = with_labels(config.spine(events), config.timeline(events), events, corrected)
-    names = ("label_time_to_next_gift_days", "label_revenue_growth_ratio_next_year", "label_grand_revenue_next_365d")
-    assert_same_rows(rows.select("donor_id", *names).collect(), expected)
+    rows = with_labels(config.spine(events), config.timeline(events), events, corrected).select(
+        "donor_id",
+        "label_will_not_give_next_90d",
+        "label_time_to_next_gift_days",
+        "label_revenue_growth_ratio_next_year",
+        "label_grand_revenue_next_365d",
+    )
+    assert sorted(rows.collect()) == expected
+
+
+def test_the_store_can_hold_labels_for_a_chosen_horizon(spark, tmp_path):
+    gifts = gift_rows((1, day(-1), 1.0), (1, day(13), 5.0), (1, day(14), 9.0), (2, day(-1), 1.0))
+    config = StoreConfig({"train": AS_OF}, horizon_days=14, horizon_labels=True)
+    store = feature_store_build(spark, write_warehouse(tmp_path, gifts=gifts), config=config)
+    assert sorted(store.select("donor_id", *HORIZON).collect()) == [(1, 1, 1, 5, 5), (2, 0, 0, 0, 0)]
 
 
 def test_the_eligibility_window_is_a_parameter(spark, tmp_path):

@@ -20,7 +20,7 @@ from almoner.plans.best_model_run import RunConfig, best_classifier_run, best_re
 from almoner.plans.comparison_run import ComparisonConfig, cohort_model_comparison_run
 from almoner.plans.deliveries import feature_store_export, feature_store_from_delivery, import_feature_store
 from almoner.plans.end_to_end import feature_store_from_extracts, warehouse_to_scores_run
-from almoner.plans.feature_store import staged_feature_selection
+from almoner.plans.feature_store import feature_store_build, staged_feature_selection
 from almoner.plans.scoring import score_feature_store
 from almoner.sources.csv_files import write_csv
 from almoner.sources.schemas import EXTRACTS
@@ -204,6 +204,14 @@ def test_staged_selection_tells_the_fate_of_every_column(spark, output):
     assert stored(spark, folder / "feature_importance").count() == 2
 
 
+def test_selection_is_the_same_with_and_without_a_stored_table(spark, small, tmp_path):
+    config = SelectionConfig(importance_trees=3)
+    on_the_fly = staged_feature_selection(spark, small, config=config).collect()
+    store = feature_store_build(spark, small, str(tmp_path))
+    assert [row.column_name for row in on_the_fly] == store.columns
+    assert staged_feature_selection(spark, NO_WAREHOUSE, str(tmp_path), config=config).collect() == on_the_fly
+
+
 def test_the_store_from_csv_extracts_agrees_with_the_warehouse(spark, awkward, tmp_path):
     store = feature_store_from_extracts(spark, awkward, str(tmp_path))
     assert store.columns == ["split", "as_of", "donor_id", *FEATURES, *LABELS]

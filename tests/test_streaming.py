@@ -11,9 +11,10 @@ from almoner.extracts.shares import SHARE_MONTH_KEY, share_months
 from almoner.extracts.site import session_rows, site_days
 from almoner.features.assembly import GIFT_MEASURES
 from almoner.features.timeline import GiftTimeline
+from almoner.operators.hot_keys import HOT_ROWS_SETTING
 from almoner.sources.warehouse import Warehouse
 from almoner.streaming import jobs
-from tests.support import assert_same_rows, stopping_before_commit
+from tests.support import assert_same_rows, settings, stopping_before_commit
 
 
 def batch_share_months(warehouse):
@@ -63,10 +64,13 @@ def test_a_stream_survives_a_stop_and_late_files(spark, awkward, tmp_path, name)
     with stopping_before_commit(name, after=1):
         follow(spark, awkward, feed, str(tmp_path))
     deliver(2)
-    result = follow(spark, awkward, feed, str(tmp_path))
+    # After the restart, copies count as hot: the plan changes, and the state must carry over all the same.
+    with settings(spark, {HOT_ROWS_SETTING: 0}):
+        result = follow(spark, awkward, feed, str(tmp_path))
     assert_same_rows(result.collect(), in_batch(Warehouse(spark, awkward)).select(result.columns).collect())
 
 
-def test_a_feed_without_files_gives_an_empty_table(spark, tmp_path):
-    result = jobs.follow_lifetime_giving(spark, jobs.Feed(str(tmp_path)))
+@pytest.mark.parametrize("follow", [jobs.follow_lifetime_giving, jobs.follow_share_months])
+def test_a_feed_without_files_gives_an_empty_table(spark, tmp_path, follow):
+    result = follow(spark, jobs.Feed(str(tmp_path)))
     assert (result.collect(), result.columns[0]) == ([], "donor_id")
