@@ -105,7 +105,7 @@ class Ridge(Learner):
         penalty = self.alpha * data.label_deviation / data.size
         estimator = LinearRegression(labelCol="actual", regParam=penalty, standardization=False, solver="normal")
         # With a constant input MLlib solves the normal equations by iteration, and would stop far too early.
-        return estimator.setMaxIter(10_000).setTol(0.0).fit(data.rows)
+        return estimator.setMaxIter(10_000).setTol(1e-11).fit(data.rows)
 
 
 @dataclass(frozen=True)

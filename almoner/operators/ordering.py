@@ -10,9 +10,7 @@ from almoner.operators.frames import derive, summarize, union_all
 from almoner.sources.folders import checkpoint
 
 
-def running_totals(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[str], weights: Sequence[str]
-) -> DataFrame:
+def running_totals(rows: DataFrame, groups: Sequence[str], order: Sequence[str], weights: Sequence[str]) -> DataFrame:
     """Add `<weight>_upto`, the sum through this row in `order`, and the group's `<weight>_total`.
 
     A window over a whole group would pull that group into one task. Instead the rows are cut
@@ -37,7 +35,11 @@ def running_totals(
     so_far = f"{whole_group}, _slice ORDER BY _opening NULLS LAST, {', '.join(order)} ROWS UNBOUNDED PRECEDING"
     sums = {f"{w}_upto": f"sum({w}) OVER ({so_far})" for w in weights}
     totals = {f"{w}_total": f"max({w}_total) OVER ({so_far})" for w in weights}
-    return derive(union_all([sliced, openings]), sums | totals).where("_opening IS NULL").drop("_slice", "_opening")
+    slices = union_all([sliced, openings])
+    if (count := sliced.rdd.getNumPartitions()) > 1:
+        # One slice per task; hashing would pile several onto some tasks and leave others idle.
+        slices = slices.repartitionById(count, "_slice")
+    return derive(slices, sums | totals).where("_opening IS NULL").drop("_slice", "_opening")
 
 
 def positions(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:

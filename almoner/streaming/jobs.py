@@ -4,7 +4,8 @@ A job resumes from its checkpoint. A batch that is replayed after a stop writes
 again, which leaves the table as it was.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -26,11 +27,13 @@ class Feed:
     """A folder in which files of one warehouse table arrive.
 
     Without an `interval`, such as "5 minutes", a job catches up with the files that are there and ends.
+    A stream's first start fixes its number of `state_partitions`, by default the session's shuffle partitions.
     """
 
     folder: str
     files_per_batch: int = 1000
     interval: str | None = None
+    state_partitions: int | None = None
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         reader = spark.readStream.schema(ddl(WAREHOUSE[table]))
@@ -75,15 +78,28 @@ def keep_current(totals: DataFrame, keys: Sequence[str], feed: Feed, output: str
     spark = totals.sparkSession
     table = KeyedTable(spark, child(output_folder(spark, output), name), keys)
     trigger = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}
-    stream = (
+    writer = (
         totals.writeStream.outputMode("update")
         .foreachBatch(lambda changed, _batch: table.upsert(changed))
         .option("checkpointLocation", child(table.folder, "stream_checkpoint"))
         .trigger(**trigger)
-        .start()
     )
+    with _shuffling_into(spark, feed.state_partitions):
+        stream = writer.start()
     try:
         stream.awaitTermination()
     finally:
         stream.stop()
     return table.read() if table.exists() else small_frame(spark, [], ddl(dict(totals.dtypes)))
+
+
+@contextmanager
+def _shuffling_into(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """A starting stream copies the session's settings, so this one has to hold only for that moment."""
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, partitions or usual)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)

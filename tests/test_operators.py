@@ -50,6 +50,13 @@ def test_running_totals_carry_across_slices(rows, table):
     assert result.w_total.tolist() == table.groupby("g").w.transform("sum").tolist()
 
 
+def test_one_huge_group_is_ranked_evenly_by_all_tasks(spark):
+    ranked = positions(spark.range(40_000).selectExpr("0 AS g", "id"), ["g"], ["id"])
+    table = ranked.selectExpr("id", "position", "spark_partition_id() AS task").toPandas()
+    assert table.position.equals(table.id)
+    assert table.task.value_counts(normalize=True).max() < 0.2
+
+
 def test_positions_treat_null_as_a_group(rows, table):
     numbered = positions(rows.selectExpr("id", "nullif(g, 0) AS g"), ["g"], ["id"]).toPandas().sort_values("id")
     assert numbered.position.tolist() == table.groupby("g").cumcount().tolist()

@@ -54,7 +54,7 @@ def test_a_stream_survives_a_stop_and_late_files(spark, awkward, tmp_path, name)
     rows = pq.read_table(f"{awkward}/{table}.parquet")
     order = random.Random(1).sample(range(len(rows)), len(rows))
     (arrivals := tmp_path / "arrivals").mkdir()
-    feed = jobs.Feed(str(arrivals), files_per_batch=1)
+    feed = jobs.Feed(str(arrivals), files_per_batch=1, state_partitions=3)
 
     def deliver(part):
         pq.write_table(rows.take(order[part::3]), arrivals / f"part-{part}.parquet")
@@ -68,6 +68,8 @@ def test_a_stream_survives_a_stop_and_late_files(spark, awkward, tmp_path, name)
     with settings(spark, {HOT_ROWS_SETTING: 0}):
         result = follow(spark, awkward, feed, str(tmp_path))
     assert_same_rows(result.collect(), in_batch(Warehouse(spark, awkward)).select(result.columns).collect())
+    assert len(list((tmp_path / name / "stream_checkpoint" / "state" / "0").glob("[0-9]*"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 @pytest.mark.parametrize("follow", [jobs.follow_lifetime_giving, jobs.follow_share_months])
