@@ -10,10 +10,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from almoner.functions.sql import literal, named, quoted
+from almoner.settings import broadcast_rows
 from almoner.sources.folders import checkpoint
 
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 def summarize(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, str]) -> DataFrame:
     """One row per key with the named aggregates."""
@@ -56,10 +55,15 @@ def attach_wide(base: DataFrame, keys: Sequence[str], *others: DataFrame) -> Dat
     return attach(first, keys, *rest).selectExpr(*keys, *(f"_part_{index}.*" for index in range(1 + len(rest))))
 
 
-def settled_lookup(rows: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Count a table of narrow rows, and say whether every executor may hold it."""
+    return rows.count() <= broadcast_rows(rows.sparkSession)
+
+
+def settled_lookup(rows: DataFrame) -> DataFrame:
     """Compute a narrow join side once, and broadcast it only if counting shows that it is small."""
     rows = checkpoint(rows)
-    return F.broadcast(rows) if rows.count() <= row_limit else rows
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 def require_columns(present: Iterable[str], required: Iterable[str], what: str) -> None:

@@ -17,9 +17,8 @@ from almoner.functions.aggregates import Bulky
 from almoner.functions.sql import literals, named
 from almoner.operators.frames import attach, melt, summarize
 from almoner.operators.ordering import distribution, interpolate, quantile_position, value_at
+from almoner.settings import hot_key_rows
 
-HOT_ROWS_SETTING = "spark.almoner.hotKeyRows"
-DEFAULT_HOT_ROWS = 20_000
 LISTED_KEYS_LIMIT = 10_000
 
 Step = Callable[[DataFrame], DataFrame]
@@ -67,7 +66,7 @@ class HotKeys:
 
 def find_hot_keys(rows: DataFrame, key: str, listed_limit: int = LISTED_KEYS_LIMIT) -> HotKeys:
     """Count the rows of every non-null key. If too many are hot to list, all are treated as hot."""
-    hot_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    hot_rows = hot_key_rows(rows.sparkSession)
     hot = rows.groupBy(key).count().where(f"count > {hot_rows} AND {key} IS NOT NULL")
     listed = [row[key] for row in hot.orderBy(key).take(listed_limit + 1)]
     if len(listed) > listed_limit:

@@ -1,46 +1,77 @@
 """Lookup joins that stay even when one key, or null, holds much of a table.
 
 Spark's adaptive execution can split a hot join key too. But it goes by compressed bytes, of which
-alike rows have few, and it is off in streams. So the keys that matter most are salted here, and
-milder skew is left to Spark. The result of a join never depends on which keys were salted.
+alike rows have few. So hot keys are salted here, and milder skew is left to Spark. The result of
+a join never depends on which keys were salted.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from almoner.functions.sql import literals, quoted
+from almoner.settings import hot_key_rows, shuffle_partitions
 
-# Every key with more than this share of the rows is salted, which makes at most 1 / HOT_SHARE of them.
-HOT_SHARE = 0.01
+# Rows are counted at a rate that shows a barely hot key this often. A few sightings may be chance.
+SIGHTINGS_OF_A_HOT_KEY = 100
+CHANCE_SIGHTINGS = 7
+# The largest keys are salted. Any other holds less than a 50,000th of the table.
+SALTED_KEYS_LIMIT = 50_000
 SALTS_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
 class Salting:
-    """The frequent values of a table's join keys, and an expression that tells most of its rows apart."""
+    """Per join column, into how many shares each hot value is dealt; and an expression that tells most rows apart."""
 
-    frequent: Mapping[str, Sequence[object]]
+    salts: Mapping[str, Mapping[object, int]]
     row_id: str
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], row_id: str) -> "Salting":
-        """Find the frequent values with a sketch: one pass over the key columns, and no shuffle of rows."""
-        found = rows.stat.freqItems(list(keys), HOT_SHARE).first()
-        return cls({key: sorted(set(values) - {None}) for key, values in zip(keys, found, strict=True)}, row_id)
+        """Estimate the size of the keys in one pass over their columns.
+
+        A key is hot if it has more rows than `spark.almoner.hotKeyRows` or than an even partition,
+        however small a share of the table that is. It gets salts in proportion to its rows.
+        """
+        partitions, hot_rows = shuffle_partitions(rows.sparkSession), hot_key_rows(rows.sparkSession)
+        rate = min(1.0, SIGHTINGS_OF_A_HOT_KEY / max(hot_rows, 1))
+        groupings = rows.select(*keys).sample(rate, seed=0).groupingSets([[], *([key] for key in keys)], *keys)
+        counts = groupings.agg(F.count("*").alias("_seen")).where(f"_seen > {CHANCE_SIGHTINGS}")
+        largest = counts.orderBy(F.desc("_seen")).take(SALTED_KEYS_LIMIT * len(keys))
+        salts = {key: {} for key in keys}
+        for *values, seen in largest:
+            # The grand total comes first.
+            even = largest[0]["_seen"] / partitions
+            shares = seen / min(hot_rows * rate or 1, even / SALTS_PER_PARTITION)
+            for key, value in zip(keys, values, strict=True):
+                if value is not None and seen > min(hot_rows * rate, even):
+                    salts[key][value] = min(2 ** math.ceil(math.log2(shares)), SALTS_PER_PARTITION * partitions)
+        return cls(salts, row_id)
 
     def join(self, rows: DataFrame, lookup: DataFrame, key: str, how: str, also_on: Sequence[str] = ()) -> DataFrame:
         """An inner, left, semi or anti join on `key`.
 
-        Rows of a frequent key are dealt out over all partitions, and each share meets its own
-        copy of that key's lookup rows. Rows with a null key are dealt out too, and need no copy.
+        Rows of a hot key are dealt out, and each share meets its own copy of that key's lookup
+        rows. Rows with a null key are dealt over all partitions, and need no copy.
         """
-        salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        is_hot = f"{key} IN ({literals(self.frequent[key])})" if self.frequent[key] else "false"
+        shares = self._shares(key)
+        everywhere = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
         # The partition's number parts even exact copies of one row, and is the same when a task is retried.
-        salt = f"IF({is_hot} OR {key} IS NULL, pmod(hash({self.row_id}, spark_partition_id()), {salts}), 0)"
-        copies = lookup.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS _salt")
+        salt = f"pmod(hash({self.row_id}, spark_partition_id()), IF({key} IS NULL, {everywhere}, {shares}))"
+        copies = lookup.selectExpr("*", f"explode(sequence(0, {shares} - 1)) AS _salt")
         joined = rows.selectExpr("*", f"{salt} AS _salt").join(copies, [key, *also_on, "_salt"], how)
         added = [name for name in joined.columns if name not in (*rows.columns, "_salt")]
         return joined.selectExpr(*map(quoted, [*rows.columns, *added]))
+
+    def _shares(self, key: str) -> str:
+        """The number of salts of a row's key. They are powers of two, so a few set lookups find it."""
+        values = defaultdict(list)
+        for value, count in self.salts[key].items():
+            values[count].append(value)
+        cases = " ".join(f"WHEN {key} IN ({literals(alike)}) THEN {count}" for count, alike in values.items())
+        return f"CASE {cases} ELSE 1 END" if cases else "1"

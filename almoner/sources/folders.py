@@ -40,6 +40,15 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
     return chosen or child(shared_folder(spark), "almoner", run_name())
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new folder inside the shared folder. It is removed when the application ends."""
+    folder = child(shared_folder(spark), "almoner", f"scratch_{uuid.uuid4().hex}")
+    system, location = Files(spark).locate(folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return folder
+
+
 def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
@@ -52,24 +61,25 @@ class Files:
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._path_class = getattr(self._java, "org.apache.hadoop.fs.Path")
 
-    def _locate(self, path: str):
+    def locate(self, path: str):
+        """Hadoop's file system and path objects."""
         location = self._path_class(path)
         return location.getFileSystem(self._settings), location
 
     def exists(self, path: str) -> bool:
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         return system.exists(location)
 
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
-        system, location = self._locate(folder)
+        system, location = self.locate(folder)
         if not system.exists(location):
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(location))
 
     def write_json(self, path: str, content: object) -> None:
         """Create a new file, which appears whole or not at all."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         draft = location.suffix(f".{uuid.uuid4().hex}.draft")
         stream = system.create(draft, False)
         try:
@@ -80,7 +90,7 @@ class Files:
             raise FileExistsError(path)
 
     def read_json(self, path: str):
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         stream = system.open(location)
         try:
             return json.loads(bytes(stream.readAllBytes()))

@@ -6,7 +6,7 @@ import pytest
 
 import almoner
 from almoner.cli import JOBS
-from almoner.operators.hot_keys import HOT_ROWS_SETTING
+from almoner.settings import HOT_ROWS_SETTING
 from almoner.plain_sql import plain_sql
 from tests.support import MANY_SLICES, assert_matches_sql, settings
 

@@ -6,7 +6,6 @@ from almoner.operators.correlation import pairwise_correlations
 from almoner.operators.diversity import large_group_diversity, small_group_diversity
 from almoner.operators.frames import attach, attach_wide, settled_lookup, small_frame, summarize
 from almoner.operators.hot_keys import (
-    HOT_ROWS_SETTING,
     HotKeys,
     OrderStatistic,
     find_hot_keys,
@@ -17,6 +16,7 @@ from almoner.operators.hot_keys import (
 from almoner.operators.isotonic import apply_isotonic, fit_isotonic
 from almoner.operators.ordering import distribution, positions, quantile_position, running_totals, value_at
 from almoner.operators.salting import Salting
+from almoner.settings import BROADCAST_ROWS_SETTING, HOT_ROWS_SETTING
 from tests import brute_force
 from tests.support import MANY_SLICES, assert_same_rows, by_key, settings
 
@@ -107,7 +107,8 @@ def test_gathering_keeps_small_keys_together_and_spreads_hot_ones(rows):
 def test_salting_changes_no_join(spark, rows, how):
     facts = rows.selectExpr("nullif(g, 1) AS g", "id")
     lookup = small_frame(spark, [(0, "a"), (0, "b"), (2, "c"), (7, "d"), (None, "e")], "g bigint, name string")
-    for salting in (Salting.of(facts, ["g"], "id"), Salting({"g": [0]}, "id"), Salting.of(facts.limit(0), ["g"], "id")):
+    by_hand = Salting({"g": {0: 4, 2: 2}}, "id")
+    for salting in (Salting.of(facts, ["g"], "id"), by_hand, Salting.of(facts.limit(0), ["g"], "id")):
         assert_same_rows(salting.join(facts, lookup, "g", how).collect(), facts.join(lookup, "g", how).collect())
 
 
@@ -121,6 +122,14 @@ def test_a_salted_join_spreads_a_third_of_the_rows(spark, key, row):
     assert tasks.value_counts(normalize=True).max() < 0.15
 
 
+def test_keys_are_salted_by_their_rows_and_not_by_their_share(spark):
+    key = "CASE WHEN id < 5000 THEN -1 WHEN id < 100000 THEN -2 ELSE id END"
+    facts = spark.range(1_000_000).selectExpr(f"{key} AS k", "id")
+    with settings(spark, {HOT_ROWS_SETTING: 2000, "spark.sql.shuffle.partitions": 20}):
+        salts = Salting.of(facts, ["k", "id"], "id").salts
+    assert salts == {"k": {-1: 4, -2: 64}, "id": {}}
+
+
 def test_frames_attached_as_structs_come_out_as_plain_columns(spark):
     base = spark.range(4).selectExpr("id", "id * 2 AS `a.b`")
     others = [spark.range(2).selectExpr("id", "'x' AS text"), spark.range(1, 9).selectExpr("id", "1D AS c", "2 AS d")]
@@ -193,5 +202,7 @@ def test_a_lookup_is_broadcast_only_below_its_limit(rows):
     def is_hinted(lookup):
         return "ResolvedHint" in str(lookup._jdf.queryExecution().analyzed())
 
-    assert is_hinted(settled_lookup(rows, row_limit=503))
-    assert not is_hinted(settled_lookup(rows, row_limit=502))
+    with settings(spark, {BROADCAST_ROWS_SETTING: 503}):
+        assert is_hinted(settled_lookup(rows))
+    with settings(spark, {BROADCAST_ROWS_SETTING: 502}):
+        assert not is_hinted(settled_lookup(rows))

@@ -14,7 +14,7 @@ from almoner.features.events import DonorEvents
 from almoner.features.giving import WINDOWED
 from almoner.features.preferences import diversity_profile
 from almoner.features.timeline import GiftTimeline
-from almoner.operators.hot_keys import HOT_ROWS_SETTING
+from almoner.settings import HOT_ROWS_SETTING
 from almoner.plans.feature_store import feature_store
 from almoner.sources.warehouse import Warehouse
 from tests.support import settings

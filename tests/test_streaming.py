@@ -11,7 +11,7 @@ from almoner.extracts.shares import SHARE_MONTH_KEY, share_months
 from almoner.extracts.site import session_rows, site_days
 from almoner.features.assembly import GIFT_MEASURES
 from almoner.features.timeline import GiftTimeline
-from almoner.operators.hot_keys import HOT_ROWS_SETTING
+from almoner.settings import HOT_ROWS_SETTING
 from almoner.sources.warehouse import Warehouse
 from almoner.streaming import jobs
 from tests.support import assert_same_rows, settings, stopping_before_commit
