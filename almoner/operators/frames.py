@@ -55,6 +55,25 @@ def attach_wide(base: DataFrame, keys: Sequence[str], *others: DataFrame) -> Dat
     return attach(first, keys, *rest).selectExpr(*keys, *(f"_part_{index}.*" for index in range(1 + len(rest))))
 
 
+def shared(rows: DataFrame) -> DataFrame:
+    """Let all readers of a shuffled frame share its scan and its shuffle.
+
+    Spark reuses a shuffle only if every reader asks it for the same rows and columns. This filter
+    keeps every row, but it needs every column, and no other filter may be moved beneath it.
+    """
+    return rows.where(f"spark_partition_id() >= 0 OR hash({', '.join(map(quoted, rows.columns))}) = 0")
+
+
+def has_values(rows: DataFrame, column: str) -> bool:
+    """Whether a table has that column, and not only as nulls."""
+    return column in rows.columns and not rows.where(f"{quoted(column)} IS NOT NULL").isEmpty()
+
+
+def with_columns_of(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Add as typed nulls those of the columns that the rows lack."""
+    return derive(rows, {name: f"CAST(NULL AS {kind})" for name, kind in columns.items() if name not in rows.columns})
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Count a table of narrow rows, and say whether every executor may hold it."""
     return rows.count() <= broadcast_rows(rows.sparkSession)

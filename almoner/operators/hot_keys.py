@@ -17,9 +17,12 @@ from almoner.functions.aggregates import Bulky
 from almoner.functions.sql import literals, named
 from almoner.operators.frames import attach, melt, summarize
 from almoner.operators.ordering import distribution, interpolate, quantile_position, value_at
+from almoner.operators.salting import look_up
 from almoner.settings import hot_key_rows
+from almoner.sources.folders import checkpoint
 
 LISTED_KEYS_LIMIT = 10_000
+HOT_MARK = "_is_hot"
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -42,10 +45,14 @@ def median(value: str, where: str | None = None) -> OrderStatistic:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """A key column, and the SQL condition that its hot values meet; None if there are none."""
+    """A key column, and the SQL condition that its hot values meet; None if there are none.
+
+    Hot keys that are too many to list stay in a `table`, and the condition reads the mark that joining it leaves.
+    """
 
     key: str
     condition: str | None
+    table: DataFrame | None = None
 
     def gather(self, rows: DataFrame, salt: str) -> DataFrame:
         """Bring each small key's rows into one task, and deal those of hot keys over all tasks by `salt`.
@@ -54,23 +61,26 @@ class HotKeys:
         its aggregates is much wider than the rows.
         """
         spread = [F.expr(f"IF({self.condition}, xxhash64({salt}), 0)")] if self.condition else []
-        return rows.repartition(self.key, *spread)
+        return self._marked(rows).repartition(self.key, *spread).drop(HOT_MARK)
 
-    def run(self, rows: DataFrame, small_job: Step, hot_job: Step) -> DataFrame:
-        """Unite the results of one job over the small keys, each in one task, and one over the hot keys."""
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of small keys, each key in one task; and those of hot keys, if any, where they lie."""
         if self.condition is None:
-            return small_job(rows.repartition(self.key))
-        small = rows.where(f"NOT {self.condition} OR {self.key} IS NULL").repartition(self.key)
-        return small_job(small).unionByName(hot_job(rows.where(self.condition)))
+            return rows.repartition(self.key), None
+        marked = self._marked(rows)
+        small = marked.where(f"NOT {self.condition} OR {self.key} IS NULL").drop(HOT_MARK)
+        return small.repartition(self.key), marked.where(self.condition).drop(HOT_MARK)
+
+    def _marked(self, rows: DataFrame) -> DataFrame:
+        return rows if self.table is None else look_up(rows, self.table, [self.key], "left", self.key)
 
 
 def find_hot_keys(rows: DataFrame, key: str, listed_limit: int = LISTED_KEYS_LIMIT) -> HotKeys:
-    """Count the rows of every non-null key. If too many are hot to list, all are treated as hot."""
-    hot_rows = hot_key_rows(rows.sparkSession)
-    hot = rows.groupBy(key).count().where(f"count > {hot_rows} AND {key} IS NOT NULL")
+    """Count the rows of every non-null key. A short list of hot keys becomes a filter that reaches the scan."""
+    hot = rows.groupBy(key).count().where(f"count > {hot_key_rows(rows.sparkSession)} AND {key} IS NOT NULL")
     listed = [row[key] for row in hot.orderBy(key).take(listed_limit + 1)]
     if len(listed) > listed_limit:
-        return HotKeys(key, f"({key} IS NOT NULL)")
+        return HotKeys(key, f"({HOT_MARK} IS NOT NULL)", checkpoint(hot.selectExpr(key, f"true AS {HOT_MARK}")))
     return HotKeys(key, f"({key} IN ({literals(listed)}))" if listed else None)
 
 

@@ -65,14 +65,15 @@ def _pooler(groups: list[str]) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """A self-contained function, so that executors need only pandas and not this package."""
 
     def pool(blocks: pd.DataFrame) -> pd.DataFrame:
-        group = blocks.groupby(groups, sort=False, dropna=False).ngroup().tolist()
-        firsts, sizes, events = [], [], []
-        for first, (size, hits) in enumerate(zip(blocks["n"].tolist(), blocks["events"].tolist(), strict=True)):
-            while firsts and group[firsts[-1]] == group[first] and events[-1] * size >= hits * sizes[-1]:
-                first, size, hits = firsts.pop(), size + sizes.pop(), hits + events.pop()
-            firsts.append(first)
-            sizes.append(size)
-            events.append(hits)
+        group = blocks.groupby(groups, sort=False, dropna=False).ngroup().to_numpy()
+        firsts, sizes, events = np.arange(len(blocks)), blocks["n"].to_numpy(), blocks["events"].to_numpy()
+        while True:
+            # Every run of blocks whose values do not rise is pooled at once.
+            rises = events[:-1] * sizes[1:] < events[1:] * sizes[:-1]
+            starts = np.flatnonzero(np.concatenate([[True], rises | (np.diff(group[firsts]) != 0)]))
+            if len(starts) == len(firsts):
+                break
+            firsts, sizes, events = firsts[starts], np.add.reduceat(sizes, starts), np.add.reduceat(events, starts)
         highs = np.maximum.reduceat(blocks["high"].to_numpy(), firsts)
         return blocks.iloc[firsts].assign(high=highs, n=sizes, events=events)
 

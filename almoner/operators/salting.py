@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions.sql import literals, quoted
+from almoner.operators.frames import fits_broadcast
 from almoner.settings import hot_key_rows, shuffle_partitions
 
 # Rows are counted at a rate that shows a barely hot key this often. A few sightings may be chance.
@@ -75,3 +76,15 @@ class Salting:
             values[count].append(value)
         cases = " ".join(f"WHEN {key} IN ({literals(alike)}) THEN {count}" for count, alike in values.items())
         return f"CASE {cases} ELSE 1 END" if cases else "1"
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, row_id: str) -> DataFrame:
+    """An inner, left, semi or anti join in which hot values of the first key are salted by `row_id`."""
+    return Salting.of(rows, keys[:1], row_id).join(rows, table, keys[0], how, keys[1:])
+
+
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, row_id: str) -> DataFrame:
+    """The same with a stored table of narrow rows, which is broadcast if counting shows that it is small."""
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, how, row_id)

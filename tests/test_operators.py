@@ -78,11 +78,10 @@ def test_quantiles_of_several_subsets_from_one_sort(rows, table):
 @pytest.mark.parametrize("hot", [None, "(g IN (0, 8))", "(g IS NOT NULL)"], ids=["none", "some", "all"])
 def test_order_statistics_do_not_depend_on_which_keys_are_hot(rows, table, hot):
     measures = {"middle": median("value"), "n": "count(1)", "second": OrderStatistic("w", "1", "int")}
-    result = HotKeys("g", hot).run(
-        rows,
-        lambda small: summarize_small_groups(small, ["g"], measures),
-        lambda large: summarize_large_groups(large, ["g"], measures),
-    )
+    small, large = HotKeys("g", hot).split(rows)
+    result = summarize_small_groups(small, ["g"], measures)
+    if hot:
+        result = result.unionByName(summarize_large_groups(large, ["g"], measures))
     assert result.dtypes == [("g", "bigint"), ("middle", "double"), ("n", "bigint"), ("second", "int")]
     expected = {
         g: (g, None if g == 8 else part.value.median(), len(part), None if g == 9 else sorted(part.w)[1])
@@ -95,7 +94,14 @@ def test_hot_keys_are_found_by_counting(spark, rows):
     assert find_hot_keys(rows, "g") == HotKeys("g", None)
     with settings(spark, {HOT_ROWS_SETTING: 60}):
         assert find_hot_keys(rows, "g") == HotKeys("g", "(g IN (0, 1))")
-        assert find_hot_keys(rows, "g", listed_limit=1) == HotKeys("g", "(g IS NOT NULL)")
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1_000_000])
+def test_small_keys_stay_small_beside_more_hot_keys_than_can_be_listed(spark, broadcast_rows):
+    rows = spark.range(36_100).selectExpr("IF(id < 36000, id DIV 3, id) AS g", "id")
+    with settings(spark, {HOT_ROWS_SETTING: 2, BROADCAST_ROWS_SETTING: broadcast_rows}):
+        small, hot = find_hot_keys(rows, "g").split(rows)
+        assert (small.count(), hot.count(), small.columns, hot.columns) == (100, 36_000, rows.columns, rows.columns)
 
 
 def test_gathering_keeps_small_keys_together_and_spreads_hot_ones(rows):
@@ -198,7 +204,7 @@ def test_isotonic_maps_equal_the_max_min_formula(spark):
         assert mapped.calibrated.to_numpy() == pytest.approx(expected)
 
 
-def test_a_lookup_is_broadcast_only_below_its_limit(rows):
+def test_a_lookup_is_broadcast_only_below_its_limit(spark, rows):
     def is_hinted(lookup):
         return "ResolvedHint" in str(lookup._jdf.queryExecution().analyzed())
 
