@@ -96,15 +96,3 @@ class Files:
             return json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
-
-    def first_line(self, path: str) -> str:
-        """The first line of a text file, which may be compressed; empty for an empty file."""
-        location = self._path_class(self._java.java.net.URI(path))
-        stream = location.getFileSystem(self._settings).open(location)
-        try:
-            codecs = getattr(self._java, "org.apache.hadoop.io.compress.CompressionCodecFactory")(self._settings)
-            codec = codecs.getCodec(location)
-            text = self._java.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
-            return self._java.java.io.BufferedReader(text).readLine() or ""
-        finally:
-            stream.close()

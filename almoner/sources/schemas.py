@@ -52,6 +52,15 @@ EXTRACTS = {
         came_from_campaign int"""),
 }
 
+# Columns that our own extracts lack, but that a delivery from elsewhere may have.
+OPTIONAL = {
+    "email_months": _columns("""
+        send_datetime timestamp_ntz, is_campaign_email int, opened_flag int, clicked_flag int,
+        event_type string, unsubscribe_datetime timestamp_ntz"""),
+    "site_days": _columns("session_id string, is_login_event int"),
+    "subscription_charges": _columns("donor_zip string"),
+}
+
 WAREHOUSE = {
     "gifts": {"gift_id": "bigint", **EXTRACTS["gift_records"], "account_credit_amount": "double"},
     "payments": _columns("""

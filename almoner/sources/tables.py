@@ -136,7 +136,8 @@ class PeriodTable(Table):
 class KeyedTable(Table):
     """A table kept current by key. A write costs what changed, and the newest row of a key wins.
 
-    After `compact_after` writes the changes are folded into one folder, so reads stay cheap.
+    Once `compact_after` folders of one generation have piled up, they are folded into one of the
+    next. Reads stay cheap, and the older a row is, the more seldom it is written again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], compact_after: int = 20):
@@ -147,12 +148,16 @@ class KeyedTable(Table):
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace one row per key. Doing so twice with the same rows changes nothing."""
         name = self.next_name()
-        earlier = self.current()["folders"] if self.exists() else []
-        rows = rows.selectExpr("*", f"'{name}' AS _version")
-        if len(earlier) >= self.compact_after:
-            rows, earlier = self._newest(union_all([rows, super().read()])), []
+        state = self.current() if self.exists() else {"folders": []}
+        earlier = dict.fromkeys(state["folders"], 0) | state.get("generations", {})
+        rows, generation = rows.selectExpr("*", f"'{name}' AS _version"), 0
+        while list(earlier.values()).count(generation) >= self.compact_after:
+            generation += 1
+        if folded := [folder for folder, age in earlier.items() if age < generation]:
+            rows = self._newest(union_all([rows, self._load(folded, state["columns"])]))
         self._write(rows, child(self.folder, name))
-        self.commit(name, columns=dict(rows.dtypes), folders=[*earlier, name], notes={})
+        kept = {folder: age for folder, age in earlier.items() if age >= generation} | {name: generation}
+        self.commit(name, columns=dict(rows.dtypes), folders=list(kept), generations=kept, notes={})
 
     def read(self) -> DataFrame:
         return self._newest(super().read()).drop("_version")

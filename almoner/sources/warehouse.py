@@ -15,7 +15,7 @@ class Warehouse:
     """`warehouse["payments"]` reads `<folder>/payments.parquet`.
 
     `bindings` takes single tables from elsewhere: each maps a name to a DataFrame or to the name
-    of a catalog table or view.
+    of a catalog table or view. A missing table or column is refused by name.
     """
 
     def __init__(
@@ -24,15 +24,26 @@ class Warehouse:
         self.spark = spark
         self.folder = folder
         self.bindings = dict(bindings or {})
+        self._checked: set[str] = set()
 
     @classmethod
     def at(cls, spark: SparkSession, source: "Source") -> "Warehouse":
         """The warehouse that a job's `source` argument names."""
         return source if isinstance(source, Warehouse) else cls(spark, str(source))
 
+    @property
+    def identity(self) -> str:
+        """Where the tables come from, for stored results to note. A DataFrame is known by its plan."""
+        bound = (
+            f"{name}={table if isinstance(table, str) else f'plan {table.semanticHash()}'}"
+            for name, table in sorted(self.bindings.items())
+        )
+        return ", ".join([str(self.folder).rstrip("/"), *bound])
+
     def __getitem__(self, name: str) -> DataFrame:
         columns = WAREHOUSE[name]
         if name not in self.bindings:
+            self._check_files(name)
             return self.spark.read.schema(ddl(columns)).parquet(self._path(name))
         bound = self.bindings[name]
         rows = self.spark.table(bound) if isinstance(bound, str) else bound
@@ -40,23 +51,19 @@ class Warehouse:
         return rows.selectExpr(*named({column: f"CAST({column} AS {kind})" for column, kind in columns.items()}))
 
     def read(self, *names: str) -> list[DataFrame]:
-        return [self[name] for name in names]
+        return map_concurrently(self.spark, self.__getitem__, names)
 
     def check(self, *names: str) -> None:
-        """Fail before any work is done if a table or one of its columns is missing.
-
-        A declared schema alone would read a missing column as nulls.
-        """
-        map_concurrently(self.spark, self._check, names)
-
-    def _check(self, name: str) -> None:
-        if name in self.bindings:
-            stored = self[name]
-        elif Files(self.spark).exists(self._path(name)):
-            stored = self.spark.read.parquet(self._path(name))
-        else:
-            raise FileNotFoundError(f"source table {name} is missing from {self.folder}")
-        require_columns(stored.columns, WAREHOUSE[name], f"source table {name}")
+        """Fail before any work is done if one of the tables would be refused."""
+        self.read(*names)
+
+    def _check_files(self, name: str) -> None:
+        """A declared schema alone would read a missing column as nulls."""
+        if name not in self._checked:
+            if not Files(self.spark).exists(self._path(name)):
+                raise FileNotFoundError(f"source table {name} is missing from {self.folder}")
+            require_columns(self.spark.read.parquet(self._path(name)).columns, WAREHOUSE[name], f"source table {name}")
+            self._checked.add(name)
 
     def _path(self, name: str) -> str:
         if self.folder is None:

@@ -5,13 +5,14 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 
+from almoner.extracts.queries import donor_attributes
 from almoner.operators.frames import small_frame
 from almoner.sources.csv_files import infer_columns, load_gifts, write_csv
 from almoner.sources.folders import Files, shared_folder
 from almoner.sources.schemas import WAREHOUSE
 from almoner.sources.tables import CsvTable, KeyedTable, PeriodTable, Table
 from almoner.sources.warehouse import Warehouse
-from tests.support import arrow_table, assert_same_rows, by_key, stopping_before_commit
+from tests.support import arrow_table, assert_same_rows, by_key, settings, stopping_before_commit
 
 # Made up for the test: text chosen to break a careless CSV reader or writer.
 HOSTILE_TEXT = ["a,b", '"', '""', 'say "hi"', "back\\", '\\"', " pad ", " ", "\t", "x\ny", "x\r\ny", "x\ry", "\n", "#1"]
@@ -49,6 +50,13 @@ def test_missing_tables_and_columns_are_named(spark, tmp_path):
         Warehouse(spark, str(tmp_path)).check("payments")
     with pytest.raises(ValueError, match="persons lacks the columns: zip"):
         Warehouse(spark, str(tmp_path)).check("persons")
+    with pytest.raises(ValueError, match="persons lacks the columns: zip"):
+        donor_attributes(spark, str(tmp_path))
+
+
+def test_bindings_are_part_of_a_warehouses_identity(spark):
+    bindings = [{}, {"gifts": "a"}, {"gifts": "b"}, {"gifts": spark.range(1)}, {"gifts": spark.range(2)}]
+    assert len({Warehouse(spark, "/tables", bound).identity for bound in bindings}) == len(bindings)
 
 
 def test_a_table_can_be_bound_to_a_view(spark):
@@ -90,6 +98,23 @@ def test_the_newest_row_of_a_key_wins_before_and_after_compaction(spark, tmp_pat
     assert len(table.current()["folders"]) == 2
 
 
+def test_compaction_leaves_older_generations_alone(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], compact_after=2)
+    for write in range(6):
+        table.upsert(small_frame(spark, [(write, write), (-1, write)], "key int, value int"))
+    assert table.current()["generations"] == {"v00000003": 1, "v00000006": 1}
+    assert dict(table.read().collect()) == {-1: 5} | {write: write for write in range(6)}
+
+
+def test_a_large_delivered_file_is_split_between_tasks(spark, tmp_path):
+    lines = (f'{donor},2024-01-01,5,"a, ""b"""' for donor in range(2_000))
+    (tmp_path / "a.csv").write_text("\n".join(["donor_id,payment_date,payment_amount,project_category", *lines]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 10_000}):
+        gifts = load_gifts(spark, str(tmp_path)).selectExpr("*", "spark_partition_id() AS task").toPandas()
+    assert (sorted(gifts.donor_id), set(gifts.project_category)) == (list(range(2_000)), {'a, "b"'})
+    assert gifts.task.nunique() > 4
+
+
 def test_our_own_csv_comes_back_exactly(spark, tmp_path):
     flags = [True, False, None]
     rows = [(text, n, flags[n % 3], date(2024, 2, 29), n / 7 * 1e9) for n, text in enumerate(HOSTILE_TEXT)]
