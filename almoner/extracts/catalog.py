@@ -23,22 +23,33 @@ SOURCE_TABLES = (
 
 
 def extract_builders(
-    warehouse: Warehouse, run_date: date, first_site_day: date | None = site.FIRST_TRACKED_DAY
+    warehouse: Warehouse, run_date: date, unabridged: bool = False
 ) -> dict[str, Callable[[], DataFrame]]:
-    """Per extract name, a function that builds it; nothing is read until one is called."""
+    """Per extract name, a function that builds it; nothing is read until one is called.
+
+    The usual extracts describe the run date: its eligible donors, three years of emails and recent
+    site days. Describing an earlier date with them would pick its donors by what they gave later,
+    and cut its history short. `unabridged` extracts have all donors and all history instead.
+    """
     read = warehouse.read
     return {
         "donor_aggregates": lambda: donors.donor_aggregates(
             *read("payments", "persons", "projects", "recurring_payments"), run_date
         ),
         "gift_records": lambda: gifts.gift_records(
-            *read("payments", "persons", "projects", "match_events", "zip_areas"), run_date
+            *read("payments", "persons", "projects", "match_events", "zip_areas"), None if unabridged else run_date
+        ),
+        "email_months": lambda: (
+            emails.known_recipient_months(*read("emails", "persons"))
+            if unabridged
+            else emails.email_months(*read("emails", "persons"), run_date)
         ),
-        "email_months": lambda: emails.email_months(*read("emails", "persons"), run_date),
         "subscription_charges": lambda: subscriptions.subscription_charges(*read("recurring_payments", "persons")),
         "project_dates": lambda: projects.project_dates(*read("projects", "persons")),
         "share_months": lambda: shares.share_months(warehouse["share_events"]),
         "site_days": lambda: site.site_days(
-            site.session_rows(*read("web_sessions", "web_users", "persons"), first_site_day)
+            site.session_rows(
+                *read("web_sessions", "web_users", "persons"), None if unabridged else site.FIRST_TRACKED_DAY
+            )
         ),
     }

@@ -65,7 +65,7 @@ def eligible_donors(
     return (
         _cash_giving(recent, projects.where(f"government_sponsored OR {IN_EXCLUDED_STATE}"))
         .where(" OR ".join(f"(gift_count >= {gifts} AND amount >= {dollars})" for gifts, dollars in tiers))
-        .join(_private_donors(persons), "donor_id", "left_semi")
+        .join(private_donors(persons), "donor_id", "left_semi")
         .selectExpr("donor_id", "gift_count AS green_count_3y", "double(amount) AS green_amount_3y")
     )
 
@@ -78,7 +78,7 @@ def donor_aggregates(
     monthly = summarize(recurring_payments.where(MOVED_MONEY), ["donor_id"], {"monthly_amount": "sum(amount)"})
     return (
         _cash_giving(recent, projects.where("government_sponsored"))
-        .join(_private_donors(persons), "donor_id")
+        .join(private_donors(persons), "donor_id")
         .join(monthly, "donor_id", "left")
         .selectExpr(
             "donor_id",
@@ -91,7 +91,8 @@ def donor_aggregates(
     )
 
 
-def _private_donors(persons: DataFrame) -> DataFrame:
+def private_donors(persons: DataFrame) -> DataFrame:
+    """Everyone but the grant accounts."""
     return persons.where("grant_account IS NOT TRUE").withColumnRenamed("person_id", "donor_id")
 
 

@@ -27,13 +27,13 @@ def in_history(run_date: date) -> str:
     return f"(sent_at >= {utc_midnight(run_date, HISTORY_YEARS)})"
 
 
-def email_versions(emails: DataFrame, persons: DataFrame, sample: DataFrame | None = None) -> DataFrame:
+def email_versions(emails: DataFrame, persons: DataFrame, salting: Salting | None = None) -> DataFrame:
     """Each loaded version of a sent email. Unknown and missing recipients share the null donor.
 
-    A stream of emails needs a `sample` of its rows, from which to learn the hot recipients.
+    A stream cannot be searched for hot recipients, so it comes with its `salting`.
     """
     known = persons.selectExpr("person_id AS user_id", "person_id AS donor_id")
-    salting = Salting.of(emails if sample is None else sample, ["user_id"], "email_id")
+    salting = salting or Salting.of(emails, ["user_id"], "email_id")
     return salting.join(_reactions(emails), known, "user_id", "left").drop("user_id")
 
 

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from almoner.extracts.donors import describe_donors, eligible_donors
+from almoner.extracts.donors import describe_donors, eligible_donors, private_donors
 from almoner.extracts.matches import donation_multipliers
 from almoner.extracts.payments import PAYMENT_ATTRIBUTES, RECIPIENT_KEYS, with_recipients
 from almoner.functions.sql import named
@@ -22,13 +22,14 @@ def gift_records(
     projects: DataFrame,
     match_events: DataFrame,
     zip_areas: DataFrame,
-    run_date: date,
+    run_date: date | None,
 ) -> DataFrame:
     """One row per donor, day and kind of gift, with donor, project, school, teacher and match details.
 
     A payment with two different match multipliers counts fully in both rows, never twice in one.
+    The donors are those eligible on the `run_date`, or without one all private donors.
     """
-    eligible = eligible_donors(payments, persons, projects, run_date)
+    eligible = eligible_donors(payments, persons, projects, run_date) if run_date else private_donors(persons)
     donors = derive(
         describe_donors(persons, zip_areas, keep=["available_balance"]).join(eligible, "donor_id", "left_semi"),
         {"account_credit_balance": "double(coalesce(available_balance, 0))"},

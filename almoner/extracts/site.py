@@ -46,15 +46,18 @@ def session_rows(
     web_users: DataFrame,
     persons: DataFrame,
     first_day: date | None = None,
-    sample: DataFrame | None = None,
+    before: date | None = None,
+    salting: Salting | None = None,
 ) -> DataFrame:
     """Typed tracker rows of known people. Long addresses shrink to flags before any shuffle.
 
-    A stream of sessions needs a `sample` of its rows, from which to learn the hot browsers.
+    A stream cannot be searched for hot browsers, so it comes with its `salting`.
     """
+    # Readable times sort as text, so these bounds are exact and reach the scan.
     if first_day:
-        # Readable times sort as text, so this bound is exact and reaches the scan.
         web_sessions = web_sessions.where(f"start_time >= '{first_day.isoformat()}'")
+    if before:
+        web_sessions = web_sessions.where(f"start_time < '{before.isoformat()}'")
     device_rank = " ".join(f"WHEN {literal(device)} THEN {rank}" for rank, device in enumerate(DEVICES))
     measures = {
         "activity_date": "CAST(started_at AS DATE)",
@@ -70,7 +73,7 @@ def session_rows(
         .where("started_at IS NOT NULL")
         .selectExpr(*copied, *named(measures))
     )
-    salting = Salting.of(web_sessions if sample is None else sample, ["web_user_id"], "session_id")
+    salting = salting or Salting.of(web_sessions, ["web_user_id"], "session_id")
     return salting.join(rows, _known_browsers(web_users, persons), "web_user_id", "inner")
 
 

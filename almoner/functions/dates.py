@@ -3,6 +3,7 @@
 Warehouse times are UTC without a zone, so nothing here depends on the session's time zone.
 """
 
+from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta
 
 from almoner.functions.sql import literal, literals
@@ -52,6 +53,12 @@ def local_midnight(day: date, years_back: int = 0) -> str:
     return f"convert_timezone('{LOCAL_ZONE}', 'UTC', {utc_midnight(day, years_back)})"
 
 
+def in_months_begun_before(utc_time: str, day: date) -> str:
+    """Whether a warehouse time lies in a local month that starts before the day, as a bound for a scan."""
+    next_month = ((day - timedelta(days=1)).replace(day=1) + timedelta(days=31)).replace(day=1)
+    return f"{utc_time} < {local_midnight(next_month)}"
+
+
 def months_apart(earlier: str, later: str) -> str:
     """Calendar months between two dates, ignoring the day of the month."""
     return f"((year({later}) - year({earlier})) * 12 + month({later}) - month({earlier}))"
@@ -69,6 +76,9 @@ def is_weekend(day: str) -> str:
     return f"weekday({day}) >= 5"
 
 
-def is_giving_tuesday(day: str) -> str:
-    days = [tuesday + timedelta(days=shift) for tuesday in GIVING_TUESDAYS for shift in (-1, 0, 1)]
-    return f"{day} IN ({literals(days)})"
+def campaign_days(giving_tuesdays: Sequence[date]) -> list[date]:
+    return [tuesday + timedelta(days=shift) for tuesday in giving_tuesdays for shift in (-1, 0, 1)]
+
+
+def is_giving_tuesday(day: str, giving_tuesdays: Sequence[date] = GIVING_TUESDAYS) -> str:
+    return f"{day} IN ({literals(campaign_days(giving_tuesdays))})" if giving_tuesdays else "false"

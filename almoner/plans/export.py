@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from almoner.defaults import RUN_DATE
 from almoner.extracts.catalog import SOURCE_TABLES, extract_builders
-from almoner.extracts.site import FIRST_TRACKED_DAY
 from almoner.functions.sql import literal, named
 from almoner.operators.concurrency import map_concurrently
 from almoner.operators.frames import union_all
@@ -16,17 +15,15 @@ from almoner.sources.tables import CsvTable
 from almoner.sources.warehouse import Source, Warehouse
 
 
-def export_extracts(
-    warehouse: Warehouse, folder: str, run_date: date, first_site_day: date | None = FIRST_TRACKED_DAY
-) -> dict[str, CsvTable]:
+def export_extracts(warehouse: Warehouse, folder: str, run_date: date, unabridged: bool = False) -> dict[str, CsvTable]:
     """Write each extract that the folder does not yet hold for this source and run date."""
     spark = warehouse.spark
     warehouse.check(*SOURCE_TABLES)
-    builders = extract_builders(warehouse, run_date, first_site_day)
+    builders = extract_builders(warehouse, run_date, unabridged)
     tables = {name: CsvTable(spark, child(folder, name)) for name in EXTRACTS}
 
     def export(name: str) -> None:
-        notes = {"source": str(warehouse.folder), "run_date": str(run_date), "first_site_day": str(first_site_day)}
+        notes = {"source": warehouse.identity, "run_date": str(run_date), "unabridged": str(unabridged)}
         tables[name].build_once(lambda: builders[name]().selectExpr(*EXTRACTS[name]), **notes)
 
     map_concurrently(spark, export, tables)

@@ -4,8 +4,8 @@ A job resumes from its checkpoint. A batch that is replayed after a stop writes
 again, which leaves the table as it was.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -15,12 +15,16 @@ from almoner.extracts.emails import EMAIL_MONTH_KEY
 from almoner.extracts.shares import SHARE_MONTH_KEY
 from almoner.extracts.site import DAY_KEY
 from almoner.operators.frames import small_frame
+from almoner.operators.salting import Salting
+from almoner.settings import SHUFFLE_PARTITIONS_SETTING, overridden, shuffle_partitions
 from almoner.sources.folders import child, output_folder
 from almoner.sources.schemas import WAREHOUSE, ddl
 from almoner.sources.tables import KeyedTable
 from almoner.sources.warehouse import Source, Warehouse
 from almoner.streaming import rollups
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -28,78 +32,109 @@ class Feed:
 
     Without an `interval`, such as "5 minutes", a job catches up with the files that are there and ends.
     A stream's first start fixes its number of `state_partitions`, by default the session's shuffle partitions.
+    A job that joins its rows looks through new files for hot keys every `watch_seconds`.
     """
 
     folder: str
     files_per_batch: int = 1000
     interval: str | None = None
     state_partitions: int | None = None
+    watch_seconds: float = 60
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         reader = spark.readStream.schema(ddl(WAREHOUSE[table]))
         # By default Spark ignores a file that is dated a week before the newest one.
         return reader.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d").parquet(self.folder)
 
-    def sample(self, spark: SparkSession, table: str) -> DataFrame:
-        """One batch's worth of the files that have arrived so far."""
-        reader = spark.read.schema(ddl(WAREHOUSE[table]))
-        files = sorted(reader.parquet(self.folder).inputFiles())
-        return reader.parquet(*map(unquote, files[-self.files_per_batch :]))
+
+class HotKeyWatch:
+    """The hot values of a feed's join key, from every file that has arrived."""
+
+    def __init__(self, spark: SparkSession, feed: Feed, table: str, key: str, row_id: str):
+        self._reader, self._folder, self._key = spark.read.schema(ddl(WAREHOUSE[table])), feed.folder, key
+        self._seen: set[str] = set()
+        self.salting = Salting({key: {}}, row_id)
+        self.finds_more()
+
+    def finds_more(self) -> bool:
+        """Read the key column of the new files, and say whether some key needs more salts than it has."""
+        files = sorted(set(self._reader.parquet(self._folder).inputFiles()) - self._seen)
+        if not files:
+            return False
+        self._seen.update(files)
+        known = self.salting.salts[self._key]
+        found = Salting.of(self._reader.parquet(*map(unquote, files)), [self._key], self.salting.row_id)
+        hotter = {value: salts for value, salts in found.salts[self._key].items() if salts > known.get(value, 1)}
+        self.salting = Salting({self._key: known | hotter}, self.salting.row_id)
+        return bool(hotter)
 
 
 def follow_share_months(spark: SparkSession, feed: Feed, output: str | None = None) -> DataFrame:
     """Keep monthly share counts current from share events that arrive late and sometimes twice."""
-    totals = rollups.running_share_months(feed.read(spark, "share_events"), feed.sample(spark, "share_events"))
-    return keep_current(totals, SHARE_MONTH_KEY, feed, output, "live_share_months")
+    totals = rollups.running_share_months(feed.read(spark, "share_events"))
+    return keep_current(_live_table(spark, output, "live_share_months", SHARE_MONTH_KEY), feed, lambda: totals)
 
 
 def follow_email_months(spark: SparkSession, source: Source, feed: Feed, output: str | None = None) -> DataFrame:
     """Keep the monthly email rollup current as opens and clicks arrive in later versions of an email."""
     persons = Warehouse.at(spark, source)["persons"]
-    totals = rollups.running_email_months(feed.read(spark, "emails"), persons, feed.sample(spark, "emails"))
-    return keep_current(totals, EMAIL_MONTH_KEY, feed, output, "live_email_months")
+    watch = HotKeyWatch(spark, feed, "emails", "user_id", "email_id")
+    return keep_current(
+        _live_table(spark, output, "live_email_months", EMAIL_MONTH_KEY),
+        feed,
+        lambda: rollups.running_email_months(feed.read(spark, "emails"), persons, watch.salting),
+        watch.finds_more,
+    )
 
 
 def follow_site_days(spark: SparkSession, source: Source, feed: Feed, output: str | None = None) -> DataFrame:
     """Keep each known person's daily site activity current from raw session rows."""
     lookups = Warehouse.at(spark, source).read("web_users", "persons")
-    totals = rollups.running_site_days(feed.read(spark, "web_sessions"), *lookups, feed.sample(spark, "web_sessions"))
-    return keep_current(totals, DAY_KEY, feed, output, "live_site_days")
+    watch = HotKeyWatch(spark, feed, "web_sessions", "web_user_id", "session_id")
+    return keep_current(
+        _live_table(spark, output, "live_site_days", DAY_KEY),
+        feed,
+        lambda: rollups.running_site_days(feed.read(spark, "web_sessions"), *lookups, watch.salting),
+        watch.finds_more,
+    )
 
 
 def follow_lifetime_giving(spark: SparkSession, feed: Feed, output: str | None = None) -> DataFrame:
     """Keep each donor's lifetime giving figures fresh as gifts arrive out of date order."""
     totals = rollups.running_lifetime_giving(feed.read(spark, "gifts"))
-    return keep_current(totals, ["donor_id"], feed, output, "live_lifetime_giving")
+    return keep_current(_live_table(spark, output, "live_lifetime_giving", ["donor_id"]), feed, lambda: totals)
+
 
+def keep_current(
+    table: KeyedTable, feed: Feed, plan: Callable[[], DataFrame], is_outdated: Callable[[], bool] = lambda: False
+) -> DataFrame:
+    """Write the changed rows of a streaming aggregation to a table, and return that when the stream ends.
 
-def keep_current(totals: DataFrame, keys: Sequence[str], feed: Feed, output: str | None, name: str) -> DataFrame:
-    """Write the changed rows of a streaming aggregation to the table `name`, and return it when the stream ends."""
-    spark = totals.sparkSession
-    table = KeyedTable(spark, child(output_folder(spark, output), name), keys)
+    A running stream cannot change its plan. So when the plan `is_outdated`, the stream is stopped
+    and resumes from its checkpoint with a new one.
+    """
+    spark = table.spark
     trigger = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}
-    writer = (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(lambda changed, _batch: table.upsert(changed))
-        .option("checkpointLocation", child(table.folder, "stream_checkpoint"))
-        .trigger(**trigger)
-    )
-    with _shuffling_into(spark, feed.state_partitions):
-        stream = writer.start()
-    try:
-        stream.awaitTermination()
-    finally:
-        stream.stop()
-    return table.read() if table.exists() else small_frame(spark, [], ddl(dict(totals.dtypes)))
-
-
-@contextmanager
-def _shuffling_into(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """A starting stream copies the session's settings, so this one has to hold only for that moment."""
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, partitions or usual)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, usual)
+    while True:
+        totals = plan()
+        writer = (
+            totals.writeStream.outputMode("update")
+            .foreachBatch(lambda changed, _batch: table.upsert(changed))
+            .option("checkpointLocation", child(table.folder, "stream_checkpoint"))
+            .trigger(**trigger)
+        )
+        # A starting stream copies the session's settings, so this one has to hold only for that moment.
+        with overridden(spark, SHUFFLE_PARTITIONS_SETTING, feed.state_partitions or shuffle_partitions(spark)):
+            stream = writer.start()
+        try:
+            while not (has_ended := stream.awaitTermination(feed.watch_seconds)) and not is_outdated():
+                continue
+        finally:
+            stream.stop()
+        if has_ended:
+            return table.read() if table.exists() else small_frame(spark, [], ddl(dict(totals.dtypes)))
+        log.info("restarting the stream into %s with a new plan", table.folder)
+
+
+def _live_table(spark: SparkSession, output: str | None, name: str, keys: Sequence[str]) -> KeyedTable:
+    return KeyedTable(spark, child(output_folder(spark, output), name), keys)

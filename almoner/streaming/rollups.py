@@ -2,8 +2,8 @@
 
 Rows arrive weeks late and copies arrive far apart, and none may be lost or counted twice, so
 there is no watermark. Distinct counts keep one small state entry per id, spread over all
-partitions, and never a set per donor that a hot donor could blow up. A `sample` is a batch of
-the stream's rows that shows which keys are hot; it has no bearing on the result.
+partitions, and never a set per donor that a hot donor could blow up. A `salting` says which join keys
+are hot; it has no bearing on the result or on the state.
 """
 
 from pyspark.sql import DataFrame
@@ -13,34 +13,34 @@ from almoner.extracts.shares import SHARE_MONTH_KEY, share_rows
 from almoner.extracts.site import DAY_KEY, SESSION_KEY, session_rows
 from almoner.features.assembly import gift_measures
 from almoner.operators.frames import summarize, union_all
-from almoner.operators.hot_keys import find_hot_keys, thin_copies
+from almoner.operators.hot_keys import thin_copies
+from almoner.operators.salting import Salting
 
 
-def running_share_months(share_events: DataFrame, sample: DataFrame) -> DataFrame:
+def running_share_months(share_events: DataFrame) -> DataFrame:
     """Share rows, and distinct share events, per person and local month."""
     rows = share_rows(share_events)
     return summarize(
-        union_all([rows, _first_sightings(rows, sample, "event_id")]),
+        union_all([rows, _first_sightings(rows)]),
         SHARE_MONTH_KEY,
         {"share_event_count": "count(1) - count(first_sighting)", "distinct_event_count": "count(first_sighting)"},
     )
 
 
-def running_email_months(emails: DataFrame, persons: DataFrame, sample: DataFrame) -> DataFrame:
+def running_email_months(emails: DataFrame, persons: DataFrame, salting: Salting) -> DataFrame:
     """Sent, opened and clicked emails. Each is a fact that any version can add once and none can take back."""
     told = "array('sent', IF(opened, 'open', NULL), IF(clicked, 'click', NULL))"
-    facts = email_versions(emails, persons, sample).selectExpr(*EMAIL_MONTH_KEY, "email_id", f"explode({told}) AS fact")
+    versions = email_versions(emails, persons, salting)
+    facts = versions.selectExpr(*EMAIL_MONTH_KEY, "email_id", f"explode({told}) AS fact")
     counts = {f"email_{fact}_count": f"count_if(fact = '{fact}')" for fact in ("sent", "open", "click")}
-    return summarize(_first_sightings(facts.where("fact IS NOT NULL"), sample, "email_id"), EMAIL_MONTH_KEY, counts)
+    return summarize(_first_sightings(facts.where("fact IS NOT NULL")), EMAIL_MONTH_KEY, counts)
 
 
-def running_site_days(
-    web_sessions: DataFrame, web_users: DataFrame, persons: DataFrame, sample: DataFrame
-) -> DataFrame:
+def running_site_days(web_sessions: DataFrame, web_users: DataFrame, persons: DataFrame, salting: Salting) -> DataFrame:
     """Distinct sessions, minutes, project and cart visits and campaign arrivals per known person and day."""
-    rows = session_rows(web_sessions, web_users, persons, sample=sample)
+    rows = session_rows(web_sessions, web_users, persons, salting=salting)
     return summarize(
-        union_all([rows, _first_sightings(rows.select(*SESSION_KEY), sample, "session_id")]),
+        union_all([rows, _first_sightings(rows.select(*SESSION_KEY))]),
         DAY_KEY,
         {
             "sessions_day": "count(first_sighting)",
@@ -64,11 +64,9 @@ def running_lifetime_giving(gifts: DataFrame) -> DataFrame:
     return summarize(gifts, ["donor_id"], measures)
 
 
-def _first_sightings(identities: DataFrame, sample: DataFrame, key: str) -> DataFrame:
+def _first_sightings(identities: DataFrame) -> DataFrame:
     """Each row the first time that the stream brings it, marked as a `first_sighting`.
 
-    A stream sends all copies of a row to one task, so where `key` has hot values they are thinned out first.
+    A stream sends all copies of a row to one task, so they are thinned out first.
     """
-    if find_hot_keys(sample, key).condition:
-        identities = thin_copies(identities)
-    return identities.dropDuplicates().selectExpr("*", "true AS first_sighting")
+    return thin_copies(identities).dropDuplicates().selectExpr("*", "true AS first_sighting")

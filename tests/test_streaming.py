@@ -1,20 +1,24 @@
 """However the rows are cut into files and wherever a stream stops, it ends with the batch result."""
 
 import random
-from datetime import date
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date, datetime
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 
-from almoner.extracts.emails import email_months
+from almoner.extracts.emails import EMAIL_MONTH_KEY, email_months
 from almoner.extracts.shares import SHARE_MONTH_KEY, share_months
 from almoner.extracts.site import session_rows, site_days
 from almoner.features.assembly import GIFT_MEASURES
 from almoner.features.timeline import GiftTimeline
 from almoner.settings import HOT_ROWS_SETTING
+from almoner.sources.tables import KeyedTable
 from almoner.sources.warehouse import Warehouse
-from almoner.streaming import jobs
-from tests.support import assert_same_rows, settings, stopping_before_commit
+from almoner.streaming import jobs, rollups
+from tests.support import arrow_table, assert_same_rows, settings, stopping_before_commit
 
 
 def batch_share_months(warehouse):
@@ -64,7 +68,7 @@ def test_a_stream_survives_a_stop_and_late_files(spark, awkward, tmp_path, name)
     with stopping_before_commit(name, after=1):
         follow(spark, awkward, feed, str(tmp_path))
     deliver(2)
-    # After the restart, copies count as hot: the plan changes, and the state must carry over all the same.
+    # After the restart, every repeated key counts as hot: the plan changes, and the state must carry over all the same.
     with settings(spark, {HOT_ROWS_SETTING: 0}):
         result = follow(spark, awkward, feed, str(tmp_path))
     assert_same_rows(result.collect(), in_batch(Warehouse(spark, awkward)).select(result.columns).collect())
@@ -72,6 +76,33 @@ def test_a_stream_survives_a_stop_and_late_files(spark, awkward, tmp_path, name)
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_a_stream_that_starts_empty_salts_a_key_that_turns_hot(spark, awkward, tmp_path):
+    (arrivals := tmp_path / "arrivals").mkdir()
+    feed = jobs.Feed(str(arrivals), interval="1 second", state_partitions=2, watch_seconds=0.5)
+    table = KeyedTable(spark, str(tmp_path / "live_email_months"), EMAIL_MONTH_KEY)
+    emails = [{"email_id": number, "user_id": 1, "sent_at": datetime(2024, 5, 5)} for number in range(6_000)]
+
+    def wait_for(condition):
+        deadline = time.monotonic() + 120
+        while not condition():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    planning = mock.patch.object(rollups, "running_email_months", wraps=rollups.running_email_months)
+    with planning as planned, ThreadPoolExecutor(1) as pool:
+        running = pool.submit(jobs.follow_email_months, spark, awkward, feed, str(tmp_path))
+        try:
+            wait_for(lambda: spark.streams.active)
+            pq.write_table(arrow_table("emails", emails), tmp_path / "emails.parquet")
+            (tmp_path / "emails.parquet").rename(arrivals / "emails.parquet")
+            wait_for(lambda: planned.call_count == 2 and spark.streams.active and table.exists())
+        finally:
+            for stream in spark.streams.active:
+                stream.stop()
+    assert [list(call.args[2].salts["user_id"]) for call in planned.call_args_list] == [[], [1]]
+    assert [row.email_sent_count for row in running.result().collect()] == [6_000]
+
+
 @pytest.mark.parametrize("follow", [jobs.follow_lifetime_giving, jobs.follow_share_months])
 def test_a_feed_without_files_gives_an_empty_table(spark, tmp_path, follow):
     result = follow(spark, jobs.Feed(str(tmp_path)))
