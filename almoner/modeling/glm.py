@@ -1,9 +1,12 @@
-"""Penalised logistic and Tweedie regression, by Newton's method with step control.
+"""Penalised linear, logistic and Tweedie regression, by Newton's method with step control.
 
 In giving data one pooled account can lie hundreds of deviations out. MLlib's solvers then need
 hundreds of passes and still stop short of the minimum. Newton steps that are halved until they
 help reach it in ten to twenty, and a whole grid of penalties can share those passes. In each
 pass the tasks add up their rows' derivatives, and Spark adds up the tasks.
+
+The curvature is kept sparse: a category has cells only with the numbers and with the categories
+that it shares a row with.
 """
 
 import math
@@ -13,12 +16,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Model
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import DenseVector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from almoner.functions.sql import literal, literals
 from almoner.operators.frames import summarize
@@ -31,7 +32,14 @@ TOLERANCE = 1e-11
 # Far beyond any amount or odds, and small enough that its exponential can still be squared.
 MAX_LOG = 300
 
-INVERSE_LINKS = {"logit": f"1 / (1 + exp(least(-{{}}, {MAX_LOG})))", "log": f"exp(least({{}}, {MAX_LOG}))"}
+# A wider model's steps are found by conjugate gradients, without a full matrix.
+MAX_DENSE_WIDTH = 1_000
+
+INVERSE_LINKS = {
+    "identity": "{}",
+    "logit": f"1 / (1 + exp(least(-{{}}, {MAX_LOG})))",
+    "log": f"exp(least({{}}, {MAX_LOG}))",
+}
 
 # From outcomes and linear predictors to each row's loss, with its first and second derivative.
 RowLoss = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -50,6 +58,13 @@ class Problem:
     intercept: float
 
 
+def ridge_problem(penalty: float) -> Problem:
+    def half_squared_error(actual: np.ndarray, amount: np.ndarray) -> tuple[np.ndarray, ...]:
+        return (amount - actual) ** 2 / 2, amount - actual, np.ones_like(amount)
+
+    return Problem("identity", half_squared_error, penalty, 0.0)
+
+
 def logistic_problem(penalty: float, event_rate: float) -> Problem:
     def log_loss(actual: np.ndarray, log_odds: np.ndarray) -> tuple[np.ndarray, ...]:
         chance = (1 + np.tanh(log_odds / 2)) / 2
@@ -69,9 +84,9 @@ def tweedie_problem(penalty: float, power: float, mean_amount: float) -> Problem
 
 
 class GlmModel(Model, DefaultParamsReadable, DefaultParamsWritable):
-    """Adds the probability or the expected amount as `prediction` to rows with a `features` vector."""
+    """Adds the probability or the expected amount as `prediction` to prepared rows."""
 
-    link = Param(Params._dummy(), "link", "logit or log", TypeConverters.toString)
+    link = Param(Params._dummy(), "link", "identity, logit or log", TypeConverters.toString)
     weights = Param(Params._dummy(), "weights", "the intercept, then the coefficients", TypeConverters.toListFloat)
 
     @property
@@ -84,28 +99,60 @@ class GlmModel(Model, DefaultParamsReadable, DefaultParamsWritable):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         coefficients = f"array({literals(self.coefficients.toArray().tolist())})"
-        terms = f"zip_with(_values, {coefficients}, (value, coefficient) -> value * coefficient)"
-        linear = f"aggregate({terms}, {literal(self.intercept)}, (sum, term) -> sum + term)"
+        numbers = f"transform(input_numbers, (value, place) -> value * {coefficients}[place])"
+        categories = f"transform(input_places, place -> IF(place < 0, 0D, {coefficients}[place]))"
+        linear = f"aggregate({numbers} || {categories}, {literal(self.intercept)}, (sum, term) -> sum + term)"
         prediction = INVERSE_LINKS[self.getOrDefault(self.link)].format(linear)
-        values = dataset.withColumn("_values", vector_to_array(F.col("features")))
-        # Naming the values twice keeps Spark from moving their compiled preparation into the interpreted lambda.
-        return values.selectExpr("* EXCEPT (_values)", f"IF(size(_values) > 0, {prediction}, NULL) AS prediction")
+        # Naming the inputs twice keeps Spark from moving their compiled preparation into the interpreted lambdas.
+        has_inputs = "size(input_numbers) + size(input_places) > 0"
+        return dataset.selectExpr("*", f"IF({has_inputs}, {prediction}, NULL) AS prediction")
 
 
 def solve(rows: DataFrame, inputs: int, problems: Sequence[Problem]) -> list[GlmModel]:
-    """One model per problem, for rows with `actual` and a `features` vector of that many inputs."""
-    rows = rows.select("actual", vector_to_array(F.col("features")).alias("inputs"))
+    """One model per problem, for prepared rows with `actual` and that many inputs."""
+    rows = rows.select("actual", "input_numbers", "input_places").persist()
     searches = [_Search(problem, inputs) for problem in problems]
-    for _ in range(MAX_PASSES):
-        running = [search for search in searches if not search.is_done]
-        if not running:
-            return [search.model() for search in searches]
-        trials = [(search.problem.row_loss, search.weights) for search in running]
-        for search, derivatives in zip(running, _mean_derivatives(rows, inputs, trials), strict=True):
-            search.advance(*derivatives)
+    try:
+        for _ in range(MAX_PASSES):
+            running = [search for search in searches if not search.is_done]
+            if not running:
+                return [search.model() for search in searches]
+            trials = [(search.problem.row_loss, search.weights) for search in running]
+            for search, derivatives in zip(running, _mean_derivatives(rows, inputs, trials), strict=True):
+                search.advance(*derivatives)
+    finally:
+        rows.unpersist()
     raise ArithmeticError(f"the fit did not converge in {MAX_PASSES} passes")
 
 
+@dataclass(frozen=True)
+class _Curvature:
+    """The cells of a symmetric matrix that are not zero."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    def solve(self, added_diagonal: np.ndarray, target: np.ndarray) -> np.ndarray:
+        width = len(target)
+        if width <= MAX_DENSE_WIDTH:
+            matrix = np.diag(added_diagonal)
+            matrix[self.rows, self.columns] += self.values
+            return np.linalg.solve(matrix, target)
+        diagonal = added_diagonal + np.bincount(self.rows, self.values * (self.rows == self.columns), width)
+        solution, residual, direction = np.zeros(width), target, target / diagonal
+        error = first_error = residual @ direction
+        for _ in range(width):
+            if error <= TOLERANCE**2 * first_error:
+                break
+            bent = added_diagonal * direction + np.bincount(self.rows, self.values * direction[self.columns], width)
+            length = error / (direction @ bent)
+            solution, residual = solution + length * direction, residual - length * bent
+            error, last_error = residual @ (residual / diagonal), error
+            direction = residual / diagonal + error / last_error * direction
+        return solution
+
+
 class _Search:
     """The best weights so far, and the step from there that is being tried."""
 
@@ -121,15 +168,16 @@ class _Search:
     def weights(self) -> np.ndarray:
         return self.best - self.step
 
-    def advance(self, loss: float, gradient: np.ndarray, curvature: np.ndarray) -> None:
+    def advance(self, loss: float, gradient: np.ndarray, curvature: _Curvature) -> None:
         loss += self.penalties @ self.weights**2 / 2
         if not loss <= self.least_loss:
             self.step = self.step / 2
             return
         self.best, self.least_loss = self.weights, loss
         gradient = gradient + self.penalties * self.best
-        self.step = np.linalg.solve(curvature + np.diag(self.penalties), gradient)
-        self.is_done = gradient @ self.step <= TOLERANCE * loss
+        self.step = curvature.solve(self.penalties, gradient)
+        # For squared error the first step is the last.
+        self.is_done = self.problem.link == "identity" or gradient @ self.step <= TOLERANCE * loss
 
     def model(self) -> GlmModel:
         model = GlmModel()
@@ -140,22 +188,55 @@ class _Search:
 
 def _mean_derivatives(
     rows: DataFrame, inputs: int, trials: Sequence[tuple[RowLoss, np.ndarray]]
-) -> list[tuple[float, np.ndarray, np.ndarray]]:
-    """The loss, gradient and curvature at each trial's weights, in one pass."""
-    width = 1 + inputs
+) -> list[tuple[float, np.ndarray, _Curvature]]:
+    """The loss, gradient and curvature at each trial's weights, in one pass.
+
+    All are summed as numbered cells: first those of the curvature, then the gradient, the loss and the row count.
+    """
+    width, names = 1 + inputs, [f"trial_{index}" for index in range(len(trials))]
+    gradient_cell, loss_cell = width * width, width * width + width
+
+    def cells_of(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Cell numbers, each with a row of what the trials add to it."""
+        numbers, places = (batch[name].flatten().to_numpy().reshape(len(batch), -1) for name in batch.schema.names[1:])
+        dense, seen, places = np.column_stack([np.ones(len(batch)), numbers]), places >= 0, places + np.int64(1)
+        dense_places = np.arange(dense.shape[1])
+        figures = (
+            row_loss(batch["actual"].to_numpy(), dense @ weights[dense_places] + (weights[places] * seen).sum(axis=1))
+            for row_loss, weights in trials
+        )
+        losses, slopes, bends = map(np.column_stack, zip(*figures))
+        yield loss_cell + np.arange(2), np.vstack([losses.sum(axis=0), np.full(len(trials), len(batch))])
+        yield gradient_cell + dense_places, dense.T @ slopes
+        squares = np.column_stack([((dense.T * bend) @ dense).ravel() for bend in bends.T])
+        yield np.add.outer(dense_places * width, dense_places).ravel(), squares
+        for place, has_one in zip(places.T, seen.T):
+            order = np.flatnonzero(has_one)[np.argsort(place[has_one])]
+            categories, starts = np.unique(place[order], return_index=True)
+            yield gradient_cell + categories, np.add.reduceat(slopes[order], starts)
+            sums = np.column_stack([np.add.reduceat((dense.T * bend).T[order], starts).ravel() for bend in bends.T])
+            yield np.add.outer(categories * width, dense_places).ravel(), sums
+            yield np.add.outer(categories, dense_places * width).ravel(), sums
+            for other, has_other in zip(places.T, seen.T):
+                yield (place * width + other)[has_one & has_other], bends[has_one & has_other]
 
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((len(trials), 2 + width + width * width))
+        cells, totals = np.empty(0, np.int64), np.empty((0, len(trials)))
         for batch in batches:
-            design = np.ones((batch.num_rows, width))
-            design[:, 1:] = batch["inputs"].flatten().to_numpy().reshape(batch.num_rows, inputs)
-            for total, (row_loss, weights) in zip(totals, trials, strict=True):
-                loss, slope, bend = row_loss(batch["actual"].to_numpy(), design @ weights)
-                weighted = design * np.sqrt(bend)[:, None]
-                total += np.concatenate([[batch.num_rows, loss.sum()], slope @ design, (weighted.T @ weighted).ravel()])
-        yield pa.record_batch({"cell": np.arange(totals.size), "part": totals.ravel()})
-
-    cells = summarize(rows.mapInArrow(of_partition, "cell bigint, part double"), ["cell"], {"total": "sum(part)"})
-    sums = cells.toArrow().sort_by("cell")["total"].to_numpy().reshape(len(trials), -1)
-    means = sums[:, 1:] / sums[:, :1]
-    return [(mean[0], mean[1 : 1 + width], mean[1 + width :].reshape(width, width)) for mean in means]
+            numbered, parts = map(np.concatenate, zip((cells, totals), *cells_of(batch)))
+            cells, which = np.unique(numbered, return_inverse=True)
+            totals = np.column_stack([np.bincount(which, part) for part in parts.T])
+        yield pa.record_batch([cells, *totals.T], names=["cell", *names])
+
+    parts = rows.mapInArrow(of_partition, ", ".join(["cell bigint", *(f"{name} double" for name in names)]))
+    table = summarize(parts, ["cell"], {name: f"sum({name})" for name in names}).toArrow().sort_by("cell")
+    cells, *sums = (column.to_numpy() for column in table.columns)
+    square = np.searchsorted(cells, gradient_cell)
+    return [
+        (
+            means[-2],
+            np.bincount(cells[square:-2] - gradient_cell, means[square:-2], width),
+            _Curvature(*np.divmod(cells[:square], width), means[:square]),
+        )
+        for means in (totals / totals[-1] for totals in sums)
+    ]

@@ -1,18 +1,18 @@
 """The kinds of model, with settings in a modeller's terms.
 
-Every level of every boosted tree is one pass over the training rows, so the defaults keep trees
-few. MLlib's first tree is not shrunk by the learning rate, which makes up for much of that.
+Every level of every boosted tree is one pass over the training rows, so trees are grown only while
+they still help on held-out rows.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import ClassVar
 
-from pyspark.ml import Model
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, LinearRegression, LinearRegressionModel
-from pyspark.sql import Column
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.defaults import SEED
@@ -20,6 +20,10 @@ from almoner.evaluation.comparison import CLASSIFICATION, REGRESSION
 from almoner.modeling import glm
 from almoner.modeling.training_data import TrainingSet
 
+# One donor in so many is held out to choose the number of trees. Boosting stops when a tree gains less than this share.
+HELD_OUT_EVERY = 5
+MIN_TREE_GAIN = 1e-5
+
 
 class Learner:
     """A kind of model with its settings."""
@@ -36,6 +40,10 @@ class Learner:
     def fit(self, data: TrainingSet) -> Model:
         raise NotImplementedError
 
+    def fit_for_trial(self, data: TrainingSet) -> Model:
+        """A model that is only compared with others and then dropped."""
+        return self.fit(data)
+
     def predicted(self) -> Column:
         """The probability or amount in rows that the fitted model has transformed."""
         return F.col("prediction")
@@ -73,13 +81,15 @@ class Logistic(Glm):
 class Tweedie(Glm):
     """A log-link model for amounts that are often zero and heavy-tailed; negative ones count as zero.
 
-    Minimises half the mean deviance plus `alpha / 2` times the squared coefficients.
+    Minimises half the mean deviance plus `alpha / 2` times the squared coefficients. The default
+    penalty is strong, as cross-validation asks: under a weak one, predictions for donors far
+    outside the training range grow exponentially.
     """
 
     kind, task = "tweedie", REGRESSION
 
     power: float = 1.5
-    alpha: float = 1.0
+    alpha: float = 1_000.0
 
     def __post_init__(self):
         if not (1 < self.power < 2 and self.alpha > 0):
@@ -93,37 +103,57 @@ class Tweedie(Glm):
 
 
 @dataclass(frozen=True)
-class Ridge(Learner):
+class Ridge(Glm):
     """Minimises the summed squared error plus `alpha` times the squared coefficients, in one pass."""
 
-    kind, task, model_class = "ridge", REGRESSION, LinearRegressionModel
+    kind, task = "ridge", REGRESSION
 
     alpha: float = 1.0
 
-    def fit(self, data: TrainingSet) -> Model:
-        # MLlib averages the error and divides its penalty by the label's deviation.
-        penalty = self.alpha * data.label_deviation / data.size
-        estimator = LinearRegression(labelCol="actual", regParam=penalty, standardization=False, solver="normal")
-        # With a constant input MLlib solves the normal equations by iteration, and would stop far too early.
-        return estimator.setMaxIter(10_000).setTol(1e-11).fit(data.rows)
+    def problem(self, data: TrainingSet) -> glm.Problem:
+        return glm.ridge_problem(self.alpha / data.size)
 
 
 @dataclass(frozen=True)
 class BoostedTrees(Learner):
-    """Each split may choose from `feature_share` of the inputs, and each tree sees `row_share` of the rows."""
+    """Each split may choose from `feature_share` of the inputs, and each tree sees `row_share` of the rows.
+
+    Without a number of `trees`, up to `max_trees` are grown on four fifths of the donors until the
+    loss on the rest stops falling. That many are then grown on all of them.
+    """
+
+    estimator: ClassVar[type[Estimator]]
 
-    trees: int = 40
+    trees: int | None = None
     depth: int = 4
     learning_rate: float = 0.1
     min_leaf_rows: int = 20
     feature_share: float = 1.0
     row_share: float = 1.0
     seed: int = SEED
+    max_trees: int = 1_000
+
+    def fit(self, data: TrainingSet) -> Model:
+        trees = self.trees or len(self.fit_for_trial(data).treeWeights)
+        return self.estimator(maxIter=trees, **self._settings()).fit(self._weighted(data))
+
+    def fit_for_trial(self, data: TrainingSet) -> Model:
+        if self.trees:
+            return self.fit(data)
+        rows = self._weighted(data).selectExpr("*", f"hash(donor_id, {self.seed}) % {HELD_OUT_EVERY} = 0 AS held_out")
+        if not rows.selectExpr("bool_or(held_out) AND NOT bool_and(held_out)").first()[0]:
+            return replace(self, trees=1).fit(data)
+        smaller = replace(self, min_leaf_rows=self.min_leaf_rows - self.min_leaf_rows // HELD_OUT_EVERY)
+        stopping = {"maxIter": self.max_trees, "validationIndicatorCol": "held_out", "validationTol": MIN_TREE_GAIN}
+        return self.estimator(**stopping, **smaller._settings()).fit(rows)
+
+    def _weighted(self, data: TrainingSet) -> DataFrame:
+        return data.rows.selectExpr("*", "1D AS weight")
 
     def _settings(self) -> dict:
         return {
             "labelCol": "actual",
-            "maxIter": self.trees,
+            "weightCol": "weight",
             "maxDepth": self.depth,
             "stepSize": self.learning_rate,
             "minInstancesPerNode": self.min_leaf_rows,
@@ -137,18 +167,17 @@ class BoostedTrees(Learner):
 class BoostedClassifier(BoostedTrees):
     """Boosted trees for the log loss. If `balanced`, the two classes get equal total weight."""
 
-    kind, task, model_class = "boosted_classifier", CLASSIFICATION, GBTClassificationModel
+    kind, task, estimator, model_class = "boosted_classifier", CLASSIFICATION, GBTClassifier, GBTClassificationModel
 
     learning_rate: float = 0.03
     min_leaf_rows: int = 300
     feature_share: float = 0.6
     balanced: bool = True
 
-    def fit(self, data: TrainingSet) -> Model:
+    def _weighted(self, data: TrainingSet) -> DataFrame:
         class_size = f"IF(actual = 1, {data.positives}, {data.size - data.positives})"
         weight = f"{data.size} / (2D * {class_size})" if self.balanced else "1D"
-        weighted = data.rows.selectExpr("*", f"{weight} AS weight")
-        return GBTClassifier(weightCol="weight", **self._settings()).fit(weighted)
+        return data.rows.selectExpr("*", f"{weight} AS weight")
 
     def predicted(self) -> Column:
         return vector_to_array(F.col("probability"))[1]
@@ -158,10 +187,10 @@ class BoostedClassifier(BoostedTrees):
 class BoostedRegressor(BoostedTrees):
     """Boosted trees for the squared error."""
 
-    kind, task, model_class = "boosted_regressor", REGRESSION, GBTRegressionModel
+    kind, task, estimator, model_class = "boosted_regressor", REGRESSION, GBTRegressor, GBTRegressionModel
 
-    def fit(self, data: TrainingSet) -> Model:
-        return GBTRegressor(**self._settings()).fit(data.rows)
+    trees: int | None = 100
+    max_trees: int = 100
 
 
 LEARNERS = {learner.kind: learner for learner in (Logistic, Ridge, Tweedie, BoostedClassifier, BoostedRegressor)}

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from almoner.functions.sql import literal, quoted
 from almoner.modeling.calibration import ISOTONIC, Calibration
 from almoner.modeling.learners import LEARNERS, Learner
-from almoner.modeling.preparation import Preparation
+from almoner.modeling.preparation import PREPARED, Preparation
 from almoner.modeling.training_data import TrainingData, TrainingSet, actual
 from almoner.operators.concurrency import map_concurrently
 from almoner.operators.frames import require_columns
@@ -28,11 +28,11 @@ class Member:
     weight: float = 1.0
 
     def score_prepared(self, prepared: DataFrame, output: str = "predicted") -> DataFrame:
-        """Swap the `features` vector for the prediction."""
+        """Swap the `PREPARED` columns for the prediction."""
         scored = self.model.transform(prepared).withColumn("_score", self.learner.predicted())
         if self.calibration is not None:
             scored = self.calibration.apply(scored, "_score")
-        return scored.drop("features", "rawPrediction", "probability", "prediction").withColumnRenamed("_score", output)
+        return scored.drop(*PREPARED, "rawPrediction", "probability", "prediction").withColumnRenamed("_score", output)
 
 
 @dataclass(frozen=True)

@@ -2,17 +2,23 @@
 
 MLlib's own stages use approximate medians and sample deviations, and pass over the data once per
 stage and fold. Here one sort gives the exact statistics of all columns for all folds.
+
+A row holds one code per text column, however many categories that column has. Only the model and
+the preparation grow with their number.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import cached_property
+from itertools import accumulate
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almoner.functions.sql import flag, literal, literals, quoted
+from almoner.functions.sql import literal, literals, quoted
 from almoner.modeling.columns import split_by_type
 from almoner.operators.concurrency import run_concurrently
 from almoner.operators.frames import melt, require_columns, summarize
@@ -20,8 +26,8 @@ from almoner.operators.ordering import distribution, quantile_position, value_at
 
 MISSING_CATEGORY = "missing"
 
-# Every category becomes a model input, so there is a limit to how many make sense.
-MAX_CATEGORIES = 4_000
+# A row's inputs in two forms: its numbers and the places of its categories, and one vector for MLlib.
+PREPARED = ("input_numbers", "input_places", "features")
 
 
 @dataclass(frozen=True)
@@ -36,7 +42,6 @@ class Scaling:
 @dataclass(frozen=True)
 class ModelInput:
     name: str
-    expression: str
     training_mean: float
     scale: float | None
 
@@ -48,34 +53,40 @@ class Preparation:
     scalings: Mapping[str, Scaling]
     categories: Mapping[str, Mapping[str, float]]
 
-    @property
+    @cached_property
     def inputs(self) -> list[ModelInput]:
         """The model's inputs in order. A category unseen in training sets none of them."""
-        numbers = [
-            ModelInput(
-                f"num__{name}",
-                f"(coalesce({_number(name)}, {literal(s.median)}) - {literal(s.mean)}) * {literal(1 / s.scale)}",
-                0.0,
-                s.scale,
-            )
-            for name, s in self.scalings.items()
-        ]
-        return numbers + [
-            ModelInput(f"cat__{name}_{value}", flag(f"{_category(name)} = {literal(value)}"), share, None)
+        return [ModelInput(f"num__{name}", 0.0, scaling.scale) for name, scaling in self.scalings.items()] + [
+            ModelInput(f"cat__{name}_{value}", share, None)
             for name, shares in self.categories.items()
             for value, share in shares.items()
         ]
 
-    def with_values(self, donors: DataFrame) -> DataFrame:
-        """Add the inputs as the array `input_values`. Columns are found by name."""
+    def with_vector(self, donors: DataFrame) -> DataFrame:
+        """Add the `PREPARED` columns. Features are found by name, and an unseen category has the place -1."""
         require_columns(donors.columns, [*self.scalings, *self.categories], "the model's input")
-        values = ", ".join(model_input.expression for model_input in self.inputs)
-        return donors.selectExpr("*", f"CAST(array({values}) AS ARRAY<DOUBLE>) AS input_values")
+        numbers = ", ".join(
+            f"(coalesce({_number(name)}, {literal(s.median)}) - {literal(s.mean)}) * {literal(1 / s.scale)}"
+            for name, s in self.scalings.items()
+        )
+        known = {name: list(shares) for name, shares in self.categories.items() if shares}
+        coded, codes = with_category_codes(donors, known)
+        sizes = dict(zip(codes, map(len, known.values()), strict=True))
+        firsts = accumulate(sizes.values(), initial=len(self.scalings))
+        places = ", ".join(f"IF({code} < {sizes[code]}, {first} + {code}, -1)" for code, first in zip(codes, firsts))
+        rows = coded.selectExpr(
+            "*",
+            f"CAST(array({numbers}) AS ARRAY<DOUBLE>) AS input_numbers",
+            f"CAST(array({places}) AS ARRAY<INT>) AS input_places",
+        )
+        others = [quoted(name) for name in donors.columns if name != "features"]
+        # Without its metadata, MLlib's trees split every input at a threshold.
+        vector = F.col("_vector").alias("features", metadata={"prepared": True})
+        return _with_sparse_vector(rows, len(self.scalings), sizes).select(*others, *PREPARED[:2], vector)
 
-    def with_vector(self, donors: DataFrame) -> DataFrame:
-        """Add the inputs as the vector `features` that MLlib expects."""
-        vector = array_to_vector(F.col("input_values"))
-        return self.with_values(donors).withColumn("features", vector).drop("input_values")
+    def with_values(self, donors: DataFrame) -> DataFrame:
+        """Add all inputs as the array `input_values`."""
+        return self.with_vector(donors).withColumn("input_values", vector_to_array(F.col("features"))).drop(*PREPARED)
 
     def long_values(self, donors: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One row per donor row and input, with the input's name as `feature` and its `value`."""
@@ -91,6 +102,36 @@ class Preparation:
         return cls({name: Scaling(**scaling) for name, scaling in content["scalings"].items()}, content["categories"])
 
 
+def with_category_codes(rows: DataFrame, categories: Mapping[str, Sequence[str]]) -> tuple[DataFrame, list[str]]:
+    """Add, and name, a column per text column with the value's place among its categories, or else their number."""
+    if not categories:
+        return rows, []
+    texts, codes = ([f"_{kind}_{index}" for index in range(len(categories))] for kind in ("text", "code"))
+    filled = rows.selectExpr("*", *(f"{_category(name)} AS {text}" for name, text in zip(categories, texts)))
+    indexer = StringIndexerModel.from_arrays_of_labels(list(map(list, categories.values())), texts, codes, "keep")
+    return indexer.transform(filled).drop(*texts), codes
+
+
+def _with_sparse_vector(rows: DataFrame, numbers: int, sizes: Mapping[str, int]) -> DataFrame:
+    """Add `_vector`: the `input_numbers`, then one input for each of the so many categories of every code column."""
+    dense = array_to_vector(F.col("input_numbers"))
+    if not sizes:
+        return rows.withColumn("_vector", dense)
+    # Told these sizes, MLlib's stages need no pass over the rows. The code of an unseen value is the one dropped.
+    declared = rows.select(
+        "*",
+        dense.alias("_dense", metadata={"ml_attr": {"num_attrs": numbers}}),
+        *(
+            F.col(code).alias(f"{code}_sized", metadata={"ml_attr": {"type": "nominal", "num_vals": size + 1}})
+            for code, size in sizes.items()
+        ),
+    )
+    flags = [f"{code}_flags" for code in sizes]
+    encoder = OneHotEncoder(inputCols=[f"{code}_sized" for code in sizes], outputCols=flags, dropLast=True)
+    assembler = VectorAssembler(inputCols=["_dense"] * bool(numbers) + flags, outputCol="_vector", handleInvalid="keep")
+    return assembler.transform(encoder.fit(declared).transform(declared))
+
+
 def fit_preparation(train: DataFrame, features: Sequence[str]) -> Preparation:
     return fit_preparations(train, features, ["true"])[0]
 
@@ -117,9 +158,7 @@ def category_shares(
         cells = ", ".join(f"{literal(name)}, {_category(name)}" for name in columns)
         values = rows.selectExpr(*subsets, f"stack({len(columns)}, {cells}) AS (feature, category)")
         sizes = {subset: f"count_if({subset})" for subset in subsets}
-        counts = summarize(values, ["feature", "category"], sizes).take(MAX_CATEGORIES + 1)
-    if len(counts) > MAX_CATEGORIES:
-        raise ValueError(f"{', '.join(columns)} hold over {MAX_CATEGORIES} categories; exclude the ones that are ids")
+        counts = summarize(values, ["feature", "category"], sizes).collect()
 
     def shares(subset: str, name: str) -> dict[str, float]:
         seen = {row.category: row[subset] for row in counts if row.feature == name and row[subset]}

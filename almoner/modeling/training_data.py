@@ -1,27 +1,30 @@
-"""Training rows, divided into folds and prepared once for all the models that learn from them."""
+"""Training rows, stored once for all folds and models. Each fold's preparation is applied as they are read."""
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
 from almoner.defaults import SEED
 from almoner.functions.sql import quoted
-from almoner.modeling.preparation import Preparation, fit_preparations
+from almoner.modeling.preparation import PREPARED, Preparation, fit_preparations
 from almoner.operators.concurrency import map_concurrently, run_concurrently
 from almoner.operators.frames import summarize
-from almoner.operators.ordering import positions
 from almoner.sources.folders import checkpoint
 
 # A fit passes over its rows hundreds of times, so each task should be worth starting and fit in memory.
 MIN_VALUES_PER_TASK = 200_000
 MAX_VALUES_PER_TASK = 4_000_000
 
+# Chance alone deals a larger class into folds that differ by a few percent at most.
+EXACTLY_DEALT_ROWS = 20_000
+
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Prepared rows to learn from and rows held out from that, both with `actual` and `features`."""
+    """Prepared rows to learn from and rows held out from that, both with `donor_id` and `actual`."""
 
     rows: DataFrame
     held_out: DataFrame
@@ -29,7 +32,6 @@ class TrainingSet:
     size: int
     positives: int
     positive_total: float | None
-    label_deviation: float | None
 
 
 @dataclass(frozen=True)
@@ -47,10 +49,21 @@ def actual(label: str) -> str:
 
 
 def with_folds(rows: DataFrame, folds: int, seed: int = SEED) -> DataFrame:
-    """Add a random `fold`, dealt out so that sizes and shares of positive `actual` differ by one row at most."""
-    shuffled = ["actual > 0", f"xxhash64(donor_id, {seed})", "donor_id"]
-    numbered = positions(rows.selectExpr("*", "0 AS _everyone"), ["_everyone"], shuffled)
-    return numbered.selectExpr(*map(quoted, rows.columns), f"int(pmod(position, {folds})) AS fold")
+    """Add a random `fold` from a hash of the donor, so that folds have even sizes and shares of positive `actual`.
+
+    Each fold gets a range of hashes. A rare class could miss a range by chance, so its ranges are
+    cut at its own hashes, which evens them to one row.
+    """
+    draw, dealt, fold_of = f"xxhash64(donor_id, {seed})", 0, {}
+    for in_class in ("actual > 0", "actual <= 0"):
+        draws = sorted(row[0] for row in rows.where(in_class).selectExpr(draw).take(EXACTLY_DEALT_ROWS + 1))
+        if len(draws) > EXACTLY_DEALT_ROWS:
+            cuts = [fold * 2**64 // folds - 2**63 for fold in range(1, folds)]
+        else:
+            sizes = (len(range((fold - dealt) % folds, len(draws), folds)) for fold in range(folds))
+            cuts, dealt = [draws[first] for first in accumulate(sizes) if first < len(draws)], len(draws)
+        fold_of[in_class] = " + ".join(["0", *(f"int({draw} >= {cut})" for cut in cuts)])
+    return rows.selectExpr("*", f"IF(actual > 0, {', '.join(fold_of.values())}) AS fold")
 
 
 def lay_out(donors: DataFrame, values: int, fits: int = 1) -> DataFrame:
@@ -66,13 +79,11 @@ def lay_out(donors: DataFrame, values: int, fits: int = 1) -> DataFrame:
 def prepare_training(
     train: DataFrame, features: Sequence[str], label: str, folds: int = 0, seed: int = SEED
 ) -> TrainingData:
-    """Fit the preparations and store the prepared rows, so that no fit has to derive them again."""
+    """Store the rows that training needs, and fit the preparation of the whole and of every fold."""
     spark = train.sparkSession
     rows = train.selectExpr("donor_id", actual(label), *map(quoted, features))
-    if folds:
-        # Only the ids are sorted; the wide rows meet their fold in an ordinary join.
-        dealt = with_folds(rows.select("donor_id", "actual"), folds, seed).drop("actual")
-        rows = checkpoint(rows.join(dealt, "donor_id"))
+    values = rows.count() * len(features)
+    rows = checkpoint(lay_out(with_folds(rows, folds, seed) if folds else rows, values, fits=max(folds, 1)))
     subsets = ["true", *(f"fold <> {fold}" for fold in range(folds))]
     label_figures = {f"subset_{index}": _label_figures(subset) for index, subset in enumerate(subsets)}
     preparations, figures = run_concurrently(
@@ -80,9 +91,8 @@ def prepare_training(
     )
 
     def training_set(index: int) -> TrainingSet:
-        laid_out = lay_out(rows, figures[index].size * len(preparations[index].inputs), fits=folds if index else 1)
-        vectors = preparations[index].with_vector(laid_out)
-        prepared = checkpoint(vectors.selectExpr("actual", "features", f"{subsets[index]} AS learned_from"))
+        vectors = preparations[index].with_vector(rows)
+        prepared = vectors.selectExpr("donor_id", "actual", *PREPARED, f"{subsets[index]} AS learned_from")
         return TrainingSet(
             prepared.where("learned_from"), prepared.where("NOT learned_from"), preparations[index], *figures[index]
         )
@@ -92,9 +102,8 @@ def prepare_training(
 
 
 def _label_figures(subset: str) -> str:
-    """The last four fields of a `TrainingSet`, as one aggregate."""
+    """The last three fields of a `TrainingSet`, as one aggregate."""
     return f"""struct(
         count_if({subset}) AS size,
         count_if({subset} AND actual > 0) AS positives,
-        sum(IF({subset} AND actual > 0, actual, 0)) AS positive_total,
-        stddev_pop(IF({subset}, actual, NULL)) AS label_deviation)"""
+        sum(IF({subset} AND actual > 0, actual, 0)) AS positive_total)"""

@@ -1,16 +1,17 @@
 import json
 from datetime import date
+from unittest import mock
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from almoner.modeling import queries
+from almoner.modeling import queries, training_data
 from almoner.modeling.calibration import Calibration
 from almoner.modeling.core_frame import GIVES, REVENUE
 from almoner.modeling.learners import BoostedClassifier, BoostedRegressor, Logistic, Ridge, Tweedie
 from almoner.modeling.models import FittedModel, blend, train, train_calibrated
-from almoner.modeling.preparation import MAX_CATEGORIES, fit_preparation
+from almoner.modeling.preparation import fit_preparation
 from almoner.modeling.training_data import prepare_training, with_folds
 from almoner.modeling.tuning import CANDIDATES, Candidate, tune
 from almoner.operators.frames import small_frame
@@ -73,9 +74,51 @@ def test_preparation_learns_only_from_training_rows(spark):
     assert values == pytest.approx(expected)
 
 
-def test_an_id_mistaken_for_a_category_is_refused(spark):
-    with pytest.raises(ValueError, match="categories"):
-        fit_preparation(spark.range(MAX_CATEGORIES + 1).selectExpr("string(id) AS code"), ["code"])
+def test_thousands_of_categories_are_encoded_sparsely_and_fitted_exactly(spark):
+    table = spark.range(0, 15_000, 1, 2).selectExpr(
+        "id AS donor_id",
+        "pmod(hash(id), 100) / 50 - 1 AS x",
+        "IF(id % 5000 = 0, '', string(id % 5000)) AS code",
+        "string(id % 7) AS weekday",
+        "double(x + id % 2 + pmod(hash(id, 1), 100) / 50 > 1.5) AS label_gives",
+    )
+    data = prepare_training(table, ["x", "code", "weekday"], "label_gives")
+    assert len(data.whole.rows.first().features.indices) == 3
+    values = dict(data.whole.preparation.long_values(table.where("donor_id = 4321"), []).collect())
+    assert len(values) == 5_008
+    assert {name for name, value in values.items() if value == 1} == {"cat__code_4321", "cat__weekday_2"}
+
+    model = train(Logistic(), data)
+    scored = model.score(table, "code", "label_gives").toPandas()
+    coefficients = dict(zip(values, model.members[0].model.coefficients, strict=True))
+    # At the minimum, a category's coefficient is the sum of its rows' residuals.
+    for code, residual in (scored.label_gives - scored.predicted).groupby(scored.code).sum().items():
+        assert coefficients[f"cat__code_{code}"] == pytest.approx(residual, abs=1e-7)
+
+
+def test_all_folds_share_one_stored_table(donors):
+    with mock.patch.object(training_data, "checkpoint", wraps=checkpoint) as stored:
+        assert len(prepare_training(donors, FEATURES, "label_gives", folds=5).folds) == 5
+    assert stored.call_count == 1
+
+
+def test_a_large_class_is_dealt_by_hash_and_a_rare_one_exactly(spark):
+    rows = spark.range(60_000).selectExpr("id AS donor_id", "double(id < 5) AS actual")
+    sizes = with_folds(rows, 5).toPandas().groupby("fold").actual.agg(["size", "sum"])
+    assert sizes["sum"].tolist() == [1] * 5
+    assert sizes["size"].to_numpy() == pytest.approx(12_000, rel=0.03)
+
+
+def test_held_out_loss_chooses_the_number_of_trees(prepared):
+    data, learner = prepared["label_gives"].whole, BoostedClassifier(depth=2, learning_rate=0.3, min_leaf_rows=5)
+    assert len(learner.fit(data).treeWeights) == len(learner.fit_for_trial(data).treeWeights) < 50
+
+
+def test_the_default_tweedie_model_stays_sane_out_of_time(spark, medium):
+    frame, _ = brute_force.core_inputs(medium)
+    means, later = predictions(queries.train_tweedie, spark, medium, frame).loc["oot"], frame.loc["oot", REVENUE]
+    assert means.max() < later.max()
+    assert ((means - later) ** 2).mean() < ((frame.loc["train", REVENUE].mean() - later) ** 2).mean()
 
 
 def test_folds_are_even_and_independent_of_partitioning(donors):
