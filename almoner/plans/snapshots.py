@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from almoner.defaults import ELIGIBILITY_MONTHS
 from almoner.features.timeline import KEY, GiftTimeline, months_before, next_days
-from almoner.functions.aggregates import any_row, masked, tally, total
+from almoner.functions.aggregates import any_row, masked, total
 from almoner.functions.sql import literal
 from almoner.operators.frames import attach, summarize
 from almoner.operators.hot_keys import median
@@ -23,29 +23,37 @@ LABEL_DAYS = 90
 def snapshots(timeline: GiftTimeline) -> DataFrame:
     """Per date and recent giver, a few features and whether they gave in the next 90 days.
 
-    A gift counts at every later date but reaches a median for a year only, so the medians, which
-    cost far more per row than the sums, get a pass of their own.
+    The windows of all dates cut time into a few dozen periods. Gifts are first summed per donor
+    and period, however many there are, and each date adds up its periods. Single gifts are
+    repeated per date only for the median, and only for the year in which they reach it.
     """
     dates, past = timeline.dates, "days_ahead < 0"
     last_year = f"{past} AND payment_date >= {months_before(dates, 12)}"
     measures = {
-        "lifetime_gift_count": tally(past),
-        "lifetime_amount": total("payment_amount", past),
+        "lifetime_gift_count": total("gifts", past),
+        "lifetime_amount": total("dollars", past),
         "days_since_last_gift": f"-{masked('max(days_ahead)', past)}",
-        "gift_count_12m": tally(last_year),
-        "gift_amount_12m": total("payment_amount", last_year),
+        "gift_count_12m": total("gifts", last_year),
+        "gift_amount_12m": total("dollars", last_year),
     }
     typical = {"median_gift_amount_12m": median("payment_amount")}
     label = {f"label_will_give_next_{LABEL_DAYS}d": f"double({any_row(next_days(LABEL_DAYS))})"}
 
-    def sums(gifts: DataFrame) -> DataFrame:
-        relevant = gifts.where(f"payment_date < date_add({literal(max(dates))}, {LABEL_DAYS})")
-        donors = summarize(timeline.ahead(relevant).where(f"days_ahead < {LABEL_DAYS}"), KEY, measures | label)
-        return donors.where(f"date_sub(as_of, days_since_last_gift) >= {months_before(dates, ELIGIBILITY_MONTHS)}")
-
+    periods = timeline.ahead(_period_sums(timeline).repartition("donor_id")).where(f"days_ahead < {LABEL_DAYS}")
+    is_recent = f"date_sub(as_of, days_since_last_gift) >= {months_before(dates, ELIGIBILITY_MONTHS)}"
+    donors = summarize(periods, KEY, measures | label).where(is_recent)
     medians = timeline.summarize(lambda gifts: timeline.since(gifts, days_back=366).where(last_year), typical)
-    rows = attach(timeline.by_donor_size(sums, sums), KEY, medians)
-    return rows.selectExpr("as_of", "donor_id", *measures, *typical, *label)
+    return attach(donors, KEY, medians).selectExpr("as_of", "donor_id", *measures, *typical, *label)
+
+
+def _period_sums(timeline: GiftTimeline) -> DataFrame:
+    """Each donor's `gifts` and `dollars` between two window edges, dated by the last of those gifts."""
+    days = [literal(day) for day in sorted(timeline.dates)]
+    edges = [edge for day in days for edge in (f"add_months({day}, -12)", day, f"date_add({day}, {LABEL_DAYS})")]
+    period = " + ".join(f"int(payment_date >= {edge})" for edge in edges)
+    gifts = timeline.gifts.where(f"payment_date < {edges[-1]}").selectExpr("*", f"{period} AS period")
+    sums = {"gifts": "count(1)", "dollars": "sum(payment_amount)", "payment_date": "max(payment_date)"}
+    return summarize(gifts, ["donor_id", "period"], sums)
 
 
 def snapshot_backfill(
