@@ -17,6 +17,7 @@ from almoner.labels import queries as labels
 from almoner.modeling import queries as modeling
 from almoner.plans import (
     best_model_run,
+    blended_run,
     cohort_datasets,
     comparison_run,
     deliveries,
@@ -60,6 +61,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         comparison_run.cohort_regressor_comparison_run,
         best_model_run.best_classifier_run,
         best_model_run.best_regressor_run,
+        blended_run.blended_classifier_run,
         scoring.score_new_donors,
         scoring.score_feature_store,
         streams.follow_share_months,

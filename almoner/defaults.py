@@ -11,6 +11,9 @@ AS_OF = date(2023, 11, 26)
 # Models learn at the first date and are tested out of time ("oot") a year later.
 SPLITS = {"train": AS_OF, "oot": AS_OF + timedelta(days=365)}
 
+# Donors are scored a week before the next Giving Tuesday.
+SCORING_DATE = date(2025, 11, 25)
+
 # A donor is modelled if they were active within this many months before the as-of date.
 ELIGIBILITY_MONTHS = 24
 

@@ -8,7 +8,13 @@ from almoner.features.giving import CHANNEL_MIX, LIFETIME, OUTCOMES, SEASONALITY
 from almoner.features.identity import DONOR_TYPE, STATUS
 from almoner.features.latest_gift import LATEST_GIFT, SHARED_WITH_LATEST_GIFT
 from almoner.features.monthly import AGAINST_PROJECT_GIVING, MONTHLY_FEATURES, membership_profile
-from almoner.features.neighbourhood import AREA_FEATURES, FIRST_POSTAL_CODE, member_postal_codes, with_area
+from almoner.features.neighbourhood import (
+    AREA_FEATURES,
+    FIRST_POSTAL_CODE,
+    charged_postal_codes,
+    member_postal_codes,
+    with_area,
+)
 from almoner.features.preferences import (
     AVAILABILITY_FEATURES,
     PROJECT_CHOICE,
@@ -73,7 +79,7 @@ def build_features(spine: DataFrame, timeline: GiftTimeline, events: DonorEvents
     """
     dates, donors = timeline.dates, spine.select(*KEY)
     if events.persons is None:
-        donors = donors.selectExpr("*", "CAST(NULL AS STRING) AS member_zip")
+        donors = attach(donors, KEY, charged_postal_codes(events.subscription_charges, dates))
     else:
         donors = attach(donors, KEY, member_postal_codes(events.persons, dates))
     plain, bulky = plain_and_bulky(GIFT_MEASURES)

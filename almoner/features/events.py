@@ -1,14 +1,20 @@
 """The event tables from which features and labels are built."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from almoner.extracts import emails, projects, shares, site, subscriptions
-from almoner.sources.schemas import WAREHOUSE
+from almoner.features.timeline import Dates
+from almoner.functions.dates import in_months_begun_before
+from almoner.operators.frames import derive, with_columns_of
+from almoner.sources.schemas import EXTRACTS, OPTIONAL, WAREHOUSE
 from almoner.sources.warehouse import Warehouse
 
+# The tables with a few rows per donor and day at most.
+ROLLUPS = ("subscription_charges", "email_months", "site_days", "share_months")
+
 SOURCE_TABLES = (
     "gifts",
     "persons",
@@ -26,9 +32,8 @@ SOURCE_TABLES = (
 class DonorEvents:
     """The extracts and the postal areas, and optionally the finer rows behind them.
 
-    Without `persons`, members who never gave have no postal code. Without `emails` and
-    `session_rows`, email and site labels come from the rollups, which know nothing of
-    campaigns, unsubscribing or logins.
+    A hand-off has no finer rows. Members' postal codes and the email and site labels then come
+    from the rollups, as far as their `OPTIONAL` columns allow.
     """
 
     gifts: DataFrame
@@ -43,34 +48,45 @@ class DonorEvents:
     session_rows: DataFrame | None = None
 
     @classmethod
-    def from_warehouse(cls, warehouse: Warehouse) -> "DonorEvents":
-        """The delivered gift table, and rollups of the other sources over their whole history."""
-        persons, raw_emails = warehouse.read("persons", "emails")
-        session_rows = site.session_rows(*warehouse.read("web_sessions", "web_users"), persons)
+    def from_warehouse(cls, warehouse: Warehouse, dates: Dates) -> "DonorEvents":
+        """The delivered gift table, rollups up to the last of the as-of dates, and finer rows from the first on."""
+        warehouse.check(*SOURCE_TABLES)
+        persons, raw_emails, share_events = warehouse.read("persons", "emails", "share_events")
+        tracker, last = (*warehouse.read("web_sessions", "web_users"), persons), max(dates)
+        earlier_emails = raw_emails.where(in_months_begun_before("sent_at", last))
         return cls(
             gifts=warehouse["gifts"],
             subscription_charges=subscriptions.subscription_charges(warehouse["recurring_payments"], persons),
-            email_months=emails.known_recipient_months(raw_emails, persons),
-            site_days=site.site_days(session_rows),
-            share_months=shares.share_months(warehouse["share_events"]),
+            email_months=emails.known_recipient_months(earlier_emails, persons),
+            site_days=site.site_days(site.session_rows(*tracker, before=last)),
+            share_months=shares.share_months(share_events.where(in_months_begun_before("event_at", last))),
             project_dates=projects.project_dates(warehouse["projects"], persons),
             zip_areas=warehouse["zip_areas"],
             persons=persons,
             emails=raw_emails,
-            session_rows=session_rows,
+            session_rows=site.session_rows(*tracker, first_day=min(dates)),
         )
 
     @classmethod
     def from_extracts(cls, extracts: Mapping[str, DataFrame], zip_areas: DataFrame) -> "DonorEvents":
         """What a hand-off of extracts, by name, has to offer."""
-        names = ("subscription_charges", "email_months", "site_days", "share_months", "project_dates")
-        return cls(gifts=as_gifts(extracts["gift_records"]), zip_areas=zip_areas, **{n: extracts[n] for n in names})
+        tables = {name: with_columns_of(extracts[name], OPTIONAL.get(name, {})) for name in (*ROLLUPS, "project_dates")}
+        return cls(gifts=as_gifts(extracts["gift_records"]), zip_areas=zip_areas, **tables)
+
+    def of_donors(self, donors: DataFrame) -> "DonorEvents":
+        """The same events, with the rollups cut to these donors. A `GiftTimeline` does that for the gifts."""
+        return replace(self, **{name: getattr(self, name).join(donors, "donor_id", "left_semi") for name in ROLLUPS})
 
 
 def as_gifts(gift_records: DataFrame) -> DataFrame:
-    """Dated gift records as a gift table; the columns that they lack are typed nulls."""
-    present = set(gift_records.columns)
-    columns = (
-        name if name in present else f"CAST(NULL AS {kind}) AS {name}" for name, kind in WAREHOUSE["gifts"].items()
-    )
-    return gift_records.where("payment_date IS NOT NULL").selectExpr(*columns)
+    """Dated gift records as a gift table; the columns that they lack are typed nulls.
+
+    A record without an id gets a hash of its columns, so that all features agree on which gift of
+    a day came last. Without a green amount, a green payment counts in full.
+    """
+    gifts = with_columns_of(gift_records.where("payment_date IS NOT NULL"), WAREHOUSE["gifts"])
+    stand_ins = {
+        "gift_id": f"coalesce(gift_id, xxhash64({', '.join(EXTRACTS['gift_records'])}))",
+        "green_payment_amount": "coalesce(green_payment_amount, int(is_green_payment) * payment_amount)",
+    }
+    return derive(gifts, stand_ins).select(*WAREHOUSE["gifts"])

@@ -18,7 +18,7 @@ from almoner.functions.aggregates import (
     total,
     variation,
 )
-from almoner.functions.dates import is_back_to_school, is_giving_tuesday, is_weekend, is_year_end
+from almoner.functions.dates import is_back_to_school, is_weekend, is_year_end
 from almoner.functions.sql import flag, ratio
 from almoner.operators.hot_keys import Measures, OrderStatistic, median
 
@@ -129,7 +129,7 @@ SEASONALITY: Measures = {
     "first_donation_dow_cos": f"cos({_FIRST_WEEKDAY_ANGLE})",
     "pct_amount_in_back_to_school": share(AMOUNT, is_back_to_school("payment_date")),
     "pct_amount_in_final_week_of_year": share(AMOUNT, is_year_end("payment_date")),
-    "has_given_during_giving_tuesday_before": any_row(is_giving_tuesday("payment_date")),
+    "has_given_during_giving_tuesday_before": any_row("on_giving_tuesday"),
     "pct_amount_on_weekends": share(AMOUNT, is_weekend("payment_date")),
     "pct_amount_in_top_month": _top_period_share(_MONTHS),
     "pct_amount_in_top_quarter": _top_period_share(_QUARTERS),

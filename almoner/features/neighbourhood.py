@@ -8,6 +8,7 @@ from almoner.functions.aggregates import first_known
 from almoner.functions.dates import local_date
 from almoner.functions.parsing import postal_number
 from almoner.functions.sql import named
+from almoner.operators.frames import summarize
 
 FIRST_POSTAL_CODE = {"gift_zip": first_known("donor_zip", GIFT_ORDER)}
 
@@ -32,6 +33,12 @@ def member_postal_codes(persons: DataFrame, dates: Dates) -> DataFrame:
     return at_dates(members, dates).where("joined < as_of").selectExpr(*KEY, "member_zip")
 
 
+def charged_postal_codes(charges: DataFrame, dates: Dates) -> DataFrame:
+    """The same from delivered charges: the `donor_zip` of the first that has one."""
+    members = at_dates(charges.where("donor_zip IS NOT NULL"), dates).where("monthly_subscription_joined_date < as_of")
+    return summarize(members, KEY, {"member_zip": first_known("donor_zip", "monthly_subscription_payment_date")})
+
+
 def with_area(donors: DataFrame, zip_areas: DataFrame) -> DataFrame:
     """Swap the `gift_zip` and `member_zip` of donor rows for `donor_zip5` and the `AREA_FEATURES`."""
     # One row per code of up to five digits: about 100,000 rows at most, at any scale.

@@ -26,7 +26,8 @@ from almoner.features.preferences import (
     diversity_profile,
     with_availability,
 )
-from almoner.features.timeline import KEY, GiftTimeline, with_distance
+from almoner.features.timeline import KEY, Dates, GiftTimeline, with_distance
+from almoner.functions.dates import GIVING_TUESDAYS, in_months_begun_before
 from almoner.operators.frames import attach
 from almoner.sources.warehouse import Source, Warehouse
 
@@ -81,9 +82,12 @@ def features_preferences(spark: SparkSession, source: Source, as_of: date = AS_O
     return _features(attach(totals, KEY, diversity_profile(timeline)), *VARIETY, *PROJECT_CHOICE)
 
 
-def features_seasonality(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
+def features_seasonality(
+    spark: SparkSession, source: Source, as_of: date = AS_OF, giving_tuesdays: Dates = GIVING_TUESDAYS
+) -> DataFrame:
     """Timing of the first gift, seasonal shares, peak periods and spread over the year."""
-    return _timeline(spark, source, as_of).profile(SEASONALITY).drop("as_of")
+    timeline = GiftTimeline(Warehouse.at(spark, source)["gifts"], [as_of], giving_tuesdays)
+    return timeline.profile(SEASONALITY).drop("as_of")
 
 
 def features_outcomes(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
@@ -100,8 +104,7 @@ def features_latest_gift(
     """
     measures = {**gift_measures("last_donation_date"), **(LATEST_ROW if whole_row else LATEST_GIFT)}
     givers = _timeline(spark, source, as_of).profile(measures)
-    sharing = sharing_profile(share_months(Warehouse.at(spark, source)["share_events"]), [as_of])
-    return _features(attach(givers, KEY, sharing), *LATEST_GIFT, *SHARED_WITH_LATEST_GIFT)
+    return _features(attach(givers, KEY, _sharing(spark, source, as_of)), *LATEST_GIFT, *SHARED_WITH_LATEST_GIFT)
 
 
 def features_monthly(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
@@ -113,19 +116,20 @@ def features_monthly(spark: SparkSession, source: Source, as_of: date = AS_OF) -
 
 def features_email(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Email volume, open and click rates, trend and recency."""
-    months = known_recipient_months(*Warehouse.at(spark, source).read("emails", "persons"))
+    emails, persons = Warehouse.at(spark, source).read("emails", "persons")
+    months = known_recipient_months(emails.where(in_months_begun_before("sent_at", as_of)), persons)
     return email_profile(months, [as_of]).drop("as_of")
 
 
 def features_site(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Recent browsing intensity, page mix, devices and cart recency."""
-    days = site_days(session_rows(*Warehouse.at(spark, source).read("web_sessions", "web_users", "persons")))
-    return site_profile(days, [as_of]).drop("as_of")
+    rows = session_rows(*Warehouse.at(spark, source).read("web_sessions", "web_users", "persons"), before=as_of)
+    return site_profile(site_days(rows), [as_of]).drop("as_of")
 
 
 def features_share(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Volume, rhythm and consistency of project sharing."""
-    return _features(sharing_profile(share_months(Warehouse.at(spark, source)["share_events"]), [as_of]), *SHARING)
+    return _features(_sharing(spark, source, as_of), *SHARING)
 
 
 def features_availability(
@@ -156,5 +160,10 @@ def _charges(spark: SparkSession, source: Source) -> DataFrame:
     return subscription_charges(*Warehouse.at(spark, source).read("recurring_payments", "persons"))
 
 
+def _sharing(spark: SparkSession, source: Source, as_of: date) -> DataFrame:
+    events = Warehouse.at(spark, source)["share_events"].where(in_months_begun_before("event_at", as_of))
+    return sharing_profile(share_months(events), [as_of])
+
+
 def _features(summaries: DataFrame, *names: str) -> DataFrame:
     return select_features(summaries, *names).drop("as_of")

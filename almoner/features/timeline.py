@@ -11,10 +11,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from almoner.functions.dates import GIVING_TUESDAYS, is_giving_tuesday
 from almoner.functions.geo import haversine_miles
 from almoner.functions.parsing import readable_point
 from almoner.functions.sql import literal, literals, named
-from almoner.operators.frames import attach, summarize
+from almoner.operators.frames import attach, shared, summarize
 from almoner.operators.hot_keys import (
     HotKeys,
     Measures,
@@ -36,6 +37,9 @@ GIFT_ORDER = "payment_date, gift_id"
 # From this many plain measures on, their state outweighs the gifts and they earn a pass of their own.
 WIDE_SUMMARY = 25
 
+# Columns of the gift table that no feature or label reads once the distance is known.
+UNREAD_COLUMNS = ("donor_lat_long", "school_lat_long", "sty_status", "payment_type", "is_monthly_donor")
+
 Dates = Sequence[date]
 
 
@@ -101,10 +105,15 @@ class GiftTimeline:
     """The gift table at some as-of dates. Hot donors are looked for once, and only if needed.
 
     `past`, `ahead` and `since` are views: steps that repeat gifts per date and keep those that matter.
+
+    A timeline of chosen `donors` serves many summaries at once. Their gifts are scanned, described
+    and shuffled a single time, and every summary reads that one prepared table.
     """
 
     gifts: DataFrame
     dates: Dates
+    giving_tuesdays: Dates = GIVING_TUESDAYS
+    donors: DataFrame | None = None
 
     def past(self, gifts: DataFrame) -> DataFrame:
         return looking_back(gifts, "payment_date", self.dates)
@@ -125,25 +134,45 @@ class GiftTimeline:
         """One row per date and donor in the view, with plain aggregates and exact order statistics."""
         plain, bulky = plain_and_bulky(measures)
         if len(plain) >= WIDE_SUMMARY:
-            sums = summarize(view(self._hot_donors.gather(self._described, GIFT_ORDER)), KEY, plain)
+            sums = summarize(view(self._gathered), KEY, plain)
             return attach(sums, KEY, self.summarize(view, bulky)).selectExpr(*KEY, *measures) if bulky else sums
         if order_statistics(measures):
             return self.by_donor_size(
                 lambda gifts: summarize_small_groups(view(gifts), KEY, measures),
                 lambda gifts: summarize_large_groups(view(gifts), KEY, measures),
             )
-        return summarize(view(self._described), KEY, measures)
+        return summarize(view(self._described if self.donors is None else self._gathered), KEY, measures)
 
     def by_donor_size(self, small_job: Step, hot_job: Step) -> DataFrame:
         """Unite a job over the gifts of ordinary donors with one over those of hot donors.
 
         Gifts are shuffled before a view repeats them, so more dates cost no more shuffling.
         """
-        return self._hot_donors.run(self._described, small_job, hot_job)
+        small, hot = self._parts
+        return small_job(small) if hot is None else small_job(small).unionByName(hot_job(hot))
+
+    @cached_property
+    def _parts(self) -> tuple[DataFrame, DataFrame | None]:
+        if self.donors is None:
+            return self._hot_donors.split(self._described)
+        small, hot = self._hot_donors.split(self._described.drop(*UNREAD_COLUMNS))
+        # A hot donor is hardly ever left out, so their gifts are spared the join.
+        dealt = None if hot is None else shared(hot.repartition("donor_id", *GIFT_ORDER.split(", ")))
+        return shared(small.join(self.donors, "donor_id", "left_semi")), dealt
+
+    @cached_property
+    def _gathered(self) -> DataFrame:
+        if self.donors is None:
+            return self._hot_donors.gather(self._described, GIFT_ORDER)
+        return self.by_donor_size(lambda small: small, lambda hot: hot)
 
     @cached_property
     def _described(self) -> DataFrame:
-        return with_distance(self.gifts.selectExpr("*", "month(payment_date) AS gift_month"))
+        calendar = {
+            "gift_month": "month(payment_date)",
+            "on_giving_tuesday": is_giving_tuesday("payment_date", self.giving_tuesdays),
+        }
+        return with_distance(self.gifts.selectExpr("*", *named(calendar)))
 
     @cached_property
     def _hot_donors(self) -> HotKeys:

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 
 from almoner.features.events import DonorEvents
 from almoner.features.timeline import KEY, GiftTimeline
+from almoner.functions.dates import campaign_days
 from almoner.functions.sql import named
 from almoner.labels import engagement, giving
 from almoner.labels.imputation import filled
-from almoner.labels.monthly import MEMBERSHIP, MONTHLY_REVENUE, membership_labels
-from almoner.operators.frames import attach, attach_wide, derive
+from almoner.labels.monthly import MEMBERSHIP, membership_labels
+from almoner.operators.frames import attach, attach_wide, derive, has_values
 
 GIFT_LABELS = {
     **giving.PROPENSITY,
@@ -34,8 +35,6 @@ LABELS = (
     *giving.MECHANISM,
 )
 
-PROJECT_DONORS_ONLY = (*giving.LAPSING, MONTHLY_REVENUE)
-
 
 def finished_labels(names: Iterable[str]) -> list[str]:
     """Select expressions that complete the named labels over joined summaries: no nulls, numbers as doubles."""
@@ -51,8 +50,8 @@ def with_gift_labels(donors: DataFrame, timeline: GiftTimeline, *names: str) ->
 def with_labels(donors: DataFrame, timeline: GiftTimeline, events: DonorEvents, corrected: bool = False) -> DataFrame:
     """Add every label to rows of dates and donors, with defaults where nothing happened.
 
-    Revenue and lapsing are labels of project donors, so they are 0 for a member without any gift.
-    With `corrected` such a member is labelled like everyone else, and the `CORRECTIONS` apply.
+    The `unknown_labels` are left out, so that no model can learn from them. With `corrected`, the
+    `CORRECTIONS` apply.
     """
     dates = timeline.dates
     if events.emails is None or events.persons is None:
@@ -72,10 +71,29 @@ def with_labels(donors: DataFrame, timeline: GiftTimeline, events: DonorEvents,
         membership_labels(events.subscription_charges, dates),
         _from_recent_gifts(timeline, GIFT_LABELS | giving.CORRECTIONS if corrected else GIFT_LABELS),
     )
-    if not corrected:
-        ever_gives = "gave_before OR label_time_to_next_gift_days IS NOT NULL"
-        summaries = derive(summaries, {name: f"IF({ever_gives}, {name}, 0)" for name in PROJECT_DONORS_ONLY})
-    return summaries.selectExpr(*donors.columns, *finished_labels(LABELS))
+    unknown = unknown_labels(timeline, events)
+    return summaries.selectExpr(*donors.columns, *finished_labels(name for name in LABELS if name not in unknown))
+
+
+def unknown_labels(timeline: GiftTimeline, events: DonorEvents) -> set[str]:
+    """The labels that would be 0 only because a hand-off lacks a column, or the calendar a year."""
+    days = campaign_days(timeline.giving_tuesdays)
+    has_campaigns = all(any(0 <= (day - as_of).days < 365 for day in days) for as_of in timeline.dates)
+    unknown = set() if has_campaigns else {"label_will_give_during_giving_tuesday"}
+    if events.emails is not None:
+        return unknown
+    evidence = {
+        "label_green_revenue_next_365d": (events.gifts, "green_payment_amount"),
+        "label_num_green_gifts_next_365d": (events.gifts, "is_green_payment"),
+        "label_will_use_account_credit_next_90d": (events.gifts, "account_credit_amount"),
+        "label_will_open_next_campaign_email": (events.email_months, "opened_flag"),
+        "label_will_click_next_campaign_email": (events.email_months, "clicked_flag"),
+        "label_will_unsubscribe_next_90d": (events.email_months, "event_type", "unsubscribe_datetime"),
+        "label_will_login_next_30d": (events.site_days, "is_login_event"),
+    }
+    return unknown | {
+        label for label, (rows, *columns) in evidence.items() if not any(has_values(rows, name) for name in columns)
+    }
 
 
 def _from_recent_gifts(timeline: GiftTimeline, labels: Mapping[str, str]) -> DataFrame:

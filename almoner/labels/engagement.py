@@ -54,18 +54,23 @@ def email_labels(emails: DataFrame, persons: DataFrame, dates: Dates) -> DataFra
 
 
 def email_labels_from_months(email_months: DataFrame, dates: Dates) -> DataFrame:
-    """Open and click rates of the months that start in the window; the rollup tells no more."""
-    months = email_months.selectExpr(
-        "donor_id",
-        f"{month_start('email_sent_month')} AS sent_at",
-        "0 AS email_id",
+    """The same from a handed-over rollup, whose rows are dated by `send_datetime` or else by their month's start."""
+    rows = email_months.selectExpr(
+        "*",
+        f"coalesce(send_datetime, CAST({month_start('email_sent_month')} AS TIMESTAMP_NTZ)) AS sent_at",
         "email_sent_count AS sent",
         "email_open_count AS opened",
         "email_click_count AS clicked",
-        "false AS is_later_campaign",
-        "false AS unsubscribes",
     )
-    return summarize(looking_ahead(months, "sent_at", dates), KEY, EMAIL_RESPONSE)
+    later_campaign = "is_campaign_email = 1 AND sent_at > CAST(as_of AS TIMESTAMP_NTZ)"
+    order = "sent_at, opened_flag, clicked_flag"
+    left_at = "IF(event_type = 'unsubscribe', sent_at, unsubscribe_datetime)"
+    from_optional_columns = {
+        "label_will_open_next_campaign_email": first_value("opened_flag", order, later_campaign),
+        "label_will_click_next_campaign_email": first_value("clicked_flag", order, later_campaign),
+        "label_will_unsubscribe_next_90d": any_row(f"datediff({left_at}, as_of) BETWEEN 0 AND 89"),
+    }
+    return summarize(looking_ahead(rows, "sent_at", dates), KEY, EMAIL_RESPONSE | from_optional_columns)
 
 
 def site_labels(session_rows: DataFrame, dates: Dates) -> DataFrame:
@@ -74,5 +79,7 @@ def site_labels(session_rows: DataFrame, dates: Dates) -> DataFrame:
 
 
 def site_labels_from_days(site_days: DataFrame, dates: Dates) -> DataFrame:
-    """The same from the daily rollup, where an active day stands for a session and logins are unknown."""
-    return site_labels(site_days.selectExpr("*", "activity_date AS session_id", "0 AS is_login_event"), dates)
+    """The same from a handed-over rollup. Without session ids, a session that crosses midnight counts on both days."""
+    unnamed = total("coalesce(sessions_day, 1)", f"{_QUARTER} AND session_id IS NULL")
+    sessions = {"label_num_sessions_next_90d": f"{SITE_USE['label_num_sessions_next_90d']} + coalesce({unnamed}, 0)"}
+    return summarize(looking_ahead(site_days, "activity_date", dates), KEY, SITE_USE | sessions)

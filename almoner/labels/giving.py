@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from almoner.features.timeline import GIFT_ORDER, KEY, GiftTimeline, last_days, next_days
 from almoner.functions.aggregates import any_row, first_value, masked, tally, total
-from almoner.functions.dates import is_back_to_school, is_giving_tuesday, is_year_end
+from almoner.functions.dates import is_back_to_school, is_year_end
 from almoner.functions.sql import cents, flag, ratio
 from almoner.labels.imputation import NO_RETURN_DAYS
 from almoner.operators.diversity import by_dimension
@@ -113,7 +113,7 @@ _PEAK_QUARTER = "CASE greatest({}) {} END".format(
 SEASONS = {
     "label_will_give_in_back_to_school_season": any_row(f"{YEAR} AND {is_back_to_school('payment_date')}"),
     "label_will_give_during_eoy": any_row(f"{YEAR} AND {is_year_end('payment_date')}"),
-    "label_will_give_during_giving_tuesday": any_row(f"{YEAR} AND {is_giving_tuesday('payment_date')}"),
+    "label_will_give_during_giving_tuesday": any_row(f"{YEAR} AND on_giving_tuesday"),
     "label_will_be_event_responsive_next_12m": flag(f"{_EVENT_GIFTS} >= 2"),
     "label_quarter_of_max_future_giving_next_12m": f"IF({tally(YEAR)} > 0, {_PEAK_QUARTER}, NULL)",
 }
@@ -148,7 +148,7 @@ LOYALTY = {
 
 
 def loyalty_labels(timeline: GiftTimeline) -> DataFrame:
-    """The `LOYALTY` labels and `gave_before`. Past and future meet by grouping, so no sets are collected."""
+    """The `LOYALTY` labels. Past and future meet by grouping, so no sets are collected."""
 
     def compare_with_past(gifts: DataFrame) -> DataFrame:
         per_value = summarize(
@@ -156,7 +156,7 @@ def loyalty_labels(timeline: GiftTimeline) -> DataFrame:
             [*KEY, "dimension", "id", "text"],
             {"dollars": _REVENUE, "gives": "max(days_ahead) >= 0", "gave_before": "min(days_ahead) < 0"},
         )
-        return summarize(per_value, KEY, LOYALTY | {"gave_before": "max(gave_before)"})
+        return summarize(per_value, KEY, LOYALTY)
 
     return timeline.by_donor_size(compare_with_past, compare_with_past)
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from almoner.defaults import AS_OF, CAMPAIGN_AS_OF, CAMPAIGN_DAYS
 from almoner.extracts.site import session_rows
 from almoner.extracts.subscriptions import subscription_charges
-from almoner.features.timeline import KEY, GiftTimeline
+from almoner.features.timeline import KEY, Dates, GiftTimeline
+from almoner.functions.dates import GIVING_TUESDAYS
 from almoner.labels import engagement, giving
 from almoner.labels.assembly import finished_labels
 from almoner.labels.monthly import MEMBERSHIP, membership_labels
@@ -57,9 +58,12 @@ def labels_preference(spark: SparkSession, source: Source, as_of: date = AS_OF)
     return _labels(both, [*giving.NEXT_PROJECT, *giving.LOYALTY])
 
 
-def labels_seasonality(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
+def labels_seasonality(
+    spark: SparkSession, source: Source, as_of: date = AS_OF, giving_tuesdays: Dates = GIVING_TUESDAYS
+) -> DataFrame:
     """Giving in campaign seasons and on event days, and the quarter of peak future giving."""
-    return _gift_family(spark, source, as_of, giving.SEASONS)
+    timeline = GiftTimeline(Warehouse.at(spark, source)["gifts"], [as_of], giving_tuesdays)
+    return _labels(timeline.summarize(timeline.ahead, giving.SEASONS), giving.SEASONS)
 
 
 def labels_mechanism(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:

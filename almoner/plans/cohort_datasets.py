@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from almoner.defaults import CAMPAIGN_AS_OF, CAMPAIGN_DAYS
 from almoner.features.assembly import build_features
-from almoner.features.timeline import KEY, with_split
-from almoner.labels.giving import giving_within
+from almoner.features.timeline import with_split
 from almoner.modeling.cohorts import (
     CAMPAIGN_COHORTS,
     Cohorts,
@@ -17,8 +16,7 @@ from almoner.modeling.cohorts import (
     pick_cohorts,
 )
 from almoner.modeling.tasks import label_columns
-from almoner.operators.frames import attach
-from almoner.plans.feature_store import StoreConfig, checked_events
+from almoner.plans.feature_store import Population, StoreConfig
 from almoner.sources.folders import checkpoint, child, output_folder
 from almoner.sources.tables import Table, publish
 from almoner.sources.warehouse import Source
@@ -46,12 +44,11 @@ def cohort_datasets_build(
     who did not give in the horizon.
     """
     output, chosen = output_folder(spark, output), pick_cohorts(cohorts, definitions)
-    events = checked_events(spark, source)
-    timeline = config.timeline(events)
-    features = build_features(config.spine(events), timeline, events, config.horizon_days)
+    population = Population.of(config.events(spark, source), config)
+    features = population.features()
     check_cohorts(features, chosen)
 
-    donors = checkpoint(with_split(attach(features, KEY, giving_within(timeline, config.horizon_days)), config.splits))
+    donors = checkpoint(with_split(population.with_horizon_labels(features), config.splits))
     members = assign_cohorts(donors, chosen)
     datasets = Table(spark, child(output, "cohort_datasets")).replace(members, ["cohort", "split"])
     publish(count_cohorts(donors, chosen), output, "cohort_sizes")

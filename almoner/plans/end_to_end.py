@@ -14,13 +14,11 @@ from almoner.modeling.models import FittedModel
 from almoner.operators.frames import union_all
 from almoner.plans.best_model_run import RunConfig, best_model_folder, train_best_models
 from almoner.plans.export import export_extracts
-from almoner.plans.feature_store import StoreConfig, feature_store, store_table
+from almoner.plans.feature_store import Population, StoreConfig, feature_store, store_table
 from almoner.sources.folders import child, output_folder
 from almoner.sources.tables import Table
 from almoner.sources.warehouse import Source, Warehouse
 
-TODAY = "today"
-
 
 def feature_store_from_extracts(
     spark: SparkSession,
@@ -29,18 +27,14 @@ def feature_store_from_extracts(
     run_date: date = RUN_DATE,
     config: StoreConfig = StoreConfig(),
 ) -> DataFrame:
-    """Export the extracts as CSV and build the feature store from those files, skipping what is finished."""
-    warehouse, output = Warehouse.at(spark, source), output_folder(spark, output)
-    # Features at an early training date need site days from before the extract's usual start.
-    extracts = export_extracts(warehouse, child(output, "extracts"), run_date, first_site_day=None)
-
-    def build() -> DataFrame:
-        handed_over = {name: table.read() for name, table in extracts.items()}
-        return feature_store(DonorEvents.from_extracts(handed_over, warehouse["zip_areas"]), config)
+    """Export the extracts as CSV and build the feature store from those files, skipping what is finished.
 
-    store = store_table(spark, output)
-    store.build_once(build, ["split"], settings=repr(config), inputs=_versions(*extracts.values()))
-    return store.read()
+    The extracts are unabridged, so each split's donors are chosen only by what came before its
+    date. The store lacks the labels that extracts cannot tell: campaign response, unsubscribing,
+    logins and the use of account credit.
+    """
+    output = output_folder(spark, output)
+    return _build_store(*_hand_over(spark, source, output, run_date), output, config).read()
 
 
 def warehouse_to_scores_run(
@@ -59,31 +53,46 @@ def warehouse_to_scores_run(
     `model` and `predicted` are null in a cohort too small to model.
     """
     output = output_folder(spark, output)
-    with_today = replace(store_config, splits={**store_config.splits, TODAY: run_date})
-    store = feature_store_from_extracts(spark, source, output, run_date, with_today)
+    events, origin = _hand_over(spark, source, output, run_date)
+    store = _build_store(events, origin, output, store_config)
 
     summary = Table(spark, child(output, config.label, "summary"))
     summary.build_once(
-        lambda: train_best_models(store, output, config),
-        settings=repr(config),
-        inputs=_versions(store_table(spark, output)),
+        lambda: train_best_models(store.read(), output, config), settings=repr(config), inputs=_versions(store)
     )
+    # Nobody has seen what follows the run date, so its donors get features and no labels.
+    today, donors = replace(store_config, splits={"today": run_date}), Table(spark, child(output, "scoring_features"))
+    donors.build_once(lambda: Population.of(events, today).features(), settings=repr(today), source=origin)
+
     scores = Table(spark, child(output, config.label, "scores"))
-    scores.build_once(lambda: _score_today(store, summary.read(), output, config), inputs=_versions(summary))
+    scores.build_once(lambda: _score(donors.read(), summary.read(), output, config), inputs=_versions(summary, donors))
     return scores.read()
 
 
+def _hand_over(spark: SparkSession, source: Source, output: str, run_date: date) -> tuple[DonorEvents, str]:
+    """The events as read back from the exported files, and a name for that state of the files."""
+    warehouse = Warehouse.at(spark, source)
+    extracts = export_extracts(warehouse, child(output, "extracts"), run_date, unabridged=True)
+    events = DonorEvents.from_extracts({name: table.read() for name, table in extracts.items()}, warehouse["zip_areas"])
+    return events, f"the extracts {_versions(*extracts.values())}"
+
+
+def _build_store(events: DonorEvents, origin: str, output: str, config: StoreConfig) -> Table:
+    store = store_table(events.gifts.sparkSession, output)
+    store.build_once(lambda: feature_store(events, config), ["split"], settings=repr(config), source=origin)
+    return store
+
+
 def _versions(*tables: Table) -> str:
     return " ".join(table.current()["version"] for table in tables)
 
 
-def _score_today(store: DataFrame, summary: DataFrame, output: str, config: RunConfig) -> DataFrame:
+def _score(donors: DataFrame, summary: DataFrame, output: str, config: RunConfig) -> DataFrame:
     winners = {row.cohort: row.model for row in summary.where("is_best").collect()}
     parts = []
     for name, cohort in pick_cohorts(config.cohorts, config.definitions).items():
         folder = child(best_model_folder(output, config.label, name), "model")
-        model = FittedModel.load(store.sparkSession, folder) if name in winners else FittedModel([])
-        donors = store.where(f"split = '{TODAY}' AND {membership(store, cohort)}")
+        model = FittedModel.load(donors.sparkSession, folder) if name in winners else FittedModel([])
         tags = f"{literal(name)} AS cohort", f"string({literal(winners.get(name))}) AS model"
-        parts.append(model.score(donors, *tags, "donor_id", "as_of"))
+        parts.append(model.score(donors.where(membership(donors, cohort)), *tags, "donor_id", "as_of"))
     return union_all(parts)

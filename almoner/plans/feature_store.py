@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from almoner.defaults import AS_OF, ELIGIBILITY_MONTHS, HORIZON_DAYS, RUN_DATE, SPLITS
 from almoner.extracts.queries import extract_gift_records
 from almoner.features.assembly import build_features, gift_measures
-from almoner.features.events import SOURCE_TABLES, DonorEvents, as_gifts
+from almoner.features.events import DonorEvents, as_gifts
 from almoner.features.identity import eligible_at
-from almoner.features.timeline import KEY, GiftTimeline, with_split
+from almoner.features.timeline import KEY, Dates, GiftTimeline, with_split
+from almoner.functions.dates import GIVING_TUESDAYS
 from almoner.functions.sql import cents, quoted
 from almoner.labels.assembly import with_gift_labels, with_labels
 from almoner.labels.giving import HORIZON, giving_within
@@ -19,7 +20,7 @@ from almoner.modeling.columns import EMAIL_VOLUME_FEATURES, column_roles, featur
 from almoner.modeling.core_frame import GIVES, REVENUE
 from almoner.modeling.selection import SelectionConfig, select_in_stages
 from almoner.modeling.tasks import profile_labels, require_label
-from almoner.operators.frames import attach, derive, require_columns, small_frame
+from almoner.operators.frames import attach, derive, require_columns, settled_lookup, small_frame
 from almoner.sources.csv_files import REQUIRED_GIFT_COLUMNS
 from almoner.sources.folders import checkpoint, child, output_folder
 from almoner.sources.tables import Table, publish, publish_all
@@ -33,6 +34,7 @@ class StoreConfig:
     """The as-of date of each split, the months that make a donor eligible, and the campaign horizon.
 
     `horizon_labels` adds the labels of `giving_within` that horizon. See `with_labels` for `corrected_labels`.
+    `giving_tuesdays` is the campaign calendar; it has to reach into the year after every split.
     """
 
     splits: Mapping[str, date] = field(default_factory=SPLITS.copy)
@@ -40,22 +42,49 @@ class StoreConfig:
     horizon_days: int = HORIZON_DAYS
     horizon_labels: bool = False
     corrected_labels: bool = False
+    giving_tuesdays: Dates = GIVING_TUESDAYS
 
-    def timeline(self, events: DonorEvents) -> GiftTimeline:
-        return GiftTimeline(events.gifts, list(self.splits.values()))
+    @property
+    def dates(self) -> list[date]:
+        return list(self.splits.values())
 
-    def spine(self, events: DonorEvents) -> DataFrame:
-        dates = list(self.splits.values())
-        return eligible_at(events.gifts, events.subscription_charges, dates, self.eligibility_months).select(*KEY)
+    def events(self, spark: SparkSession, source: Source) -> DonorEvents:
+        return DonorEvents.from_warehouse(Warehouse.at(spark, source), self.dates)
+
+
+@dataclass(frozen=True)
+class Population:
+    """The eligible donors of every split, found once, and their events."""
+
+    config: StoreConfig
+    spine: DataFrame
+    timeline: GiftTimeline
+    events: DonorEvents
+
+    @classmethod
+    def of(cls, events: DonorEvents, config: StoreConfig) -> "Population":
+        eligible = eligible_at(events.gifts, events.subscription_charges, config.dates, config.eligibility_months)
+        spine = checkpoint(eligible.select(*KEY))
+        donors = settled_lookup(spine.select("donor_id").distinct())
+        timeline = GiftTimeline(events.gifts, config.dates, config.giving_tuesdays, donors)
+        return cls(config, spine, timeline, events.of_donors(donors))
+
+    def features(self) -> DataFrame:
+        return build_features(self.spine, self.timeline, self.events, self.config.horizon_days)
+
+    def with_labels(self, donors: DataFrame) -> DataFrame:
+        return with_labels(donors, self.timeline, self.events, self.config.corrected_labels)
+
+    def with_horizon_labels(self, donors: DataFrame) -> DataFrame:
+        return attach(donors, KEY, giving_within(self.timeline, self.config.horizon_days))
 
 
 def feature_store(events: DonorEvents, config: StoreConfig = StoreConfig()) -> DataFrame:
-    """One row per split and eligible donor: `split`, `as_of`, `donor_id`, all features, all labels."""
-    timeline = config.timeline(events)
-    features = build_features(config.spine(events), timeline, events, config.horizon_days)
-    rows = with_labels(features, timeline, events, config.corrected_labels)
+    """One row per split and eligible donor: `split`, `as_of`, `donor_id`, all features, all known labels."""
+    population = Population.of(events, config)
+    rows = population.with_labels(population.features())
     if config.horizon_labels:
-        rows = attach(rows, KEY, giving_within(timeline, config.horizon_days)).fillna(0, list(HORIZON))
+        rows = population.with_horizon_labels(rows).fillna(0, list(HORIZON))
     return with_split(rows, config.splits)
 
 
@@ -63,35 +92,47 @@ def store_table(spark: SparkSession, output: str) -> Table:
     return Table(spark, child(output, "feature_store"))
 
 
-def checked_events(spark: SparkSession, source: Source) -> DonorEvents:
-    warehouse = Warehouse.at(spark, source)
-    warehouse.check(*SOURCE_TABLES)
-    return DonorEvents.from_warehouse(warehouse)
-
-
 def feature_store_build(
     spark: SparkSession, source: Source, output: str | None = None, config: StoreConfig = StoreConfig()
 ) -> DataFrame:
     """Build and store all features and labels at the training date and the out-of-time date."""
-    rows = feature_store(checked_events(spark, source), config)
-    return store_table(spark, output_folder(spark, output)).replace(rows, ["split"])
+    rows = feature_store(config.events(spark, source), config)
+    notes = {"source": Warehouse.at(spark, source).identity, "settings": repr(config)}
+    return store_table(spark, output_folder(spark, output)).replace(rows, ["split"], **notes)
+
 
+def stored_store(spark: SparkSession, source: Source | None, output: str) -> DataFrame | None:
+    """The feature store in the output folder, if there is one.
 
-def stored_or_built(spark: SparkSession, source: Source, output: str) -> DataFrame:
-    """The feature store in the output folder, which is built with the default dates if there is none."""
+    One that was not built from this source is refused. Without a source any will do, such as an imported one.
+    """
     table = store_table(spark, output)
-    return table.read() if table.exists() else feature_store_build(spark, source, output)
+    if source is None:
+        return table.read()
+    if not table.exists():
+        return None
+    origin, wanted = table.current()["notes"].get("source"), Warehouse.at(spark, source).identity
+    if origin != wanted:
+        raise ValueError(f"{table.folder} was built from {origin}, not from {wanted}; rebuild it, or name no source")
+    return table.read()
+
+
+def stored_or_built(spark: SparkSession, source: Source | None, output: str) -> DataFrame:
+    """The `stored_store`, which is built with the default dates if there is none."""
+    store = stored_store(spark, source, output)
+    return feature_store_build(spark, source, output) if store is None else store
 
 
 def label_task_types(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """For every label of the training donors, its task type and the tuning grid that suits it."""
-    events, config = DonorEvents.from_warehouse(Warehouse.at(spark, source)), StoreConfig({"train": as_of})
-    return profile_labels(with_labels(config.spine(events), config.timeline(events), events))
+    config = StoreConfig({"train": as_of})
+    population = Population.of(config.events(spark, source), config)
+    return profile_labels(population.with_labels(population.spine))
 
 
 def staged_feature_selection(
     spark: SparkSession,
-    source: Source,
+    source: Source | None = None,
     output: str | None = None,
     label: str = GIVES_ON_GIVING_TUESDAY,
     excluded: Sequence[str] = EMAIL_VOLUME_FEATURES,
@@ -102,9 +143,9 @@ def staged_feature_selection(
     If the output folder has no store, only the train rows of the columns that take part are built.
     """
     output = output_folder(spark, output)
-    store = store_table(spark, output)
-    is_stored = store.exists()
-    rows = store.read() if is_stored else feature_store(checked_events(spark, source), StoreConfig({"train": AS_OF}))
+    store, train_only = stored_store(spark, source, output), StoreConfig({"train": AS_OF})
+    is_stored = store is not None
+    rows = store if is_stored else feature_store(train_only.events(spark, source), train_only)
     require_label(rows, label)
     features = feature_columns(rows, excluded)
     train = rows.where("split = 'train'").selectExpr(*map(quoted, ["donor_id", label, *features]))

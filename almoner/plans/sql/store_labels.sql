@@ -3,9 +3,9 @@ SELECT
     coalesce(label_will_give_next_30d, 0) AS label_will_give_next_30d,
     coalesce(label_will_give_next_90d, 0) AS label_will_give_next_90d,
     coalesce(label_will_give_next_365d, 0) AS label_will_give_next_365d,
-    coalesce(label_will_not_give_next_30d, 0) AS label_will_not_give_next_30d,
-    coalesce(label_will_not_give_next_90d, 0) AS label_will_not_give_next_90d,
-    coalesce(label_will_not_give_next_365d, 0) AS label_will_not_give_next_365d,
+    coalesce(label_will_not_give_next_30d, 1) AS label_will_not_give_next_30d,
+    coalesce(label_will_not_give_next_90d, 1) AS label_will_not_give_next_90d,
+    coalesce(label_will_not_give_next_365d, 1) AS label_will_not_give_next_365d,
     coalesce(label_num_gifts_next_365d, 0) AS label_num_gifts_next_365d,
     coalesce(label_num_green_gifts_next_365d, 0) AS label_num_green_gifts_next_365d,
     coalesce(label_will_give_2plus_times_next_365d, 0) AS label_will_give_2plus_times_next_365d,
@@ -13,12 +13,12 @@ SELECT
     coalesce(label_will_make_big_event_gift_next_365d, 0) AS label_will_make_big_event_gift_next_365d,
     coalesce(label_green_revenue_next_365d, 0) AS label_green_revenue_next_365d,
     coalesce(label_project_revenue_next_365d, 0) AS label_project_revenue_next_365d,
-    coalesce(label_monthly_revenue_next_365d, 0) AS label_monthly_revenue_next_365d,
-    coalesce(label_grand_revenue_next_365d, 0) AS label_grand_revenue_next_365d,
+    coalesce(charged_dollars, 0) AS label_monthly_revenue_next_365d,
+    grand_dollars AS label_grand_revenue_next_365d,
     coalesce(label_max_single_gift_next_365d, 0) AS label_max_single_gift_next_365d,
     coalesce(label_revenue_growth_ratio_next_year, 1) AS label_revenue_growth_ratio_next_year,
-    coalesce(label_will_cross_midlevel_threshold_next_12m, 0) AS label_will_cross_midlevel_threshold_next_12m,
-    coalesce(label_will_cross_tiptop_threshold_next_12m, 0) AS label_will_cross_tiptop_threshold_next_12m,
+    (round(grand_dollars, 2) >= 1000)::DOUBLE AS label_will_cross_midlevel_threshold_next_12m,
+    (round(grand_dollars, 2) >= 10000)::DOUBLE AS label_will_cross_tiptop_threshold_next_12m,
     coalesce(label_will_start_monthly_next_90d, 0) AS label_will_start_monthly_next_90d,
     coalesce(label_will_start_monthly_next_365d, 0) AS label_will_start_monthly_next_365d,
     coalesce(label_will_churn_monthly_next_6m, 0) AS label_will_churn_monthly_next_6m,
@@ -65,3 +65,10 @@ LEFT JOIN ${labels_site} USING (donor_id)
 LEFT JOIN ${labels_preference} USING (donor_id)
 LEFT JOIN ${labels_seasonality} USING (donor_id)
 LEFT JOIN ${labels_mechanism} USING (donor_id)
+LEFT JOIN (
+    SELECT donor_id, sum(charge)::DOUBLE AS charged_dollars
+    FROM ${member_charges}
+    WHERE charged - DATE '2023-11-26' BETWEEN 0 AND 364
+    GROUP BY donor_id
+) USING (donor_id),
+LATERAL (SELECT coalesce(label_project_revenue_next_365d, 0) + coalesce(charged_dollars, 0) AS grand_dollars)

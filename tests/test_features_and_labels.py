@@ -7,15 +7,16 @@ import pytest
 from almoner.defaults import AS_OF
 from almoner.features import queries as features
 from almoner.features.assembly import FEATURES, GIFT_MEASURES
-from almoner.features.events import DonorEvents
+from almoner.features.events import as_gifts
+from almoner.features.latest_gift import LATEST_GIFT
 from almoner.features.preferences import diversity_profile
 from almoner.features.timeline import GiftTimeline
 from almoner.labels import queries as labels
-from almoner.labels.assembly import LABELS, with_labels
+from almoner.labels.assembly import LABELS
 from almoner.labels.giving import HORIZON
 from almoner.plain_sql import plain_sql
 from almoner.plans.cohort_datasets import cohort_datasets_build
-from almoner.plans.feature_store import StoreConfig, feature_store_build
+from almoner.plans.feature_store import Population, StoreConfig, feature_store_build
 from almoner.plans.snapshots import MONTH_STARTS, snapshot_backfill
 from almoner.sources.tables import PeriodTable, Table
 from almoner.sources.warehouse import Warehouse
@@ -34,6 +35,11 @@ def day(offset: int) -> date:
     return AS_OF + timedelta(days=offset)
 
 
+def all_labels(spark, folder, config):
+    population = Population.of(config.events(spark, folder), config)
+    return population.with_labels(population.spine)
+
+
 def test_gifts_from_the_as_of_date_on_never_reach_a_feature(spark, awkward):
     gifts = Warehouse(spark, awkward)["gifts"]
     whole, cut = GiftTimeline(gifts, [AS_OF, day(365)]), GiftTimeline(gifts.where(f"payment_date < '{AS_OF}'"), [AS_OF])
@@ -81,7 +87,7 @@ def test_the_latest_gift_skips_nulls_and_the_next_gift_does_not(spark, tmp_path)
 @pytest.mark.parametrize(
     ("corrected", "expected"),
     [
-        (False, [(1, 1, 500, 1, 0), (2, 0, 366, 1, 0), (3, 1, 900, 1, 30), (4, 1, 366, 1, 30)]),
+        (False, [(1, 1, 500, 1, 0), (2, 1, 366, 1, 30), (3, 1, 900, 1, 30), (4, 1, 366, 1, 30)]),
         (True, [(1, 1, 366, 0, 0), (2, 1, 366, 1, 30), (3, 1, 366, 1, 30), (4, 1, 366, 1, 30)]),
     ],
 )
@@ -94,8 +100,7 @@ def test_lapsed_donors_and_members_without_gifts(spark, tmp_path, corrected, exp
         persons=[{"person_id": member, "first_joined_at": datetime(2020, 1, 1)} for member in (2, 3, 4)],
         recurring_payments=[charge | {"recurring_payment_id": member, "donor_id": member} for member in (2, 3, 4)],
     )
-    events, config = DonorEvents.from_warehouse(Warehouse(spark, folder)), StoreConfig({"train": AS_OF})
-    rows = with_labels(config.spine(events), config.timeline(events), events, corrected).select(
+    rows = all_labels(spark, folder, StoreConfig({"train": AS_OF}, corrected_labels=corrected)).select(
         "donor_id",
         "label_will_not_give_next_90d",
         "label_time_to_next_gift_days",
@@ -105,6 +110,24 @@ def test_lapsed_donors_and_members_without_gifts(spark, tmp_path, corrected, exp
     assert sorted(rows.collect()) == expected
 
 
+def test_the_campaign_calendar_can_be_extended(spark, tmp_path):
+    folder = write_warehouse(tmp_path, gifts=gift_rows((1, date(2026, 6, 1), 5.0), (1, date(2026, 12, 2), 5.0)))
+    as_of, calendar = date(2026, 11, 24), [date(2026, 12, 1)]
+    extended = all_labels(spark, folder, StoreConfig({"train": as_of}, giving_tuesdays=calendar))
+    assert extended.select("label_will_give_during_giving_tuesday").collect() == [(1,)]
+    assert "label_will_give_during_giving_tuesday" not in all_labels(spark, folder, StoreConfig({"train": as_of})).columns
+    later = features.features_seasonality(spark, folder, date(2027, 1, 1), calendar).first()
+    assert later.has_given_during_giving_tuesday_before == 1
+
+
+def test_records_of_one_day_without_ids_give_one_real_latest_gift(spark):
+    kinds = "stack(2, 10D, true, 'Music', 99D, false, 'Art') AS (payment_amount, is_green_payment, project_category)"
+    records = spark.range(20).selectExpr("id AS donor_id", f"DATE '{day(-1)}' AS payment_date", kinds)
+    latest = GiftTimeline(as_gifts(records), [AS_OF]).profile(LATEST_GIFT)
+    found = latest.select("latest_gift_amount_green", "latest_gift_amount_nongreen", "latest_project_category")
+    assert set(found.collect()) == {(10, 0, "Music"), (0, 99, "Art")}
+
+
 def test_the_store_can_hold_labels_for_a_chosen_horizon(spark, tmp_path):
     gifts = gift_rows((1, day(-1), 1.0), (1, day(13), 5.0), (1, day(14), 9.0), (2, day(-1), 1.0))
     config = StoreConfig({"train": AS_OF}, horizon_days=14, horizon_labels=True)

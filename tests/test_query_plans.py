@@ -10,17 +10,21 @@ import pytest
 from almoner.cli import JOBS
 from almoner.defaults import RUN_DATE
 from almoner.extracts.catalog import extract_builders
-from almoner.features.events import DonorEvents
 from almoner.features.giving import WINDOWED
 from almoner.features.preferences import diversity_profile
 from almoner.features.timeline import GiftTimeline
-from almoner.settings import HOT_ROWS_SETTING
-from almoner.plans.feature_store import feature_store
+from almoner.plans.feature_store import StoreConfig, feature_store
+from almoner.plans.snapshots import MONTH_STARTS, snapshots
+from almoner.settings import BROADCAST_ROWS_SETTING, HOT_ROWS_SETTING
 from almoner.sources.warehouse import Warehouse
 from tests.support import settings
 
-# With tables too large for Spark to broadcast of its own accord, and plans printed in full.
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 10_000}
+# With tables too large to broadcast, and plans printed in full.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    BROADCAST_ROWS_SETTING: -1,
+    "spark.sql.maxMetadataStringLength": 10_000,
+}
 
 UNSCALABLE = "CartesianProduct|BroadcastNestedLoopJoin|SinglePartition|BatchEvalPython"
 EVALUATIONS = ["classification_metrics", "lift_table", "threshold_choices", "score_deciles", "top_and_bottom_donors"]
@@ -42,12 +46,27 @@ def test_extracts_and_the_store_broadcast_only_postal_areas(spark, awkward):
     warehouse = Warehouse(spark, awkward)
     with settings(spark, {HOT_ROWS_SETTING: 20}):
         tables = [build() for build in extract_builders(warehouse, RUN_DATE).values()]
-        tables.append(feature_store(DonorEvents.from_warehouse(warehouse)))
+        tables.append(feature_store(StoreConfig().events(spark, warehouse)))
     for plan in map(plan_of, tables):
         assert not re.search(UNSCALABLE, plan)
         assert set(re.findall(r"BroadcastHashJoin \[(\w+)#", plan)) <= {"donor_zip", "donor_zip5"}
 
 
+def test_the_store_prepares_the_gifts_of_eligible_donors_once(spark, awkward):
+    # Without adaptive execution, a plan shows its reused shuffles before it runs.
+    with settings(spark, {HOT_ROWS_SETTING: 20, "spark.sql.adaptive.enabled": "false"}):
+        plan = plan_of(feature_store(StoreConfig().events(spark, awkward)))
+    assert plan.count("gifts.parquet") == 2
+    assert len(re.findall(r"Join \[donor_id#\w+\], \[donor_id#\w+\], LeftSemi", plan)) >= 5
+    for bound in ("sent_at,2024-12-01T05:00", "event_at,2024-12-01T05:00", "start_time,2024-11-25"):
+        assert f"LessThan({bound})" in plan
+
+
+def test_snapshots_repeat_single_gifts_only_for_the_median(spark, awkward):
+    plan = plan_of(snapshots(GiftTimeline(Warehouse(spark, awkward)["gifts"], MONTH_STARTS[:12])))
+    assert sorted("payment_amount" in line for line in plan.splitlines() if "Generate" in line) == [False, True]
+
+
 @pytest.mark.parametrize("name", EVALUATIONS)
 def test_evaluations_neither_join_nor_gather_scores(spark, awkward, name):
     assert not re.search(f"{UNSCALABLE}|Join", plan_of(JOBS[name](spark, awkward)))
@@ -68,6 +87,9 @@ def test_gifts_are_shuffled_once_and_before_they_are_repeated_per_date(spark, aw
         ("horizon_labels", "GreaterThanOrEqual(payment_date,2024-07-01)", "project_category"),
         ("extract_eligible_donors", "GreaterThanOrEqual(received_at,2023-01-01T00:00)", "batch_name"),
         ("labels_email", "GreaterThanOrEqual(sent_at,2023-11-26T05:00)", "email_type"),
+        ("features_email", "LessThan(sent_at,2023-12-01T05:00)", "unsubscribed_at"),
+        ("features_share", "LessThan(event_at,2023-12-01T05:00)", "project_id"),
+        ("features_site", "LessThan(start_time,2023-11-26)", "referrer"),
         ("threshold_sweep", "EqualTo(split,oot)", "donor_id"),
     ],
 )

@@ -7,8 +7,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from almoner.defaults import AS_OF, SPLITS
 from almoner.evaluation.comparison import ChoiceRule
-from almoner.features.assembly import FEATURES
+from almoner.features.assembly import FEATURES, GIFT_MEASURES
+from almoner.functions.dates import local_midnight
 from almoner.labels.assembly import LABELS
 from almoner.modeling.core_frame import GIVES
 from almoner.modeling.learners import BoostedClassifier, BoostedRegressor, Logistic, Ridge, Tweedie
@@ -17,10 +19,11 @@ from almoner.modeling.selection import SelectionConfig
 from almoner.modeling.tuning import Candidate
 from almoner.plain_sql import plain_sql
 from almoner.plans.best_model_run import RunConfig, best_classifier_run, best_regressor_run
-from almoner.plans.comparison_run import ComparisonConfig, cohort_model_comparison_run
+from almoner.plans.blended_run import blended_classifier_run
+from almoner.plans.comparison_run import ComparisonConfig, cohort_model_comparison_run, cohort_regressor_comparison_run
 from almoner.plans.deliveries import feature_store_export, feature_store_from_delivery, import_feature_store
 from almoner.plans.end_to_end import feature_store_from_extracts, warehouse_to_scores_run
-from almoner.plans.feature_store import feature_store_build, staged_feature_selection
+from almoner.plans.feature_store import StoreConfig, feature_store_build, staged_feature_selection
 from almoner.plans.scoring import score_feature_store
 from almoner.sources.csv_files import write_csv
 from almoner.sources.schemas import EXTRACTS
@@ -29,7 +32,7 @@ from almoner.sources.warehouse import Warehouse
 from tests import brute_force
 from tests.support import assert_matches_sql, assert_same_rows, by_key, duck, stopping_before_commit
 
-NO_WAREHOUSE = "/the/stored/table/is/used"
+NO_WAREHOUSE = None
 COHORTS = {"everyone": {}, "keen": {"x": (">", -0.5)}, "nobody": {"x": (">", 99)}}
 FEW_TREES = BoostedClassifier(trees=2, depth=2, min_leaf_rows=10)
 
@@ -137,6 +140,37 @@ def test_the_task_is_detected_from_the_label(spark, output):
     assert by_key(stored(spark, folder / "attribution_directions"), "feature")["num__x"].direction == "higher"
 
 
+@pytest.mark.parametrize("spread", [0.5, 0.0])
+def test_a_run_on_feature_files_shows_every_candidate_and_the_reloaded_winner(spark, output, spread):
+    files = {split: str(output / f"{split}.csv") for split in ("train", "oot")}
+    config = replace(RUN, models=["logreg", "boosted"], blend=True, blend_spread=spread)
+    table = blended_classifier_run(spark, files, str(output), replace(config, model_calibration={"logreg": None}))
+    table = table.toPandas()
+    (best,), later = table.best_model.unique(), table[table.split == "oot"]
+    assert len(table) == 600
+    assert table.predicted.tolist() == table[f"predicted_{best}"].tolist()
+    members = [f"predicted_{name}" for name in config.models]
+    blended = np.average(table[members], axis=1, weights=[brute_force.auc(later.actual, later[m]) for m in members])
+    assert table.predicted_ensemble.to_numpy(float) == pytest.approx(blended if spread else np.nan, nan_ok=True)
+    saved = output / "label_gives" / "everyone" / "search" / "candidates"
+    loaded = [FittedModel.load(spark, str(saved / name)).members[0] for name in config.models]
+    assert [member.calibration and member.calibration.method for member in loaded] == [None, "isotonic"]
+
+
+def test_the_winner_explains_every_training_donor(spark, tmp_path):
+    rows = spark.range(1_400).selectExpr(
+        "IF(id < 700, 'train', 'oot') AS split", "id AS donor_id", "id % 9 AS x", "2D * x AS label_dollars"
+    )
+    Table(spark, str(tmp_path / "feature_store")).replace(rows)
+    best_regressor_run(spark, NO_WAREHOUSE, str(tmp_path), replace(RUN, label="label_dollars", models=["ridge"]))
+    assert stored(spark, tmp_path / "label_dollars" / "everyone" / "best_model" / "attributions").count() == 700
+
+
+def test_a_store_from_another_source_is_refused(spark, output, awkward):
+    with pytest.raises(ValueError, match="was built from the files"):
+        best_classifier_run(spark, awkward, str(output), RUN)
+
+
 def test_a_run_fails_if_every_candidate_does(spark, output):
     with pytest.raises(RuntimeError, match="every candidate failed"):
         best_classifier_run(spark, NO_WAREHOUSE, str(output), replace(RUN, models=["broken"]))
@@ -178,7 +212,7 @@ def test_a_comparison_exports_every_model_and_reports_the_rest(spark, output):
     assert len(FittedModel.load(spark, str(run / "keen" / "boosted" / "model")).members) == 3
 
     revenue = replace(config, label="label_dollars", cohorts=["keen"], explained_donors=0)
-    second = cohort_model_comparison_run(spark, NO_WAREHOUSE, str(output), revenue)
+    second = cohort_regressor_comparison_run(spark, NO_WAREHOUSE, str(output), revenue)
     assert second.select("model", "is_best").collect() == [("ridge", True)]
     assert len(list(output.glob("run_*"))) == 2
 
@@ -214,17 +248,20 @@ def test_selection_is_the_same_with_and_without_a_stored_table(spark, small, tmp
 
 def test_the_store_from_csv_extracts_agrees_with_the_warehouse(spark, awkward, tmp_path):
     store = feature_store_from_extracts(spark, awkward, str(tmp_path))
-    assert store.columns == ["split", "as_of", "donor_id", *FEATURES, *LABELS]
+    untold = ("campaign_email", "unsubscribe", "login", "use_account_credit")
+    known = [name for name in LABELS if not any(part in name for part in untold)]
+    assert store.columns == ["split", "as_of", "donor_id", *FEATURES, *known]
     built = store.where("split = 'train'").toPandas().set_index("donor_id")
     in_window = "BETWEEN DATE '2023-11-26' AND DATE '2023-11-26' + 89"
     statements = [
         plain_sql("warehouse_to_features"),
         plain_sql("features_site"),
+        plain_sql("features_email"),
         plain_sql("labels_monthly"),
         f"""SELECT donor_id, sum(email_open_count) / sum(email_sent_count) AS label_email_open_rate_next_90d
             FROM ({plain_sql("extract_email_months")})
             WHERE (email_sent_month || '-01')::DATE {in_window} GROUP BY ALL""",
-        f"""SELECT donor_id, count(*) AS label_num_sessions_next_90d
+        f"""SELECT donor_id, sum(sessions_day) AS label_num_sessions_next_90d
             FROM ({plain_sql("site_days_all_time")}) WHERE activity_date {in_window} GROUP BY ALL""",
     ]
     for statement in statements:
@@ -244,7 +281,10 @@ def test_the_store_from_csv_extracts_agrees_with_the_warehouse(spark, awkward, t
 
 
 def test_the_store_survives_its_csv_export(spark, awkward, tmp_path):
-    assert_matches_sql(feature_store_export(spark, awkward, str(tmp_path)), plain_sql("feature_store_build"), awkward)
+    store = feature_store_export(spark, awkward, str(tmp_path))
+    assert_matches_sql(store, plain_sql("feature_store_build"), awkward)
+    assert store.where("label_will_give_next_365d + label_will_not_give_next_365d != 1").isEmpty()
+    assert store.where("label_monthly_revenue_next_365d < label_monthly_amt_next_6m - 1e-9").isEmpty()
     assert {path.name for path in (tmp_path / "feature_store_csv").iterdir()} == {"train", "oot"}
 
 
@@ -257,9 +297,49 @@ def test_the_whole_chain_resumes_at_the_unfinished_stage(spark, small, tmp_path)
 
     scores = by_key(warehouse_to_scores_run(spark, small, str(tmp_path), config=config), "donor_id")
     assert {path.parts[-3] for path in set(tmp_path.rglob("_commit.json")) - finished} == {"scores"}
-    assert set(scores) == set(by_key(stored(spark, tmp_path / "feature_store").where("split = 'today'"), "donor_id"))
+    today = stored(spark, tmp_path / "scoring_features")
+    assert (set(by_key(today, "donor_id")), today.columns) == (set(scores), ["donor_id", "as_of", *FEATURES])
     assert all(row.model == "logreg" and 0 <= row.predicted <= 1 for row in scores.values())
 
-    everyone = score_feature_store(spark, small, str(tmp_path / GIVES / "everyone" / "best_model" / "model")).toPandas()
-    assert len(everyone) > len(scores)
-    assert everyone.predicted.between(0, 1).all()
+
+def test_the_winner_beats_recency_and_scoring_its_date_again_gives_its_predictions(spark, medium, tmp_path):
+    config = RunConfig(models=["logreg"], folds=2, selection=SelectionConfig(by_correlation=False, importance_trees=5))
+    winner = best_classifier_run(spark, medium, str(tmp_path), config).first()
+    later = stored(spark, tmp_path / "feature_store").where("split = 'oot'")
+    later = later.select(config.label, "days_since_last_gift").toPandas()
+    assert winner.oot_auc > brute_force.auc(later[config.label], -later.days_since_last_gift.fillna(np.inf))
+
+    scores = score_feature_store(spark, medium, str(tmp_path), as_of=SPLITS["oot"])
+    written = stored(spark, tmp_path / config.label / "all_donors" / "best_model" / "predictions").where("split = 'oot'")
+    assert scores.columns == ["donor_id", "as_of", "model", "predicted"]
+    assert_same_rows(scores.drop("as_of").collect(), written.select("donor_id", "model", "predicted").collect())
+
+
+def test_later_payments_change_neither_the_training_donors_nor_their_gift_features(spark, awkward):
+    payments, config = Warehouse(spark, awkward)["payments"], StoreConfig({"train": AS_OF})
+    earlier_only = Warehouse(spark, awkward, {"payments": payments.where(f"received_at < {local_midnight(AS_OF)}")})
+    whole, cut = (feature_store_from_extracts(spark, source, config=config) for source in (awkward, earlier_only))
+    compared = ["donor_id", *(name for name in FEATURES if name in GIFT_MEASURES)]
+    assert_same_rows(cut.select(compared).collect(), whole.select(compared).collect())
+    assert cut.where(f"{GIVES} = 1").isEmpty() and not whole.where(f"{GIVES} = 1").isEmpty()
+
+
+def test_optional_columns_of_a_delivery_give_their_labels(spark, tmp_path):
+    texts = {
+        "gift_records": "donor_id,payment_date,payment_amount,is_green_payment\n1,2023-12-01,5,t\n1,2023-12-02,7,f",
+        "subscription_charges": "donor_id,monthly_subscription_joined_date,charge_date,donor_zip\n"
+        "1,2023-01-01,2023-01-01,00501",
+        "email_months": "donor_id,email_sent_month,send_datetime,is_campaign_email,opened_flag,event_type\n"
+        "1,2023-11,2023-11-28 10:00:00,1,1,\n1,2023-12,2023-12-05 10:00:00,1,0,unsubscribe",
+        "site_days": "donor_id,activity_date,session_id,is_login_event\n1,2023-12-01,a,1\n1,2023-12-02,a,0",
+        "share_months": "donor_id,share_sent_month",
+        "project_dates": "project_last_posted_date",
+        "zip_areas": "ZIP5,median_age\n00501,33",
+    }
+    for name, text in texts.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+    store = feature_store_from_delivery(spark, {name: str(tmp_path / f"{name}.csv") for name in texts})
+    expected = {"zip_median_age": 33, "label_green_revenue_next_365d": 5, "label_will_open_next_campaign_email": 1}
+    expected |= {"label_will_unsubscribe_next_90d": 1, "label_num_sessions_next_90d": 1, "label_will_login_next_30d": 1}
+    assert store.where("split = 'train'").select(*expected).first().asDict() == expected
+    assert "label_will_click_next_campaign_email" not in store.columns
