@@ -5,7 +5,7 @@ import difflib
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -73,13 +73,13 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = _parser()
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] = JOBS) -> None:
+    parser = _parser(jobs)
     options = parser.parse_args(arguments)
-    if options.job not in JOBS:
-        suggestions = difflib.get_close_matches(options.job, JOBS) or ["--help"]
+    if options.job not in jobs:
+        suggestions = difflib.get_close_matches(options.job, jobs) or ["--help"]
         parser.error(f"there is no job {options.job}; try {' or '.join(suggestions)}")
-    job = JOBS[options.job]
+    job = jobs[options.job]
     try:
         job_arguments = _job_arguments(job, options)
     except (OSError, TypeError, ValueError) as error:
@@ -109,13 +109,13 @@ def _job_arguments(job: Callable, options: argparse.Namespace) -> dict[str, obje
     return job_arguments
 
 
-def _parser() -> argparse.ArgumentParser:
-    listing = "\n".join(f"  {name:<33}{inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items())
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    listing = "\n".join(f"  {name:<33}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
     parser = argparse.ArgumentParser(
         "almoner", description=__doc__, epilog=f"jobs:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter
     )
     parser.add_argument("job", metavar="JOB")
-    parser.add_argument("--source", help="folder with one <table>.parquet per warehouse table")
+    parser.add_argument("--source", help="folder with one <table>.parquet per table")
     parser.add_argument("--output", help="folder for the results")
     parser.add_argument("--config", help="JSON or YAML file with the job's other arguments")
     parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="as in config.blend=true")
