@@ -14,8 +14,9 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almoner.llm.staging import look_up, salted_join, stage
+from almoner.llm.staging import stage
 from almoner.operators.frames import summarize, union_all
+from almoner.operators.salting import look_up, salted_join
 
 WINDOW_WORDS = 10
 BROADCAST_BYTES = 64 << 20

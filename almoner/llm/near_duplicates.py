@@ -22,8 +22,9 @@ from almoner.llm import minhash
 from almoner.llm.batches import Batches, as_columns, map_batches, small_batches
 from almoner.llm.components import connected_components, with_roots
 from almoner.llm.minhash import Resemblance
-from almoner.llm.staging import look_up, salted_join, stage
+from almoner.llm.staging import stage
 from almoner.operators.frames import summarize
+from almoner.operators.salting import look_up, salted_join
 
 # A document weighs 1 per started SHINGLES_PER_WEIGHT, and a tile holds two blocks of about BLOCK_WEIGHT.
 BLOCK_WEIGHT = 256

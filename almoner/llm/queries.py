@@ -24,32 +24,32 @@ END_OF_DOCUMENT = 2
 HELD_OUT = "crc32(binary(string(doc_id))) % 4 <=> 2"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(child(folder, f"{name}.parquet"))
+def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
+    return spark.read.parquet(child(source, f"{name}.parquet"))
 
 
-def nearest_embeddings(spark: SparkSession, folder: str, k: int = 5, query_every: int = 50) -> DataFrame:
+def nearest_embeddings(spark: SparkSession, source: str, k: int = 5, query_every: int = 50) -> DataFrame:
     """For every fiftieth vector, the `k` others with the highest inner product in steps of 1/256."""
-    vectors = quantize(read_table(spark, folder, "embeddings"), "vec_id", "embedding")
+    vectors = quantize(read_table(spark, source, "embeddings"), "vec_id", "embedding")
     best = top_k(vectors.where(f"id % {query_every} = 0"), vectors, k, exclude_own=True)
     return best.withColumnRenamed("item_id", "vec_id")
 
 
-def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
     """Each document's group of near copies, and whether it is the one to keep."""
-    return near_duplicates(read_table(spark, folder, "documents"), NEAR_COPY)
+    return near_duplicates(read_table(spark, source, "documents"), NEAR_COPY)
 
 
-def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+def document_languages(spark: SparkSession, source: str) -> DataFrame:
     """Each document's predicted language, from a model that has not seen the held-out documents."""
-    docs = read_table(spark, folder, "documents")
+    docs = read_table(spark, source, "documents")
     predicted = identify_languages(docs, fit_languages(docs.where(f"NOT {HELD_OUT}")))
     return predicted.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "lang_pred", "score", "rejected")
 
 
-def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
     """How many of each document's words lie in benchmark passages, and of which items."""
-    return contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")).selectExpr(
+    return contamination(read_table(spark, source, "documents"), read_table(spark, source, "benchmark")).selectExpr(
         "doc_id",
         "n_words",
         "n_hit",
@@ -59,15 +59,15 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def frequent_line_removal(spark: SparkSession, folder: str) -> DataFrame:
+def frequent_line_removal(spark: SparkSession, source: str) -> DataFrame:
     """How many lines each document loses for being in ten documents or more, and a digest of the rest."""
-    cleaned = remove_frequent_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+    cleaned = remove_frequent_lines(read_table(spark, source, "documents").select("doc_id", "text"))
     return cleaned.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(coalesce(text, ''), 256) AS kept_sha256")
 
 
-def packed_pieces(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+def packed_pieces(spark: SparkSession, source: str, tokenizer: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
-    docs = read_table(spark, folder, "documents")
+    docs = read_table(spark, source, "documents")
     return pieces_of(pack_sequences(docs, Vocabulary.from_file(tokenizer), END_OF_DOCUMENT)).drop("ids")
 
 
@@ -79,9 +79,9 @@ def pieces_of(sequences: DataFrame) -> DataFrame:
     )
 
 
-def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+def document_licenses(spark: SparkSession, source: str) -> DataFrame:
     """Each document's confirmed licence families, or `unknown`, and how many of its paragraphs look like notices."""
-    docs = read_table(spark, folder, "documents")
+    docs = read_table(spark, source, "documents")
     return scan_licenses(docs, fit_licenses(docs)).selectExpr(
         "doc_id",
         "IF(size(licenses) = 0, 'unknown', array_join(licenses, ',')) AS licenses",
@@ -92,14 +92,14 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def tokens_by_context_limit(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+def tokens_by_context_limit(spark: SparkSession, source: str, tokenizer: str | None = None) -> DataFrame:
     """For every context limit, the documents that fit and the tokens that truncation keeps and loses."""
-    return context_limits(length_histogram(read_table(spark, folder, "documents"), Vocabulary.from_file(tokenizer)))
+    return context_limits(length_histogram(read_table(spark, source, "documents"), Vocabulary.from_file(tokenizer)))
 
 
-def repeated_span_removal(spark: SparkSession, folder: str) -> DataFrame:
+def repeated_span_removal(spark: SparkSession, source: str) -> DataFrame:
     """How many of each document's bytes lie in 200-byte strings that occur twice, and a digest of the rest."""
-    return remove_repeated_spans(read_table(spark, folder, "documents")).selectExpr(
+    return remove_repeated_spans(read_table(spark, source, "documents")).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
@@ -108,10 +108,10 @@ def repeated_span_removal(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def warc_round_trip(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def warc_round_trip(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Archive the pages, by default in a scratch folder, and describe each from the records that are read back."""
     archives = output or child(scratch_folder(spark), "warc")
-    write_warc(read_table(spark, folder, "pages"), archives)
+    write_warc(read_table(spark, source, "pages"), archives)
     records = read_warc(spark, archives).selectExpr(
         f"bigint(headers['{PAGE_ID_HEADER.lower()}']) AS page_id",
         "bigint(length(payload)) AS payload_bytes",

@@ -1,12 +1,9 @@
-"""Intermediate tables, and joins against them that suit any size and any skew."""
+"""Intermediate tables. They last as long as the application."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from almoner.operators.frames import fits_broadcast
-from almoner.operators.salting import Salting
 from almoner.settings import overridden
 from almoner.sources.folders import child, scratch_folder
 
@@ -24,19 +21,3 @@ def stage(rows: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
     with overridden(spark, SHUFFLE_CLEANUP_SETTING, "true"):
         rows.write.parquet(folder, partitionBy=list(split_by), compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
-
-
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, row_id: str) -> DataFrame:
-    """An inner, left, semi or anti join with a staged table of narrow rows.
-
-    The table is broadcast if counting shows that it is small. Otherwise hot values of the first
-    key are salted by `row_id`, an expression that tells most of `rows` apart.
-    """
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, how, row_id)
-
-
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, row_id: str) -> DataFrame:
-    """`look_up` for a table whose rows may be too wide to broadcast."""
-    return Salting.of(rows, keys[:1], row_id).join(rows, table, keys[0], how, keys[1:])

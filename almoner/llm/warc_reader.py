@@ -18,8 +18,9 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from almoner.llm.batches import Batches, as_columns, map_batches
-from almoner.llm.staging import salted_join, stage
+from almoner.llm.staging import stage
 from almoner.operators.frames import summarize, union_all
+from almoner.operators.salting import salted_join
 from almoner.settings import shuffle_partitions
 
 SPLIT_BYTES = 16 << 20
