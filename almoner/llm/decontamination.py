@@ -10,12 +10,14 @@ lower-cased. An item's windows are its runs of `window` words; a shorter item is
 """
 
 import string
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from almoner.functions.sql import named
 from almoner.llm.staging import stage
-from almoner.operators.frames import summarize, union_all
+from almoner.operators.frames import summarize
 from almoner.operators.salting import look_up, salted_join
 
 WINDOW_WORDS = 10
@@ -78,7 +80,7 @@ def shared_spans(
 
     def fingerprints(texts: DataFrame) -> DataFrame:
         words = texts.select(*DOCUMENT, _words().alias("words"))
-        return union_all(_winnow(words, span, window, filler="<") for span in spans or [window])
+        return _winnow(words, dict.fromkeys(spans or [window], "true"), window, filler="<")
 
     docs, index = _documents(docs), index.drop("span")
     if index_bytes <= broadcast_bytes:
@@ -94,57 +96,54 @@ def _documents(docs: DataFrame) -> DataFrame:
 
 
 def _words() -> Column:
-    spaced = F.translate(
-        F.coalesce("text", F.lit("")), string.ascii_uppercase + SEPARATORS, string.ascii_lowercase + " " * len(SEPARATORS)
-    )
-    return F.array_remove(F.split(spaced, " "), "")
+    replaced, replacements = string.ascii_uppercase + SEPARATORS, string.ascii_lowercase + " " * len(SEPARATORS)
+    return F.array_remove(F.split(F.translate(F.coalesce("text", F.lit("")), replaced, replacements), " "), "")
 
 
 def _benchmark_index(benchmark: DataFrame, window: int) -> DataFrame:
     """The items' fingerprints, and how many shared words each item `needs`.
 
-    A short item needs a denser winnowing of the documents. Its span is rounded down to a power of
-    two, so that there are few such passes however the lengths vary.
+    A short item needs a denser winnowing of the documents. Its `span` is rounded down to a power
+    of two, so that there are few such winnowings however the lengths vary.
     """
-    items = benchmark.selectExpr("item_id", "string(text) AS text").select("item_id", _words().alias("words"))
-    items = items.selectExpr("*", f"least(size(words), {window}) AS needs")
     spans = [*(1 << power for power in range((window - 1).bit_length())), window]
-    winnowed = union_all(
-        _winnow(items.where(f"needs >= {span} AND needs < {beyond}"), span, window, filler=">").selectExpr(
-            "fingerprint", "item_id", "needs", "context AS item_context", f"{span} AS span"
-        )
-        for span, beyond in zip(spans, [*spans[1:], window + 1], strict=True)
+    items = benchmark.selectExpr("item_id", "string(text) AS text").select("item_id", _words().alias("words"))
+    items = items.selectExpr(
+        "*",
+        f"least(size(words), {window}) AS needs",
+        f"CASE {' '.join(f'WHEN size(words) >= {span} THEN {span}' for span in reversed(spans))} END AS span",
     )
-    return winnowed.distinct()
+    winnowed = _winnow(items, {span: f"span = {span}" for span in spans}, window, filler=">")
+    return winnowed.selectExpr("fingerprint", "item_id", "needs", "span", "context AS item_context").distinct()
 
 
-def _winnow(texts: DataFrame, span: int, window: int, filler: str) -> DataFrame:
-    """One row per fingerprint of `words`, with its `place` and its `context`.
+def _winnow(texts: DataFrame, spans: Mapping[int, str], window: int, filler: str) -> DataFrame:
+    """One row per fingerprint of `words`, with its `place` and its `context`, for each span whose condition holds.
 
     The context is the word at that place and `window - 1` words to each side. `filler`, which is
     no word, stands beyond the ends of the text.
     """
     carried = [name for name in texts.columns if name != "words"]
-    gram, margin, mask = (span + 1) // 2, window - 1, (1 << PLACE_BITS) - 1
+    margin, mask = window - 1, (1 << PLACE_BITS) - 1
     padding = f"array_repeat('{filler}', {margin})"
-    padded = texts.selectExpr(
-        *carried, f"concat({padding}, words, {padding}) AS words", f"size(words) - {span - 1} AS stretches"
-    )
+    padded = texts.selectExpr(*carried, f"concat({padding}, words, {padding}) AS words", "size(words) AS length")
     # Spark would guard an inner explode with a filter that computes its array a second time.
-    starts = f"explode_outer(IF(stretches > 0, sequence(0, stretches - 1, {BLOCK_WORDS}), NULL)) AS first"
+    starts = f"explode_outer(IF(length > 0, sequence(0, length - 1, {BLOCK_WORDS}), NULL)) AS first"
     blocks = padded.selectExpr("*", starts).where("first IS NOT NULL")
-    blocks = blocks.selectExpr(
-        *carried,
-        "first",
-        f"slice(words, first + 1, {BLOCK_WORDS + span + 2 * margin}) AS words",
-        f"least(stretches - first, {BLOCK_WORDS}) AS stretches",
-    )
-    gram_hash = f"xxhash64({span}, {', '.join(f'words[i + {margin + step}]' for step in range(gram))})"
-    last_gram = f"least(stretches + {span - gram}, size(words)) - 1"
-    hashed = blocks.selectExpr("*", f"transform(sequence(0, {last_gram}), i -> {gram_hash} & {~mask} | i) AS grams")
-    smallest = f"least(grams[i], {', '.join(f'grams[i + {step}]' for step in range(1, span - gram + 1)) or 'NULL'})"
-    minima = f"array_distinct(transform(sequence(0, size(grams) - {span - gram + 1}), i -> {smallest}))"
-    chosen = hashed.selectExpr(*carried, "first", "words", f"{minima} AS minima")
+    blocks = blocks.selectExpr(*carried, "first", f"slice(words, first + 1, {BLOCK_WORDS + 3 * margin}) AS words")
+
+    grams, minima = {}, []
+    for span, applies in spans.items():
+        gram, reach = (span + 1) // 2, f"least(size(words) - {2 * margin}, {BLOCK_WORDS + span - 1})"
+        gram_hash = f"xxhash64({span}, {', '.join(f'words[i + {margin + step}]' for step in range(gram))})"
+        places = f"IF({applies} AND {reach} >= {span}, sequence(0, {reach} - {gram}), NULL)"
+        grams[f"grams_{span}"] = f"transform({places}, i -> {gram_hash} & {~mask} | i)"
+        rivals = [f"grams_{span}[i + {step}]" for step in range(span - gram + 1)]
+        smallest = f"least({', '.join(rivals)})" if len(rivals) > 1 else rivals[0]
+        stretches = f"sequence(0, array_size(grams_{span}) - {len(rivals)})"
+        minima.append(f"coalesce(array_distinct(transform({stretches}, i -> {smallest})), array())")
+    hashed = blocks.selectExpr("*", *named(grams))
+    chosen = hashed.selectExpr(*carried, "first", "words", f"{' || '.join(minima)} AS minima")
     return chosen.selectExpr("*", "explode_outer(minima) AS minimum").selectExpr(
         *carried,
         f"shiftright(minimum, {PLACE_BITS}) AS fingerprint",

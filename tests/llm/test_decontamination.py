@@ -78,4 +78,5 @@ def test_only_contaminated_rows_are_dropped(spark, planted):
 
 def test_empty_tables(spark):
     assert contamination(documents(spark, []), benchmark(spark, [(1, "a")])).isEmpty()
-    assert unordered(contamination(documents(spark, [(1, "a")]), benchmark(spark, [])).collect()) == [(1, 1, 0, [], False)]
+    unmatched = contamination(documents(spark, [(1, "a")]), benchmark(spark, []))
+    assert unmatched.collect() == [(1, 1, 0, [], False)]
