@@ -193,7 +193,8 @@ def _examples(families: Mapping[str, Family], prose: Sequence[str]) -> Iterator[
             yield example(label, owner + wording)
         yield example(UNKNOWN, chance.choice(DECOYS))
         yield example(UNKNOWN, chance.choice(("Copyright (c) the authors.", chance.choice(DECOYS))))
-        yield UNKNOWN, "", grant(f"{some_prose(3)} {chance.choice(('License', 'Public License', 'license, version 2'))}")
+        untaught = f"{some_prose(3)} {chance.choice(('License', 'Public License', 'license, version 2'))}"
+        yield UNKNOWN, "", grant(untaught)
         for most_words in (3, 10, 30, 100, 200) * 2:
             yield UNKNOWN, "", some_prose(most_words)
 
@@ -211,8 +212,8 @@ def _fit_logistic(spark: SparkSession, ngrams: Ngrams, paragraphs: pa.Array, lab
 
 def _folded(paragraphs: pa.Array) -> pa.Array:
     validity, offsets, data = paragraphs.buffers()
-    folded = pa.py_buffer(bytes(data or b"").translate(FOLDING))
-    return pa.Array.from_buffers(paragraphs.type, len(paragraphs), [validity, offsets, folded], offset=paragraphs.offset)
+    folded = [validity, offsets, pa.py_buffer(bytes(data or b"").translate(FOLDING))]
+    return pa.Array.from_buffers(paragraphs.type, len(paragraphs), folded, offset=paragraphs.offset)
 
 
 def _words(text: str) -> list[str]:

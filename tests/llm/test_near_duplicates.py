@@ -37,7 +37,8 @@ def smallest_within_reach(links):
 def by_comparing_all_pairs(rows):
     sets = [(doc_id, shingles(text)) for doc_id, text in rows]
     linkable = [(doc_id, members) for doc_id, members in sets if doc_id is not None and members]
-    root = smallest_within_reach((i, j) for (i, a), (j, b) in combinations(linkable, 2) if 5 * len(a & b) >= 4 * len(a | b))
+    pairs = combinations(linkable, 2)
+    root = smallest_within_reach((i, j) for (i, a), (j, b) in pairs if 5 * len(a & b) >= 4 * len(a | b))
     return unordered((doc_id, len(members), root(doc_id), root(doc_id) == doc_id) for doc_id, members in sets)
 
 

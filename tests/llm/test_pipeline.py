@@ -13,7 +13,8 @@ QUESTION = speech("aa", "question", 15)
 
 def corpus(spark, rows):
     full = [(doc_id, text, lang, None, text and len(text) or None) for doc_id, text, lang in rows]
-    return with_clashing_columns(small_frame(spark, full, "doc_id long, text string, lang string, source string, n_chars long"))
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    return with_clashing_columns(small_frame(spark, full, schema))
 
 
 @pytest.fixture
