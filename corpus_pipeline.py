@@ -6,6 +6,7 @@ All but the last return documents with the columns that they were given.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from almoner.functions.sql import named, quoted
 from almoner.llm.decontamination import decontaminate
 from almoner.llm.language import fit_languages
 from almoner.llm.line_dedup import remove_frequent_lines
@@ -30,11 +31,10 @@ def cut_frequent_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Every document stays, also one that is null or has no line left.
     """
-    cleaned = remove_frequent_lines(docs.selectExpr("doc_id", "text", "struct(*) AS document"))
-    n_chars = "IF(n_dropped > 0, length(text), document.n_chars) AS n_chars"
-    cleaned = cleaned.selectExpr("document", "text", n_chars)
-    updated = cleaned["document"].withField("text", cleaned["text"]).withField("n_chars", cleaned["n_chars"])
-    return cleaned.select(updated.alias("document")).select("document.*")
+    cleaned = remove_frequent_lines(docs.selectExpr("doc_id", "text", "struct(* EXCEPT (text)) AS rest"))
+    columns = {name: f"rest.{quoted(name)}" for name in docs.columns}
+    columns |= {"text": "text", "n_chars": "IF(n_dropped > 0, length(text), rest.n_chars)"}
+    return cleaned.selectExpr(*named(columns))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
