@@ -33,7 +33,8 @@ def test_monthly_labels(spark, tmp_path):
         {"person_id": 1, "first_joined_at": datetime(2023, 1, 5), "last_retired_at": datetime(2024, 3, 5)},
         {"person_id": 2, "first_joined_at": datetime(2024, 4, 5, 12)},
     ]
-    charges = [(1, 2023, 10, 10), (1, 2023, 11, 10), (1, 2023, 12, 15), (1, 2024, 1, 25), (2, 2024, 4, 8), (2, 2024, 6, 8)]
+    charges = [(1, 2023, 10, 10), (1, 2023, 11, 10), (1, 2023, 12, 15), (1, 2024, 1, 25)]
+    charges += [(2, 2024, 4, 8), (2, 2024, 6, 8)]
     payments = [
         {"donor_id": donor, "event_type": 1, "created_at": datetime(year, month, 5, 12), "amount": Decimal(dollars)}
         for donor, year, month, dollars in charges

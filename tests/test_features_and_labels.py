@@ -115,7 +115,8 @@ def test_the_campaign_calendar_can_be_extended(spark, tmp_path):
     as_of, calendar = date(2026, 11, 24), [date(2026, 12, 1)]
     extended = all_labels(spark, folder, StoreConfig({"train": as_of}, giving_tuesdays=calendar))
     assert extended.select("label_will_give_during_giving_tuesday").collect() == [(1,)]
-    assert "label_will_give_during_giving_tuesday" not in all_labels(spark, folder, StoreConfig({"train": as_of})).columns
+    beyond_the_calendar = all_labels(spark, folder, StoreConfig({"train": as_of}))
+    assert "label_will_give_during_giving_tuesday" not in beyond_the_calendar.columns
     later = features.features_seasonality(spark, folder, date(2027, 1, 1), calendar).first()
     assert later.has_given_during_giving_tuesday_before == 1
 

@@ -310,7 +310,8 @@ def test_the_winner_beats_recency_and_scoring_its_date_again_gives_its_predictio
     assert winner.oot_auc > brute_force.auc(later[config.label], -later.days_since_last_gift.fillna(np.inf))
 
     scores = score_feature_store(spark, medium, str(tmp_path), as_of=SPLITS["oot"])
-    written = stored(spark, tmp_path / config.label / "all_donors" / "best_model" / "predictions").where("split = 'oot'")
+    written = stored(spark, tmp_path / config.label / "all_donors" / "best_model" / "predictions")
+    written = written.where("split = 'oot'")
     assert scores.columns == ["donor_id", "as_of", "model", "predicted"]
     assert_same_rows(scores.drop("as_of").collect(), written.select("donor_id", "model", "predicted").collect())
 
