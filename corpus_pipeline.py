@@ -6,6 +6,7 @@ All but the last return documents with the columns that they were given.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from almoner.cli import main
 from almoner.functions.sql import named, quoted
 from almoner.llm.decontamination import decontaminate
 from almoner.llm.language import fit_languages
@@ -77,3 +78,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, step in filters:
         docs = stage(step(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+def packed_corpus(spark: SparkSession, source: str) -> DataFrame:
+    """Clean the documents and pack them into training sequences."""
+    return run(spark, source)
+
+
+if __name__ == "__main__":
+    main(jobs={"packed_corpus": packed_corpus})
