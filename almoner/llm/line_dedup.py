@@ -100,10 +100,11 @@ class LineIndex:
         Lines end at `\\n`. A null or empty text is one blank line and stays as it is; a text that
         loses every line becomes empty. Rows with a null or repeated id are cleaned like any
         other, an empty table gives no rows, and other columns pass through unless they are named
-        like the two new ones. Filters that measure more than `broadcast_bytes` are not sent to
-        the tasks; all lines then go to the exact table.
+        like the two new ones. The filters are sent to the lines if they measure at most
+        `broadcast_bytes`; otherwise the lines' keys are sent to their shards.
         """
-        suspects = stage(_keyed_lines(docs, self._probe(broadcast_bytes)))
+        filter_bytes = self.filters.selectExpr("coalesce(sum(length(filter)), 0)").first()[0]
+        suspects = stage(self._probe_in_place(docs) if filter_bytes <= broadcast_bytes else self._probe_by_shard(docs))
         confirmed = look_up(suspects, self.frequent, KEY, "semi", "hash(doc_id, line)")
         document = ["id_hash", "text_hash"]
         confirmed = confirmed.selectExpr("xxhash64(doc_id) AS id_hash", "text_hash", "line")
@@ -122,19 +123,20 @@ class LineIndex:
         )
         return split.select(cleaned.alias("row")).select("row.*")
 
-    def _probe(self, broadcast_bytes: int) -> Callable[[np.ndarray], np.ndarray] | None:
-        if self.filters.selectExpr("coalesce(sum(length(filter)), 0)").first()[0] > broadcast_bytes:
-            return None
+    def _probe_in_place(self, docs: DataFrame) -> DataFrame:
         stored = {shard: bytes(table) for shard, table in self.filters.collect()}
-        shared = self.filters.sparkSession.sparkContext.broadcast(stored)
-        shards, opened = self.shards, []
+        shared, shards = self.filters.sparkSession.sparkContext.broadcast(stored), self.shards
+        return _keyed_lines(docs, lambda: ShardedFilter(shared.value, shards))
 
-        def may_hold(keys: np.ndarray) -> np.ndarray:
-            if not opened:
-                opened.append(ShardedFilter(shared.value, shards))
-            return opened[0].may_hold(keys)
+    def _probe_by_shard(self, docs: DataFrame) -> DataFrame:
+        lines = stage(_keyed_lines(docs))
+        keys = lines.select("key").distinct().selectExpr(self._shard, "key").groupBy("shard")
+        hits = stage(self.filters.groupBy("shard").cogroup(keys).applyInArrow(_probe_filter, "key long"))
+        return look_up(lines, hits, ["key"], "semi", "hash(doc_id, line)")
 
-        return may_hold
+    @property
+    def _shard(self) -> str:
+        return f"int(pmod(key, {self.shards})) AS shard"
 
     def _changed_by(self, changed: DataFrame, sign: int, references: DataFrame) -> "LineIndex":
         changes = stage(summarize(changed, KEY, {"documents": f"{sign} * count(1)"}))
@@ -160,11 +162,10 @@ class LineIndex:
 
     def _updated_filters(self, crossed: DataFrame, frequent: DataFrame) -> DataFrame:
         """Insert and delete the keys that crossed the threshold. Full filters are rebuilt from the exact table."""
-        shard = f"int(pmod(key, {self.shards})) AS shard"
-        changes = crossed.selectExpr(shard, "key", "is_frequent").groupBy("shard")
+        changes = crossed.selectExpr(self._shard, "key", "is_frequent").groupBy("shard")
         updated = stage(self.filters.groupBy("shard").cogroup(changes).applyInArrow(_update_filter, TABLES["filters"]))
         full = updated.where("filter IS NULL").select("shard")
-        keys = frequent.selectExpr(shard, "key").join(F.broadcast(full), "shard", "semi")
+        keys = frequent.selectExpr(self._shard, "key").join(F.broadcast(full), "shard", "semi")
         rebuilt = keys.groupBy("shard").applyInArrow(_build_filter, TABLES["filters"])
         return updated if full.isEmpty() else stage(updated.where("filter IS NOT NULL").union(rebuilt))
 
@@ -177,10 +178,11 @@ def remove_frequent_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -
     return LineIndex.empty(docs.sparkSession, min_documents).insert(docs).clean(docs)
 
 
-def _keyed_lines(docs: DataFrame, wanted: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
-    """The number and key of each line that is not blank and whose key is `wanted`."""
+def _keyed_lines(docs: DataFrame, open_filters: Callable[[], ShardedFilter] | None = None) -> DataFrame:
+    """The number and key of each line that is not blank, and that the filters, if there are any, may hold."""
 
     def split(batches: Batches):
+        filters = open_filters and open_filters()
         for batch in small_batches(batches, "data", SPLIT_BYTES):
             places, digests = [], []
             for row, data in enumerate(batch["data"].to_pylist()):
@@ -189,7 +191,7 @@ def _keyed_lines(docs: DataFrame, wanted: Callable[[np.ndarray], np.ndarray] | N
                         places.append((row, number))
                         digests.append(xxhash.xxh3_128_digest(key))
             keys = np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2)
-            chosen = wanted(keys[:, 0]) if wanted else slice(None)
+            chosen = filters.may_hold(keys[:, 0]) if filters else slice(None)
             rows, numbers = np.array(places, np.int32).reshape(-1, 2)[chosen].T
             yield batch["doc_id"].take(rows), batch["text_hash"].take(rows), numbers, *keys[chosen].T
 
@@ -198,6 +200,11 @@ def _keyed_lines(docs: DataFrame, wanted: Callable[[np.ndarray], np.ndarray] | N
     return map_batches(texts, split, "doc_id long, text_hash long, line int, key long, key_rest long")
 
 
+def _probe_filter(stored: pa.Table, keys: pa.Table) -> pa.Table:
+    alone = ShardedFilter(dict(enumerate(stored["filter"].to_pylist())), 1)
+    return keys.select(["key"]).filter(alone.may_hold(keys["key"].to_numpy()))
+
+
 def _update_filter(shard: tuple[pa.Scalar], stored: pa.Table, changes: pa.Table) -> pa.Table:
     keys, is_frequent = changes["key"].to_numpy(), changes["is_frequent"].to_numpy().astype(bool)
     risen, fallen = keys[is_frequent].tolist(), keys[~is_frequent].tolist()
