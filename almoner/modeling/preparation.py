@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from almoner.functions.sql import literal, literals, quoted
 from almoner.modeling.columns import split_by_type
 from almoner.operators.concurrency import run_concurrently
-from almoner.operators.frames import melt, require_columns, summarize
+from almoner.operators.frames import derive, melt, require_columns, summarize
 from almoner.operators.ordering import distribution, quantile_position, value_at
 
 MISSING_CATEGORY = "missing"
@@ -109,7 +109,9 @@ def with_category_codes(rows: DataFrame, categories: Mapping[str, Sequence[str]]
     texts, codes = ([f"_{kind}_{index}" for index in range(len(categories))] for kind in ("text", "code"))
     filled = rows.selectExpr("*", *(f"{_category(name)} AS {text}" for name, text in zip(categories, texts)))
     indexer = StringIndexerModel.from_arrays_of_labels(list(map(list, categories.values())), texts, codes, "keep")
-    return indexer.transform(filled).drop(*texts), codes
+    # MLlib pads all lists to the longest, and gives an unseen value the code after the padding.
+    unpadded = {code: f"least({code}, {len(values)})" for code, values in zip(codes, categories.values())}
+    return derive(indexer.transform(filled), unpadded).drop(*texts), codes
 
 
 def _with_sparse_vector(rows: DataFrame, numbers: int, sizes: Mapping[str, int]) -> DataFrame:

@@ -74,6 +74,13 @@ def test_preparation_learns_only_from_training_rows(spark):
     assert values == pytest.approx(expected)
 
 
+def test_unseen_values_set_no_input_in_any_text_column(spark):
+    schema = "many string, few string"
+    preparation = fit_preparation(small_frame(spark, [("a", "x"), ("b", "x"), ("c", "x")], schema), ["many", "few"])
+    prepared = preparation.with_values(small_frame(spark, [("c", "new"), ("new", "x")], schema))
+    assert [row.input_values for row in prepared.collect()] == [[0, 0, 1, 0], [0, 0, 0, 1]]
+
+
 def test_thousands_of_categories_are_encoded_sparsely_and_fitted_exactly(spark):
     table = spark.range(0, 15_000, 1, 2).selectExpr(
         "id AS donor_id",
