@@ -79,7 +79,8 @@ def _reachable(candidates: DataFrame, starts: DataFrame, hops: int) -> DataFrame
     node = ["file", "offset"]
     exits = candidates.selectExpr("file", "exit AS offset", "false AS reached")
     doors = summarize(exits.union(starts.selectExpr("*", "true")), node, {"reached": "bool_or(reached)"})
-    chain = stage(doors.join(candidates, node, "left"))
+    # Offsets compress so well that Spark would take all candidates for a table small enough to broadcast.
+    chain = stage(doors.join(candidates.hint("merge"), node, "left"))
     for _ in range(hops.bit_length()):
         arrivals = chain.where("reached").selectExpr("file", "exit AS offset", "true AS arrived")
         onward = chain.selectExpr("file", "offset AS exit", "exit AS further")
