@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from almoner.defaults import CAMPAIGN_AS_OF, CAMPAIGN_DAYS
-from almoner.features.assembly import build_features
 from almoner.features.timeline import with_split
 from almoner.modeling.cohorts import (
     CAMPAIGN_COHORTS,

@@ -307,7 +307,7 @@ def test_the_winner_beats_recency_and_scoring_its_date_again_gives_its_predictio
     winner = best_classifier_run(spark, medium, str(tmp_path), config).first()
     later = stored(spark, tmp_path / "feature_store").where("split = 'oot'")
     later = later.select(config.label, "days_since_last_gift").toPandas()
-    assert winner.oot_auc > brute_force.auc(later[config.label], -later.days_since_last_gift.fillna(np.inf))
+    assert winner.oot_auc > brute_force.auc(later[config.label], -later.days_since_last_gift.fillna(1e9))
 
     scores = score_feature_store(spark, medium, str(tmp_path), as_of=SPLITS["oot"])
     written = stored(spark, tmp_path / config.label / "all_donors" / "best_model" / "predictions")
