@@ -1,20 +1,42 @@
 """Helpers for the Arrow batches that tasks work on."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 Batches = Iterator[pa.RecordBatch]
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send text to Python a few MB at a time, unless the session has chosen a size.
+
+    Each task holds several copies of a batch outside the JVM's heap, where no memory setting bounds them.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would keep its largest working set."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Sequence]], schema: str) -> DataFrame:
     """`mapInArrow` for work that yields its columns as lists or arrays, in the order of `schema`."""
+    prefer_small_batches(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     large = rows.sparkSession.conf.get("spark.sql.execution.arrow.useLargeVarTypes").lower() == "true"
     fields = to_arrow_schema(struct, prefers_large_types=large)
@@ -24,6 +46,7 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Sequence]],
             if columns and len(columns[0]):
                 arrays = [pa.array(column, field.type) for column, field in zip(columns, fields, strict=True)]
                 yield pa.record_batch(arrays, schema=fields)
+        release_memory()
 
     return rows.mapInArrow(typed, struct)
 

@@ -9,6 +9,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from almoner.llm.batches import prefer_small_batches
 from almoner.llm.sampling import sample_passages
 
 UNDETERMINED = "und"
@@ -83,10 +84,17 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_margin: float
 
     Repeated rows get equal results, an empty table gives no rows, and nothing is shuffled.
     """
+    prefer_small_batches(docs.sparkSession)
     prediction = model.predict("text", min_margin)
     return docs.withColumns({field.name: prediction[field.name] for field in PREDICTION})
 
 
+def drop_rejected(docs: DataFrame, model: LanguageModel, min_margin: float = MIN_MARGIN) -> DataFrame:
+    """The rows whose text the model does not reject, with all their columns."""
+    prefer_small_batches(docs.sparkSession)
+    return docs.where(~model.predict("text", min_margin)["rejected"])
+
+
 def _letters(text: str) -> bytes:
     """Lower case, without the digits and punctuation that all languages share."""
     return text.lower().encode().translate(None, ASCII_NOISE)

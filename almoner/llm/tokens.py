@@ -12,10 +12,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from almoner.llm.batches import Batches, offsets_of, small_batches, split_words
+from almoner.llm.batches import Batches, offsets_of, release_memory, small_batches, split_words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-ENCODED_BYTES = 4 << 20
+ENCODED_BYTES = 5 << 20
 REMEMBERED_WORDS = 2_000_000
 WORDS_PER_CALL = 256
 
@@ -60,8 +60,7 @@ class Vocabulary:
         for batch in small_batches(batches, "text", ENCODED_BYTES):
             texts = batch["text"].cast(pa.string()).fill_null("")
             yield batch, words.encode(texts) if words else _encode_each(tokenizer, texts.to_pylist())
-            # Arrow's allocator would keep its largest working set for the life of the worker.
-            pa.default_memory_pool().release_unused()
+            release_memory()
 
 
 def _is_wordwise(tokenizer: Tokenizer) -> bool:
