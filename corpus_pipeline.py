@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from almoner.cli import main
 from almoner.functions.sql import named, quoted
 from almoner.llm.decontamination import decontaminate
-from almoner.llm.language import fit_languages
+from almoner.llm.language import drop_rejected, fit_languages
 from almoner.llm.line_dedup import remove_frequent_lines
 from almoner.llm.near_duplicates import drop_near_duplicates
 from almoner.llm.packing import pack_sequences
@@ -24,7 +24,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Those are texts that are null, have no letter, or fit two languages about equally well. A
     document needs no label to stay. If none has a label, nothing is learned and all are dropped.
     """
-    return docs.where(~fit_languages(docs).predict("text")["rejected"])
+    return drop_rejected(docs, fit_languages(docs))
 
 
 def cut_frequent_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
