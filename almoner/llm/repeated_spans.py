@@ -155,15 +155,12 @@ def _indexed_matches(pieces: DataFrame, window: int) -> DataFrame:
             digests, anchors, copies, data = batch["pieces"].flatten().flatten()
             bounds = offsets_of(batch["pieces"].value_lengths().to_numpy())
             sizes = np.diff(offsets_of(pc.binary_length(data).to_numpy())[bounds])
-            # A second entry proves a repeat; further ones would only lengthen the runs.
-            entries = np.minimum(copies.to_numpy(), 2)
+            # A second copy proves a repeat; further ones would only lengthen the runs.
+            entries = np.minimum(copies.to_numpy(), 2).astype(np.int8)
             for shard in runs_of(sizes, INDEXED_BYTES):
-                members = np.arange(bounds[shard.start], bounds[shard.stop])
-                entered = np.repeat(members, entries[members])
-                texts, starts, stops = RunIndex(data.take(entered).to_pylist()).long_matches(window)
-                once = np.diff(entered, prepend=-1)[texts] > 0
-                marked = entered[texts[once]]
-                yield digests.take(marked), anchors.take(marked), starts[once], stops[once]
+                members = slice(bounds[shard.start], bounds[shard.stop])
+                marked, starts, stops = RunIndex(data[members].to_pylist(), entries[members]).long_matches(window)
+                yield digests[members].take(marked), anchors[members].take(marked), starts, stops
 
     shards = summarize(pieces, ["anchor"], {"pieces": "collect_set(struct(digest, anchor, copies, data))"})
     return map_batches(shards.select("pieces"), mark, "digest long, anchor long, start int, stop int")

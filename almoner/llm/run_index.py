@@ -17,21 +17,24 @@ PACKED_SYMBOLS = 7
 
 
 class RunIndex:
-    def __init__(self, texts: Sequence[bytes]):
+    """The index of some texts, each in a number of `copies`. Copies only lengthen runs, so each text is sorted once."""
+
+    def __init__(self, texts: Sequence[bytes], copies: Sequence[int]):
         self.lengths = np.array([len(text) for text in texts])
         self.starts = offsets_of(self.lengths + 1)
         symbols = np.frombuffer(b"".join(texts), np.uint8) + np.int16(2)
         symbols = np.insert(symbols, np.cumsum(self.lengths), END_OF_TEXT)
-        packed = _packed(symbols, 1, PACKED_SYMBOLS, SYMBOL_BITS)
+        packed = _packed(symbols)
         suffixes = _suffix_array(packed)
         transform = symbols[suffixes - 1]
+        rows = offsets_of(np.repeat(copies, self.lengths + 1)[suffixes])
         # The ends of the texts sort first.
-        self._texts_by_row = np.searchsorted(self.starts, suffixes[: len(texts)], "right") - 1
+        self.end_rows = rows[np.argsort(suffixes[: len(texts)])]
 
-        self.first_rows = np.flatnonzero(np.diff(transform, prepend=-1))
-        self.last_rows = np.append(self.first_rows[1:], len(transform)) - 1
-        heads = transform[self.first_rows]
-        first_samples, last_samples = suffixes[self.first_rows], suffixes[self.last_rows]
+        firsts = np.flatnonzero(np.diff(transform, prepend=np.int16(0)))
+        beyond = np.append(firsts[1:], len(transform))
+        heads, self.first_rows, self.last_rows = transform[firsts], rows[firsts], rows[beyond] - 1
+        first_samples, last_samples = suffixes[firsts], suffixes[beyond - 1]
 
         # One step back in the text maps each run onto consecutive rows, and the runs follow each other by symbol.
         by_symbol = np.argsort(heads, kind="stable")
@@ -54,14 +57,14 @@ class RunIndex:
         with the rows above and below grow by one; at its ends they come from the samples.
         """
         statistics = np.zeros(self.starts[-1], np.int32)
-        longest_first = np.argsort(-self.lengths[self._texts_by_row], kind="stable")
-        texts, rows = self._texts_by_row[longest_first], longest_first
-        ends, lengths = self.starts[texts + 1] - 1, self.lengths[texts]
+        texts = np.argsort(-self.lengths, kind="stable")
+        rows, ends, lengths = self.end_rows[texts], self.starts[texts + 1] - 1, self.lengths[texts]
+        run_of_row = np.repeat(np.arange(len(self.shifts), dtype=np.int32), self.last_rows - self.first_rows + 1)
         above = below = np.zeros(len(rows), np.int32)
         steps = np.arange(1, lengths[0] + 1)
         for step, active in zip(steps, np.searchsorted(-lengths, -steps, "right"), strict=True):
             rows = rows[:active]
-            runs = np.searchsorted(self.last_rows, rows)
+            runs = run_of_row[rows].astype(np.intp)
             above = np.where(rows == self.first_rows[runs], self.shared_above[runs], above[:active] + 1)
             below = np.where(rows == self.last_rows[runs], self.shared_below[runs], below[:active] + 1)
             rows = rows + self.shifts[runs]
@@ -76,27 +79,32 @@ class RunIndex:
         return texts, firsts - self.starts[texts], stops - self.starts[texts]
 
 
-def _packed(values: np.ndarray, stride: int, count: int, bits: int) -> np.ndarray:
-    """At each place, `count` values at distances of `stride` as one integer; 0 stands beyond the end."""
-    keys = values.astype(np.int64)
-    for distance in range(stride, stride * count, stride):
-        keys <<= bits
-        keys[: max(len(keys) - distance, 0)] |= values[distance:]
+def _packed(symbols: np.ndarray) -> np.ndarray:
+    """At each place, the next `PACKED_SYMBOLS` as one integer; 0 stands beyond the end."""
+    keys = symbols.astype(np.int64)
+    for distance in range(1, PACKED_SYMBOLS):
+        keys <<= SYMBOL_BITS
+        keys[:-distance] |= symbols[distance:]
     return keys
 
 
 def _suffix_array(keys: np.ndarray) -> np.ndarray:
-    """Sort suffixes by prefix doubling, with as many ranks per key as fit."""
-    bits, depth = len(keys).bit_length(), PACKED_SYMBOLS
-    ranks = np.empty(len(keys), np.int32)
-    while True:
+    """Sort suffixes by prefix doubling, with as many ranks per key as fit. Only tied suffixes are sorted again."""
+    size, bits, depth = len(keys), len(keys).bit_length(), PACKED_SYMBOLS
+    suffixes, tied, ranks = np.arange(size), np.arange(size), np.zeros(size + 1, np.int64)
+    pending = suffixes
+    while len(tied):
         order = np.argsort(keys)
-        is_new = np.diff(keys[order], prepend=-1) != 0
-        if is_new.all():
-            return order
-        ranks[order] = np.cumsum(is_new, dtype=np.int32)
-        keys = _packed(ranks, depth, 63 // bits, bits)
+        suffixes[tied] = pending = pending[order]
+        is_new = np.diff(keys[order], prepend=-1, append=-1) != 0
+        ranks[pending] = np.maximum.accumulate(tied * is_new[:-1]) + 1
+        still = np.flatnonzero(~(is_new[:-1] & is_new[1:]))
+        tied, pending = tied[still], pending[still]
+        keys = ranks[pending]
+        for distance in range(depth, depth * (63 // bits), depth):
+            keys = (keys << bits) | ranks[np.minimum(pending + distance, size)]
         depth *= 63 // bits
+    return suffixes
 
 
 def _common_prefixes(packed: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -104,8 +112,8 @@ def _common_prefixes(packed: np.ndarray, one: np.ndarray, other: np.ndarray) ->
     lengths, pending, agreed = np.zeros(len(one), np.int32), np.arange(len(one)), 0
     while len(pending):
         difference = packed[one] ^ packed[other]
-        leading = sum(difference < 1 << SYMBOL_BITS * rest for rest in range(PACKED_SYMBOLS))
-        lengths[pending] = agreed + leading
+        leading = sum((difference < 1 << SYMBOL_BITS * rest).view(np.int8) for rest in range(PACKED_SYMBOLS))
+        lengths[pending] = np.int32(agreed) + leading
         going = np.flatnonzero((difference == 0) & (np.maximum(one, other) + PACKED_SYMBOLS < len(packed)))
         pending, one, other = pending[going], one[going] + PACKED_SYMBOLS, other[going] + PACKED_SYMBOLS
         agreed += PACKED_SYMBOLS

@@ -12,6 +12,8 @@ from almoner.llm.repeated_spans import remove_repeated_spans
 from almoner.llm.run_index import RunIndex
 from tests.llm.corpora import ODD_TEXTS, documents, prose, unordered
 
+FEW_BYTES = st.lists(st.sampled_from([0, 1, 255]), max_size=30).map(bytes)
+
 
 def by_counting_every_window(rows, width):
     encoded = [(doc_id, (text or "").encode()) for doc_id, text in rows]
@@ -31,21 +33,22 @@ def removed_by_spark(spark, rows, *parameters):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.lists(st.sampled_from([0, 1, 255]), max_size=30).map(bytes), min_size=1, max_size=5), st.booleans())
-def test_matching_statistics_are_the_longest_matches_elsewhere(texts, doubled):
-    texts = texts * (1 + doubled)
-    counts = Counter(text[i:j] for text in texts for i in range(len(text)) for j in range(i + 1, len(text) + 1))
+@given(st.lists(st.tuples(FEW_BYTES, st.integers(1, 3)), min_size=1, max_size=5), st.booleans())
+def test_matching_statistics_are_the_longest_matches_elsewhere(entries, doubled):
+    texts, copies = zip(*entries * (1 + doubled))
+    corpus = [text for text, count in zip(texts, copies) for _ in range(count)]
+    counts = Counter(text[i:j] for text in corpus for i in range(len(text)) for j in range(i + 1, len(text) + 1))
     expected = [
         max((j - i for j in range(i + 1, len(text) + 1) if counts[text[i:j]] > 1), default=0)
         for text in texts
         for i in range(len(text) + 1)
     ]
-    assert RunIndex(texts).matching_statistics().tolist() == expected
+    assert RunIndex(texts, copies).matching_statistics().tolist() == expected
 
 
 def test_copies_add_no_runs():
     text = prose("runs", 200).encode()
-    assert len(RunIndex([text] * 50).first_rows) == len(RunIndex([text]).first_rows)
+    assert len(RunIndex([text] * 50, [3] * 50).first_rows) == len(RunIndex([text], [1]).first_rows)
 
 
 def test_repeats_are_removed_exactly(spark, either_plan):
