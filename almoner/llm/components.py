@@ -19,7 +19,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not links.isEmpty():
         hooks = summarize(links, ["a"], {"root": "min(b)"}).toDF("node", "root")
         roots = _flatten(stage(roots.union(hooks)))
-        links = stage(_between_distinct_nodes(with_roots(with_roots(links, roots, "a", "a"), roots, "b", "b")))
+        contracted = with_roots(with_roots(links, roots, "a", "a"), roots, "b", "b")
+        links = stage(_between_distinct_nodes(contracted).distinct())
     return roots
 
 
@@ -31,7 +32,7 @@ def with_roots(rows: DataFrame, roots: DataFrame, node: str, name: str) -> DataF
 
 
 def _between_distinct_nodes(links: DataFrame) -> DataFrame:
-    return links.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct()
+    return links.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
 
 
 def _flatten(parents: DataFrame) -> DataFrame:

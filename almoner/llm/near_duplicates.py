@@ -24,11 +24,13 @@ from almoner.llm.components import connected_components, with_roots
 from almoner.llm.minhash import Resemblance
 from almoner.llm.staging import stage
 from almoner.operators.frames import summarize
-from almoner.operators.salting import look_up, salted_join
+from almoner.operators.salting import Salting, look_up
 
 # A document weighs 1 per started SHINGLES_PER_WEIGHT, and a tile holds two blocks of about BLOCK_WEIGHT.
 BLOCK_WEIGHT = 256
 SHINGLES_PER_WEIGHT = 2_048
+# Pivots are tried again while the tiles would need more seats per member than this, and each try halves the seats.
+SEATS_PER_MEMBER = 4
 SKETCHED_BYTES = 1 << 20
 # A tile compares the members on its left side with those on its right; a member may be on both.
 LEFT, RIGHT, BOTH = 1, 2, 3
@@ -96,13 +98,12 @@ class _Search:
     def links(self) -> DataFrame:
         """Links `(a, b)` that connect the same documents as all similar candidate pairs would."""
         roots = self.members.selectExpr("doc_id AS a", "doc_id AS b").where("false")
-        crowding = math.inf
-        members = self._unsettled(roots)
+        members, seats = self._unsettled(roots), math.inf
         while True:
             roots = connected_components(roots.union(self._verified(self._around_pivots(members)))).toDF("a", "b")
-            members = self._unsettled(roots)
-            before, crowding = crowding, members.where("open_blocks > 1").selectExpr("sum(open_blocks)").first()[0]
-            if not crowding or crowding > before / 2:
+            members, seats_before = self._unsettled(roots), seats
+            count, seats = members.selectExpr("count(1)", "coalesce(sum(tiles), 0)").first()
+            if seats <= SEATS_PER_MEMBER * count or seats > seats_before / 2:
                 return roots.union(self._verified(self._all_tiles(members)))
 
     def _unsettled(self, roots: DataFrame) -> DataFrame:
@@ -119,7 +120,8 @@ class _Search:
                 "settled_blocks": f"int(ceil(max(weight) / {self.block_weight}))",
             },
         )
-        return look_up(members, stage(buckets.where("groups > 1")), ["bucket"], "inner", "doc_id")
+        unsettled = look_up(members, stage(buckets.where("groups > 1")), ["bucket"], "inner", "doc_id")
+        return stage(unsettled.selectExpr("*", "open_blocks + IF(component != largest, settled_blocks, 0) AS tiles"))
 
     @staticmethod
     def _around_pivots(members: DataFrame) -> DataFrame:
@@ -139,7 +141,7 @@ class _Search:
         guests = homes.selectExpr("doc_id", "component", "home.bucket", "pmod(hash(doc_id), home.blocks) AS block")
         paired = look_up(guests, pivots, ["bucket"], "inner", "doc_id").where("component != pivot.component")
         seats = f"stack(2, pivot.doc_id, pivot.component, {LEFT}, doc_id, component, {RIGHT})"
-        return paired.selectExpr("pivot.doc_id", "0", "0", "block", seats).toDF(*TILE, *SEAT).distinct()
+        return paired.selectExpr("pivot.doc_id", "0", "0", "block", seats).toDF(*TILE, *SEAT)
 
     @staticmethod
     def _all_tiles(members: DataFrame) -> DataFrame:
@@ -148,7 +150,7 @@ class _Search:
         blocks = members.selectExpr(
             "*",
             f"IF({is_open}, pmod({dealt}, open_blocks), open_blocks + pmod({dealt}, settled_blocks)) AS own",
-            f"explode(sequence(0, open_blocks - 1 + IF({is_open}, settled_blocks, 0))) AS other",
+            "explode(sequence(0, tiles - 1)) AS other",
         )
         side = f"CASE WHEN own < other THEN {LEFT} WHEN own > other THEN {RIGHT} ELSE {BOTH} END"
         tile = ("bucket", "band", "least(own, other)", "greatest(own, other)")
@@ -156,10 +158,11 @@ class _Search:
 
     def _verified(self, seats: DataFrame) -> DataFrame:
         """Prune the tiles on signatures, then fetch the texts of the survivors and link them."""
-        signed = salted_join(seats, self.signatures, ["doc_id"], "inner", f"hash({', '.join(TILE)})")
+        salting = Salting.of(seats, ["doc_id"], f"hash({', '.join(TILE)})")
+        signed = salting.join(seats, self.signatures, "doc_id", "inner")
         tiles = summarize(signed, TILE, {"seats": f"collect_set(struct({', '.join(SEAT)}, signature))"})
         survivors = stage(tiles.mapInArrow(self.test.prune, tiles.schema).selectExpr(*TILE, "inline(seats)"))
-        read = salted_join(survivors, self.texts, ["doc_id"], "inner", f"hash({', '.join(TILE)})")
+        read = salting.join(survivors, self.texts, "doc_id", "inner")
         tiles = summarize(read, TILE, {"seats": f"collect_set(struct({', '.join(SEAT)}, signature, text))"})
         return map_batches(tiles, self.test.link, "a long, b long")
 

@@ -49,7 +49,9 @@ def edited(base, seed, edits):
     return " ".join(copy)
 
 
-def test_groups_are_those_of_comparing_all_pairs(spark, either_plan):
+def test_groups_are_those_of_comparing_all_pairs(spark, either_plan, monkeypatch):
+    if either_plan == "broadcast":
+        monkeypatch.setattr("almoner.llm.near_duplicates.SEATS_PER_MEMBER", 0)
     tight, loose, drifting, edge = words("tight", 200), words("loose", 120), words("drift", 300), words("edge", 104)
     texts = [
         *ODD_TEXTS,
