@@ -1,5 +1,6 @@
 """Token ids of whole texts, from a tokenizer file of the `tokenizers` library."""
 
+import copy
 import json
 import os
 from collections.abc import Iterator
@@ -10,7 +11,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from almoner.llm.batches import Batches, offsets_of, release_memory, small_batches, split_words
 
@@ -33,6 +34,7 @@ WORDWISE_SPLIT = {
     "invert": True,
 }
 PLAIN_WORD = r"^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,!?;:]*$"
+LOWER_CASE_WORD = r"^[a-zß-öø-ÿ]+$"
 CLOSING_PUNCTUATION = ".,!?;:"
 # Put between words that are encoded in one call; its id shows where each word's ids end.
 DIVIDER = "~"
@@ -93,6 +95,10 @@ class _WordEncoder:
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
+        # A word of lower-case letters is normalised and split already, so it can skip those steps.
+        self.shortcut = Tokenizer(tokenizer.model)
+        self.shortcut.pre_tokenizer = copy.deepcopy(tokenizer.pre_tokenizer)
+        self.shortcut.pre_tokenizer[0] = pre_tokenizers.WhitespaceSplit()
         (self.divider,) = _ids(tokenizer, DIVIDER)
         self.known, self.known_ids = pa.array([], pa.string()), _encode_each(tokenizer, [])
 
@@ -119,23 +125,24 @@ class _WordEncoder:
         places = np.full(len(words) + 1, -1)
         places[found] = np.arange(len(found))
         unknown = np.flatnonzero(places[:-1] < 0)
-        places[unknown] = len(self.known) + np.arange(len(unknown))
-        new = words.take(unknown)
-        self.known = pa.concat_arrays([self.known, new])
-        self.known_ids = pa.concat_arrays([self.known_ids, self._encoded(new.to_pylist())])
+        is_simple = pc.match_substring_regex(words.take(unknown), LOWER_CASE_WORD).to_numpy(zero_copy_only=False)
+        for tokenizer, chosen in ((self.shortcut, unknown[is_simple]), (self.tokenizer, unknown[~is_simple])):
+            places[chosen], new = len(self.known) + np.arange(len(chosen)), words.take(chosen)
+            self.known = pa.concat_arrays([self.known, new])
+            self.known_ids = pa.concat_arrays([self.known_ids, self._encoded(tokenizer, new.to_pylist())])
         return self.known_ids.take(places[:-1])
 
-    def _encoded(self, words: list[str]) -> pa.LargeListArray:
+    def _encoded(self, tokenizer: Tokenizer, words: list[str]) -> pa.LargeListArray:
         """Encode many words per call, and one by one wherever a word holds the divider itself."""
         ids, lengths = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
         for group in batched(words, WORDS_PER_CALL):
-            joined = np.array(_ids(self.tokenizer, f" {DIVIDER} ".join(chain(group, [""]))), np.uint32)
+            joined = np.array(_ids(tokenizer, f" {DIVIDER} ".join(chain(group, [""]))), np.uint32)
             ends = np.flatnonzero(joined == self.divider)
             if len(ends) == len(group):
                 ids.append(joined[joined != self.divider])
                 lengths.append(np.diff(ends, prepend=-1) - 1)
             else:
-                apart = _encode_each(self.tokenizer, group)
+                apart = _encode_each(tokenizer, group)
                 ids.append(apart.values.to_numpy())
                 lengths.append(apart.value_lengths().to_numpy())
         return pa.LargeListArray.from_arrays(offsets_of(np.concatenate(lengths)), np.concatenate(ids))
