@@ -23,6 +23,7 @@ CHANCE_SIGHTINGS = 7
 # The largest keys are salted. Any other holds less than a 50,000th of the table.
 SALTED_KEYS_LIMIT = 50_000
 SALTS_PER_PARTITION = 4
+SALT = "_salt"
 
 
 @dataclass(frozen=True)
@@ -64,11 +65,14 @@ class Salting:
         everywhere = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
         # The partition's number parts even exact copies of one row, and is the same when a task is retried.
         salt = f"pmod(hash({self.row_id}, spark_partition_id()), IF({key} IS NULL, {everywhere}, {shares}))"
-        copies = lookup.selectExpr("*", f"explode(sequence(0, {shares} - 1)) AS _salt")
-        joined = rows.selectExpr("*", f"{salt} AS _salt").join(copies, [key, *also_on, "_salt"], how)
-        added = [name for name in joined.columns if name not in (*rows.columns, "_salt")]
+        joined = rows.selectExpr("*", f"{salt} AS {SALT}").join(self.copies(lookup, key), [key, *also_on, SALT], how)
+        added = [name for name in joined.columns if name not in (*rows.columns, SALT)]
         return joined.selectExpr(*map(quoted, [*rows.columns, *added]))
 
+    def copies(self, lookup: DataFrame, key: str) -> DataFrame:
+        """Each lookup row once per salt of its key."""
+        return lookup.selectExpr("*", f"explode(sequence(0, {self._shares(key)} - 1)) AS {SALT}")
+
     def _shares(self, key: str) -> str:
         """The number of salts of a row's key. They are powers of two, so a few set lookups find it."""
         values = defaultdict(list)

@@ -22,6 +22,7 @@ from almoner.sources.schemas import WAREHOUSE, ddl
 from almoner.sources.tables import KeyedTable
 from almoner.sources.warehouse import Source, Warehouse
 from almoner.streaming import rollups
+from almoner.streaming.lookups import StreamSalting
 
 log = logging.getLogger(__name__)
 
@@ -51,9 +52,10 @@ class HotKeyWatch:
     """The hot values of a feed's join key, from every file that has arrived."""
 
     def __init__(self, spark: SparkSession, feed: Feed, table: str, key: str, row_id: str):
-        self._reader, self._folder, self._key = spark.read.schema(ddl(WAREHOUSE[table])), feed.folder, key
+        self._reader, self._folder = spark.read.schema(ddl(WAREHOUSE[table])), feed.folder
+        self._key, self._row_id = key, row_id
         self._seen: set[str] = set()
-        self.salting = Salting({key: {}}, row_id)
+        self._salts: dict[object, int] = {}
         self.finds_more()
 
     def finds_more(self) -> bool:
@@ -62,79 +64,98 @@ class HotKeyWatch:
         if not files:
             return False
         self._seen.update(files)
-        known = self.salting.salts[self._key]
-        found = Salting.of(self._reader.parquet(*map(unquote, files)), [self._key], self.salting.row_id)
-        hotter = {value: salts for value, salts in found.salts[self._key].items() if salts > known.get(value, 1)}
-        self.salting = Salting({self._key: known | hotter}, self.salting.row_id)
+        found = Salting.of(self._reader.parquet(*map(unquote, files)), [self._key], self._row_id)
+        hotter = {value: salts for value, salts in found.salts[self._key].items() if salts > self._salts.get(value, 1)}
+        self._salts |= hotter
         return bool(hotter)
 
+    def salting(self) -> StreamSalting:
+        """A salting for the keys that are known to be hot by now."""
+        return StreamSalting({self._key: dict(self._salts)}, self._row_id)
+
 
 def follow_share_months(spark: SparkSession, feed: Feed, output: str | None = None) -> DataFrame:
     """Keep monthly share counts current from share events that arrive late and sometimes twice."""
     totals = rollups.running_share_months(feed.read(spark, "share_events"))
-    return keep_current(_live_table(spark, output, "live_share_months", SHARE_MONTH_KEY), feed, lambda: totals)
+    return keep_current(_live_table(spark, output, "live_share_months", SHARE_MONTH_KEY), feed, totals)
 
 
 def follow_email_months(spark: SparkSession, source: Source, feed: Feed, output: str | None = None) -> DataFrame:
     """Keep the monthly email rollup current as opens and clicks arrive in later versions of an email."""
     persons = Warehouse.at(spark, source)["persons"]
-    watch = HotKeyWatch(spark, feed, "emails", "user_id", "email_id")
-    return keep_current(
+    return keep_joined_current(
         _live_table(spark, output, "live_email_months", EMAIL_MONTH_KEY),
         feed,
-        lambda: rollups.running_email_months(feed.read(spark, "emails"), persons, watch.salting),
-        watch.finds_more,
+        lambda salting: rollups.running_email_months(feed.read(spark, "emails"), persons, salting),
+        HotKeyWatch(spark, feed, "emails", "user_id", "email_id"),
     )
 
 
 def follow_site_days(spark: SparkSession, source: Source, feed: Feed, output: str | None = None) -> DataFrame:
     """Keep each known person's daily site activity current from raw session rows."""
     lookups = Warehouse.at(spark, source).read("web_users", "persons")
-    watch = HotKeyWatch(spark, feed, "web_sessions", "web_user_id", "session_id")
-    return keep_current(
+    return keep_joined_current(
         _live_table(spark, output, "live_site_days", DAY_KEY),
         feed,
-        lambda: rollups.running_site_days(feed.read(spark, "web_sessions"), *lookups, watch.salting),
-        watch.finds_more,
+        lambda salting: rollups.running_site_days(feed.read(spark, "web_sessions"), *lookups, salting),
+        HotKeyWatch(spark, feed, "web_sessions", "web_user_id", "session_id"),
     )
 
 
 def follow_lifetime_giving(spark: SparkSession, feed: Feed, output: str | None = None) -> DataFrame:
     """Keep each donor's lifetime giving figures fresh as gifts arrive out of date order."""
     totals = rollups.running_lifetime_giving(feed.read(spark, "gifts"))
-    return keep_current(_live_table(spark, output, "live_lifetime_giving", ["donor_id"]), feed, lambda: totals)
+    return keep_current(_live_table(spark, output, "live_lifetime_giving", ["donor_id"]), feed, totals)
+
 
+def keep_current(table: KeyedTable, feed: Feed, totals: DataFrame) -> DataFrame:
+    """Write the changed rows of a streaming aggregation to a table, and return that when the stream ends."""
+    _stream_into(table, feed, totals, is_outdated=lambda: False)
+    return _current_rows(table, totals)
 
-def keep_current(
-    table: KeyedTable, feed: Feed, plan: Callable[[], DataFrame], is_outdated: Callable[[], bool] = lambda: False
+
+def keep_joined_current(
+    table: KeyedTable, feed: Feed, plan: Callable[[Salting], DataFrame], watch: HotKeyWatch
 ) -> DataFrame:
-    """Write the changed rows of a streaming aggregation to a table, and return that when the stream ends.
+    """`keep_current` for an aggregation that first joins its rows with a static table.
 
-    A running stream cannot change its plan. So when the plan `is_outdated`, the stream is stopped
-    and resumes from its checkpoint with a new one.
+    A running stream cannot change its plan. So when a key turns hot, the stream is stopped and
+    resumes from its checkpoint with a new salting.
     """
-    spark = table.spark
-    trigger = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}
     while True:
-        totals = plan()
-        writer = (
-            totals.writeStream.outputMode("update")
-            .foreachBatch(lambda changed, _batch: table.upsert(changed))
-            .option("checkpointLocation", child(table.folder, "stream_checkpoint"))
-            .trigger(**trigger)
-        )
-        # A starting stream copies the session's settings, so this one has to hold only for that moment.
-        with overridden(spark, SHUFFLE_PARTITIONS_SETTING, feed.state_partitions or shuffle_partitions(spark)):
-            stream = writer.start()
+        salting = watch.salting()
         try:
-            while not (has_ended := stream.awaitTermination(feed.watch_seconds)) and not is_outdated():
-                continue
+            totals = plan(salting)
+            if _stream_into(table, feed, totals, watch.finds_more):
+                return _current_rows(table, totals)
         finally:
-            stream.stop()
-        if has_ended:
-            return table.read() if table.exists() else small_frame(spark, [], ddl(dict(totals.dtypes)))
+            salting.release()
         log.info("restarting the stream into %s with a new plan", table.folder)
 
 
+def _stream_into(table: KeyedTable, feed: Feed, totals: DataFrame, is_outdated: Callable[[], bool]) -> bool:
+    """Run a stream until it ends or its plan `is_outdated`, and say whether it has ended."""
+    trigger = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}
+    writer = (
+        totals.writeStream.outputMode("update")
+        .foreachBatch(lambda changed, _batch: table.upsert(changed))
+        .option("checkpointLocation", child(table.folder, "stream_checkpoint"))
+        .trigger(**trigger)
+    )
+    # A starting stream copies the session's settings, so this one has to hold only for that moment.
+    with overridden(table.spark, SHUFFLE_PARTITIONS_SETTING, feed.state_partitions or shuffle_partitions(table.spark)):
+        stream = writer.start()
+    try:
+        while not (has_ended := stream.awaitTermination(feed.watch_seconds)) and not is_outdated():
+            continue
+    finally:
+        stream.stop()
+    return has_ended
+
+
+def _current_rows(table: KeyedTable, totals: DataFrame) -> DataFrame:
+    return table.read() if table.exists() else small_frame(table.spark, [], ddl(dict(totals.dtypes)))
+
+
 def _live_table(spark: SparkSession, output: str | None, name: str, keys: Sequence[str]) -> KeyedTable:
     return KeyedTable(spark, child(output_folder(spark, output), name), keys)

@@ -18,6 +18,7 @@ from almoner.settings import HOT_ROWS_SETTING
 from almoner.sources.tables import KeyedTable
 from almoner.sources.warehouse import Warehouse
 from almoner.streaming import jobs, rollups
+from almoner.streaming.lookups import StreamSalting
 from tests.support import arrow_table, assert_same_rows, settings, stopping_before_commit
 
 
@@ -103,6 +104,34 @@ def test_a_stream_that_starts_empty_salts_a_key_that_turns_hot(spark, awkward, t
     assert [row.email_sent_count for row in running.result().collect()] == [6_000]
 
 
+@pytest.mark.parametrize(
+    ("rollup", "tables", "key", "row_id"),
+    [
+        (rollups.running_email_months, ("emails", "persons"), "user_id", "email_id"),
+        (rollups.running_site_days, ("web_sessions", "web_users", "persons"), "web_user_id", "session_id"),
+    ],
+)
+def test_a_batch_neither_shuffles_nor_sorts_the_static_table(spark, awkward, tmp_path, rollup, tables, key, row_id):
+    streamed, *static = tables
+    (arrivals := tmp_path / "arrivals").mkdir()
+    pq.write_table(pq.read_table(f"{awkward}/{streamed}.parquet"), arrivals / "rows.parquet")
+    salting = StreamSalting({key: {1: 4}}, row_id)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        lookups = Warehouse(spark, awkward).read(*static)
+        totals = rollup(jobs.Feed(str(arrivals)).read(spark, streamed), *lookups, salting)
+        writer = totals.writeStream.outputMode("update").format("noop").trigger(availableNow=True)
+        with settings(spark, {"spark.sql.shuffle.partitions": 2}):
+            stream = writer.start(checkpointLocation=str(tmp_path / "state"))
+        stream.awaitTermination()
+    plan = stream._jsq.explainInternal(False)
+    salting.release()
+    _join, left, *rest = plan[plan.index("SortMergeJoin") : plan.index("InMemoryRelation")].splitlines()
+    # The lines of a join's left side are drawn with a column of colons.
+    static_side = [line for line in rest if line[left.index(":-")] != ":"]
+    assert "InMemoryTableScan" in "".join(static_side)
+    assert not [line for line in static_side if "Exchange" in line or "Sort" in line]
+
+
 @pytest.mark.parametrize("follow", [jobs.follow_lifetime_giving, jobs.follow_share_months])
 def test_a_feed_without_files_gives_an_empty_table(spark, tmp_path, follow):
     result = follow(spark, jobs.Feed(str(tmp_path)))
