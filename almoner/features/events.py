@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from almoner.extracts import emails, projects, shares, site, subscriptions
 from almoner.features.timeline import Dates
 from almoner.functions.dates import in_months_begun_before
+from almoner.operators.concurrency import run_concurrently
 from almoner.operators.frames import derive, with_columns_of
 from almoner.sources.schemas import EXTRACTS, OPTIONAL, WAREHOUSE
 from almoner.sources.warehouse import Warehouse
@@ -54,17 +55,24 @@ class DonorEvents:
         persons, raw_emails, share_events = warehouse.read("persons", "emails", "share_events")
         tracker, last = (*warehouse.read("web_sessions", "web_users"), persons), max(dates)
         earlier_emails = raw_emails.where(in_months_begun_before("sent_at", last))
+        # Each of these first looks through its tables for hot keys.
+        earlier_sessions, later_sessions, project_dates = run_concurrently(
+            warehouse.spark,
+            lambda: site.session_rows(*tracker, before=last),
+            lambda: site.session_rows(*tracker, first_day=min(dates)),
+            lambda: projects.project_dates(warehouse["projects"], persons),
+        )
         return cls(
             gifts=warehouse["gifts"],
             subscription_charges=subscriptions.subscription_charges(warehouse["recurring_payments"], persons),
             email_months=emails.known_recipient_months(earlier_emails, persons),
-            site_days=site.site_days(site.session_rows(*tracker, before=last)),
+            site_days=site.site_days(earlier_sessions),
             share_months=shares.share_months(share_events.where(in_months_begun_before("event_at", last))),
-            project_dates=projects.project_dates(warehouse["projects"], persons),
+            project_dates=project_dates,
             zip_areas=warehouse["zip_areas"],
             persons=persons,
             emails=raw_emails,
-            session_rows=site.session_rows(*tracker, first_day=min(dates)),
+            session_rows=later_sessions,
         )
 
     @classmethod
