@@ -136,8 +136,13 @@ def surviving_pairs(rows: np.ndarray, pairs: np.ndarray, schedule: list[tuple[in
     return pairs
 
 
-def first_met_in(rows: np.ndarray, pairs: np.ndarray, band: int, band_rows: int) -> np.ndarray:
-    """The pairs that share no band before this one, so that each pair is tested in one bucket only."""
+def first_met_in(rows: np.ndarray, pairs: np.ndarray, band: int, band_rows: int, postponed: np.ndarray) -> np.ndarray:
+    """The pairs that share no band before this one, so that each pair is tested in one bucket only.
+
+    `postponed` has, per signature, a bit for each band whose bucket will be searched later. Those do not count.
+    """
     earlier = rows[:, : band * band_rows]
-    agree = earlier[pairs[:, 0]] == earlier[pairs[:, 1]]
-    return pairs[~agree.reshape(len(pairs), band, band_rows).all(axis=2).any(axis=1)]
+    met = (earlier[pairs[:, 0]] == earlier[pairs[:, 1]]).reshape(len(pairs), band, band_rows).all(axis=2)
+    pair, shared_band = np.nonzero(met)
+    is_searched = (postponed[pairs[pair, 0]] >> (shared_band % 64)) & 1 == 0
+    return np.delete(pairs, pair[is_searched], axis=0)

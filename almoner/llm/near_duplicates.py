@@ -7,6 +7,9 @@ follow for the members whose pairs survive. It returns a spanning forest, never
 A bucket that holds a large group of near copies would need many tiles. So its members are first
 compared with one central member, which joins most of them at linear cost. The tiles that follow
 cover every pair of the bucket that is not yet in one group.
+
+A bucket that is still crowded then holds texts that merely share a passage. It is searched last,
+and only among the members that `crowds` cannot rule out.
 """
 
 import math
@@ -21,6 +24,7 @@ from pyspark.sql import DataFrame
 from almoner.llm import minhash
 from almoner.llm.batches import Batches, as_columns, map_batches, small_batches
 from almoner.llm.components import connected_components, with_roots
+from almoner.llm.crowds import possible_partners
 from almoner.llm.minhash import Resemblance
 from almoner.llm.staging import stage
 from almoner.operators.frames import summarize
@@ -31,11 +35,14 @@ BLOCK_WEIGHT = 256
 SHINGLES_PER_WEIGHT = 2_048
 # Pivots are tried again while the tiles would need more seats per member than this, and each try halves the seats.
 SEATS_PER_MEMBER = 4
+# Beyond this many open blocks, counting a member's shingles costs less than seating it opposite them all.
+CROWDED_BLOCKS = 16
 SKETCHED_BYTES = 1 << 20
 # A tile compares the members on its left side with those on its right; a member may be on both.
 LEFT, RIGHT, BOTH = 1, 2, 3
 TILE = ("bucket", "band", "left_block", "right_block")
 SEAT = ("doc_id", "component", "side")
+SIGNED_SEAT = (*SEAT, "signature", "postponed")
 
 
 def near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance(), block_weight: int = BLOCK_WEIGHT) -> DataFrame:
@@ -88,6 +95,7 @@ class _Search:
     """The search for links among distinct sets, each of which one document stands for."""
 
     def __init__(self, docs: DataFrame, sets: DataFrame, rule: Resemblance, block_weight: int):
+        self.rule = rule
         self.test = _TileTest(rule)
         self.block_weight = block_weight
         self.members = stage(_shared_buckets(sets, rule))
@@ -98,17 +106,32 @@ class _Search:
     def links(self) -> DataFrame:
         """Links `(a, b)` that connect the same documents as all similar candidate pairs would."""
         roots = self.members.selectExpr("doc_id AS a", "doc_id AS b").where("false")
-        members, seats = self._unsettled(roots), math.inf
+        members, seats = self._unsettled(self.members, roots), math.inf
         while True:
-            roots = connected_components(roots.union(self._verified(self._around_pivots(members)))).toDF("a", "b")
-            members, seats_before = self._unsettled(roots), seats
-            count, seats = members.selectExpr("count(1)", "coalesce(sum(tiles), 0)").first()
+            roots = _merged(roots, self._verified(self._around_pivots(members)))
+            members, seats_before = self._unsettled(self.members, roots), seats
+            count, seats, most_blocks = members.selectExpr("count(1)", "sum(tiles)", "max(open_blocks)").first()
+            if not count:
+                return roots
             if seats <= SEATS_PER_MEMBER * count or seats > seats_before / 2:
-                return roots.union(self._verified(self._all_tiles(members)))
+                break
+        if most_blocks > CROWDED_BLOCKS:
+            members, roots = self._thin_crowds(members, roots)
+        return roots.union(self._verified(self._all_tiles(members)))
+
+    def _thin_crowds(self, members: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Search all but the crowded buckets. Return who must still be compared in those, and the new roots."""
+        is_crowded = f"open_blocks > {CROWDED_BLOCKS}"
+        crowds = members.where(is_crowded).select(self.members.columns)
+        postponed = stage(summarize(crowds, ["doc_id"], {"postponed": "bit_or(shiftleft(1L, band))"}))
+        roots = _merged(roots, self._verified(self._all_tiles(members.where(f"NOT {is_crowded}")), postponed))
+        groups = with_roots(postponed.select("doc_id"), roots, "doc_id", "component")
+        texts = look_up(self.texts, stage(groups), ["doc_id"], "inner", "text")
+        return self._unsettled(possible_partners(crowds, texts, self.rule), roots), roots
 
-    def _unsettled(self, roots: DataFrame) -> DataFrame:
+    def _unsettled(self, members: DataFrame, roots: DataFrame) -> DataFrame:
         """The members of buckets that span several groups. Those outside the largest group are *open*."""
-        members = with_roots(self.members, roots, "doc_id", "component")
+        members = with_roots(members, roots, "doc_id", "component")
         groups = summarize(members, ["bucket", "component"], {"weight": "sum(weight)"})
         buckets = summarize(
             groups,
@@ -156,17 +179,28 @@ class _Search:
         tile = ("bucket", "band", "least(own, other)", "greatest(own, other)")
         return blocks.selectExpr(*tile, "doc_id", "component", side).toDF(*TILE, *SEAT)
 
-    def _verified(self, seats: DataFrame) -> DataFrame:
-        """Prune the tiles on signatures, then fetch the texts of the survivors and link them."""
-        salting = Salting.of(seats, ["doc_id"], f"hash({', '.join(TILE)})")
-        signed = salting.join(seats, self.signatures, "doc_id", "inner")
-        tiles = summarize(signed, TILE, {"seats": f"collect_set(struct({', '.join(SEAT)}, signature))"})
+    def _verified(self, seats: DataFrame, postponed: DataFrame | None = None) -> DataFrame:
+        """Prune the tiles on signatures, then fetch the texts of the survivors and link them.
+
+        `postponed` has, per document, a bit for each band whose bucket is left out of these tiles.
+        """
+        if postponed is None:
+            signatures = self.signatures.selectExpr("*", "0L AS postponed")
+        else:
+            signatures = self.signatures.join(postponed, "doc_id", "left").fillna({"postponed": 0})
+        salting, member = Salting.of(seats, ["doc_id"], f"hash({', '.join(TILE)})"), ", ".join(SIGNED_SEAT)
+        signed = salting.join(seats, signatures, "doc_id", "inner")
+        tiles = summarize(signed, TILE, {"seats": f"collect_set(struct({member}))"})
         survivors = stage(tiles.mapInArrow(self.test.prune, tiles.schema).selectExpr(*TILE, "inline(seats)"))
         read = salting.join(survivors, self.texts, "doc_id", "inner")
-        tiles = summarize(read, TILE, {"seats": f"collect_set(struct({', '.join(SEAT)}, signature, text))"})
+        tiles = summarize(read, TILE, {"seats": f"collect_set(struct({member}, text))"})
         return map_batches(tiles, self.test.link, "a long, b long")
 
 
+def _merged(roots: DataFrame, links: DataFrame) -> DataFrame:
+    return connected_components(roots.union(links)).toDF("a", "b")
+
+
 def _shared_buckets(sets: DataFrame, rule: Resemblance) -> DataFrame:
     """One row per document and band whose rows some other document has too."""
     bands = sets.selectExpr("*", f"explode(sequence(0, {rule.bands - 1})) AS band").selectExpr(
@@ -208,13 +242,13 @@ class _TileTest:
         seats = batch["seats"].values
         rows = np.frombuffer(b"".join(seats.field("signature").to_pylist()), np.uint8)
         rows = rows.reshape(len(seats), self.rule.signature_rows)
-        groups, sides = seats.field("component").to_numpy(), seats.field("side").to_numpy()
+        groups, sides, postponed = (seats.field(name).to_numpy() for name in ("component", "side", "postponed"))
         for band, (start, stop) in zip(batch["band"].to_pylist(), pairwise(batch["seats"].offsets.to_pylist())):
             left, right = (start + np.flatnonzero(sides[start:stop] & side) for side in (LEFT, RIGHT))
             differ = np.less if sides[start] == BOTH else np.not_equal
             at_left, at_right = np.nonzero(differ.outer(groups[left], groups[right]))
             pairs = np.column_stack([left[at_left], right[at_right]])
-            pairs = minhash.first_met_in(rows, pairs, band, self.rule.band_rows)
+            pairs = minhash.first_met_in(rows, pairs, band, self.rule.band_rows, postponed)
             pairs = minhash.surviving_pairs(rows, pairs, self.schedule)
             if len(pairs):
                 yield pairs

@@ -1,6 +1,7 @@
 import random
 import re
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -8,8 +9,9 @@ import pytest
 
 from almoner.llm import minhash
 from almoner.llm.components import connected_components
+from almoner.llm.crowds import possible_partners
 from almoner.llm.minhash import Resemblance
-from almoner.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from almoner.llm.near_duplicates import _Search, drop_near_duplicates, near_duplicates
 from almoner.operators.frames import small_frame
 from tests.llm.corpora import ASCII_LOWER, ODD_TEXTS, documents, prose, unordered, words
 
@@ -73,6 +75,39 @@ def test_groups_are_those_of_comparing_all_pairs(spark, either_plan, monkeypatch
     assert unordered(found.collect()) == by_comparing_all_pairs(rows)
 
 
+def quoting(seed, own_words):
+    """A passage of 76 shingles, and as many more as the text has words of its own."""
+    return f"{prose('passage', 80)} {prose(seed, own_words)}"
+
+
+def test_a_crowd_that_shares_a_passage_is_thinned_without_losing_a_link(spark):
+    loners, twins = [quoting(seed, 20) for seed in range(200)], [quoting(seed, 19) for seed in range(20)]
+    linked_by_the_passage = [quoting(("short", seed), 9) for seed in range(4)]
+    rows = list(enumerate([*linked_by_the_passage, *loners, *twins]))
+    around_pivots, left = _Search._around_pivots, []
+
+    def thin(*arguments):
+        left.append(possible_partners(*arguments))
+        return left[-1]
+
+    # Without pivots, links that rest on the passage alone can be found only in the crowded buckets.
+    no_pivots = mock.patch.object(_Search, "_around_pivots", lambda _, members: around_pivots(members).where("false"))
+    with no_pivots, mock.patch("almoner.llm.near_duplicates.possible_partners", thin):
+        found = near_duplicates(documents(spark, rows), block_weight=1)
+    assert unordered(found.collect()) == by_comparing_all_pairs(rows)
+    assert {row.doc_id for row in left[0].collect()} == {0, 1, 2, 3}
+
+
+def test_counting_shingles_rules_out_only_who_cannot_reach_the_threshold(spark, either_plan):
+    # 0 is the bare passage, which 1 just reaches and 2 just misses. 3 and 4 are alike, but in one group already.
+    own_words, groups = [0, 19, 20, 40, 40], [0, 1, 2, 3, 3]
+    rows = [(doc_id, group, quoting(group, own)) for doc_id, (group, own) in enumerate(zip(groups, own_words))]
+    texts = small_frame(spark, rows + rows, "doc_id long, component long, text string")
+    buckets = [*((1, doc_id) for doc_id in range(5)), *((2, doc_id) for doc_id in range(1, 5))]
+    left = possible_partners(small_frame(spark, buckets, "bucket long, doc_id long"), texts, Resemblance())
+    assert unordered(left.collect()) == [(1, 0), (1, 1)]
+
+
 def test_dropping_keeps_one_row_per_group_with_all_columns(spark):
     rows = [(3, "a b"), (2, "A  b"), (2, "A  b"), (None, "a b"), (4, None), (5, None)]
     docs = documents(spark, rows)
