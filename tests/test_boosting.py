@@ -86,3 +86,10 @@ def test_sampled_thresholds_are_those_of_mllib_also_beyond_the_usual_number(spar
 
 def test_trees_can_still_sample_their_rows(data):
     assert replace(CLASSIFIER, max_trees=2, row_share=0.5).fit(data.whole).getSubsamplingRate() == 0.5
+
+
+def test_trees_are_counted_and_grown_in_the_same_passes(data, passes):
+    CLASSIFIER.fit_for_trial(data.whole)
+    counting = passes.call_count
+    CLASSIFIER.fit(data.whole)
+    assert passes.call_count == 2 * counting
