@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import dataclass, replace
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -344,3 +345,11 @@ def test_optional_columns_of_a_delivery_give_their_labels(spark, tmp_path):
     expected |= {"label_will_unsubscribe_next_90d": 1, "label_num_sessions_next_90d": 1, "label_will_login_next_30d": 1}
     assert store.where("split = 'train'").select(*expected).first().asDict() == expected
     assert "label_will_click_next_campaign_email" not in store.columns
+
+
+def test_adding_a_blend_scores_no_candidate_again(spark, output):
+    config = replace(RUN, models=["logreg", "boosted"], blend=True, blend_spread=1.0)
+    with mock.patch.object(FittedModel, "predictions", autospec=True, side_effect=FittedModel.predictions) as scored:
+        summary = by_key(best_classifier_run(spark, NO_WAREHOUSE, str(output), config), "model")
+    assert set(summary) == {"logreg", "boosted", "ensemble"}
+    assert scored.call_count == 3
