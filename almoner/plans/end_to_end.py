@@ -1,7 +1,9 @@
 """From raw payments to saved scores, through the files that each stage hands to the next."""
 
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import date
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,14 +13,17 @@ from almoner.functions.sql import literal
 from almoner.modeling.cohorts import membership, pick_cohorts
 from almoner.modeling.core_frame import GIVES
 from almoner.modeling.models import FittedModel
+from almoner.operators.concurrency import map_concurrently
 from almoner.operators.frames import union_all
 from almoner.plans.best_model_run import RunConfig, best_model_folder, train_best_models
 from almoner.plans.export import export_extracts
 from almoner.plans.feature_store import Population, StoreConfig, feature_store, store_table
-from almoner.sources.folders import child, output_folder
+from almoner.sources.folders import as_parquet, child, output_folder
 from almoner.sources.tables import Table
 from almoner.sources.warehouse import Source, Warehouse
 
+Events = Callable[[], DonorEvents]
+
 
 def feature_store_from_extracts(
     spark: SparkSession,
@@ -34,7 +39,7 @@ def feature_store_from_extracts(
     logins and the use of account credit.
     """
     output = output_folder(spark, output)
-    return _build_store(*_hand_over(spark, source, output, run_date), output, config).read()
+    return _build_store(spark, *_hand_over(spark, source, output, run_date), output, config).read()
 
 
 def warehouse_to_scores_run(
@@ -54,7 +59,7 @@ def warehouse_to_scores_run(
     """
     output = output_folder(spark, output)
     events, origin = _hand_over(spark, source, output, run_date)
-    store = _build_store(events, origin, output, store_config)
+    store = _build_store(spark, events, origin, output, store_config)
 
     summary = Table(spark, child(output, config.label, "summary"))
     summary.build_once(
@@ -62,24 +67,32 @@ def warehouse_to_scores_run(
     )
     # Nobody has seen what follows the run date, so its donors get features and no labels.
     today, donors = replace(store_config, splits={"today": run_date}), Table(spark, child(output, "scoring_features"))
-    donors.build_once(lambda: Population.of(events, today).features(), settings=repr(today), source=origin)
+    donors.build_once(lambda: Population.of(events(), today).features(), settings=repr(today), source=origin)
 
     scores = Table(spark, child(output, config.label, "scores"))
     scores.build_once(lambda: _score(donors.read(), summary.read(), output, config), inputs=_versions(summary, donors))
     return scores.read()
 
 
-def _hand_over(spark: SparkSession, source: Source, output: str, run_date: date) -> tuple[DonorEvents, str]:
-    """The events as read back from the exported files, and a name for that state of the files."""
+def _hand_over(spark: SparkSession, source: Source, output: str, run_date: date) -> tuple[Events, str]:
+    """The events as read back from the exported files, and a name for that state of the files.
+
+    Features pass over the events many times, so the text is parsed once, when a stage first asks for them.
+    """
     warehouse = Warehouse.at(spark, source)
     extracts = export_extracts(warehouse, child(output, "extracts"), run_date, unabridged=True)
-    events = DonorEvents.from_extracts({name: table.read() for name, table in extracts.items()}, warehouse["zip_areas"])
+
+    @cache
+    def events() -> DonorEvents:
+        parsed = map_concurrently(spark, lambda table: as_parquet(table.read()), extracts.values())
+        return DonorEvents.from_extracts(dict(zip(extracts, parsed, strict=True)), warehouse["zip_areas"])
+
     return events, f"the extracts {_versions(*extracts.values())}"
 
 
-def _build_store(events: DonorEvents, origin: str, output: str, config: StoreConfig) -> Table:
-    store = store_table(events.gifts.sparkSession, output)
-    store.build_once(lambda: feature_store(events, config), ["split"], settings=repr(config), source=origin)
+def _build_store(spark: SparkSession, events: Events, origin: str, output: str, config: StoreConfig) -> Table:
+    store = store_table(spark, output)
+    store.build_once(lambda: feature_store(events(), config), ["split"], settings=repr(config), source=origin)
     return store
 
 

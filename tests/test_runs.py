@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from almoner.defaults import AS_OF, SPLITS
+from almoner.defaults import AS_OF, RUN_DATE, SPLITS
 from almoner.evaluation.comparison import ChoiceRule
 from almoner.features.assembly import FEATURES, GIFT_MEASURES
 from almoner.functions.dates import local_midnight
@@ -19,6 +19,7 @@ from almoner.modeling.models import FittedModel
 from almoner.modeling.selection import SelectionConfig
 from almoner.modeling.tuning import Candidate
 from almoner.plain_sql import plain_sql
+from almoner.plans import end_to_end
 from almoner.plans.best_model_run import RunConfig, best_classifier_run, best_regressor_run
 from almoner.plans.blended_run import blended_classifier_run
 from almoner.plans.comparison_run import ComparisonConfig, cohort_model_comparison_run, cohort_regressor_comparison_run
@@ -353,3 +354,10 @@ def test_adding_a_blend_scores_no_candidate_again(spark, output):
         summary = by_key(best_classifier_run(spark, NO_WAREHOUSE, str(output), config), "model")
     assert set(summary) == {"logreg", "boosted", "ensemble"}
     assert scored.call_count == 3
+
+
+def test_exported_text_is_parsed_once_for_all_stages(spark, awkward, tmp_path):
+    events, _ = end_to_end._hand_over(spark, awkward, str(tmp_path), RUN_DATE)
+    assert events() is events()
+    for rows in (events().gifts, events().email_months, events().site_days):
+        assert {name.rsplit(".", 1)[1] for name in rows.inputFiles()} == {"parquet"}
