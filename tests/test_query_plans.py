@@ -13,6 +13,7 @@ from almoner.extracts.catalog import extract_builders
 from almoner.features.giving import WINDOWED
 from almoner.features.preferences import diversity_profile
 from almoner.features.timeline import GiftTimeline
+from almoner.operators.frames import melt
 from almoner.plans.feature_store import StoreConfig, feature_store
 from almoner.plans.snapshots import MONTH_STARTS, snapshots
 from almoner.settings import BROADCAST_ROWS_SETTING, HOT_ROWS_SETTING
@@ -101,3 +102,10 @@ def test_scans_skip_rows_and_columns_that_play_no_part(spark, awkward, name, pus
 
 def test_each_task_keeps_only_its_best_donors_before_the_shuffle(spark, awkward):
     assert re.search(r"WindowGroupLimit .* 20, Partial", plan_of(JOBS["top_and_bottom_donors"](spark, awkward)))
+
+
+def test_a_wide_table_is_melted_in_compiled_code(spark):
+    cells = melt(spark.range(2), ["id"], {f"c{n}": f"nullif(id * {n}, 7)" for n in range(60)}, "name")
+    assert re.search(r"\*\(\d+\) Generate", plan_of(cells))
+    expected = [(row, f"c{n}", None if row * n == 7 else row * n) for row in range(2) for n in range(60)]
+    assert (cells.columns, cells.collect()) == (["id", "name", "value"], expected)
