@@ -7,7 +7,7 @@ import pytest
 
 from almoner.extracts.queries import donor_attributes
 from almoner.operators.frames import small_frame
-from almoner.sources.csv_files import infer_columns, load_gifts, write_csv
+from almoner.sources.csv_files import FIRST_ROWS, _empty_columns, infer_columns, load_gifts, write_csv
 from almoner.sources.folders import Files, shared_folder
 from almoner.sources.schemas import WAREHOUSE
 from almoner.sources.tables import CsvTable, KeyedTable, PeriodTable, Table
@@ -157,3 +157,12 @@ def test_inferred_types_fit_every_file(spark, tmp_path):
     (tmp_path / "b.csv").write_text("id,amount,rare,topic\n2,5.5,3,Art\n")
     inferred = infer_columns(spark, [str(tmp_path / "a.csv"), str(tmp_path / "b.csv")])
     assert inferred == {"id": "bigint", "amount": "double", "rare": "bigint", "topic": "string"}
+
+
+def test_only_columns_that_begin_empty_are_read_to_the_end(spark):
+    rows = spark.range(0, 5 * FIRST_ROWS, 1, 1).selectExpr(
+        f"IF(id < {3 * FIRST_ROWS}, 'early', raise_error('read too far')) AS early",
+        f"IF(id = {4 * FIRST_ROWS}, 'late', NULL) AS late",
+        "string(NULL) AS never",
+    )
+    assert _empty_columns(rows, rows.columns) == ["never"]
