@@ -4,6 +4,7 @@ from dataclasses import replace
 from unittest import mock
 
 import pytest
+from pyspark import RDD
 
 from almoner.modeling import boosting, training_data
 from almoner.modeling.learners import BoostedClassifier, BoostedRegressor
@@ -93,3 +94,23 @@ def test_trees_are_counted_and_grown_in_the_same_passes(data, passes):
     counting = passes.call_count
     CLASSIFIER.fit(data.whole)
     assert passes.call_count == 2 * counting
+
+
+def test_rows_are_spread_only_when_that_repays_a_job_per_level(data, passes):
+    learner, whole = replace(CLASSIFIER, trees=2), data.whole
+    values = whole.size * 2 * boosting._binning(whole, *learner._trial(whole).view).columns
+    with mock.patch.object(boosting, "MIN_BINNED_VALUES_PER_TASK", values // 2):
+        learner.fit(whole)
+        assert not passes.called
+        with mock.patch.object(boosting, "MAX_BINNED_VALUES_PER_TASK", values - 1):
+            learner.fit(whole)
+        assert passes.called
+
+
+def test_trials_on_few_rows_grow_side_by_side(data):
+    learners = [replace(CLASSIFIER, trees=2, depth=depth) for depth in (1, 2, 3)]
+    with mock.patch.object(RDD, "collect", autospec=True, side_effect=RDD.collect) as collect:
+        grown = boosting.boost(data.whole, [learner._trial(data.whole) for learner in learners], is_binary=True)
+    assert [call.args[0].getNumPartitions() for call in collect.call_args_list] == [3]
+    sizes = [len(ensemble.trees[0]) for ensemble in grown]
+    assert 3 == sizes[0] < sizes[1] < sizes[2]
