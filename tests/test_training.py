@@ -9,8 +9,8 @@ import pytest
 from almoner.modeling import queries, training_data
 from almoner.modeling.calibration import Calibration
 from almoner.modeling.core_frame import GIVES, REVENUE
-from almoner.modeling.learners import BoostedClassifier, BoostedRegressor, Logistic, Ridge, Tweedie
-from almoner.modeling.models import FittedModel, blend, train, train_calibrated
+from almoner.modeling.learners import BoostedClassifier, BoostedRegressor, Glm, Logistic, Ridge, Tweedie
+from almoner.modeling.models import FittedModel, Member, blend, train, train_calibrated
 from almoner.modeling.preparation import fit_preparation
 from almoner.modeling.training_data import prepare_training, with_folds
 from almoner.modeling.tuning import CANDIDATES, Candidate, tune
@@ -334,3 +334,19 @@ def test_new_donors_are_scored_from_the_saved_model(spark, small, awkward, tmp_p
     assert scores.predicted.to_numpy() == pytest.approx(expected, abs=1e-4)
     assert score_new_donors(spark, awkward, str(tmp_path)).toPandas().predicted.between(0, 1).all()
     assert [path.name for path in (tmp_path / "giving_model").iterdir()] == ["v00000001"]
+
+
+@pytest.mark.parametrize(
+    ("learners", "label"),
+    [([Logistic(0.1), Logistic(10.0)], "label_gives"), ([Tweedie(1.1), Tweedie(1.9, 10.0)], "label_dollars")],
+)
+def test_linear_trials_predict_in_one_scan_what_their_models_would(donors, capsys, learners, label):
+    fold = prepare_training(donors, FEATURES, label, folds=2).folds[0]
+    together = Glm.try_together(learners, fold)
+    together.explain()
+    assert capsys.readouterr().out.count("Scan ") == 1
+    rows = together.collect()
+    for trial, model in enumerate(Glm.fit_together(learners, fold)):
+        alone = Member(learners[trial], fold.preparation, model).score_prepared(fold.held_out).collect()
+        found = sorted((row.predicted, row.actual) for row in rows if row.trial == trial)
+        np.testing.assert_allclose(found, sorted((row.predicted, row.actual) for row in alone), rtol=1e-9)
