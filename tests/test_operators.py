@@ -1,8 +1,10 @@
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pytest
 
-from almoner.operators.correlation import pairwise_correlations
+from almoner.operators.correlation import _moment_reducer, pairwise_correlations
 from almoner.operators.diversity import large_group_diversity, small_group_diversity
 from almoner.operators.frames import attach, attach_wide, settled_lookup, small_frame, summarize
 from almoner.operators.hot_keys import (
@@ -184,6 +186,21 @@ def test_correlations_skip_nulls_pair_by_pair(spark):
     assert result == pytest.approx(expected, abs=1e-7)
 
 
+def test_a_long_batch_is_correlated_without_copying_it_whole():
+    dice = np.random.default_rng(6)
+    values = np.where(dice.random((30_500, 6)) < 0.1, np.nan, dice.normal(size=(30_500, 6)))
+    table = pd.DataFrame(values)
+    tracemalloc.start()
+    try:
+        (pairs,) = _moment_reducer()(iter([table]))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < values.nbytes
+    found = pairs["product"] / np.sqrt(pairs.x_squares * pairs.y_squares)
+    assert found.to_numpy() == pytest.approx(table.corr().to_numpy()[np.triu_indices(6, 1)], abs=1e-12)
+
+
 def test_isotonic_maps_equal_the_max_min_formula(spark):
     dice = np.random.default_rng(8)
     predicted = np.concatenate([dice.random(300), dice.integers(0, 5, 60) / 4, [0.5] * 10, dice.random(20)])
