@@ -1,5 +1,6 @@
 """Trees grown in shared passes: the same as MLlib's, from fewer jobs."""
 
+import pickle
 from dataclasses import replace
 from unittest import mock
 
@@ -114,3 +115,14 @@ def test_trials_on_few_rows_grow_side_by_side(data):
     assert [call.args[0].getNumPartitions() for call in collect.call_args_list] == [3]
     sizes = [len(ensemble.trees[0]) for ensemble in grown]
     assert 3 == sizes[0] < sizes[1] < sizes[2]
+
+
+def test_a_pass_carries_little_beside_the_codes(data):
+    with (
+        mock.patch.object(boosting, "MIN_BINNED_VALUES_PER_TASK", 100),
+        mock.patch.object(boosting, "_grow_in_passes", side_effect=boosting._grow_in_passes) as spread,
+    ):
+        replace(CLASSIFIER, trees=1).fit(data.whole)
+    blocks = [block for (block,) in spread.call_args.args[0].collect()]
+    assert sum(len(block.labels) for block in blocks) == data.whole.size
+    assert sum(len(pickle.dumps(block)) - block.codes.nbytes for block in blocks) < 3 * data.whole.size
