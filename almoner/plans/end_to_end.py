@@ -8,7 +8,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from almoner.defaults import RUN_DATE
-from almoner.features.events import DonorEvents
+from almoner.features.events import ROLLUPS, DonorEvents, as_gifts
 from almoner.functions.sql import literal
 from almoner.modeling.cohorts import membership, pick_cohorts
 from almoner.modeling.core_frame import GIVES
@@ -78,14 +78,17 @@ def _hand_over(spark: SparkSession, source: Source, output: str, run_date: date)
     """The events as read back from the exported files, and a name for that state of the files.
 
     Features pass over the events many times, so the text is parsed once, when a stage first asks for them.
+    Gifts get their ids in that pass too, and an extract that holds no events is not parsed.
     """
     warehouse = Warehouse.at(spark, source)
     extracts = export_extracts(warehouse, child(output, "extracts"), run_date, unabridged=True)
 
     @cache
     def events() -> DonorEvents:
-        parsed = map_concurrently(spark, lambda table: as_parquet(table.read()), extracts.values())
-        return DonorEvents.from_extracts(dict(zip(extracts, parsed, strict=True)), warehouse["zip_areas"])
+        texts, others = {name: table.read() for name, table in extracts.items()}, (*ROLLUPS, "project_dates")
+        gifts, *parsed = map_concurrently(spark, as_parquet, [as_gifts(texts["gift_records"]), *map(texts.get, others)])
+        tables = texts | dict(zip(others, parsed, strict=True))
+        return replace(DonorEvents.from_extracts(tables, warehouse["zip_areas"]), gifts=gifts)
 
     return events, f"the extracts {_versions(*extracts.values())}"
 
